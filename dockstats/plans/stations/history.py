@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockstats import schemas
+from dockstats.days import Days
 from dockstats.functions import stock
 from dockstats.functions.labels import explode_labels
 from dockstats.operators.hourly import station_hours
@@ -11,6 +12,7 @@ from dockstats.operators.ranking import latest
 from dockstats.operators.stations import daily_stations, typed_info
 from dockstats.operators.status import identified, with_run_number
 from dockstats.sources import inputs
+from dockstats.sources.snapshots import dated
 from dockstats.sources.tables import TableSpec, Warehouse
 
 _SIGHTING = schemas.declare(
@@ -55,11 +57,11 @@ def derive_versions(station_days: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(raw_info: DataFrame, warehouse: Warehouse) -> None:
+def merge_history(raw_info: DataFrame, warehouse: Warehouse, days: Days = None) -> None:
     """Merge information rows of any days into the history, with the result of a full build."""
     table = warehouse.table(HISTORY)
     columns = ["station_id", *schemas.STATION_DETAILS]
-    new_rows = identified(typed_info(raw_info)).select(*columns, *_SIGHTING.names)
+    new_rows = identified(typed_info(dated(raw_info, days))).select(*columns, *_SIGHTING.names)
     known_rows = (
         table.read()
         .join(new_rows.select("station_id").distinct(), "station_id", "left_semi")

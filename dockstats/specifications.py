@@ -17,20 +17,23 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
-def _used_by(name: str) -> list[str]:
-    relations = set(re.findall(r"\b(?:FROM|JOIN) (\w+)", _statements()[name]))
-    return sorted(relations & _statements().keys())
+def _used_by(statement: str) -> list[str]:
+    return sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", statement)) & _statements().keys())
 
 
-def specification(query: Callable) -> str | None:
-    """One self-contained statement for a query, or None if its result is open to a model or chance."""
-    if query.__name__ not in _statements():
-        return None
-    uses, pending = {}, [query.__name__]
+def self_contained(statement: str) -> str:
+    """A statement together with the `.sql` files it selects from, directly or not."""
+    uses, pending = {}, _used_by(statement)
     while pending:
         name = pending.pop()
-        uses[name] = _used_by(name)
+        uses[name] = _used_by(_statements()[name])
         pending += uses[name]
     ordered = TopologicalSorter(uses).static_order()
     views = ",\n".join(f"{name} AS (\n{_statements()[name]})" for name in ordered)
-    return f"WITH {views}\nSELECT * FROM {query.__name__}"
+    return f"WITH {views}\n{statement}" if views else statement
+
+
+def specification(query: Callable) -> str | None:
+    """The statement for a query, or None if its result depends on a model, a sketch or a draw."""
+    name = query.__name__
+    return self_contained(f"SELECT * FROM {name}") if name in _statements() else None

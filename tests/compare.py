@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from dockstats.specifications import specification
+from dockstats.specifications import self_contained, specification
 
 INPUT_TABLES = (
     "status_feed",
@@ -21,7 +21,15 @@ INPUT_TABLES = (
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the input tables of a data folder."""
+    """Run a statement in DuckDB over a data folder's tables and the library's `.sql` files."""
+    return _execute(data_dir, self_contained(statement))
+
+
+def specified_result(query: Callable, data_dir: str) -> pa.Table:
+    return _execute(data_dir, specification(query))
+
+
+def _execute(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
@@ -47,7 +55,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_as_specified(query: Callable, spark: SparkSession, data_dir: str) -> None:
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, specification(query)))
+    assert_same_rows(query(spark, data_dir), specified_result(query, data_dir))
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
