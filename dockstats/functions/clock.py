@@ -83,6 +83,22 @@ def slot_bit(slot_no: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot_no, SLOTS_PER_BLOCK))
 
 
+def slot_runs(block: Column, bits: Column) -> Column:
+    """Generates the `first` and `last` slot number of each unbroken run in a block's bits."""
+
+    def slots_without(neighbours: Column) -> Column:
+        ends = bits.bitwiseAND(F.bitwise_not(neighbours))
+        every_bit = F.sequence(F.lit(0), F.lit(SLOTS_PER_BLOCK - 1))
+        set_bits = F.filter(every_bit, lambda bit: F.getbit(ends, bit) == 1)
+        return F.transform(set_bits, lambda bit: block * SLOTS_PER_BLOCK + bit)
+
+    def as_run(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    firsts, lasts = slots_without(F.shiftleft(bits, 1)), slots_without(F.shiftright(bits, 1))
+    return F.inline(F.zip_with(firsts, lasts, as_run))
+
+
 def as_minutes(slots: Column) -> Column:
     """The length of a number of slots."""
     return slots.cast("bigint") * SLOT_MINUTES
@@ -115,8 +131,8 @@ def key_day(snapshot_key: Column) -> Column:
 
 
 def week_day(date: Column) -> Column:
-    """The English day name, Mon to Sun."""
-    return F.dayname(date)
+    """The English day name, Mon to Sun. A lookup, as `dayname` builds a formatter for each row."""
+    return F.get(F.split(F.lit("Mon Tue Wed Thu Fri Sat Sun"), " "), F.weekday(date))
 
 
 def is_weekend(date: Column) -> Column:
@@ -141,12 +157,14 @@ def plausible_epoch(seconds: Column) -> Column:
 
 def local_time(epoch_seconds: Column, zone: str) -> Column:
     """What the clocks of `zone` showed at an instant."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), from_wall_seconds(epoch_seconds))
+    # Unlike `convert_timezone`, this looks the zone up once and not for every row.
+    shifted = F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds), zone)
+    return from_wall_seconds(F.unix_seconds(shifted))
 
 
 def epoch_seconds(time: Column, zone: str) -> Column:
     """The instant of a wall-clock time of `zone`; at a clock change the earlier offset counts."""
-    return wall_seconds(F.convert_timezone(F.lit(zone), F.lit("UTC"), time))
+    return F.unix_seconds(F.to_utc_timestamp(event_time(time), zone))
 
 
 def event_time(time: Column) -> Column:

@@ -8,7 +8,8 @@ STREET_SEPARATOR = " / "
 
 def to_integer(text: Column) -> Column:
     """Trimmed, optionally signed ASCII digits as a 32-bit integer; anything else is null."""
-    return text.try_cast("int")
+    # Every failed cast costs an exception, so text that sorts after the digits is not even tried.
+    return F.when(text < ":", text.try_cast("int"))
 
 
 def to_date(text: Column) -> Column:

@@ -61,10 +61,10 @@ INFO = Feed(
 
 # How `schema_of_variant` names the JSON values that each declared type accepts.
 _ACCEPTED_KINDS = {
-    schemas.STRING: ["STRING"],
-    schemas.BOOLEAN: ["BOOLEAN"],
-    schemas.LONG: ["BIGINT"],
-    schemas.DOUBLE: ["BIGINT", "DECIMAL", "DOUBLE"],
+    schemas.STRING: "STRING",
+    schemas.BOOLEAN: "BOOLEAN",
+    schemas.LONG: "BIGINT",
+    schemas.DOUBLE: r"BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE",
 }
 
 # The parser stops after the first JSON value and ignores whatever follows. So the payload is parsed
@@ -81,7 +81,7 @@ def parsed(documents: DataFrame) -> DataFrame:
     """
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]'))
-    return _evaluated_once(spread(documents, "capture_id"), "parsed", F.try_parse_json(wrapped))
+    return _evaluated_once(spread(documents), "parsed", F.try_parse_json(wrapped))
 
 
 def station_list(entry_type: str) -> Column:
@@ -96,18 +96,21 @@ def judged(documents: DataFrame, feed: Feed) -> DataFrame:
     and 'ok'. `entries` is the length of the station list. An accepted document trades its `payload`
     for the typed `stations`; a rejected one keeps it for the quarantine.
     """
-    listed = F.col("listed")
+    listed, layout = F.col("listed"), T.ArrayType(feed.entry)
     required = [name for name in feed.entry.names if name not in feed.optional_keys]
 
-    def has_keys(entry: Column) -> Column:
-        return reduce(and_, (entry[name].isNotNull() for name in required))
+    def lacks_key(entry: Column) -> Column:
+        return ~F.array_size(F.array_except(F.lit(required), F.map_keys(entry))).eqNullSafe(0)
 
+    # One schema is inferred for the whole list, and a single value of another type changes it.
+    kinds = F.schema_of_variant(F.to_variant_object(listed))
+    fits = _is_complete(listed, layout, feed.optional_keys) & kinds.rlike(f"^{_pattern(layout)}$")
     verdict = (
         F.when(~F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(_END_MARK), "not_json")
         .when(listed.isNull(), "no_stations")
-        .when(~F.forall(listed, has_keys), "missing_key")
-        .when(~F.forall(listed, lambda e: _fits(e, feed.entry, feed.optional_keys)), "wrong_type")
-        .otherwise("ok")
+        .when(fits, "ok")
+        .when(F.exists(station_list("map<string,variant>"), lacks_key), "missing_key")
+        .otherwise("wrong_type")
     )
     with_list = parsed(documents).withColumn("listed", station_list(_untyped(feed.entry)))
     return _evaluated_once(with_list, "verdict", verdict).select(
@@ -169,24 +172,30 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _untyped(layout: T.StructType) -> str:
-    """An object's declared keys as variants: SQL null if absent, variant null if JSON null."""
-    return f"struct<{','.join(f'{name}:variant' for name in layout.names)}>"
-
-
-def _fits(value: Column, layout: T.StructType, optional: frozenset[str] = frozenset()) -> Column:
-    """Whether an untyped object holds a value of the declared type under each key."""
-    checks = (
-        F.coalesce(_has_type(value[field.name], field), F.lit(field.name in optional))
-        for field in layout
-    )
-    return reduce(and_, checks)
-
-
-def _has_type(value: Column, field: T.StructField) -> Column:
-    if isinstance(field.dataType, T.ArrayType):
-        layout = field.dataType.elementType
-        elements = value.try_cast(f"array<{_untyped(layout)}>")
-        return F.forall(elements, lambda element: _fits(element, layout))
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return kind.isin("VOID", *_ACCEPTED_KINDS[field.dataType])
+def _untyped(layout: T.DataType) -> str:
+    """A layout with variants for its plain values: SQL null if absent, variant null if JSON null."""
+    if isinstance(layout, T.ArrayType):
+        return f"array<{_untyped(layout.elementType)}>"
+    if isinstance(layout, T.StructType):
+        return f"struct<{','.join(f'{key.name}:{_untyped(key.dataType)}' for key in layout)}>"
+    return "variant"
+
+
+def _is_complete(value: Column, layout: T.DataType, optional: frozenset[str]) -> Column:
+    """Whether an untyped value has every list, object and key that its layout requires."""
+    if isinstance(layout, T.ArrayType):
+        return F.forall(value, lambda element: _is_complete(element, layout.elementType, optional))
+    if isinstance(layout, T.StructType):
+        keys = (key for key in layout if key.name not in optional)
+        return reduce(and_, (_is_complete(value[key.name], key.dataType, optional) for key in keys))
+    return value.isNotNull()
+
+
+def _pattern(layout: T.DataType) -> str:
+    """Matches what `schema_of_variant` says of values that are null or have a layout's types."""
+    if isinstance(layout, T.ArrayType):
+        return f"(VOID|ARRAY<{_pattern(layout.elementType)}>)"
+    if isinstance(layout, T.StructType):
+        keys = (f"{name}: {_pattern(layout[name].dataType)}" for name in sorted(layout.names))
+        return f"(VOID|OBJECT<{', '.join(keys)}>)"
+    return f"(VOID|{_ACCEPTED_KINDS[layout]})"

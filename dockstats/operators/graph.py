@@ -39,20 +39,25 @@ def least_costs(
     links = links.select("source", "target", F.array(*as_doubles).alias("step"))
     while not known.where("fresh").isEmpty():
         offers = _offers(known, links, costs, block_links)
-        improves = [F.col(f"offered.{name}") < F.coalesce(name, F.lit(np.inf)) for name in costs]
+        best = {name: F.least(name, f"offered.{name}") for name in costs}
+        # A node is fresh while some of its links have not carried its best cost yet.
+        unsent = [best[name] < F.coalesce(f"sent.{name}", name, F.lit(np.inf)) for name in costs]
         known = materialize(
             known.join(offers, "node", "left").select(
                 "node",
-                *(F.least(name, f"offered.{name}").alias(name) for name in costs),
+                *(best[name].alias(name) for name in costs),
                 "code",
-                F.greatest(*improves, F.lit(False)).alias("fresh"),
+                F.greatest(*unsent, F.lit(False)).alias("fresh"),
             )
         )
     return known.select("node", *costs)
 
 
 def _offers(known: DataFrame, links: DataFrame, costs: list[str], block_links: int) -> DataFrame:
-    """Settle the districts that hold a freshly improved node; the best `offered` costs per node."""
+    """Settle the districts that hold a fresh node.
+
+    Returns, per node, the best costs `offered` to it and the worst that it `sent` along its links.
+    """
     placed = known.withColumn("district", geo.map_cell(F.col("code"), _DISTRICT_BITS))
     unsettled = placed.where("fresh").select("district").distinct()
     sources = placed.join(unsettled, "district", "left_semi").select(
@@ -65,13 +70,17 @@ def _offers(known: DataFrame, links: DataFrame, costs: list[str], block_links: i
     def settle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_settle(block, costs) for block in _blocks(batches, block_links))
 
+    sent = (F.max(F.when(F.col("sends"), F.coalesce(name, F.lit(np.inf)))) for name in costs)
     return (
         links.join(sources, "source")
         .hint("rebalance", "district")
         .sortWithinPartitions("code")
-        .mapInArrow(settle_partition, known.select("node", *costs).schema)
+        .mapInArrow(settle_partition, known.selectExpr("node", *costs, "true AS sends").schema)
         .groupBy("node")
-        .agg(F.struct(*(F.min(name).alias(name) for name in costs)).alias("offered"))
+        .agg(
+            F.struct(*(F.min(name).alias(name) for name in costs)).alias("offered"),
+            F.struct(*(cost.alias(name) for name, cost in zip(costs, sent))).alias("sent"),
+        )
     )
 
 
@@ -107,4 +116,5 @@ def _settle(links: pa.Table, costs: list[str]) -> pa.RecordBatch:
             np.minimum.at(best, target[active], best[source[active]] + step[active, column])
             improved = best < before
         settled[name] = pa.array(best, mask=np.isinf(best))
-    return pa.RecordBatch.from_pydict({"node": nodes, **settled})
+    sends = np.bincount(source, minlength=len(nodes)) > 0
+    return pa.RecordBatch.from_pydict({"node": nodes, **settled, "sends": sends})

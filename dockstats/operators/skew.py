@@ -39,9 +39,8 @@ def salted_join(
     right = right.join(F.broadcast(crowded), key, "left").select(
         *right.columns, dealt.alias("shard"), F.lit(True).alias("matched")
     )
-    left = left.join(F.broadcast(crowded), key, "left").withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), shards - 1))
-    )
+    every_shard = F.expr("IF(shards IS NULL, array(0), sequence(0, shards - 1))")
+    left = left.join(F.broadcast(crowded), key, "left").withColumn("shard", F.explode(every_shard))
     # A crowded key has matches, so a repeat that met an empty shard is not an unmatched row.
     return (
         left.join(right, [*key, "shard"], how)
@@ -50,7 +49,7 @@ def salted_join(
     )
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work when the input has too few partitions."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows

@@ -16,9 +16,11 @@ from dockstats.operators.ranking import CAPTURE_ORDER, latest
 
 
 def typed_keys(status: DataFrame) -> DataFrame:
-    """Type the id, date, hour and minute of raw status rows. Unreadable values become null."""
-    integers = {name: text.to_integer(F.col(name)) for name in ("station_id", "hour", "minute")}
-    return status.withColumns({**integers, "date": text.to_date(F.col("date"))})
+    """Type the id, date, hour and minute where they are still text. Unreadable values become null."""
+    readers = dict.fromkeys(["station_id", "hour", "minute"], text.to_integer)
+    readers["date"] = text.to_date
+    untyped = (name for name, kind in status.dtypes if name in readers and kind == "string")
+    return status.withColumns({name: readers[name](F.col(name)) for name in untyped})
 
 
 def observations(status: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     )
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(centres, "cluster").select(
+    # There are no more centres than `clusters`.
+    return assigned.join(F.broadcast(centres), "cluster").select(
         "station_id", "mean_fill", "daily_swing", "cluster_id", distance.alias("distance")
     )
 

@@ -8,9 +8,8 @@ of its own history, so that the model does not learn to trust those features too
 from datetime import date
 
 from pyspark.ml import Predictor
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -50,7 +49,8 @@ def _fitted_score(
     training = examples.where("is_training")
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return untrained
-    model = estimator.fit(VectorAssembler(inputCols=features, outputCol="features").transform(training))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    model = estimator.fit(assembler.transform(training))
     terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
     return sum(terms, F.lit(model.intercept))
 
@@ -127,7 +127,8 @@ def predict_stockouts(readings: DataFrame, first_day: date) -> DataFrame:
         .where(f"slot_no % {clock.SLOTS_PER_HOUR} = 0 AND bikes > 0 AND lowest IS NOT NULL")
         .withColumns(features)
     )
-    logistic = LogisticRegression(regParam=1e-4, tol=1e-5)
+    # With so few features, Newton steps need far fewer passes over the rows than gradient steps.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3)
     log_odds = _fitted_score(logistic, examples, list(features), untrained=-bikes)
     return examples.where(F.col("slot_no") >= first_slot).select(
         "station_id",

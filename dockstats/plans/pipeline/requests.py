@@ -7,7 +7,6 @@ from dockstats import schemas
 from dockstats.functions import text
 from dockstats.plans.pipeline.availability import AVAILABILITY, build_availability
 from dockstats.sources import inputs
-from dockstats.sources.scratch import materialize
 from dockstats.sources.tables import TableSpec, Warehouse
 
 # What became of each request: 'refused' (no real date), 'no_data', 'superseded' or 'built'.
@@ -31,8 +30,8 @@ def resolve_days(requests: DataFrame) -> DataFrame:
 
 
 def _requested_days(requests: DataFrame) -> DataFrame:
-    """One row per requested day. Stored, so that Spark sees how small it is when it plans joins."""
-    return materialize(
+    """One row per requested day."""
+    return (
         resolve_days(requests)
         .where(F.col("date").isNotNull())
         .groupBy("date")
@@ -41,7 +40,9 @@ def _requested_days(requests: DataFrame) -> DataFrame:
 
 
 def _with_last_run(raw: DataFrame, requested: DataFrame, how: str) -> DataFrame:
-    return raw.join(requested.select(F.col("date").cast("string"), "last_run_at"), "date", how)
+    # The calendar bounds the broadcast, and a shuffle by date would leave most tasks idle.
+    last_runs = requested.select(F.col("date").cast("string"), "last_run_at")
+    return raw.join(F.broadcast(last_runs), "date", how)
 
 
 def replay(

@@ -20,13 +20,19 @@ def find_missed_polls(status: DataFrame) -> DataFrame:
     All networks together are treated as one more, with a null id. A gap in which every feed was
     down is exactly a gap of that series too.
     """
-    series = F.explode(F.array("feed_id", F.lit(None))).alias("feed_id")
-    slots = observations(status).select("feed_id", "slot_no").distinct()
-    following = F.lead("slot_no").over(Window.partitionBy("feed_id").orderBy("slot_no"))
+    # Slots are shuffled as bitmaps, and sorted as unbroken runs.
+    blocks = (
+        observations(status)
+        .groupBy("feed_id", clock.slot_block(F.col("slot_no")).alias("block"))
+        .agg(F.bit_or(clock.slot_bit(F.col("slot_no"))).alias("seen"))
+        .withColumn("feed_id", F.explode(F.array("feed_id", F.lit(None))))
+        .groupBy("feed_id", "block")
+        .agg(F.bit_or("seen").alias("seen"))
+    )
+    resumes = F.lead("first").over(Window.partitionBy("feed_id").orderBy("first"))
     gaps = (
-        slots.select(series, "slot_no")
-        .distinct()
-        .select("feed_id", (F.col("slot_no") + 1).alias("start"), following.alias("end"))
+        blocks.select("feed_id", clock.slot_runs(F.col("block"), F.col("seen")))
+        .select("feed_id", (F.col("last") + 1).alias("start"), resumes.alias("end"))
         .where(F.col("end") > F.col("start"))
     )
     shared = gaps.groupBy("start", "end").agg(

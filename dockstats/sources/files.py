@@ -1,5 +1,7 @@
 """The few file system calls Spark has no API for, on any store that Hadoop can reach."""
 
+from collections.abc import Iterator
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,8 +13,14 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
@@ -23,9 +31,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def names(self) -> set[str]:
+    def names(self) -> Iterator[str]:
         """What lies directly in this folder."""
-        return {entry.getPath().getName() for entry in self._system.listStatus(self._path)}
+        return (entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

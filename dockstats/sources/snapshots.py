@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from dockstats import schemas
 from dockstats.days import Days, day_list
+from dockstats.session import cached
 from dockstats.sources.scratch import materialize
 from dockstats.sources.tables import Table, TableSpec
 
@@ -91,7 +92,7 @@ def _starts_with(text: Column, prefixes: Sequence[str]) -> Column:
 def offer_snapshots(
     table: Table,
     offers: DataFrame,
-    key: Sequence[str] = ("feed_id", "snapshot_key"),
+    key: Sequence[str] = ("snapshot_key", "feed_id"),
     recency: Sequence[str] = ("captured_at", "capture_id"),
 ) -> DataFrame:
     """Store each offered snapshot unless one at least as recent is stored under its key.
@@ -100,12 +101,19 @@ def offer_snapshots(
     are rewritten; new snapshots elsewhere are appended. Returns each offered key with its `action`:
     'inserted', 'replaced' or 'kept'.
     """
-    key, folder = list(key), table.spec.partition_by
-    if not table.partitions():
+    key = list(key)
+    if table.is_new():
         table.replace_partitions(offers)
         return offers.select(*key, F.lit("inserted").alias("action")).distinct()
+    with cached(offers):
+        decisions = materialize(_decide(table, offers, key, recency))
+        _store_changes(table, offers, decisions.where(F.col("action") != "kept"), key)
+    return decisions.select(*key, "action")
+
 
-    newest = F.max(F.struct(*recency))
+def _decide(table: Table, offers: DataFrame, key: list[str], recency: Sequence[str]) -> DataFrame:
+    """Each offered key with its folder and its `action`."""
+    folder, newest = table.spec.partition_by, F.max(F.struct(*recency))
     offered = offers.groupBy(*key, folder).agg(newest.alias("offered"))
     stored = table.read(table.partitions_of(offers)).groupBy(key).agg(newest.alias("stored"))
     action = (
@@ -113,11 +121,11 @@ def offer_snapshots(
         .when(F.col("offered") > F.col("stored"), "replaced")
         .otherwise("kept")
     )
-    decisions = materialize(
-        offered.join(stored, key, "left").select(*key, folder, action.alias("action"))
-    )
+    return offered.join(stored, key, "left").select(*key, folder, action.alias("action"))
 
-    changes = decisions.where(F.col("action") != "kept")
+
+def _store_changes(table: Table, offers: DataFrame, changes: DataFrame, key: list[str]) -> None:
+    folder = table.spec.partition_by
     by_folder = changes.groupBy(folder).agg(F.bool_or(F.col("action") == "replaced")).collect()
     rewritten = [name for name, has_replacement in by_folder if has_replacement]
     extended = [name for name, has_replacement in by_folder if not has_replacement]
@@ -128,4 +136,3 @@ def offer_snapshots(
         table.replace_partitions(surviving.unionByName(incoming))
     if extended:
         table.append(taken.where(F.col(folder).isin(extended)))
-    return decisions.select(*key, "action")

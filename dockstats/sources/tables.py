@@ -5,6 +5,8 @@ in only after all tasks succeed, so a failed run keeps the old rows. The swap it
 transaction, so a table takes one writer at a time.
 """
 
+import logging
+import time
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -18,6 +20,8 @@ from dockstats.session import cached
 from dockstats.sources.files import Location, TemporaryFolder
 from dockstats.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 _DECLARATION = "_schema.ddl"
 
 # A table without a partition column lives in one constant partition, to be swapped in the same way.
@@ -53,6 +57,11 @@ class Table:
         prefix = f"{self._partition_column}="
         return {name[len(prefix) :] for name in self.location.names() if name.startswith(prefix)}
 
+    def is_new(self) -> bool:
+        """Whether no row has been written yet."""
+        prefix = f"{self._partition_column}="
+        return not any(name.startswith(prefix) for name in self.location.names())
+
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that `rows` fall in."""
         if self.spec.partition_by is None:
@@ -92,7 +101,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        if not self.partitions():
+        if self.is_new():
             self.append(rows)
             return
         with cached(rows):
@@ -103,7 +112,7 @@ class Table:
 
         Only the partitions concerned are rewritten, so a key must always fall in the same one.
         """
-        if not self.partitions():
+        if self.is_new():
             self.replace_partitions(rows)
             return
         with cached(rows):
@@ -156,9 +165,10 @@ class Table:
         return self.location / f"{self._partition_column}={value}"
 
     def _stored_among(self, partitions: Collection) -> list[str]:
-        return sorted(self.partitions() & {str(value) for value in partitions})
+        return sorted({str(value) for value in partitions if self._folder(value).exists()})
 
     def _write(self, rows: DataFrame, mode: str) -> None:
+        started = time.monotonic()
         rows = conform(rows, self.spec.schema)
         if self.spec.partition_by:
             # Rebalancing merges small partitions into few files and splits large ones over tasks.
@@ -173,21 +183,22 @@ class Table:
             .partitionBy(self._partition_column)
             .parquet(self.location.path)
         )
+        log.info("wrote %s (%s) in %.1f s", self.location.path, mode, time.monotonic() - started)
 
     def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
         folders = [self._folder(value) for value in outdated]
-        files_before = [folder.names() for folder in folders]
+        files_before = [set(folder.names()) for folder in folders]
         self._write(rows, "overwrite")
         # A dynamic overwrite skips partitions that got no rows, so those still hold the old files.
         for folder, files in zip(folders, files_before):
-            if folder.names() == files:
+            if set(folder.names()) == files:
                 nothing = self.read(()).drop(self._partition_column)
                 nothing.write.mode("overwrite").parquet(folder.path)
 
 
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among `others`; nulls in a key are equal."""
-    keys = others.select(F.struct(*key).alias("other_key"))
+    keys = others.select(F.struct(*key).alias("other_key")).distinct()
     return rows.join(keys, F.struct(*key) == F.col("other_key"), "left_anti")
 
 
@@ -197,6 +208,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._opened: dict[str, Table] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -208,4 +220,13 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, creating it with its declared schema if it is absent."""
-        return Table(self.spark, self.path(spec.name), spec)
+        table = self._opened.get(spec.name)
+        if table is None or table.spec != spec:
+            table = self._opened[spec.name] = Table(self.spark, self.path(spec.name), spec)
+        return table
+
+    def register(self, database: str) -> None:
+        """Make the tables opened so far known to SQL, in a database of the session's catalog."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, table in self._opened.items():
+            table.register(f"{database}.{name}")
