@@ -28,6 +28,26 @@ def validate(landed: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def find_lost_snapshots(landed: DataFrame, feed: Feed) -> DataFrame:
+    """The snapshots that are missing from the store because every capture of them was rejected.
+
+    Most rejections are made good by another capture. These are the ones worth repairing by hand.
+    """
+    last_verdict = F.max_by("verdict", F.struct("captured_at", "capture_id"))
+    return (
+        documents.stamped(documents.judged(landed, feed), feed)
+        .groupBy(F.lit(feed.kind).alias("feed_kind"), "feed_id", "snapshot_key")
+        .agg(
+            F.bool_or(documents.is_accepted()).alias("is_stored"),
+            F.count_distinct("capture_id").alias("rejected_captures"),
+            F.max("captured_at").alias("last_captured_at"),
+            last_verdict.alias("last_verdict"),
+        )
+        .where(~F.col("is_stored"))
+        .drop("is_stored")
+    )
+
+
 def count_entry_keys(landed: DataFrame, feed: Feed) -> DataFrame:
     """Per day and key, how many station entries have it, lack it or hold null under it.
 
@@ -78,6 +98,12 @@ def validate_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.unionByName(info)
 
 
+def quarantine_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots of both feeds that were lost to rejected documents."""
+    status = find_lost_snapshots(inputs.status_feed(spark, data_dir), STATUS)
+    return status.unionByName(find_lost_snapshots(inputs.info_feed(spark, data_dir), INFO))
+
+
 def feed_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that station entries carry each day, to notice new, vanishing and null fields."""
     status, info = run_together(
