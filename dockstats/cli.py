@@ -1,153 +1,43 @@
 """The command line: run a job or a stream into a warehouse, or a query over a data folder."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, datetime
 
 from dockstats.catalog import all_queries
-from dockstats.days import Days, day_range, yesterday
-from dockstats.operators.documents import INFO, STATUS, Feed
-from dockstats.plans.dashboard import scorecard
-from dockstats.plans.estimates import sketches
-from dockstats.plans.pipeline import (
-    archive,
-    availability,
-    backfill,
-    ingest,
-    refresh,
-    repair,
-    requests,
-    staging,
-)
-from dockstats.plans.stations import dimension, history
-from dockstats.session import build_session
-from dockstats.sources import inputs
+from dockstats.days import Days, day_range
+from dockstats.jobs import JOBS, STREAMS, Jobs
+from dockstats.session import STREAM_SETTINGS, build_session
 from dockstats.sources.snapshots import FOLDER_GRAINS
 from dockstats.sources.tables import Warehouse
-from dockstats.streaming import alerts, feeds, silence, supply
 from dockstats.streaming.runs import EVERY_POLL, StreamRun, await_all
 
+# How an option is read, by the annotation of the parameter that it sets.
+_OPTION_TYPES = {
+    bool: {"action": "store_true"},
+    int: {"type": int},
+    float: {"type": float},
+    str: {},
+    date: {"type": date.fromisoformat},
+    date | None: {"type": date.fromisoformat},
+    datetime: {"type": datetime.fromisoformat},
+    Sequence[int]: {"type": int, "nargs": "+"},
+    Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+}
 
-class Jobs:
-    """The batch jobs; each public method is a command."""
-
-    def __init__(self, spark: SparkSession, options: Namespace):
-        self._spark = spark
-        self._options = options
-        self._warehouse = Warehouse(spark, options.warehouse)
-
-    def ingest_status(self) -> None:
-        """Flatten landed status documents into raw snapshots."""
-        ingest.ingest(self._documents(STATUS), STATUS, self._warehouse, self._options.grain)
-
-    def ingest_info(self) -> None:
-        """Flatten landed information documents into raw snapshots."""
-        ingest.ingest(self._documents(INFO), INFO, self._warehouse, self._options.grain)
-
-    def adopt_status(self) -> None:
-        """Start the raw status store from snapshots flattened elsewhere."""
-        ingest.adopt_snapshots(self._status(), STATUS, self._warehouse, self._options.grain)
-
-    def merge_status(self) -> None:
-        """Merge landed status documents into an adopted store."""
-        ingest.merge_documents(self._documents(STATUS), self._warehouse, self._options.grain)
-
-    def stage_status(self) -> None:
-        """Load days of raw status into the typed table."""
-        staging.load_status(self._status(), self._warehouse, self._days())
-
-    def stage_info(self) -> None:
-        """Make one day, by default yesterday, the station dimension."""
-        staging.load_info(self._info(), self._warehouse, self._options.date or yesterday())
-
-    def availability(self) -> None:
-        """Rebuild days of the hourly availability table from raw snapshots."""
-        availability.build_availability(self._status(), self._info(), self._warehouse, self._days())
-
-    def refresh(self) -> None:
-        """Stage one day, by default yesterday, and rebuild its availability."""
-        refresh.refresh(self._status(), self._info(), self._warehouse, self._options.date)
-
-    def from_feeds(self) -> None:
-        """Ingest both feeds and rebuild availability in one run."""
-        landed = self._documents(STATUS), self._documents(INFO)
-        availability.build_from_documents(
-            *landed, self._warehouse, self._days(), self._options.grain
-        )
-
-    def backfill(self) -> None:
-        """Stage and build a range of days, resuming an earlier run of the same --name."""
-        days = self._days() or [date.min, date.max]
-        raw = self._status(), self._info()
-        backfill.backfill(*raw, self._warehouse, days[0], days[-1], self._options.name)
-
-    def replay(self) -> None:
-        """Work through the refresh requests."""
-        asked = inputs.refresh_requests(self._spark, self._options.data)
-        requests.replay(asked, self._status(), self._info(), self._warehouse)
-
-    def repair(self) -> None:
-        """Rebuild the hourly status of days that got files after their nightly run."""
-        repair.repair(self._status(), self._warehouse)
-
-    def compact(self) -> None:
-        """Rewrite days of raw status as few large files."""
-        archive.compact(self._status(), self._warehouse, self._days())
-
-    def rollups(self) -> None:
-        """Rebuild daily, weekly and monthly availability."""
-        availability.build_rollups(self._status(), self._warehouse)
-
-    def upsert_stations(self) -> None:
-        """Merge landed information documents into the one-row-per-station dimension."""
-        dimension.apply_documents(self._documents(INFO), self._warehouse)
-
-    def history(self) -> None:
-        """Merge days of information snapshots into the station history."""
-        history.merge_history(self._info(), self._warehouse, self._days())
-
-    def scorecard(self) -> None:
-        """Rebuild the station scorecard."""
-        scorecard.publish_scorecard(self._status(), self._info(), self._warehouse)
-
-    def sketches(self) -> None:
-        """Rebuild days of the distinct-station sketches."""
-        sketches.store_station_sketches(self._status(), self._warehouse, self._days())
-
-    def _status(self) -> DataFrame:
-        return inputs.raw_status(self._spark, self._options.data)
-
-    def _info(self) -> DataFrame:
-        return inputs.raw_info(self._spark, self._options.data)
-
-    def _documents(self, feed: Feed) -> DataFrame:
-        read = inputs.read_json_documents if self._options.json_files else inputs.read_documents
-        path = inputs.table_path(self._spark, self._options.data, f"{feed.kind}_feed")
-        return read(self._spark, path)
-
-    def _days(self) -> Days:
-        first = self._options.date
-        return day_range(first, self._options.until or first) if first else None
-
-
-# Each stream's input tables, and the function that starts it on their paths.
-STREAMS = {
-    "ingest-status": (["status_feed"], feeds.start_ingest),
-    "ingest-info": (["info_feed"], lambda source, run: feeds.start_ingest(source, run, INFO)),
-    "station-dimension": (["info_feed"], feeds.start_station_dimension),
-    "hourly-availability": (["raw_status", "raw_info"], supply.start_hourly_availability),
-    "sliding-supply": (["raw_status"], supply.start_sliding_supply),
-    "live-board": (["raw_status"], supply.start_live_board),
-    "stockout-alerts": (["raw_status"], alerts.start_stockout_alerts),
-    "silent-stations": (["raw_status"], silence.start_silent_stations),
-    "capacity-breaches": (["raw_status", "raw_info"], alerts.start_capacity_breaches),
+_OPTION_DETAILS = {
+    "feed_id": {"help": "the network that the files belong to"},
+    "grain": {"choices": FOLDER_GRAINS, "help": "what one folder of the raw store holds"},
+    "json_files": {"help": "documents lie in feed_id=<id>/<yyyyMMddTHHmmss>.json files"},
+    "name": {"help": "the name under which progress is recorded"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("dockstats").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     options.run(options)
 
@@ -158,7 +48,7 @@ def _list_queries(_: Namespace) -> None:
 
 
 def _run_query(options: Namespace) -> None:
-    result = all_queries()[options.name](build_session(), options.data)
+    result = options.function(build_session(), options.data, **_arguments(options))
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -166,24 +56,56 @@ def _run_query(options: Namespace) -> None:
 
 
 def _run_job(options: Namespace) -> None:
-    if options.until and not options.date:
-        raise SystemExit("--until needs --date")
-    options.job(Jobs(build_session(), options))
+    warehouse = Warehouse(build_session(), options.warehouse)
+    options.function(Jobs(options.data, warehouse), **_arguments(options))
+    if options.database:
+        warehouse.register(options.database)
 
 
 def _run_stream(options: Namespace) -> None:
-    spark = build_session()
-    tables, start = STREAMS[options.name]
+    warehouse = Warehouse(build_session(settings=STREAM_SETTINGS), options.warehouse)
     every = None if options.once else options.every
-    warehouse = Warehouse(spark, options.warehouse)
     run = StreamRun(warehouse, options.checkpoint, every, options.max_files)
-    await_all(start(*(inputs.table_path(spark, options.data, name) for name in tables), run))
+    await_all(STREAMS[options.name].start(options.data, run))
 
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _optional_parameters(function: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+
+
+def _add_options(command: ArgumentParser, function: Callable) -> None:
+    """Offer a function's optional parameters as options. Days are given by --date and --until."""
+    command.set_defaults(function=function)
+    for parameter in _optional_parameters(function):
+        if parameter.annotation == Days:
+            command.add_argument("--date", type=date.fromisoformat, help="default: all days")
+            command.add_argument("--until", type=date.fromisoformat, help="the last day of a range")
+            continue
+        flag = "--date" if parameter.name == "day" else f"--{parameter.name.replace('_', '-')}"
+        reading = _OPTION_TYPES[parameter.annotation] | _OPTION_DETAILS.get(parameter.name, {})
+        command.add_argument(flag, dest=parameter.name, default=parameter.default, **reading)
+
+
+def _arguments(options: Namespace) -> dict[str, object]:
+    return {
+        parameter.name: (
+            _days(options) if parameter.annotation == Days else getattr(options, parameter.name)
+        )
+        for parameter in _optional_parameters(options.function)
+    }
+
+
+def _days(options: Namespace) -> Days:
+    if options.until and not options.date:
+        raise SystemExit("--until needs --date")
+    return day_range(options.date, options.until or options.date) if options.date else None
+
+
 def _parser() -> ArgumentParser:
     reading = ArgumentParser(add_help=False)
     reading.add_argument("--data", required=True, help="folder that holds the input tables")
@@ -194,10 +116,21 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the queries").set_defaults(run=_list_queries)
 
-    query = commands.add_parser("query", parents=[reading], help="show or save a query's result")
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="new folder to save the result in, as Parquet")
-    query.set_defaults(run=_run_query)
+    query = commands.add_parser("query", help="show or save a query's result")
+    queries = query.add_subparsers(required=True, metavar="name")
+    for name, function in sorted(all_queries().items()):
+        command = queries.add_parser(name, parents=[reading], help=_summary(function))
+        command.add_argument("--output", help="new folder to save the result in, as Parquet")
+        command.set_defaults(run=_run_query)
+        _add_options(command, function)
+
+    job = commands.add_parser("job", help="run a batch job")
+    jobs = job.add_subparsers(required=True, metavar="name")
+    for name, function in JOBS.items():
+        command = jobs.add_parser(name, parents=[writing], help=_summary(function))
+        command.add_argument("--database", help="catalog database to register the job's tables in")
+        command.set_defaults(run=_run_job)
+        _add_options(command, function)
 
     stream = commands.add_parser("stream", parents=[writing], help="run a stream")
     stream.add_argument("name", choices=STREAMS)
@@ -206,16 +139,4 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--once", action="store_true", help="stop after what has arrived")
     stream.add_argument("--max-files", type=int, help="most input files in one batch")
     stream.set_defaults(run=_run_stream)
-
-    batch = ArgumentParser(add_help=False, parents=[writing])
-    batch.add_argument("--date", type=date.fromisoformat, help="the day, or the first of a range")
-    batch.add_argument("--until", type=date.fromisoformat, help="the last day of a range")
-    batch.add_argument("--name", default="history", help="name of a backfill")
-    batch.add_argument("--grain", choices=FOLDER_GRAINS, default="day", help="of snapshot folders")
-    batch.add_argument("--json-files", action="store_true", help="documents are one file each")
-    jobs = commands.add_parser("job", help="run a batch job").add_subparsers(required=True)
-    for name, job in vars(Jobs).items():
-        if not name.startswith("_"):
-            command = jobs.add_parser(name.replace("_", "-"), parents=[batch], help=_summary(job))
-            command.set_defaults(run=_run_job, job=job)
     return parser

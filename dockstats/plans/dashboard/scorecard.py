@@ -19,6 +19,9 @@ from dockstats.operators.status import identified, observations, readings, steps
 from dockstats.sources import inputs
 from dockstats.sources.tables import TableSpec, Warehouse
 
+# A station is often empty, or often full, from this share of its usable snapshots on.
+OFTEN = 0.1
+
 SCORECARD = TableSpec(
     "station_scorecard",
     schemas.declare(
@@ -37,7 +40,7 @@ SCORECARD = TableSpec(
 )
 
 
-def find_frequent_stockouts(status: DataFrame, min_share: float) -> DataFrame:
+def find_frequent_stockouts(status: DataFrame, min_share: float = OFTEN) -> DataFrame:
     """Stations empty, or full, in at least `min_share` of their usable snapshots.
 
     This reads snapshots because hourly means hide short stock-outs.
@@ -57,18 +60,20 @@ def find_frequent_stockouts(status: DataFrame, min_share: float) -> DataFrame:
     )
 
 
-def rank_by_turnover(
-    readings: DataFrame, stations: DataFrame, count: int, busiest_first: bool
-) -> DataFrame:
-    """The stations of highest or lowest turnover, among those with steps and a capacity."""
+def measure_turnover(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """The turnover of every station that has steps and a capacity."""
     turnover = stock.per_dock(F.col("mean_change"), F.col("capacity"))
-    measured = (
+    return (
         steps(readings)
         .groupBy("station_id")
         .agg(F.count("*").alias("steps"), F.avg(F.abs("change")).alias("mean_change"))
         .join(stations.where(F.col("capacity") > 0), "station_id")
         .select("station_id", "name", "capacity", "steps", turnover.alias("turnover"))
     )
+
+
+def rank_by_turnover(measured: DataFrame, count: int, busiest_first: bool) -> DataFrame:
+    """Of measured stations, those of highest or of lowest turnover."""
     score = stable(F.col("turnover"))
     leaders = top(measured, [-score if busiest_first else score, F.col("station_id")], count)
     return leaders.select("station_id", "rank", "name", "capacity", "steps", "turnover")
@@ -105,7 +110,7 @@ def publish_scorecard(
     warehouse.table(SCORECARD).overwrite(scores)
 
 
-def full_empty_stations(spark: SparkSession, data_dir: str, min_share: float = 0.1) -> DataFrame:
+def full_empty_stations(spark: SparkSession, data_dir: str, min_share: float = OFTEN) -> DataFrame:
     """The stations that are often full or often empty."""
     return find_frequent_stockouts(inputs.raw_status(spark, data_dir), min_share)
 
@@ -114,14 +119,14 @@ def underused_stations(spark: SparkSession, data_dir: str, count: int = 10) -> D
     """The stations whose stock changes least for their size."""
     series = readings(inputs.raw_status(spark, data_dir))
     stations = current_stations(inputs.raw_info(spark, data_dir))
-    return rank_by_turnover(series, stations, count, busiest_first=False)
+    return rank_by_turnover(measure_turnover(series, stations), count, busiest_first=False)
 
 
 def high_usage_stations(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The stations whose stock changes most for their size."""
     series = readings(inputs.raw_status(spark, data_dir))
     stations = current_stations(inputs.raw_info(spark, data_dir))
-    return rank_by_turnover(series, stations, count, busiest_first=True)
+    return rank_by_turnover(measure_turnover(series, stations), count, busiest_first=True)
 
 
 def station_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,12 @@ def adopt_snapshots(raw: DataFrame, feed: Feed, warehouse: Warehouse, grain: str
     snapshot_store(warehouse, feed).overwrite(snapshots.with_folder(raw, grain))
 
 
+def import_snapshots(raw: DataFrame, feed: Feed, warehouse: Warehouse, grain: str = "day") -> None:
+    """Add flat snapshots, one capture per key, to a store; more recent stored ones stay."""
+    offers = snapshots.with_folder(raw, grain)
+    snapshots.offer_snapshots(snapshot_store(warehouse, feed), offers, recency=["captured_at"])
+
+
 def merge_documents(landed: DataFrame, warehouse: Warehouse, grain: str = "day") -> DataFrame:
     """Merge status documents into an adopted store, and account for every snapshot in it.
 

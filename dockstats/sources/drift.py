@@ -1,10 +1,10 @@
 """Reading Parquet files whose schemas drifted apart as one data set."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,15 +13,24 @@ from dockstats.sources.tables import SchemaMismatchError
 
 
 def read_merged(
-    spark: SparkSession, paths: Sequence[str], declared: T.StructType = T.StructType()
+    spark: SparkSession,
+    paths: Sequence[str],
+    declared: T.StructType = T.StructType(),
+    names_like: str = "*",
+    from_file: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """All rows under `paths`, with the union of their columns matched by name.
 
     Declared columns come first and keep their declared type; the others follow by name. Numbers of
     different types are reconciled, and a number that its column cannot hold becomes null. Any other
-    clash of types raises `SchemaMismatchError`.
+    clash of types raises `SchemaMismatchError`. `names_like` is a glob that picks the files, and
+    `from_file` adds columns that may refer to a row's `_metadata`.
     """
-    groups = [group for path in paths for group in _mergeable_groups(spark, path)]
+    groups = [
+        group.withColumns(dict(from_file or {}))
+        for path in paths
+        for group in _mergeable_groups(spark, path, names_like)
+    ]
     fixed = types_of(declared)
     found: dict[str, set[T.DataType]] = {name: {kind} for name, kind in fixed.items()}
     for group in groups:
@@ -32,22 +41,37 @@ def read_merged(
     return reduce(DataFrame.union, (_aligned(group, columns) for group in groups))
 
 
-def _mergeable_groups(
-    spark: SparkSession, path: str, files: list[str] | None = None
-) -> list[DataFrame]:
-    """Halve the files under a path until Spark can merge the schemas within each part.
+def _mergeable_groups(spark: SparkSession, path: str, names_like: str) -> list[DataFrame]:
+    """The files under a path as one scan, or as one scan per schema if their types clash."""
+    reader = spark.read.options(mergeSchema=True, pathGlobFilter=names_like)
+    if (whole := _try_merge(reader, [path])) is not None:
+        return [whole]
+    listing = spark.read.schema("unread int").parquet(path, pathGlobFilter=names_like)
+    by_schema: dict[str, list[str]] = {}
+    for schema, files in _halved(reader.option("basePath", path), sorted(listing.inputFiles())):
+        by_schema.setdefault(schema.toDDL(), []).extend(files)
+    return [reader.schema(schema).parquet(*files) for schema, files in by_schema.items()]
 
-    Files are taken in name order, which is time order, so a change of loader costs few splits.
+
+def _halved(reader: DataFrameReader, files: list[str]) -> Iterator[tuple[T.StructType, list[str]]]:
+    """Halve clashing files until Spark can merge the schemas within each part.
+
+    Files are in name order, which is time order, so a change of loader costs few splits.
     """
-    reader = spark.read.option("mergeSchema", True)
+    for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+        if (merged := _try_merge(reader, half)) is None:
+            yield from _halved(reader, half)
+        else:
+            yield merged.schema, half
+
+
+def _try_merge(reader: DataFrameReader, paths: list[str]) -> DataFrame | None:
     try:
-        return [reader.option("basePath", path).parquet(*files) if files else reader.parquet(path)]
+        return reader.parquet(*paths)
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    files = files or sorted(spark.read.schema("unread int").parquet(path).inputFiles())
-    halves = files[: len(files) // 2], files[len(files) // 2 :]
-    return [group for half in halves for group in _mergeable_groups(spark, path, half)]
+        return None
 
 
 def _common_type(name: str, kinds: Iterable[T.DataType]) -> T.DataType:

@@ -6,10 +6,12 @@ a folder of them. A warehouse that ingest has written to is a data folder too.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockstats import schemas
-from dockstats.days import NETWORK_ZONE
+from dockstats.days import NETWORK_ZONE, Days, day_list
 from dockstats.functions import clock
+from dockstats.sources.drift import read_merged
 from dockstats.sources.files import Location
 from dockstats.sources.snapshots import read_snapshots
 
@@ -67,3 +69,31 @@ def read_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE
         F.lit(None).cast("string").alias("key_override"),
         F.col("value").alias("payload"),
     )
+
+
+def read_snapshot_files(
+    spark: SparkSession,
+    folder: str,
+    raw_schema: StructType,
+    feed_id: int,
+    days: Days = None,
+    zone: str = NETWORK_ZONE,
+) -> DataFrame:
+    """One network's archive of flat Parquet snapshots, one to a file: `<feed>_<snapshot key>.parquet`.
+
+    Simple pollers leave such files, with types that vary from one to the next and no record of the
+    capture. That record is derived from a file's name, its time and the stamp on its rows.
+    """
+    name = F.col("_metadata.file_name")
+    stamp = "concat(date, ' ', hour, ':', minute)" if "hour" in raw_schema.names else "date"
+    provenance = {
+        "feed_id": F.lit(feed_id),
+        "capture_id": F.xxhash64(F.lit(feed_id), name),
+        "entry_no": F.col("_metadata.row_index"),
+        "captured_at": F.expr(stamp).cast("timestamp_ntz"),
+        "arrived_at": clock.local_time(F.unix_seconds("_metadata.file_modification_time"), zone),
+        "snapshot_key": F.regexp_extract(name, r"^[A-Za-z_]*_(.*)\.parquet$", 1),
+    }
+    wanted = "" if days is None else "{" + ",".join(f"{day:%Y%m%d}" for day in day_list(days)) + "}"
+    rows = read_merged(spark, [folder], raw_schema, f"*_{wanted}*.parquet", provenance)
+    return rows.select(raw_schema.names)

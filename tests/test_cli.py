@@ -1,8 +1,14 @@
+import inspect
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from dockstats import cli
+from dockstats import cli, schemas
+from dockstats.jobs import JOBS
 from dockstats.plans.pipeline.availability import AVAILABILITY
+from dockstats.session import STREAM_SETTINGS, settings_applied
+from dockstats.sources import inputs
 from dockstats.streaming.supply import LIVE_BOARD
 from tests.builders import (
     at,
@@ -16,8 +22,6 @@ from tests.builders import (
     write_data_dir,
 )
 
-JOBS = [name.replace("_", "-") for name in vars(cli.Jobs) if not name.startswith("_")]
-
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
@@ -49,15 +53,56 @@ def test_from_documents_to_a_saved_report(data_dir, warehouse, tmp_path):
     assert pq.read_table(tmp_path / "report")["bikes"].to_pylist() == [3.0] * 3
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [job for job in JOBS if not job.startswith("import")])
 def test_every_job_writes_to_the_warehouse(job, data_dir, warehouse):
-    run(f"job {job} --data {data_dir} --warehouse {warehouse.root} --date 2023-04-02")
+    takes_date = {"day", "days"} & inspect.signature(JOBS[job]).parameters.keys()
+    day = "--date 2023-04-02" if takes_date else ""
+    run(f"job {job} --data {data_dir} --warehouse {warehouse.root} {day}")
     assert data_files(warehouse.root)
 
 
-def test_a_stream_can_run_once(data_dir, warehouse, tmp_path):
+def test_an_option_that_a_job_would_ignore_is_refused(data_dir, warehouse):
+    with pytest.raises(SystemExit):
+        run(f"job rollups --data {data_dir} --warehouse {warehouse.root} --date 2023-04-02")
+
+
+def test_an_archive_of_snapshot_files_is_imported_and_refreshed(spark, warehouse, tmp_path):
+    def archive(feed: str, *rows: dict) -> None:
+        schema = schemas.RAW_STATUS if feed == "status" else schemas.RAW_INFO
+        columns = [name for name in schema.names if name not in schemas.PROVENANCE]
+        (tmp_path / feed).mkdir(exist_ok=True)
+        path = tmp_path / feed / f"station_{feed}_{rows[0]['snapshot_key']}.parquet"
+        pq.write_table(pa.Table.from_pylist(list(rows)).select(columns), path)
+
+    archive("status", status_row(7, "2023-04-02 08:00", 2), status_row(8, "2023-04-02 08:00", 1))
+    archive("status", status_row(7, "2023-04-02 08:10", 4, last_reported=float("nan")))
+    archive("status", status_row(7, "2023-04-02 08:20", 9))
+    archive("status", status_row(7, "2023-04-03 08:00"))
+    archive("info", info_row(7, name="Quay"))
+    root = warehouse.root
+    for feed in ("status", "info", "status"):
+        run(f"job import-{feed} --data {tmp_path / feed} --warehouse {root} --date 2023-04-02")
+    assert values(inputs.raw_status(spark, root), "snapshot_key", "entry_no", "last_reported") == [
+        ("20230402_08-00", 0, 1680436800),
+        ("20230402_08-00", 1, 1680436800),
+        ("20230402_08-10", 0, None),
+        ("20230402_08-20", 0, 1680436800),
+    ]
+    run(f"job refresh --data {root} --warehouse {root} --date 2023-04-02 --database city")
+    published = spark.table("city.bike_availability")
+    assert values(published, "name", "avg_bikes_available") == [("Quay", 5.0), (None, 1.0)]
+
+
+def test_a_query_takes_its_parameters_as_options(data_dir, tmp_path):
+    chosen = "--station-ids 7 8 --first 2023-04-02 --last 2023-04-02"
+    run(f"query station_drilldown --data {data_dir} {chosen} --output {tmp_path}/report")
+    assert pq.read_table(tmp_path / "report")["station_id"].to_pylist() == [7]
+
+
+def test_a_stream_can_run_once(spark, data_dir, warehouse, tmp_path):
     places = f"--data {data_dir} --warehouse {warehouse.root} --checkpoint {tmp_path}/progress"
-    run(f"stream live-board {places} --once")
+    with settings_applied(spark, STREAM_SETTINGS):
+        run(f"stream live-board {places} --once")
     assert values(warehouse.table(LIVE_BOARD).read(), "station_id", "state") == [(7, "ok")]
 
 
