@@ -65,7 +65,7 @@ def _run_job(options: Namespace) -> None:
 def _run_stream(options: Namespace) -> None:
     warehouse = Warehouse(build_session(settings=STREAM_SETTINGS), options.warehouse)
     every = None if options.once else options.every
-    run = StreamRun(warehouse, options.checkpoint, every, options.max_files)
+    run = StreamRun(warehouse, options.checkpoint, every, options.max_files, options.json_files)
     await_all(STREAMS[options.name].start(options.data, run))
 
 
@@ -138,5 +138,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", default=EVERY_POLL, help="interval between batches")
     stream.add_argument("--once", action="store_true", help="stop after what has arrived")
     stream.add_argument("--max-files", type=int, help="most input files in one batch")
+    stream.add_argument("--json-files", action="store_true", **_OPTION_DETAILS["json_files"])
     stream.set_defaults(run=_run_stream)
     return parser

@@ -1,6 +1,8 @@
 """Positions on a spherical Earth."""
 
+from collections.abc import Iterable
 from functools import reduce
+from math import sin
 from operator import add
 
 from pyspark.sql import Column
@@ -8,6 +10,11 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
 
+# Searches reach this much further than needed, so that no rounding can lose a match.
+SLACK_M = 0.01
+
+AXES = ("x", "y", "z")
+
 # Bits per axis of `map_code`; its finest cells are about four centimetres wide.
 MAP_BITS = 30
 
@@ -46,8 +53,29 @@ def cartesian(lat: Column, lon: Column) -> dict[str, Column]:
     }
 
 
-def length(*components: Column) -> Column:
-    """The Euclidean length of a vector."""
+def chord_m(metres: float) -> float:
+    """The straight line between two points that are `metres` apart on the surface."""
+    return 2 * EARTH_RADIUS_M * sin(metres / (2 * EARTH_RADIUS_M))
+
+
+def bounding_box(lat: Column, lon: Column) -> Column:
+    """Aggregate: the smallest box in `cartesian` space that holds all the positions."""
+    point = cartesian(lat, lon)
+    return F.struct(
+        *(F.min(point[axis]).alias(f"min_{axis}") for axis in AXES),
+        *(F.max(point[axis]).alias(f"max_{axis}") for axis in AXES),
+    )
+
+
+def box_distances(lat: Column, lon: Column, box: Column) -> tuple[Column, Column]:
+    """The straight lines from a position to the nearest and to the farthest point of a box."""
+    point = cartesian(lat, lon)
+    sides = [(box[f"min_{axis}"] - point[axis], point[axis] - box[f"max_{axis}"]) for axis in AXES]
+    nearest = _length(F.greatest(*side, F.lit(0.0)) for side in sides)
+    return nearest, _length(F.least(*side) for side in sides)
+
+
+def _length(components: Iterable[Column]) -> Column:
     return F.sqrt(reduce(add, (component**2 for component in components)))
 
 

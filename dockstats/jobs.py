@@ -24,6 +24,7 @@ from dockstats.plans.pipeline import (
 )
 from dockstats.plans.stations import dimension, history
 from dockstats.sources import inputs
+from dockstats.sources.files import Location
 from dockstats.sources.tables import Warehouse
 from dockstats.streaming import alerts, feeds, silence, supply
 from dockstats.streaming.runs import StreamRun
@@ -147,8 +148,13 @@ class Stream:
     start_on_paths: Callable[..., list[StreamingQuery]]
 
     def start(self, data_dir: str, run: StreamRun) -> list[StreamingQuery]:
-        paths = (inputs.table_path(run.spark, data_dir, name) for name in self.tables)
-        return self.start_on_paths(*paths, run)
+        """Start on a data folder's tables, or on their logs where the folder has such."""
+
+        def source(name: str) -> str:
+            log = Location(run.spark, data_dir) / f"{name}_log"
+            return log.path if log.exists() else inputs.table_path(run.spark, data_dir, name)
+
+        return self.start_on_paths(*map(source, self.tables), run)
 
 
 JOBS = {name.replace("_", "-"): job for name, job in vars(Jobs).items() if not name.startswith("_")}
@@ -156,6 +162,8 @@ JOBS = {name.replace("_", "-"): job for name, job in vars(Jobs).items() if not n
 STREAMS = {
     "ingest-status": Stream(("status_feed",), feeds.start_ingest),
     "ingest-info": Stream(("info_feed",), partial(feeds.start_ingest, feed=INFO)),
+    "status-log": Stream(("status_feed",), feeds.start_log),
+    "info-log": Stream(("info_feed",), partial(feeds.start_log, feed=INFO)),
     "station-dimension": Stream(("info_feed",), feeds.start_station_dimension),
     "hourly-availability": Stream(("raw_status", "raw_info"), supply.start_hourly_availability),
     "sliding-supply": Stream(("raw_status",), supply.start_sliding_supply),

@@ -3,8 +3,8 @@
 Taking the closest free pair again and again is sequential. But a link that is the best one at both
 of its ends is certain to be taken, so every pass takes all such links at once, with equal results.
 
-Stations of one role at one site form a queue in id order, and links join queues, not stations. Two
-queues that prefer each other strictly are paired off in one pass, however long they are.
+Stations of one role at one site form a queue in id order, and links join queues, not stations. In
+one pass a queue serves, in its order of preference, all the queues that have no better offer.
 """
 
 from functools import reduce
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockstats.functions import geo
-from dockstats.operators.proximity import pairs_within
+from dockstats.operators.proximity import pairs_within, search_radii, sites
 from dockstats.operators.ranking import id_band, numbered
 from dockstats.sources.scratch import materialize
 
@@ -27,15 +27,30 @@ def closest_first_pairs(stations: DataFrame, within: str, metres: float) -> Data
     go to the lower donor id, then the lower receiver id. Returns `within`, `donor_id`,
     `receiver_id` and `distance_m`.
     """
+    free = stations.select(F.col(within).alias("scope"), "role", "lat", "lon", "station_id")
+    receivers = sites(free.where("role = 'receiver'"), within=["scope"])
+    # Close pairs come first in any case, so a crowd is thinned out before the radius grows.
+    found = []
+    for radius in search_radii(receivers, metres, same=["scope"])[:-1]:
+        in_turn = F.col("mm") < geo.millimetres(F.lit(radius))
+        found.append(materialize(_pair_off(free, radius, in_turn)))
+        paired = found[-1].selectExpr("scope", "explode(array(donor_id, receiver_id)) AS station_id")
+        free = free.join(paired, ["scope", "station_id"], "left_anti")
+    found.append(_pair_off(free, metres, in_turn=F.lit(True)))
+    return reduce(DataFrame.union, found).withColumnRenamed("scope", within)
+
+
+def _pair_off(stations: DataFrame, metres: float, in_turn: Column) -> DataFrame:
+    """Take pairs over the links within `metres` that are `in_turn`, until no such link is left."""
     queues = materialize(
         numbered(
-            stations.select(F.col(within).alias("scope"), "role", "lat", "lon", "station_id"),
+            stations,
             group=["scope", "role", "lat", "lon"],
             band=id_band(F.col("station_id")),
             order=["station_id"],
         )
     )
-    links = _links(queues, metres)
+    links = _links(queues, metres).where(in_turn)
     passes = []
     while True:
         decided = materialize(_decide(_with_front_stations(links, queues)))
@@ -44,12 +59,12 @@ def closest_first_pairs(stations: DataFrame, within: str, metres: float) -> Data
         if links.isEmpty():
             break
 
-    taken = reduce(DataFrame.unionByName, passes).select(
-        "scope", "distance_m", *_ROLES, F.explode(F.expr("sequence(0, pairs - 1)")).alias("nth")
+    taken = reduce(DataFrame.union, passes).withColumn(
+        "nth", F.explode(F.expr("sequence(0, pairs - 1)"))
     )
-    advanced = {role: _advanced(role, F.col("nth")) for role in _ROLES}
+    advanced = {role: _advanced(role, F.expr(f"{role}_ahead + nth")) for role in _ROLES}
     return _with_front_stations(taken.withColumns(advanced), queues).select(
-        F.col("scope").alias(within), "donor_id", "receiver_id", "distance_m"
+        "scope", "donor_id", "receiver_id", "distance_m"
     )
 
 
@@ -59,8 +74,10 @@ def _links(queues: DataFrame, metres: float) -> DataFrame:
         queues.where((F.col("role") == role) & (F.col("rank") == 1)).drop("role", "station_id")
         for role in _ROLES
     )
-    return pairs_within(donors, receivers, metres, same=["scope"]).withColumnsRenamed(
-        {"here": "donor", "there": "receiver"}
+    return (
+        pairs_within(donors, receivers, metres, same=["scope"])
+        .withColumnsRenamed({"here": "donor", "there": "receiver"})
+        .withColumn("mm", geo.millimetres(F.col("distance_m")))
     )
 
 
@@ -80,26 +97,47 @@ def _same_queue(role: str) -> WindowSpec:
     return Window.partitionBy("scope", f"{role}_id")
 
 
+def _by_preference(role: str) -> WindowSpec:
+    return _same_queue(role).orderBy("mm", "donor_id", "receiver_id")
+
+
+def _waiting(role: str) -> Column:
+    return F.expr(f"{role}.group_size - {role}.rank + 1")
+
+
 def _decide(links: DataFrame) -> DataFrame:
-    """Add the number of `pairs` each link makes in this pass, and what its queues lose by them."""
-    links = links.withColumn("mm", geo.millimetres(F.col("distance_m")))
+    """Add the number of `pairs` each link makes in this pass, and what its queues lose by them.
+
+    A link is *clear* at one end if every better link there is the sole best of its other end. Those
+    are sure to be served first, and take the stations `ahead` of this link's.
+    """
     for role in _ROLES:
-        by_preference = _same_queue(role).orderBy("mm", "donor_id", "receiver_id")
         links = links.withColumns(
             {
-                f"{role}_best": F.row_number().over(by_preference) == 1,
-                f"{role}_tied": F.lead("mm").over(by_preference).eqNullSafe(F.col("mm")),
+                f"{role}_best": F.row_number().over(_by_preference(role)) == 1,
+                f"{role}_tied": F.lead("mm").over(_by_preference(role)).eqNullSafe(F.col("mm")),
             }
         )
-    waiting = [F.expr(f"{role}.group_size - {role}.rank + 1") for role in _ROLES]
+    links = links.withColumn("tied", F.expr("donor_tied OR receiver_tied"))
+    for role, other in (reversed(_ROLES), _ROLES):
+        better = _by_preference(role).rowsBetween(Window.unboundedPreceding, -1)
+        links = links.withColumns(
+            {
+                f"{role}_clear": F.count_if(F.expr(f"tied OR NOT {other}_best")).over(better) == 0,
+                f"{role}_ahead": F.zeroifnull(F.sum(_waiting(other)).over(better)),
+            }
+        )
+    left_for_link = (_waiting(role) - F.col(f"{role}_ahead") for role in _ROLES)
     # With a rival link of the same length, the next stations in line may prefer that rival.
     pairs = (
-        F.when(F.expr("NOT (donor_best AND receiver_best)"), 0)
-        .when(F.expr("donor_tied OR receiver_tied"), 1)
-        .otherwise(F.least(*waiting))
+        F.when(F.col("tied"), F.expr("IF(donor_best AND receiver_best, 1, 0)"))
+        .when(F.expr("donor_clear AND receiver_clear"), F.greatest(F.least(*left_for_link), F.lit(0)))
+        .otherwise(0)
+    )
+    lost = (F.sum("pairs").over(_same_queue(role)).alias(f"{role}_lost") for role in _ROLES)
+    return links.withColumn("pairs", pairs).select(
+        "scope", "distance_m", "mm", *_ROLES, "donor_ahead", "receiver_ahead", "pairs", *lost
     )
-    lost = [F.max("pairs").over(_same_queue(r)).alias(f"{r}_lost") for r in reversed(_ROLES)]
-    return links.withColumn("pairs", pairs).select("scope", "distance_m", *_ROLES, "pairs", *lost)
 
 
 def _advanced(role: str, places: Column) -> Column:
@@ -109,6 +147,6 @@ def _advanced(role: str, places: Column) -> Column:
 def _remaining(decided: DataFrame) -> DataFrame:
     """The links both of whose queues still hold a station."""
     ends = [_advanced(role, F.col(f"{role}_lost")).alias(role) for role in _ROLES]
-    return decided.select("scope", "distance_m", *ends).where(
+    return decided.select("scope", "distance_m", "mm", *ends).where(
         "donor.rank <= donor.group_size AND receiver.rank <= receiver.group_size"
     )

@@ -1,30 +1,30 @@
-"""Finding what lies near what, without comparing everything with everything.
+"""Finding what lies within a distance, without comparing everything with everything.
 
-Inputs carry `lat` and `lon`. Any number of stations can share one position, a depot for instance,
-so searches run over *sites*: distinct positions that stand for all their stations.
+Inputs carry `lat` and `lon`. Space is cut into cubes twice the distance wide, so the surroundings of
+a position touch eight of them. Two kinds of crowd need more than that:
+
+* Any number of stations can share one position, a depot for instance. So searches run over *sites*:
+  distinct positions that stand for all their stations.
+* Any number of sites can share one cube. So `patches_within` adds up whole patches of them, and
+  searches for the closest match widen through `search_radii` and settle a crowd at short range.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstats.functions import geo
-from dockstats.operators.ranking import top_per_group
 from dockstats.operators.skew import salted_join
 from dockstats.sources.scratch import materialize
 
 # How far a rider can be expected to walk between stations.
 WALK_M = 500.0
 
-# Searches reach this much further than needed, so that no rounding can lose a match.
-_SLACK_M = 0.01
-
-_AXES = ("x", "y", "z")
-
-# Each level of the nearest-neighbour search cuts a map cell into 8 by 8 smaller ones.
-_LEVEL_BITS = 3
-_FAN_OUT = 4**_LEVEL_BITS
+# A cube with more sites than this is crowded.
+CROWD = 64
 
 
 def sites(stations: DataFrame, *totals: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -34,128 +34,100 @@ def sites(stations: DataFrame, *totals: Column, within: Sequence[str] = ()) -> D
     )
 
 
-def pairs_within(
-    left: DataFrame, right: DataFrame, metres: float, same: Sequence[str] = ()
-) -> DataFrame:
-    """Pairs at most `metres` apart and equal in `same`: structs `here` and `there`, `distance_m`.
+def cube(metres: float, shift: float = 0.0) -> Column:
+    """The cube that a row lies in, for a search within `metres`.
 
-    Space is cut into cubes twice the radius wide. A right row lies in one, a left row looks into
-    the eight that its surroundings touch, and crowded cubes are salted.
+    The cubes for a quarter of a distance fit exactly into those for the whole.
     """
-    reach = metres + _SLACK_M
+    width = 2.001 * max(metres, geo.SLACK_M)
     point = geo.cartesian(F.col("lat"), F.col("lon"))
-    placed = right.select(
-        *same,
-        *(F.floor(point[axis] / (2 * reach)).alias(axis) for axis in _AXES),
-        F.struct(*right.columns).alias("there"),
-    )
-    corner = {axis: F.floor((point[axis] - reach) / (2 * reach)) for axis in _AXES}
-    looking = left.select(
-        *same,
-        *(corner[axis].alias(axis) for axis in _AXES),
-        F.struct(*left.columns).alias("here"),
-    )
-    for axis in _AXES:
-        looking = looking.withColumn(axis, F.explode(F.array(F.col(axis), F.col(axis) + 1)))
-    distance = geo.distance_m(F.col("here"), F.col("there"))
-    return (
-        salted_join(looking, placed, [*same, *_AXES])
-        .select(*same, "here", "there", distance.alias("distance_m"))
-        .where(F.col("distance_m") <= metres)
-    )
+    return F.struct(*(F.floor(point[axis] / width + shift).alias(axis) for axis in geo.AXES))
 
 
-def nearest(positions: DataFrame, stations: DataFrame, count: int) -> DataFrame:
-    """For each distinct position, the `count` nearest stations, however far.
+def search_radii(sites: DataFrame, metres: float, same: Sequence[str] = ()) -> list[float]:
+    """Radii that grow fourfold up to `metres`, from one at which no cube of sites is crowded."""
 
-    Returns `lat`, `lon`, `rank`, `neighbour_id` and `distance_m`; stations within a millimetre
-    rank by id. The search descends from coarse to fine map cells. At each level a position keeps
-    only the cells that can still hold one of its nearest stations, so it opens few of them whether
-    it lies downtown or alone on a continent.
-    """
-    targets = materialize(
-        top_per_group(stations, ["lat", "lon"], ["station_id"], count).select(
-            "station_id", "lat", "lon", geo.map_code(F.col("lat"), F.col("lon")).alias("code")
-        )
-    )
-    levels, roots = _search_levels(targets)
-    frontier = (
-        positions.select("lat", "lon")
-        .distinct()
-        .withColumns(geo.cartesian(F.col("lat"), F.col("lon")))
-        .withColumn("parent", F.explode(F.lit(roots).cast("array<bigint>")))
-    )
-    for bits in levels[1:]:
-        frontier = _promising(frontier.join(_cell_bounds(targets, bits), "parent"), count)
-
-    leaves = targets.select(
-        geo.map_cell(F.col("code"), levels[-1]).alias("parent"),
-        F.col("station_id").alias("neighbour_id"),
-        F.struct("lat", "lon").alias("there"),
-    )
-    distance = geo.distance_m(F.struct("lat", "lon"), F.col("there"))
-    candidates = frontier.join(leaves, "parent").select(
-        "lat", "lon", "neighbour_id", distance.alias("distance_m")
-    )
-    closeness = [geo.millimetres(F.col("distance_m")), "neighbour_id"]
-    return top_per_group(candidates, ["lat", "lon"], closeness, count)
+    def is_crowded(radius: float) -> bool:
+        counts = sites.groupBy(*same, cube(radius)).count()
+        return not counts.where(F.col("count") > CROWD).isEmpty()
 
+    radii = [metres]
+    while radii[0] / 4 > geo.SLACK_M and is_crowded(radii[0]):
+        radii.insert(0, radii[0] / 4)
+    return radii
 
-def _search_levels(targets: DataFrame) -> tuple[list[int], list[int]]:
-    """The cell sizes worth visiting, in bits, and the at most 64 cells of the first of them.
 
-    The last level is the coarsest whose cells all hold few stations.
-    """
-    every_level = range(0, geo.MAP_BITS + 1, _LEVEL_BITS)
-    cells = F.array(*(geo.map_cell(F.col("code"), bits) for bits in every_level))
-    census = (
-        targets.select(F.posexplode(cells).alias("level", "cell"))
-        .groupBy("level", "cell")
-        .count()
-        .groupBy((F.col("level") * _LEVEL_BITS).alias("bits"))
-        .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
-        .collect()
+def pairs_within(
+    left: DataFrame, right: DataFrame, metres: float, same: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs at most `metres` apart and equal in `same`: structs `here` and `there`, `distance_m`."""
+    placed = right.select(*same, cube(metres).alias("cube"), F.struct(*right.columns).alias("there"))
+    distance = geo.distance_m(F.col("here"), F.col("there"))
+    return (
+        salted_join(_looking_around(left, metres, same), placed, [*same, "cube"])
+        .select(*same, "here", "there", distance.alias("distance_m"))
+        .where(F.col("distance_m") <= metres)
     )
-    last = min((row.bits for row in census if row.fullest <= _FAN_OUT), default=geo.MAP_BITS)
-    few_cells = [row.bits for row in census if row.cells <= _FAN_OUT]
-    if not few_cells:
-        return [0], []
-    first = min(last, max(0, max(few_cells) - _LEVEL_BITS))
-    roots = targets.select(geo.map_cell(F.col("code"), first)).distinct().collect()
-    return list(range(first, last + 1, _LEVEL_BITS)), [row[0] for row in roots]
 
 
-def _cell_bounds(targets: DataFrame, bits: int) -> DataFrame:
-    """Each occupied cell of a level with its parent, its station count and its bounding box."""
-    point = geo.cartesian(F.col("lat"), F.col("lon"))
-    return targets.groupBy(
-        geo.map_cell(F.col("code"), bits - _LEVEL_BITS).alias("parent"),
-        geo.map_cell(F.col("code"), bits).alias("cell"),
-    ).agg(
-        F.count("*").alias("stations"),
-        *(F.min(point[axis]).alias(f"min_{axis}") for axis in _AXES),
-        *(F.max(point[axis]).alias(f"max_{axis}") for axis in _AXES),
-    )
+def patches_within(
+    positions: DataFrame,
+    sites: DataFrame,
+    radii: Sequence[float],
+    same: Sequence[str] = (),
+    amounts: Sequence[str] = (),
+) -> DataFrame:
+    """The sites within the largest of their `search_radii` from each position, in *patches*.
 
+    A patch is one site, or a smaller cube whose sites are all in reach and of each other too. Only
+    the cubes that the edge of the reach cuts through are opened further. Returns the position as
+    `here`, the `cube` it looked into, the patch's lowest `site_id`, and the patch's sums of
+    `stations` and `amounts`.
+    """
+    metres, totals = radii[-1], ["stations", *amounts]
+    looking = [*same, "here", "cube"]
+    frontier = _looking_around(positions, metres, same).withColumn("parent", F.col("cube"))
+    found = []
+    for coarse, fine in pairwise(reversed(radii)):
+        patches = sites.groupBy(*same, cube(coarse).alias("parent"), cube(fine).alias("patch")).agg(
+            F.min("site_id").alias("site_id"),
+            *(F.sum(name).alias(name) for name in totals),
+            geo.bounding_box(F.col("lat"), F.col("lon")).alias("box"),
+        )
+        near, far = geo.box_distances(F.col("here.lat"), F.col("here.lon"), F.col("box"))
+        is_whole = far < geo.chord_m(metres) - geo.SLACK_M
+        touched = materialize(
+            frontier.join(patches, [*same, "parent"])
+            .where(near <= metres + geo.SLACK_M)
+            .select(*looking, "patch", "site_id", *totals, is_whole.alias("is_whole"))
+        )
+        found.append(touched.where("is_whole"))
+        frontier = touched.where("NOT is_whole").select(*looking, F.col("patch").alias("parent"))
 
-def _promising(cells: DataFrame, count: int) -> DataFrame:
-    """Drop the cells that lie wholly beyond a distance sure to enclose `count` stations."""
-    sides = [(F.col(f"min_{a}") - F.col(a), F.col(a) - F.col(f"max_{a}")) for a in _AXES]
-    measured = cells.select(
-        "lat",
-        "lon",
-        *_AXES,
-        "cell",
-        "stations",
-        geo.length(*(F.greatest(*side, F.lit(0.0)) for side in sides)).alias("near_m"),
-        geo.length(*(F.least(*side) for side in sides)).alias("far_m"),
+    singles = sites.select(
+        *same, cube(radii[0]).alias("parent"), F.struct("lat", "lon").alias("at"), "site_id", *totals
     )
-    position = Window.partitionBy("lat", "lon")
-    enclosed = F.sum("stations").over(position.orderBy("far_m"))
-    sure_m = F.min(F.when(F.col("enclosed") >= count, F.col("far_m"))).over(position)
-    return (
-        measured.withColumn("enclosed", enclosed)
-        .withColumn("sure_m", sure_m)
-        .where(F.col("sure_m").isNull() | (F.col("near_m") <= F.col("sure_m") + _SLACK_M))
-        .select("lat", "lon", *_AXES, F.col("cell").alias("parent"))
+    in_reach = geo.distance_m(F.col("here"), F.col("at")) <= metres
+    found.append(frontier.join(singles, [*same, "parent"]).where(in_reach))
+    return reduce(DataFrame.union, (part.select(*looking, "site_id", *totals) for part in found))
+
+
+def least_distance(positions: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
+    """The `lat` and `lon` of positions with a site within `metres`, and the least `distance_m`."""
+    found = []
+    for radius in search_radii(sites, metres):
+        pairs = pairs_within(positions, sites, radius).groupBy("here.lat", "here.lon")
+        found.append(materialize(pairs.agg(F.min("distance_m").alias("distance_m"))))
+        positions = positions.join(found[-1], ["lat", "lon"], "left_anti")
+    return reduce(DataFrame.union, found)
+
+
+def _looking_around(rows: DataFrame, metres: float, same: Sequence[str]) -> DataFrame:
+    """Each row, as `here`, with each of the eight cubes that its surroundings touch."""
+    cubes = (
+        F.expr(f"struct(corner.x + {x} AS x, corner.y + {y} AS y, corner.z + {z} AS z)")
+        for x, y, z in product((0, 1), repeat=3)
     )
+    return rows.select(
+        *same, F.struct(*rows.columns).alias("here"), cube(metres, shift=-0.5).alias("corner")
+    ).select(*same, "here", F.explode(F.array(*cubes)).alias("cube"))

@@ -52,4 +52,6 @@ def salted_join(
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work when the input has too few partitions."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores)

@@ -4,32 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats.operators.graph import least_costs
-from dockstats.operators.proximity import WALK_M, pairs_within, sites
+from dockstats.operators.proximity import (
+    WALK_M,
+    least_distance,
+    pairs_within,
+    patches_within,
+    search_radii,
+    sites,
+)
 from dockstats.operators.stations import located_stations
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
 
+_POSITION = ["lat", "lon"]
 
-def _walking_graph(stations: DataFrame, metres: float) -> tuple[DataFrame, DataFrame]:
-    """Sites as nodes, and their links in both directions and to themselves."""
-    totals = F.sum("capacity").alias("capacity"), F.count_if("is_charging_station").alias("chargers")
-    nodes = materialize(sites(stations, *totals).withColumnRenamed("site_id", "node"))
-    links = pairs_within(nodes, nodes, metres).select(
-        F.col("here.node").alias("source"),
-        F.col("there.node").alias("target"),
-        F.col("there.stations").alias("target_stations"),
-        "distance_m",
-    )
-    return nodes, materialize(links)
+
+def _nodes(stations: DataFrame) -> DataFrame:
+    """The stations' sites, with their `capacity` and number of `chargers`."""
+    capacity, chargers = F.sum("capacity"), F.count_if("is_charging_station")
+    places = sites(stations, capacity.alias("capacity"), chargers.alias("chargers"))
+    return materialize(places).withColumn("node", F.col("site_id"))
 
 
 def group_by_walks(stations: DataFrame, metres: float = WALK_M) -> DataFrame:
     """Each located station with the connected group it belongs to, named by its lowest id."""
-    nodes, links = _walking_graph(stations, metres)
+    nodes = _nodes(stations)
+    # The sites of a patch are linked among themselves, so one link to it connects them all.
+    reached = materialize(
+        patches_within(nodes, nodes, search_radii(nodes, metres)).select(
+            "here.node", "site_id", "stations"
+        )
+    )
+    both_ways = reached.select("node", "site_id").union(reached.select("site_id", "node"))
     # Over links that cost nothing, the least cost to reach a node is the lowest id connected to it.
     labels = least_costs(
         nodes.withColumn("group_id", F.col("node")),
-        links.withColumn("group_id", F.lit(0)),
+        both_ways.toDF("source", "target").withColumn("group_id", F.lit(0)),
         ["group_id"],
     )
     grouped = nodes.join(labels.withColumn("group_id", F.col("group_id").cast("int")), "node")
@@ -38,12 +48,10 @@ def group_by_walks(stations: DataFrame, metres: float = WALK_M) -> DataFrame:
         F.zeroifnull(F.sum("capacity")).alias("group_capacity"),
         F.sum("chargers").alias("group_chargers"),
     )
-    degrees = links.groupBy(F.col("source").alias("node")).agg(
-        (F.sum("target_stations") - 1).alias("links")
-    )
+    degrees = reached.groupBy("node").agg((F.sum("stations") - 1).alias("links"))
     return (
-        stations.select("station_id", "lat", "lon")
-        .join(grouped.join(degrees, "node"), ["lat", "lon"])
+        stations.select("station_id", *_POSITION)
+        .join(grouped.join(degrees, "node"), _POSITION)
         .join(groups, "group_id")
         .select("station_id", "links", *groups.columns)
     )
@@ -51,16 +59,25 @@ def group_by_walks(stations: DataFrame, metres: float = WALK_M) -> DataFrame:
 
 def measure_relays(stations: DataFrame, metres: float = WALK_M) -> DataFrame:
     """The fewest links, and apart from that the fewest metres, from each station to a charger."""
-    nodes, links = _walking_graph(stations, metres)
-    at_charger = F.when(F.col("chargers") > 0, 0)
-    costs = least_costs(
-        nodes.withColumns({"hops": at_charger, "path_m": at_charger}),
-        links.withColumns({"hops": F.lit(1), "path_m": F.col("distance_m")}),
-        ["hops", "path_m"],
+    nodes, has_charger = _nodes(stations), F.col("chargers") > 0
+    direct = least_distance(nodes, nodes.where(has_charger), metres)
+    starts = nodes.join(direct, _POSITION, "left").withColumns(
+        {
+            "hops": F.when(has_charger, 0).when(F.col("distance_m").isNotNull(), 1),
+            "path_m": F.col("distance_m"),
+        }
+    )
+    # No detour beats the direct way, so only the sites out of every charger's reach need links.
+    links = pairs_within(nodes.join(direct, _POSITION, "left_anti"), nodes, metres).select(
+        F.col("there.node").alias("source"),
+        F.col("here.node").alias("target"),
+        F.lit(1).alias("hops"),
+        F.col("distance_m").alias("path_m"),
     )
+    costs = least_costs(starts, materialize(links), ["hops", "path_m"])
     return (
-        stations.select("station_id", "lat", "lon", "is_charging_station")
-        .join(nodes.join(costs, "node"), ["lat", "lon"])
+        stations.select("station_id", *_POSITION, "is_charging_station")
+        .join(nodes.join(costs, "node"), _POSITION)
         .select(
             "station_id",
             # A station that shares its position with a charger is still one link away from it.

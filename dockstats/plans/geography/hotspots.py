@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockstats.functions import stock
 from dockstats.functions.labels import share
-from dockstats.operators.proximity import WALK_M, pairs_within, sites
+from dockstats.operators.proximity import WALK_M, patches_within, search_radii, sites
 from dockstats.operators.stations import located_stations
 from dockstats.operators.status import observations
 from dockstats.sources import inputs
@@ -37,12 +37,13 @@ def score_hotspots(status: DataFrame, stations: DataFrame, metres: float = WALK_
         F.when(varies, F.stddev_pop("empty_share")).alias("spread"),
     )
     places = sites(measured, F.sum("empty_share").alias("shares"), within=["feed_id"])
+    radii = search_radii(places, metres, same=["feed_id"])
     surroundings = (
-        pairs_within(places, places, metres, same=["feed_id"])
+        patches_within(places, places, radii, same=["feed_id"], amounts=["shares"])
         .groupBy("feed_id", "here.lat", "here.lon")
         .agg(
-            F.sum("there.stations").alias("nearby_stations"),
-            (F.sum("there.shares") / F.sum("there.stations")).alias("nearby_share"),
+            F.sum("stations").alias("nearby_stations"),
+            (F.sum("shares") / F.sum("stations")).alias("nearby_share"),
         )
     )
     # The standard error of the mean of so many stations, drawn from the network without replacement.

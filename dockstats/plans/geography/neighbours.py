@@ -1,11 +1,14 @@
 """What a station's neighbours, of any network, can do for its riders."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockstats.functions import clock, stock
 from dockstats.operators.hourly import known_hours
-from dockstats.operators.proximity import WALK_M, nearest, pairs_within, sites
+from dockstats.operators.nearest import nearest
+from dockstats.operators.proximity import WALK_M, pairs_within, patches_within, search_radii, sites
 from dockstats.operators.ranking import top_per_group
 from dockstats.operators.stations import located_stations
 from dockstats.operators.status import readings
@@ -32,9 +35,9 @@ def find_nearest_charger(stations: DataFrame) -> DataFrame:
     stations = materialize(stations.select("station_id", *_POSITION, charges.alias("charges")))
     chargers, others = stations.where("charges"), stations.where("NOT charges")
     close_by = (
-        pairs_within(sites(others), sites(chargers), 1000.0)
+        patches_within(sites(others), sites(chargers), search_radii(sites(chargers), 1000.0))
         .groupBy("here.lat", "here.lon")
-        .agg(F.sum("there.stations").alias("chargers"))
+        .agg(F.sum("stations").alias("chargers"))
     )
     return (
         others.join(nearest(others, chargers, 1), _POSITION, "left")
@@ -58,8 +61,7 @@ def find_alternatives(
     """
     stations = materialize(stations.select("station_id", *_POSITION))
     places = sites(stations)
-    links = pairs_within(places, places, metres)
-    site = F.struct(*_POSITION)
+    radii = search_radii(places, metres)
     bit = clock.slot_bit(F.col("slot_no"))
     blocks = materialize(
         readings.groupBy("station_id", clock.slot_block(F.col("slot_no")).alias("block"))
@@ -70,31 +72,31 @@ def find_alternatives(
         .join(stations, "station_id")
     )
     empty = blocks.where(F.col("empty").isNotNull()).drop("stocked")
-    stocked = blocks.groupBy(site.alias("site"), "block").agg(F.bit_or("stocked").alias("stocked"))
-    walks = links.select(
-        "here.lat", "here.lon", F.struct("there.lat", "there.lon").alias("site"), "distance_m"
+    stocked = (
+        blocks.where(F.col("stocked").isNotNull())
+        .groupBy(*_POSITION, "block")
+        .agg(F.bit_or("stocked").alias("stocked"))
     )
 
-    nearer = (
-        Window.partitionBy("station_id", "block")
-        .orderBy("distance_m")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    first_covered = F.expr("bit_count(covers & ~coalesce(covered_nearer, 0))")
+    walks, uncovered = [], empty
+    for radius in radii[:-1]:
+        walks.append(materialize(_shortest_walks(uncovered, stocked, radius)))
+        uncovered = (
+            uncovered.join(walks[-1], ["station_id", "block"], "left")
+            .withColumn("empty", F.expr("empty & ~coalesce(covers, 0)"))
+            .where("empty != 0")
+            .select(empty.columns)
+        )
+    walks.append(_shortest_walks(uncovered, stocked, metres))
     covered = (
-        empty.join(walks, _POSITION)
-        .join(stocked, ["site", "block"])
-        .withColumn("covers", F.col("empty").bitwiseAND(F.col("stocked")))
-        .where(F.col("covers") != 0)
-        .withColumn("covered_nearer", F.bit_or("covers").over(nearer))
+        reduce(DataFrame.union, walks)
         .groupBy("station_id")
-        .agg(
-            F.sum(first_covered).alias("covered"),
-            F.sum(first_covered * F.col("distance_m")).alias("walked_m"),
-        )
+        .agg(F.sum(F.bit_count("covers")).alias("covered"), F.sum("walked_m").alias("walked_m"))
     )
-    neighbours = links.groupBy("here.lat", "here.lon").agg(
-        (F.sum("there.stations") - 1).alias("neighbours")
+    neighbours = (
+        patches_within(places, places, radii)
+        .groupBy("here.lat", "here.lon")
+        .agg((F.sum("stations") - 1).alias("neighbours"))
     )
     return (
         empty.groupBy("station_id", *_POSITION)
@@ -111,6 +113,24 @@ def find_alternatives(
     )
 
 
+def _shortest_walks(empty: DataFrame, stocked: DataFrame, metres: float) -> DataFrame:
+    """Per station and block, the empty slots that a site in reach `covers`, and the metres walked."""
+    nearer = (
+        Window.partitionBy("station_id", "block")
+        .orderBy("distance_m")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    walked_m = F.expr("bit_count(covers & ~coalesce(covered_nearer, 0)) * distance_m")
+    return (
+        pairs_within(empty, stocked, metres, same=["block"])
+        .selectExpr("here.station_id", "block", "distance_m", "here.empty & there.stocked AS covers")
+        .where("covers != 0")
+        .withColumn("covered_nearer", F.bit_or("covers").over(nearer))
+        .groupBy("station_id", "block")
+        .agg(F.bit_or("covers").alias("covers"), F.sum(walked_m).alias("walked_m"))
+    )
+
+
 def correlate_neighbours(
     hours: DataFrame, stations: DataFrame, metres: float = WALK_M, min_hours: int = 24
 ) -> DataFrame:

@@ -1,15 +1,20 @@
 """Which stations to electrify, so that most stations get charging within a short walk."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockstats.operators.proximity import WALK_M, pairs_within, sites
+from dockstats.functions import geo
+from dockstats.operators.proximity import WALK_M, patches_within, search_radii, sites
+from dockstats.operators.ranking import top_per_group
 from dockstats.operators.stations import located_stations
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
 
+_NETWORK = ["feed_id"]
+
 
 def select_sites(stations: DataFrame, picks: int = 5, metres: float = WALK_M) -> DataFrame:
     """Greedy maximum coverage: each pick is the station that covers most of the still uncovered.
@@ -18,43 +23,43 @@ def select_sites(stations: DataFrame, picks: int = 5, metres: float = WALK_M) ->
     share a position only the lowest id can win, so the search runs over sites.
     """
     has_charger = F.bool_or("is_charging_station").alias("has_charger")
-    places = materialize(sites(stations, has_charger, within=["feed_id"]))
-    reach = materialize(
-        pairs_within(places, places, metres, same=["feed_id"]).select(
+    places = materialize(sites(stations, has_charger, within=_NETWORK))
+    radii = search_radii(places, metres, _NETWORK)
+    covered = patches_within(places, places.where("has_charger"), radii, _NETWORK)
+    uncovered = materialize(places.join(covered.select("here.site_id"), "site_id", "left_anti"))
+    at_first = uncovered.groupBy(_NETWORK).agg(F.sum("stations").alias("uncovered"))
+
+    out_of_reach = geo.distance_m(F.col("here"), F.struct("lat", "lon")) > metres
+    chosen = []
+    for pick_no in range(1, picks + 1):
+        best = materialize(_best_candidates(places, uncovered, radii))
+        chosen.append(best.withColumn("pick_no", F.lit(pick_no)))
+        uncovered = uncovered.join(best, _NETWORK).where(out_of_reach).select(places.columns)
+
+    so_far = F.sum("newly_covered").over(Window.partitionBy(_NETWORK).orderBy("pick_no"))
+    return (
+        reduce(DataFrame.union, chosen)
+        .join(at_first, _NETWORK)
+        .select(
             "feed_id",
+            "pick_no",
             F.col("here.site_id").alias("station_id"),
-            "here.has_charger",
-            F.col("there.site_id").alias("served"),
-            "there.stations",
+            "newly_covered",
+            (F.col("uncovered") - so_far).alias("still_uncovered"),
         )
     )
-    charging = places.where("has_charger").select(F.col("site_id").alias("station_id"))
-    chosen = []
-    for pick_no in range(1, picks + 1):
-        covered = reach.join(charging, "station_id", "left_semi").select("served").distinct()
-        best = _best_candidates(reach.join(covered, "served", "left_anti"), pick_no)
-        chosen.append(materialize(best))
-        charging = charging.union(chosen[-1].select("station_id"))
-    return reduce(DataFrame.union, chosen)
 
 
-def _best_candidates(open_reach: DataFrame, pick_no: int) -> DataFrame:
-    """Each network's best pick, given the links from candidates to uncovered sites."""
-    # Every uncovered site has one link from itself, so those links add up to all that is uncovered.
-    own = F.when(F.col("served") == F.col("station_id"), F.col("stations"))
-    return (
-        open_reach.groupBy("feed_id", "station_id")
-        .agg(F.sum("stations").alias("gain"), F.sum(own).alias("own"))
-        .groupBy("feed_id")
-        .agg(
-            F.lit(pick_no).alias("pick_no"),
-            F.min_by("station_id", F.struct(-F.col("gain"), "station_id")).alias("station_id"),
-            F.max("gain").alias("newly_covered"),
-            (F.sum("own") - F.max("gain")).alias("still_uncovered"),
-        )
+def _best_candidates(places: DataFrame, uncovered: DataFrame, radii: Sequence[float]) -> DataFrame:
+    """Each network's site, as `here`, that has the most uncovered stations in reach."""
+    gains = (
+        patches_within(places, uncovered, radii, _NETWORK)
+        .groupBy(*_NETWORK, "here")
+        .agg(F.sum("stations").alias("newly_covered"))
     )
+    return top_per_group(gains, _NETWORK, [F.desc("newly_covered"), "here.site_id"], 1).drop("rank")
 
 
-def charging_site_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def charging_site_selection(spark: SparkSession, data_dir: str, picks: int = 5) -> DataFrame:
     """Up to five stations per network whose electrification covers the most stations."""
-    return select_sites(located_stations(inputs.raw_info(spark, data_dir)))
+    return select_sites(located_stations(inputs.raw_info(spark, data_dir)), picks)

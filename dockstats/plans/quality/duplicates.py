@@ -8,8 +8,8 @@ and some piece is untouched: it occurs in the other name, shifted by at most tha
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstats.functions import text
-from dockstats.operators.proximity import pairs_within, sites
+from dockstats.functions import geo, text
+from dockstats.operators.proximity import cube, patches_within, search_radii, sites
 from dockstats.operators.skew import salted_join
 from dockstats.operators.stations import located_stations
 from dockstats.sources import inputs
@@ -36,35 +36,35 @@ def find_duplicates(stations: DataFrame, metres: float = 100.0, max_edits: int =
 def _similar_labels(named: DataFrame, metres: float, max_edits: int) -> DataFrame:
     """Matching pairs `a`, `b` of distinct (position, name) labels, in both orders."""
     places = sites(named)
-    nearby = (
-        pairs_within(places, places, metres)
-        .where("here.site_id != there.site_id OR here.stations > 1")
-        .select("here.lat", "here.lon", F.struct("there.lat", "there.lon").alias("at"), "distance_m")
+    cubes_with_others = (
+        patches_within(places, places, search_radii(places, metres))
+        .where("here.site_id != site_id OR stations > 1")
+        .select("here.lat", "here.lon", "cube")
+        .distinct()
     )
     labels = named.select("lat", "lon", "name").distinct()
     label, size = F.struct("lat", "lon", "name"), F.length("name")
     offsets = F.sequence(F.lit(-max_edits), F.lit(max_edits))
-    key = ["at", "length", "piece_no", "piece"]
+    key = ["cube", "length", "piece_no", "piece"]
 
     indexed = _with_pieces(labels.withColumn("length", size), max_edits + 1, F.lit(0)).select(
-        F.struct("lat", "lon").alias("at"), *key[1:], label.alias("b")
+        cube(metres).alias("cube"), *key[1:], label.alias("b")
     )
     # The edits that shift a piece and those that make up the rest of the length share one budget.
     guesses = (
-        labels.join(nearby, ["lat", "lon"])
+        labels.join(cubes_with_others, ["lat", "lon"])
         .withColumn("shift", F.explode(offsets))
         .withColumn("longer_by", F.explode(offsets))
         .where(F.expr("abs(shift) + abs(longer_by - shift)") <= max_edits)
         .withColumn("length", size - F.col("longer_by"))
     )
-    probing = _with_pieces(guesses, max_edits + 1, F.col("shift")).select(
-        *key, label.alias("a"), "distance_m"
-    )
+    probing = _with_pieces(guesses, max_edits + 1, F.col("shift")).select(*key, label.alias("a"))
+    distance = geo.distance_m(F.col("a"), F.col("b"))
     edits = F.levenshtein("a.name", "b.name", max_edits)
     return (
         salted_join(probing, indexed, key)
-        .select("a", "b", "distance_m", edits.alias("name_edits"))
-        .where(F.col("name_edits") >= 0)
+        .select("a", "b", distance.alias("distance_m"), edits.alias("name_edits"))
+        .where((F.col("distance_m") <= metres) & (F.col("name_edits") >= 0))
         .distinct()
     )
 

@@ -15,6 +15,9 @@ from dockstats.sources.drift import read_merged
 from dockstats.sources.files import Location
 from dockstats.sources.snapshots import read_snapshots
 
+# Response files as Spark reads them: the whole text, and the network that their folder names.
+JSON_FILES = schemas.declare(value=schemas.STRING, feed_id=schemas.LONG)
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -54,11 +57,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
-    """Landed documents kept as one file per response: `feed_id=<id>/<yyyyMMddTHHmmss>.json`.
+    """Landed documents kept as one file per response: `feed_id=<id>/<yyyyMMddTHHmmss>.json`."""
+    return files_as_documents(spark.read.schema(JSON_FILES).text(path, wholetext=True), zone)
 
-    The file's name is the wall-clock time of the poll and its modification time the arrival.
-    """
-    files = spark.read.schema("value string, feed_id bigint").text(path, wholetext=True)
+
+def files_as_documents(files: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
+    """A file's name is the wall-clock time of its poll, and its modification time the arrival."""
     name = F.col("_metadata.file_name")
     landed = F.unix_seconds("_metadata.file_modification_time")
     return files.select(

@@ -196,6 +196,11 @@ class Table:
                 nothing.write.mode("overwrite").parquet(folder.path)
 
 
+def is_table(location: Location) -> bool:
+    """Whether a folder holds a `Table`, whose files may be rewritten at any time."""
+    return (location / _DECLARATION).exists()
+
+
 def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not among `others`; nulls in a key are equal."""
     keys = others.select(F.struct(*key).alias("other_key")).distinct()

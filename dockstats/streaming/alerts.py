@@ -89,7 +89,7 @@ def match_breaches(raw_status: DataFrame, raw_info: DataFrame, shards: int = 8)
     status = _recent(observations(raw_status)).select(
         "station_id",
         day.alias("date"),
-        F.pmod(F.hash("capture_id", "entry_no"), shards).alias("shard"),
+        F.pmod(F.hash("capture_id", "entry_no", F.spark_partition_id()), shards).alias("shard"),
         "event_time",
         "capture_id",
         "entry_no",

@@ -44,8 +44,24 @@ def start_ingest(
     def handle(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
         ingest(batch, feed, warehouse, grain)
 
-    landed = run.read(source, schemas.LANDED_DOCUMENTS)
-    return [run.start_batches(f"ingest_{feed.kind}", landed, handle)]
+    return [run.start_batches(f"ingest_{feed.kind}", run.read_documents(source), handle)]
+
+
+def start_log(source: str, run: StreamRun, feed: Feed = STATUS) -> list[StreamingQuery]:
+    """Append the raw rows of every accepted document, as it arrives, to the feed's log.
+
+    The snapshot store is rewritten whenever a capture replaces another, so the streams that work on
+    raw rows follow this log. It keeps superseded and redelivered captures.
+    """
+    accepted = documents.judged(run.read_documents(source), feed).where(documents.is_accepted())
+    rows = without_placeholders(documents.flattened(documents.stamped(accepted, feed), feed))
+    return [run.start_appending(f"{feed.kind}_log", rows, f"raw_{feed.kind}_log")]
+
+
+def logged_rows(warehouse: Warehouse, feed: Feed = STATUS) -> DataFrame:
+    """The raw rows of a feed's log."""
+    path = warehouse.path(f"raw_{feed.kind}_log")
+    return warehouse.spark.read.schema(feed.raw_schema).parquet(path)
 
 
 def replace_networks(landed: DataFrame, warehouse: Warehouse) -> None:
@@ -73,8 +89,7 @@ def start_station_dimension(source: str, run: StreamRun) -> list[StreamingQuery]
     def handle(batch: DataFrame, warehouse: Warehouse, _: int) -> None:
         replace_networks(batch, warehouse)
 
-    landed = run.read(source, schemas.LANDED_DOCUMENTS)
-    return [run.start_batches("station_dimension", landed, handle)]
+    return [run.start_batches("station_dimension", run.read_documents(source), handle)]
 
 
 def stream_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +99,13 @@ def stream_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_snapshots(run.warehouse, STATUS)
 
 
+def stream_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted status document as raw rows, in the log that the other streams follow."""
+    run = StreamRun.trial(spark)
+    await_all(start_log(inputs.table_path(spark, data_dir, "status_feed"), run))
+    return logged_rows(run.warehouse)
+
+
 def stream_station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension after the information documents are applied as a stream."""
     run = StreamRun.trial(spark)

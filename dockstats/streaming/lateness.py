@@ -34,14 +34,10 @@ def on_time_observations(raw_status: DataFrame) -> DataFrame:
 
 def start_late_rows(name: str, raw_status: DataFrame, run: StreamRun) -> StreamingQuery:
     """Write the rows that came too late for the stream `name` aside, unchanged and exactly once."""
-    writer = raw_status.where(is_late()).writeStream.format("parquet")
-    return run.start(f"{name}_late", writer.option("path", _late_path(name, run.warehouse)))
+    return run.start_appending(f"{name}_late", raw_status.where(is_late()), f"{name}_late_status")
 
 
 def late_rows(name: str, warehouse: Warehouse) -> DataFrame:
     """The rows that the stream `name` has set aside."""
-    return warehouse.spark.read.schema(schemas.RAW_STATUS).parquet(_late_path(name, warehouse))
-
-
-def _late_path(name: str, warehouse: Warehouse) -> str:
-    return warehouse.path(f"{name}_late_status")
+    path = warehouse.path(f"{name}_late_status")
+    return warehouse.spark.read.schema(schemas.RAW_STATUS).parquet(path)

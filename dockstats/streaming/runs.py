@@ -4,13 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from dockstats import schemas
 from dockstats.session import settings_applied
+from dockstats.sources import inputs
 from dockstats.sources.files import Location
 from dockstats.sources.scratch import scratch_folder, scratch_scope
-from dockstats.sources.tables import Warehouse
+from dockstats.sources.tables import Warehouse, is_table
 
 EVERY_POLL = "10 minutes"
 
@@ -26,12 +28,14 @@ class StreamRun:
 
     It looks for new files `every` so often or, if that is None, works once through what has arrived
     and stops. `max_files` bounds a batch. Started again on its checkpoint, it goes on where it was.
+    With `json_files`, documents arrive as one file per response and not as Parquet.
     """
 
     warehouse: Warehouse
     checkpoint: str
     every: str | None = EVERY_POLL
     max_files: int | None = None
+    json_files: bool = False
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "StreamRun":
@@ -44,14 +48,30 @@ class StreamRun:
 
     def read(self, source: str, schema: StructType) -> DataFrame:
         """The Parquet files arriving in a folder, oldest first, or a single file, as a stream."""
-        reader = self.spark.readStream.schema(schema)
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        if Location(self.spark, source).is_file():
+        location = Location(self.spark, source)
+        if location.is_file():
             # The file source takes no plain file, but it does take a pattern that matches one.
             folder, separator, name = source.rpartition("/")
             source = f"{folder}{separator}{{{name}}}"
-        return reader.parquet(source)
+        elif is_table(location):
+            raise ValueError(f"rewritten rows of {source} would arrive twice; follow its log instead")
+        return self._reader(schema).parquet(source)
+
+    def read_documents(self, source: str) -> DataFrame:
+        """The documents landing in a folder, as a stream."""
+        if not self.json_files:
+            return self.read(source, schemas.LANDED_DOCUMENTS)
+        files = self._reader(inputs.JSON_FILES).text(source, wholetext=True)
+        return inputs.files_as_documents(files)
+
+    def _reader(self, schema: StructType) -> DataStreamReader:
+        reader = self.spark.readStream.schema(schema)
+        return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
+
+    def start_appending(self, name: str, stream: DataFrame, table: str) -> StreamingQuery:
+        """Add each row, exactly once, to a folder of the warehouse that is never rewritten."""
+        writer = stream.writeStream.format("parquet").option("path", self.warehouse.path(table))
+        return self.start(name, writer)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query with its own checkpoint under this run's."""

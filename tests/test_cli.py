@@ -1,10 +1,13 @@
 import inspect
+import os
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from dockstats import cli, schemas
+from dockstats.days import NETWORK_ZONE
 from dockstats.jobs import JOBS
 from dockstats.plans.pipeline.availability import AVAILABILITY
 from dockstats.session import STREAM_SETTINGS, settings_applied
@@ -16,6 +19,7 @@ from tests.builders import (
     document,
     info_entry,
     info_row,
+    payload,
     status_entry,
     status_row,
     values,
@@ -106,6 +110,29 @@ def test_a_stream_can_run_once(spark, data_dir, warehouse, tmp_path):
     assert values(warehouse.table(LIVE_BOARD).read(), "station_id", "state") == [(7, "ok")]
 
 
+def test_streams_chain_from_json_files_to_closed_hours(spark, warehouse, tmp_path):
+    def land(feed: str, time: str, entry: dict) -> None:
+        polled = at(f"2023-04-02 {time}")
+        path = tmp_path / "landing" / f"{feed}_feed" / "feed_id=1" / f"{polled:%Y%m%dT%H%M%S}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(payload(entry))
+        os.utime(path, (polled.replace(tzinfo=ZoneInfo(NETWORK_ZONE)).timestamp(),) * 2)
+
+    land("info", "00:01", info_entry(7, name="Quay"))
+    for time, bikes in (("08:01", 2), ("08:11", 4), ("10:01", 9)):
+        land("status", time, status_entry(7, bikes))
+    output = f"--warehouse {warehouse.root} --checkpoint {tmp_path}/progress --once"
+    with settings_applied(spark, STREAM_SETTINGS):
+        run(f"stream ingest-status --data {tmp_path}/landing --json-files {output}")
+        with pytest.raises(ValueError, match="follow its log"):
+            run(f"stream hourly-availability --data {warehouse.root} {output}")
+        for feed in ("status", "info"):
+            run(f"stream {feed}-log --data {tmp_path}/landing --json-files {output}")
+        run(f"stream hourly-availability --data {warehouse.root} {output}")
+    hours = warehouse.table(AVAILABILITY).read()
+    assert values(hours, "name", "hour(period_start)", "avg_bikes_available") == [("Quay", 8, 3.0)]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     run("list")
     assert "The stations that are often full or often empty." in capsys.readouterr().out

@@ -4,7 +4,8 @@ from random import Random
 
 import pytest
 
-from dockstats.plans.geography import connectivity, neighbours
+from dockstats.operators import proximity
+from dockstats.plans.geography import connectivity, hotspots, neighbours
 from dockstats.plans.planning import charging, rebalancing
 from dockstats.plans.quality import duplicates
 from tests.builders import info_row, north, status_row, write_data_dir
@@ -19,6 +20,7 @@ SEARCHES = [
     charging.charging_site_selection,
     rebalancing.rebalancing_pairs,
     duplicates.duplicate_station_candidates,
+    hotspots.stockout_hotspots,
 ]
 
 
@@ -60,6 +62,34 @@ def test_crowds_chains_poles_and_outposts(spark, world, query):
     assert_as_specified(query, spark, world)
 
 
+@pytest.fixture(scope="module")
+def downtown(tmp_path_factory) -> str:
+    random = Random(12)
+    positions = [(random.gauss(45, 0.005), random.gauss(-75, 0.007)) for _ in range(250)]
+    positions += positions[:2] * 12
+    return write_stations(tmp_path_factory.mktemp("downtown"), positions, random, chargers=0.1)
+
+
+@pytest.mark.parametrize("query", SEARCHES[1:], ids=lambda query: query.__name__)
+def test_results_stay_exact_where_the_edge_of_reach_cuts_through_a_crowd(
+    spark, downtown, monkeypatch, query
+):
+    monkeypatch.setattr(proximity, "CROWD", 6)
+    assert_as_specified(query, spark, downtown)
+
+
+def test_a_crowd_of_distinct_positions_is_not_searched_pair_by_pair(spark):
+    size = 20_000
+    yard = proximity.sites(
+        spark.range(size).selectExpr(
+            "id AS station_id", "45 + id % 150 * 1e-5 AS lat", "-75 + (id DIV 150) * 1e-5 AS lon"
+        )
+    )
+    patches = proximity.patches_within(yard, yard, proximity.search_radii(yard, proximity.WALK_M))
+    rows, pairs = patches.selectExpr("count(*)", "sum(stations)").first()
+    assert pairs == size**2 and rows <= 8 * size
+
+
 @pytest.mark.parametrize("query", SEARCHES[:2] + SEARCHES[4:6], ids=lambda query: query.__name__)
 def test_two_stations_on_opposite_sides_of_the_earth_and_no_charger(spark, tmp_path, query):
     data_dir = write_stations(tmp_path, [(45.0, -75.0), (-45.0, 105.0)], Random(1), chargers=0)

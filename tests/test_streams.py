@@ -45,6 +45,7 @@ STREAMS = [
         lambda warehouse: stored_snapshots(warehouse, STATUS),
         streamed=("status_feed",),
     ),
+    Stream(feeds.stream_status_log, feeds.start_log, feeds.logged_rows, streamed=("status_feed",)),
     Stream(
         feeds.stream_station_dimension,
         feeds.start_station_dimension,
@@ -96,6 +97,12 @@ class DyingRun(StreamRun):
 
         return super().start_batches(name, stream, handle_and_die, mode)
 
+    def start_appending(self, name, stream, table):
+        """A log has no handler to fail in, so it fails in the middle of writing a file."""
+        if table.endswith("_log"):
+            stream = stream.where("IF(entry_no < 2, true, raise_error('power cut'))")
+        return super().start_appending(name, stream, table)
+
 
 def deliver(folder: Path, rows: pa.Table) -> str:
     folder.mkdir(exist_ok=True)
