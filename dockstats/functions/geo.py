@@ -1,6 +1,6 @@
 """Positions on a spherical Earth."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from math import sin
 from operator import add
@@ -67,9 +67,8 @@ def bounding_box(lat: Column, lon: Column) -> Column:
     )
 
 
-def box_distances(lat: Column, lon: Column, box: Column) -> tuple[Column, Column]:
-    """The straight lines from a position to the nearest and to the farthest point of a box."""
-    point = cartesian(lat, lon)
+def box_distances(point: Mapping[str, Column], box: Column) -> tuple[Column, Column]:
+    """The straight lines from a `cartesian` point to the nearest and the farthest spot of a box."""
     sides = [(box[f"min_{axis}"] - point[axis], point[axis] - box[f"max_{axis}"]) for axis in AXES]
     nearest = _length(F.greatest(*side, F.lit(0.0)) for side in sides)
     return nearest, _length(F.least(*side) for side in sides)

@@ -71,10 +71,11 @@ def _offers(known: DataFrame, links: DataFrame, costs: list[str], block_links: i
         return (_settle(block, costs) for block in _blocks(batches, block_links))
 
     sent = (F.max(F.when(F.col("sends"), F.coalesce(name, F.lit(np.inf)))) for name in costs)
+    # The full order makes a task that is run again cut the same blocks.
     return (
         links.join(sources, "source")
         .hint("rebalance", "district")
-        .sortWithinPartitions("code")
+        .sortWithinPartitions("code", "source", "target")
         .mapInArrow(settle_partition, known.selectExpr("node", *costs, "true AS sends").schema)
         .groupBy("node")
         .agg(

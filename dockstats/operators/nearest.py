@@ -7,9 +7,11 @@ from dockstats.functions import geo
 from dockstats.operators.ranking import top_per_group
 from dockstats.sources.scratch import materialize
 
-# Each level of the search cuts a map cell into 8 by 8 smaller ones.
-_LEVEL_BITS = 3
-_FAN_OUT = 4**_LEVEL_BITS
+# Each level of the search cuts a map cell into 4 by 4 smaller ones.
+_LEVEL_BITS = 2
+
+# The search starts from at most so many cells, and ends in cells of at most so many stations.
+_FEW = 64
 
 
 def nearest(positions: DataFrame, stations: DataFrame, count: int) -> DataFrame:
@@ -29,6 +31,7 @@ def nearest(positions: DataFrame, stations: DataFrame, count: int) -> DataFrame:
     frontier = (
         positions.select("lat", "lon")
         .distinct()
+        .withColumns({**geo.cartesian(F.col("lat"), F.col("lon")), "sure_m": F.lit(float("inf"))})
         .withColumn("parent", F.explode(F.lit(roots).cast("array<bigint>")))
     )
     for bits in levels[1:]:
@@ -48,7 +51,7 @@ def nearest(positions: DataFrame, stations: DataFrame, count: int) -> DataFrame:
 
 
 def _search_levels(targets: DataFrame) -> tuple[list[int], list[int]]:
-    """The cell sizes worth visiting, in bits, and the at most 64 cells of the first of them.
+    """The cell sizes worth visiting, in bits, and the few cells of the first of them.
 
     The last level is the coarsest whose cells all hold few stations.
     """
@@ -62,8 +65,8 @@ def _search_levels(targets: DataFrame) -> tuple[list[int], list[int]]:
         .agg(F.count("*").alias("cells"), F.max("count").alias("fullest"))
         .collect()
     )
-    last = min((row.bits for row in census if row.fullest <= _FAN_OUT), default=geo.MAP_BITS)
-    few_cells = [row.bits for row in census if row.cells <= _FAN_OUT]
+    last = min((row.bits for row in census if row.fullest <= _FEW), default=geo.MAP_BITS)
+    few_cells = [row.bits for row in census if row.cells <= _FEW]
     if not few_cells:
         return [0], []
     first = min(last, max(0, max(few_cells) - _LEVEL_BITS))
@@ -80,17 +83,17 @@ def _cell_bounds(targets: DataFrame, bits: int) -> DataFrame:
 
 
 def _promising(cells: DataFrame, count: int) -> DataFrame:
-    """Drop the cells that lie wholly beyond a distance sure to enclose `count` stations."""
-    near, far = geo.box_distances(F.col("lat"), F.col("lon"), F.col("box"))
-    measured = cells.select(
-        "lat", "lon", "cell", "stations", near.alias("near_m"), far.alias("far_m")
-    )
+    """Drop the cells that lie wholly beyond `sure_m`, a distance sure to enclose `count` stations."""
+    near, far = geo.box_distances({axis: F.col(axis) for axis in geo.AXES}, F.col("box"))
+    may_hold_one = F.col("near_m") <= F.col("sure_m") + geo.SLACK_M
     position = Window.partitionBy("lat", "lon")
     enclosed = F.sum("stations").over(position.orderBy("far_m"))
     sure_m = F.min(F.when(F.col("enclosed") >= count, F.col("far_m"))).over(position)
     return (
-        measured.withColumn("enclosed", enclosed)
-        .withColumn("sure_m", sure_m)
-        .where(F.col("sure_m").isNull() | (F.col("near_m") <= F.col("sure_m") + geo.SLACK_M))
-        .select("lat", "lon", F.col("cell").alias("parent"))
+        cells.withColumns({"near_m": near, "far_m": far})
+        .where(may_hold_one)
+        .withColumn("enclosed", enclosed)
+        .withColumn("sure_m", F.least("sure_m", sure_m))
+        .where(may_hold_one)
+        .select("lat", "lon", *geo.AXES, "sure_m", F.col("cell").alias("parent"))
     )

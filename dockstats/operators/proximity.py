@@ -94,7 +94,8 @@ def patches_within(
             *(F.sum(name).alias(name) for name in totals),
             geo.bounding_box(F.col("lat"), F.col("lon")).alias("box"),
         )
-        near, far = geo.box_distances(F.col("here.lat"), F.col("here.lon"), F.col("box"))
+        point = geo.cartesian(F.col("here.lat"), F.col("here.lon"))
+        near, far = geo.box_distances(point, F.col("box"))
         is_whole = far < geo.chord_m(metres) - geo.SLACK_M
         touched = materialize(
             frontier.join(patches, [*same, "parent"])
@@ -103,6 +104,8 @@ def patches_within(
         )
         found.append(touched.where("is_whole"))
         frontier = touched.where("NOT is_whole").select(*looking, F.col("patch").alias("parent"))
+        if frontier.isEmpty():
+            break
 
     singles = sites.select(
         *same, cube(radii[0]).alias("parent"), F.struct("lat", "lon").alias("at"), "site_id", *totals

@@ -79,10 +79,13 @@ def plan_routes(
             }
         )
 
+    # Routes are few bytes and much work, so they are spread by cores and not by size.
+    cores = imbalances.sparkSession.sparkContext.defaultParallelism
     return (
         _share_out(materialize(imbalances), bikes_per_route)
         .withColumns(geo.cartesian(F.col("lat"), F.col("lon")))
         .select(*_ROUTE, "station_id", "surplus", "x", "y", "z")
+        .repartition(cores, *_ROUTE)
         .groupBy(_ROUTE)
         .applyInArrow(plan_route, _STOPS)
     )

@@ -44,21 +44,26 @@ def _similar_labels(named: DataFrame, metres: float, max_edits: int) -> DataFram
     )
     labels = named.select("lat", "lon", "name").distinct()
     label, size = F.struct("lat", "lon", "name"), F.length("name")
-    offsets = F.sequence(F.lit(-max_edits), F.lit(max_edits))
     key = ["cube", "length", "piece_no", "piece"]
+    pieces = max_edits + 1
 
-    indexed = _with_pieces(labels.withColumn("length", size), max_edits + 1, F.lit(0)).select(
-        cube(metres).alias("cube"), *key[1:], label.alias("b")
+    indexed = (
+        labels.withColumns({"length": size, "shift": F.lit(0)})
+        .withColumn("piece_no", F.explode(F.lit(list(range(pieces)))))
+        .withColumns({"cube": cube(metres), "piece": _piece(pieces)})
+        .select(*key, label.alias("b"))
     )
-    # The edits that shift a piece and those that make up the rest of the length share one budget.
-    guesses = (
+    # Some untouched piece has no more edits before it than pieces, and likewise after it.
+    before, after = F.col("piece_no"), max_edits - F.col("piece_no")
+    probing = (
         labels.join(cubes_with_others, ["lat", "lon"])
-        .withColumn("shift", F.explode(offsets))
-        .withColumn("longer_by", F.explode(offsets))
-        .where(F.expr("abs(shift) + abs(longer_by - shift)") <= max_edits)
-        .withColumn("length", size - F.col("longer_by"))
+        .withColumn("piece_no", F.explode(F.lit(list(range(pieces)))))
+        .withColumn("shift", F.explode(F.sequence(-before, before)))
+        .withColumn("longer_after", F.explode(F.sequence(-after, after)))
+        .withColumn("length", size - F.col("shift") - F.col("longer_after"))
+        .withColumn("piece", _piece(pieces))
+        .select(*key, label.alias("a"))
     )
-    probing = _with_pieces(guesses, max_edits + 1, F.col("shift")).select(*key, label.alias("a"))
     distance = geo.distance_m(F.col("a"), F.col("b"))
     edits = F.levenshtein("a.name", "b.name", max_edits)
     return (
@@ -69,14 +74,11 @@ def _similar_labels(named: DataFrame, metres: float, max_edits: int) -> DataFram
     )
 
 
-def _with_pieces(rows: DataFrame, pieces: int, shift: Column) -> DataFrame:
-    """Cut `name` where a name of `length` characters would be cut, moved by `shift`."""
+def _piece(pieces: int) -> Column:
+    """Piece `piece_no` of `name`, cut as for a name of `length` characters and moved by `shift`."""
     start, end = (F.floor((F.col("piece_no") + n) * F.col("length") / pieces) for n in (0, 1))
-    return (
-        rows.withColumn("piece_no", F.explode(F.lit(list(range(pieces)))))
-        .where(start + shift >= 0)
-        .withColumn("piece", F.substr("name", start + shift + 1, end - start))
-    )
+    moved = start + F.col("shift")
+    return F.when(moved >= 0, F.substr("name", moved + 1, end - start))
 
 
 def duplicate_station_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
