@@ -1,5 +1,6 @@
 """Choosing the days a job works on."""
 
+from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo
@@ -27,6 +28,17 @@ def day_list(days: Days) -> list[date] | None:
     return [days] if isinstance(days, date) else sorted(set(days))
 
 
+def periods_of(day: date) -> dict[str, list[date]]:
+    """The days of the 'daily', 'weekly' (from Monday) and 'monthly' period that a day lies in."""
+    monday = day - timedelta(days=day.weekday())
+    _, month_length = monthrange(day.year, day.month)
+    return {
+        "daily": [day],
+        "weekly": day_range(monday, monday + timedelta(days=6)),
+        "monthly": day_range(day.replace(day=1), day.replace(day=month_length)),
+    }
+
+
 def yesterday(now: datetime | None = None, zone: str = NETWORK_ZONE) -> date:
     """The day before `now`, which defaults to the present time in the networks' zone."""
     return (now or datetime.now(ZoneInfo(zone))).date() - timedelta(days=1)

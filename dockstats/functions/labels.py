@@ -1,4 +1,4 @@
-"""Turning named conditions into rows and shares."""
+"""Sorting rows into groups: by named conditions, and by bands of ids."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,5 +11,10 @@ def explode_labels(**conditions: Column) -> Column:
 
 
 def share(condition: Column) -> Column:
-    """Aggregate: the share of rows in which a condition is true, among those where it is not null."""
+    """Aggregate: the share of rows in which a condition is true, leaving out nulls."""
     return F.avg(condition.cast("int"))
+
+
+def id_band(station_id: Column) -> Column:
+    """Cuts 32-bit ids, in order, into at most 65,536 bands of at most 65,536 ids."""
+    return F.shiftright(station_id, 16)

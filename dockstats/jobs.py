@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dockstats.days import Days, day_list, yesterday
+from dockstats.days import PRICE_CHANGE, Days, day_list, yesterday
 from dockstats.operators.documents import INFO, STATUS, Feed
 from dockstats.plans.dashboard import publishing, scorecard
 from dockstats.plans.estimates import sketches
@@ -25,6 +25,7 @@ from dockstats.plans.pipeline import (
 from dockstats.plans.stations import dimension, history
 from dockstats.sources import inputs
 from dockstats.sources.files import Location
+from dockstats.sources.snapshots import dated
 from dockstats.sources.tables import Warehouse
 from dockstats.streaming import alerts, feeds, silence, supply
 from dockstats.streaming.runs import StreamRun
@@ -38,13 +39,15 @@ class Jobs:
         self._data_dir = data_dir
         self._warehouse = warehouse
 
-    def ingest_status(self, grain: str = "day", json_files: bool = False) -> None:
-        """Flatten landed status documents into raw snapshots."""
-        ingest.ingest(self._documents(STATUS, json_files), STATUS, self._warehouse, grain)
+    def ingest_status(
+        self, days: Days = None, grain: str = "day", json_files: bool = False
+    ) -> None:
+        """Flatten the status documents that landed on some days into raw snapshots."""
+        ingest.ingest(self._documents(STATUS, json_files, days), STATUS, self._warehouse, grain)
 
-    def ingest_info(self, grain: str = "day", json_files: bool = False) -> None:
-        """Flatten landed information documents into raw snapshots."""
-        ingest.ingest(self._documents(INFO, json_files), INFO, self._warehouse, grain)
+    def ingest_info(self, days: Days = None, grain: str = "day", json_files: bool = False) -> None:
+        """Flatten the information documents that landed on some days into raw snapshots."""
+        ingest.ingest(self._documents(INFO, json_files, days), INFO, self._warehouse, grain)
 
     def import_status(self, feed_id: int = 1, days: Days = None, grain: str = "day") -> None:
         """Add a folder with one flat Parquet file per status snapshot to the raw store."""
@@ -74,6 +77,10 @@ class Jobs:
         """Rebuild days of the hourly availability table from raw snapshots."""
         availability.build_availability(self._status(), self._info(), self._warehouse, days)
 
+    def staged_availability(self, day: date | None = None) -> None:
+        """Rebuild one day's availability, by default yesterday's, from the staged tables."""
+        refresh.build_from_staged(self._warehouse, day or yesterday())
+
     def refresh(self, day: date | None = None) -> None:
         """Stage one day, by default yesterday, and rebuild its availability."""
         refresh.refresh(self._status(), self._info(), self._warehouse, day)
@@ -93,17 +100,21 @@ class Jobs:
         asked = inputs.refresh_requests(self._spark, self._data_dir)
         requests.replay(asked, self._status(), self._info(), self._warehouse)
 
-    def repair(self) -> None:
+    def hourly_status(self, days: Days = None) -> None:
+        """Store days of hourly means, without station details, as their nightly runs saw them."""
+        repair.store_nightly_hours(self._status(), self._warehouse, days)
+
+    def repair(self, days: Days = None) -> None:
         """Rebuild the hourly status of days that got files after their nightly run."""
-        repair.repair(self._status(), self._warehouse)
+        repair.repair(self._status(), self._warehouse, days)
 
     def compact(self, days: Days = None) -> None:
         """Rewrite days of raw status as few large files."""
         archive.compact(self._status(), self._warehouse, days)
 
-    def rollups(self) -> None:
-        """Rebuild daily, weekly and monthly availability."""
-        availability.build_rollups(self._status(), self._warehouse)
+    def rollups(self, days: Days = None) -> None:
+        """Rebuild the daily, weekly and monthly availability that some days count towards."""
+        availability.build_rollups(self._status(), self._warehouse, days)
 
     def upsert_stations(self, json_files: bool = False) -> None:
         """Merge landed information documents into the one-row-per-station dimension."""
@@ -113,13 +124,14 @@ class Jobs:
         """Merge days of information snapshots into the station history."""
         history.merge_history(self._info(), self._warehouse, days)
 
-    def scorecard(self) -> None:
+    def scorecard(self, cutoff: date = PRICE_CHANGE) -> None:
         """Rebuild the station scorecard."""
-        scorecard.publish_scorecard(self._status(), self._info(), self._warehouse)
+        scorecard.publish_scorecard(self._status(), self._info(), self._warehouse, cutoff)
 
-    def dashboard(self) -> None:
-        """Rebuild the tables behind the dashboard."""
-        publishing.publish_dashboard(self._status(), self._info(), self._warehouse)
+    def dashboard(self, days: Days = None, cutoff: date = PRICE_CHANGE, count: int = 10) -> None:
+        """Rebuild the tables behind the dashboard, over all days or over some."""
+        status = dated(self._status(), days)
+        publishing.publish_dashboard(status, self._info(), self._warehouse, cutoff, count)
 
     def sketches(self, days: Days = None) -> None:
         """Rebuild days of the distinct-station sketches."""
@@ -131,12 +143,15 @@ class Jobs:
     def _info(self) -> DataFrame:
         return inputs.raw_info(self._spark, self._data_dir)
 
-    def _documents(self, feed: Feed, json_files: bool) -> DataFrame:
+    def _documents(self, feed: Feed, json_files: bool, days: Days = None) -> DataFrame:
         read = inputs.read_json_documents if json_files else inputs.read_documents
-        return read(self._spark, inputs.table_path(self._spark, self._data_dir, f"{feed.kind}_feed"))
+        path = inputs.table_path(self._spark, self._data_dir, f"{feed.kind}_feed")
+        return inputs.arrived_on(read(self._spark, path), days)
 
     def _import_files(self, feed: Feed, feed_id: int, days: Days, grain: str) -> None:
-        raw = inputs.read_snapshot_files(self._spark, self._data_dir, feed.raw_schema, feed_id, days)
+        raw = inputs.read_snapshot_files(
+            self._spark, self._data_dir, feed.raw_schema, feed_id, days
+        )
         ingest.import_snapshots(raw, feed, self._warehouse, grain)
 
 

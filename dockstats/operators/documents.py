@@ -173,7 +173,7 @@ def _evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _untyped(layout: T.DataType) -> str:
-    """A layout with variants for its plain values: SQL null if absent, variant null if JSON null."""
+    """A layout with variants for plain values: SQL null if absent, variant null if JSON null."""
     if isinstance(layout, T.ArrayType):
         return f"array<{_untyped(layout.elementType)}>"
     if isinstance(layout, T.StructType):

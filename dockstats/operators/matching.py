@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockstats.functions import geo
+from dockstats.functions.labels import id_band
 from dockstats.operators.proximity import pairs_within, search_radii, sites
-from dockstats.operators.ranking import id_band, numbered
+from dockstats.operators.ranking import numbered
 from dockstats.sources.scratch import materialize
 
 _ROLES = ("donor", "receiver")
@@ -34,7 +35,8 @@ def closest_first_pairs(stations: DataFrame, within: str, metres: float) -> Data
     for radius in search_radii(receivers, metres, same=["scope"])[:-1]:
         in_turn = F.col("mm") < geo.millimetres(F.lit(radius))
         found.append(materialize(_pair_off(free, radius, in_turn)))
-        paired = found[-1].selectExpr("scope", "explode(array(donor_id, receiver_id)) AS station_id")
+        both_ends = F.explode(F.array("donor_id", "receiver_id"))
+        paired = found[-1].select("scope", both_ends.alias("station_id"))
         free = free.join(paired, ["scope", "station_id"], "left_anti")
     found.append(_pair_off(free, metres, in_turn=F.lit(True)))
     return reduce(DataFrame.union, found).withColumnRenamed("scope", within)
@@ -127,11 +129,11 @@ def _decide(links: DataFrame) -> DataFrame:
                 f"{role}_ahead": F.zeroifnull(F.sum(_waiting(other)).over(better)),
             }
         )
-    left_for_link = (_waiting(role) - F.col(f"{role}_ahead") for role in _ROLES)
+    left_for_link = F.least(*(_waiting(role) - F.col(f"{role}_ahead") for role in _ROLES))
     # With a rival link of the same length, the next stations in line may prefer that rival.
     pairs = (
         F.when(F.col("tied"), F.expr("IF(donor_best AND receiver_best, 1, 0)"))
-        .when(F.expr("donor_clear AND receiver_clear"), F.greatest(F.least(*left_for_link), F.lit(0)))
+        .when(F.expr("donor_clear AND receiver_clear"), F.greatest(left_for_link, F.lit(0)))
         .otherwise(0)
     )
     lost = (F.sum("pairs").over(_same_queue(role)).alias(f"{role}_lost") for role in _ROLES)

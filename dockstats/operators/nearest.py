@@ -83,7 +83,7 @@ def _cell_bounds(targets: DataFrame, bits: int) -> DataFrame:
 
 
 def _promising(cells: DataFrame, count: int) -> DataFrame:
-    """Drop the cells that lie wholly beyond `sure_m`, a distance sure to enclose `count` stations."""
+    """Drop the cells wholly beyond `sure_m`, a distance sure to enclose `count` stations."""
     near, far = geo.box_distances({axis: F.col(axis) for axis in geo.AXES}, F.col("box"))
     may_hold_one = F.col("near_m") <= F.col("sure_m") + geo.SLACK_M
     position = Window.partitionBy("lat", "lon")

@@ -1,7 +1,7 @@
 """Finding what lies within a distance, without comparing everything with everything.
 
-Inputs carry `lat` and `lon`. Space is cut into cubes twice the distance wide, so the surroundings of
-a position touch eight of them. Two kinds of crowd need more than that:
+Inputs carry `lat` and `lon`. Space is cut into cubes twice the distance wide, so the surroundings
+of a position touch eight of them. Two kinds of crowd need more than that:
 
 * Any number of stations can share one position, a depot for instance. So searches run over *sites*:
   distinct positions that stand for all their stations.
@@ -60,8 +60,9 @@ def search_radii(sites: DataFrame, metres: float, same: Sequence[str] = ()) -> l
 def pairs_within(
     left: DataFrame, right: DataFrame, metres: float, same: Sequence[str] = ()
 ) -> DataFrame:
-    """Pairs at most `metres` apart and equal in `same`: structs `here` and `there`, `distance_m`."""
-    placed = right.select(*same, cube(metres).alias("cube"), F.struct(*right.columns).alias("there"))
+    """Pairs within `metres` and equal in `same`: structs `here` and `there`, and `distance_m`."""
+    there = F.struct(*right.columns).alias("there")
+    placed = right.select(*same, cube(metres).alias("cube"), there)
     distance = geo.distance_m(F.col("here"), F.col("there"))
     return (
         salted_join(_looking_around(left, metres, same), placed, [*same, "cube"])
@@ -107,9 +108,8 @@ def patches_within(
         if frontier.isEmpty():
             break
 
-    singles = sites.select(
-        *same, cube(radii[0]).alias("parent"), F.struct("lat", "lon").alias("at"), "site_id", *totals
-    )
+    at = F.struct("lat", "lon").alias("at")
+    singles = sites.select(*same, cube(radii[0]).alias("parent"), at, "site_id", *totals)
     in_reach = geo.distance_m(F.col("here"), F.col("at")) <= metres
     found.append(frontier.join(singles, [*same, "parent"]).where(in_reach))
     return reduce(DataFrame.union, (part.select(*looking, "site_id", *totals) for part in found))

@@ -46,7 +46,7 @@ def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
 def running_total(
     rows: DataFrame, group: Sequence[str], band: Column, order: Sequence[str], amount: Column
 ) -> DataFrame:
-    """Every row with its group's `total` amount and the total `so_far`, never sorting a whole group.
+    """Every row with its group's `total` amount and the total `so_far`, sorting no whole group.
 
     Rows run by `band` and then by `order`. Bands are summed apart, in different tasks, and each is
     shifted by the totals of the bands before it.
@@ -77,11 +77,6 @@ def running_total(
 def numbered(
     rows: DataFrame, group: Sequence[str], band: Column, order: Sequence[str]
 ) -> DataFrame:
-    """Every row with its `rank` by `band` and `order`, and the `group_size`, for any size of group."""
+    """Every row with its `rank` by `band` and `order`, and the `group_size`, however large."""
     counted = running_total(rows, group, band, order, F.lit(1))
     return counted.withColumnsRenamed({"so_far": "rank", "total": "group_size"})
-
-
-def id_band(station_id: Column) -> Column:
-    """Cuts 32-bit ids, in order, into at most 65,536 bands of at most 65,536 ids."""
-    return F.shiftright(station_id, 16)

@@ -16,7 +16,7 @@ from dockstats.operators.ranking import CAPTURE_ORDER, latest
 
 
 def typed_keys(status: DataFrame) -> DataFrame:
-    """Type the id, date, hour and minute where they are still text. Unreadable values become null."""
+    """Type the id, date, hour and minute where they are still text; the unreadable become null."""
     readers = dict.fromkeys(["station_id", "hour", "minute"], text.to_integer)
     readers["date"] = text.to_date
     untyped = (name for name, kind in status.dtypes if name in readers and kind == "string")
@@ -43,17 +43,15 @@ def identified(rows: DataFrame) -> DataFrame:
 
 def readings(raw_status: DataFrame) -> DataFrame:
     """The latest observation of each station in each slot."""
-    # Station and slot travel as one 64-bit key, on which Spark sorts without comparing whole rows.
-    packed = F.shiftleft(F.col("station_id").cast("bigint"), 32) + 2**31 + F.col("slot_no")
-    keys = ["station_id", "slot_no", "date", "hour", "minute"]
-    keyed = observations(raw_status).withColumn("station_slot", packed).drop(*keys)
-    station_slot = F.col("station_slot")
-    slot_no = (station_slot.bitwiseAND(2**32 - 1) - 2**31).cast("int")
+    # On one 64-bit key Spark sorts without comparing whole rows.
+    slot_no = F.col("slot_no")
+    packed = F.shiftleft(F.col("station_id").cast("bigint"), 32) + slot_no
+    newest = latest(observations(raw_status).withColumn("station_slot", packed), ["station_slot"])
+    # Deriving the date and hour anew keeps them out of the shuffles.
     return (
-        latest(keyed.where(station_slot.isNotNull()), ["station_slot"])
-        .withColumns({"station_id": F.shiftright(station_slot, 32).cast("int"), "slot_no": slot_no})
+        newest.dropna(subset=["station_id", "slot_no"])
         .withColumns({"date": clock.slot_date(slot_no), "hour": clock.slot_hour(slot_no)})
-        .drop("station_slot", *CAPTURE_ORDER)
+        .drop("station_slot", "minute", *CAPTURE_ORDER)
     )
 
 

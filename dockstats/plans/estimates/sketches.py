@@ -48,7 +48,7 @@ def sketch_fill_levels(raw_status: DataFrame) -> DataFrame:
 
 
 def sketch_freshness(raw_status: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
-    """Daily percentiles, in seconds, of 'arrival_delay' and 'report_age'; negatives are left out."""
+    """Daily percentiles, in seconds, of 'arrival_delay' and 'report_age', without negatives."""
     captured_at, arrived_at = F.col("captured_at"), F.col("arrived_at")
     measures = observations(raw_status).select(
         "date",
@@ -100,7 +100,7 @@ def find_flooding_ids(status: DataFrame, one_in: int = 20) -> DataFrame:
     """
     counts = identified(observations(status)).groupBy("date", "station_id").count()
     days = counts.groupBy("date").agg(F.sum("count").alias("day_rows"))
-    # No more than `one_in` ids can each hold that share, so only the top ones need their day's total.
+    # At most `one_in` ids can each hold that share, so only the top ones need their day's total.
     return (
         top_per_group(counts, ["date"], [F.desc("count"), "station_id"], one_in)
         .join(days, "date")

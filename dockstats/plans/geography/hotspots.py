@@ -46,7 +46,7 @@ def score_hotspots(status: DataFrame, stations: DataFrame, metres: float = WALK_
             (F.sum("shares") / F.sum("stations")).alias("nearby_share"),
         )
     )
-    # The standard error of the mean of so many stations, drawn from the network without replacement.
+    # The standard error of a mean of so many stations, drawn from the network without replacement.
     drawn, population = F.col("nearby_stations"), F.col("network_stations")
     error = F.col("spread") * F.sqrt(F.try_divide(population - drawn, drawn * (population - 1)))
     return measured.join(surroundings.join(networks, "feed_id"), ["feed_id", "lat", "lon"]).select(

@@ -114,7 +114,7 @@ def find_alternatives(
 
 
 def _shortest_walks(empty: DataFrame, stocked: DataFrame, metres: float) -> DataFrame:
-    """Per station and block, the empty slots that a site in reach `covers`, and the metres walked."""
+    """Per station and block, the empty slots that a site in reach `covers`, and the walks' sum."""
     nearer = (
         Window.partitionBy("station_id", "block")
         .orderBy("distance_m")
@@ -123,7 +123,8 @@ def _shortest_walks(empty: DataFrame, stocked: DataFrame, metres: float) -> Data
     walked_m = F.expr("bit_count(covers & ~coalesce(covered_nearer, 0)) * distance_m")
     return (
         pairs_within(empty, stocked, metres, same=["block"])
-        .selectExpr("here.station_id", "block", "distance_m", "here.empty & there.stocked AS covers")
+        .withColumn("covers", F.expr("here.empty & there.stocked"))
+        .select("here.station_id", "block", "distance_m", "covers")
         .where("covers != 0")
         .withColumn("covered_nearer", F.bit_or("covers").over(nearer))
         .groupBy("station_id", "block")

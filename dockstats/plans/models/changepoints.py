@@ -44,7 +44,8 @@ def find_shifts(status: DataFrame, min_days: int = 3) -> DataFrame:
         .withColumn("explained", balance * F.expr("power(mean_after - mean_before, 2) / variance"))
     )
     best_first = [-stable(F.col("explained")), "shift_date"]
-    return top_per_group(scored, ["station_id"], best_first, 1).drop("sum_after", "variance", "rank")
+    best = top_per_group(scored, ["station_id"], best_first, 1)
+    return best.drop("sum_after", "variance", "rank")
 
 
 def ebike_supply_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

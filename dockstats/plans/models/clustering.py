@@ -53,7 +53,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
-    """Add a `cluster` number; there are fewer clusters only if there are fewer distinct profiles."""
+    """Add a `cluster` number; there are fewer clusters only if distinct profiles are fewer."""
     possible = profiles.select("profile").distinct().limit(clusters).count()
     if possible < 2:
         return profiles.withColumn("cluster", F.hash("profile"))

@@ -29,7 +29,8 @@ def compact(raw_status: DataFrame, warehouse: Warehouse, days: Days = None) -> D
     rows = dated(raw_status, days).select(schemas.RAW_STATUS.names)
     table = warehouse.table(COMPACTED)
     draft = table.draft()
-    distinct_input = _digest(rows).groupBy("date", "feed_id", "entry").count()
+    digest = _digest(rows)
+    distinct_input = digest.groupBy(digest.columns).count()
     expected, _ = run_together(
         warehouse.spark,
         lambda: materialize(_control_totals(distinct_input, "before")),
@@ -52,19 +53,17 @@ def compact(raw_status: DataFrame, warehouse: Warehouse, days: Days = None) -> D
 
 def _digest(rows: DataFrame) -> DataFrame:
     """What the totals need of each row: its identity, its bikes and a hash of all its values."""
-    entry = F.struct(
-        "capture_id", "entry_no", "num_bikes_available", F.xxhash64(*rows.columns).alias("hash")
-    )
-    return rows.select("date", "feed_id", entry.alias("entry"))
+    checksum = F.xxhash64(*rows.columns).alias("hash")
+    return rows.select("date", "feed_id", "capture_id", "entry_no", "num_bikes_available", checksum)
 
 
 def _control_totals(entries: DataFrame, moment: str) -> DataFrame:
     """The row count, and the totals that dropping copies must not change."""
     invariants = F.struct(
         F.count("*").alias("entries"),
-        F.count_distinct("entry.capture_id").alias("captures"),
-        F.zeroifnull(F.sum("entry.num_bikes_available")).alias("bikes_total"),
-        F.bit_xor("entry.hash").alias("checksum"),
+        F.count_distinct("capture_id").alias("captures"),
+        F.zeroifnull(F.sum("num_bikes_available")).alias("bikes_total"),
+        F.bit_xor("hash").alias("checksum"),
     )
     return entries.groupBy("date", "feed_id").agg(
         F.sum("count").alias(f"rows_{moment}"), invariants.alias(moment)

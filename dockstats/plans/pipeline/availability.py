@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats import schemas
-from dockstats.days import Days, day_list
+from dockstats.days import Days, day_list, periods_of
 from dockstats.functions import clock, stock
 from dockstats.operators.documents import INFO, STATUS
 from dockstats.operators.hourly import MEANS, availability_rows, station_hours
@@ -97,9 +97,20 @@ def roll_up(status: DataFrame) -> DataFrame:
     )
 
 
-def build_rollups(status: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the rollup table with the periods of raw or staged status."""
-    warehouse.table(ROLLUPS).overwrite(roll_up(status))
+def build_rollups(status: DataFrame, warehouse: Warehouse, days: Days = None) -> None:
+    """Rebuild all rollups from raw or staged status, or the periods that some days lie in."""
+    table = warehouse.table(ROLLUPS)
+    if days is None:
+        table.overwrite(roll_up(status))
+        return
+    periods = {
+        (name, span[0]): span for day in day_list(days) for name, span in periods_of(day).items()
+    }
+    needed = [day for span in periods.values() for day in span]
+    # The days of a week may reach into a month that is not read whole, and the reverse.
+    label = F.concat_ws(" ", "time_period", F.col("period_start").cast("date"))
+    is_whole = label.isin([f"{name} {start}" for name, start in periods])
+    table.upsert(roll_up(dated(status, needed)).where(is_whole), ["time_period", "period_start"])
 
 
 def bike_availability(spark: SparkSession, data_dir: str, days: Days = None) -> DataFrame:

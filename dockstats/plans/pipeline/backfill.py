@@ -4,6 +4,7 @@ Every step replaces whole days and is recorded only after it succeeds. A restart
 steps, and a step that finished unrecorded is merely done again to the same effect.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
@@ -22,6 +23,8 @@ from dockstats.sources import inputs
 from dockstats.sources.snapshots import dated, filed_under
 from dockstats.sources.tables import TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 PROGRESS = TableSpec(
     "backfill_progress",
     schemas.declare(backfill=schemas.STRING, step=schemas.STRING, date=schemas.DATE),
@@ -57,13 +60,14 @@ def backfill(
             if pending := [day for day in batch if (step, day) not in done]:
                 run(pending)
                 progress.append(_progress_rows(warehouse.spark, name, step, pending))
+                log.info("backfill %s: %s %s to %s", name, step, pending[0], pending[-1])
                 if should_stop(step, pending):
                     return False
     return True
 
 
 def _build_from_staged(raw_info: DataFrame, warehouse: Warehouse, days: list[date]) -> None:
-    """Give each day the snapshots a nightly run would have made its dimension: those filed under it."""
+    """Give each day the dimension of its nightly run: the snapshots that are filed under it."""
     details = typed_info(filed_under(raw_info, days)).withColumn(
         "date", clock.key_day(F.col("snapshot_key"))
     )

@@ -38,15 +38,15 @@ def quarantine(warehouse: Warehouse, feed: Feed) -> Table:
 
 
 def screen[Result](
-    landed: DataFrame, feed: Feed, warehouse: Warehouse, load: Callable[[DataFrame], Result]
+    judged: DataFrame, feed: Feed, warehouse: Warehouse, load: Callable[[DataFrame], Result]
 ) -> Result:
-    """Judge documents once, and quarantine the rejected while `load` works on the judged."""
-    with cached(documents.judged(landed, feed)) as judged:
+    """Quarantine the rejected documents while `load` works on all; each is parsed only once."""
+    with cached(judged):
         rejected = documents.once_per_capture(judged.where(~documents.is_accepted())).withColumn(
             "arrival_date", F.col("arrived_at").cast("date")
         )
         result, _ = run_together(
-            landed.sparkSession,
+            judged.sparkSession,
             lambda: load(judged),
             lambda: quarantine(warehouse, feed).append_new(rejected, ["capture_id"]),
         )
@@ -70,13 +70,13 @@ def ingest(
         offers = snapshots.with_folder(documents.winning_snapshots(judged, feed), grain)
         return snapshots.offer_snapshots(snapshot_store(warehouse, feed), offers, recency=recency)
 
-    return screen(landed, feed, warehouse, store)
+    return screen(documents.judged(landed, feed), feed, warehouse, store)
 
 
 def ingest_files(
     spark: SparkSession, source: str, destination: str, feed: Feed, grain: str = "day"
 ) -> DataFrame:
-    """Ingest the documents at `source` into the warehouse at `destination`; returns its raw rows."""
+    """Ingest the documents at `source` into the warehouse at `destination`; returns its rows."""
     warehouse = Warehouse(spark, destination)
     ingest(inputs.read_documents(spark, source), feed, warehouse, grain)
     return stored_snapshots(warehouse, feed)

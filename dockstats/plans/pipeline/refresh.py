@@ -1,5 +1,6 @@
 """The nightly run: stage one day of both feeds and rebuild that day's availability."""
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from dockstats.sources import inputs
 from dockstats.sources.snapshots import filed_under
 from dockstats.sources.tables import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 CORE_TABLES = (staging.STAGED_STATUS, staging.STAGED_INFO, AVAILABILITY)
 
 
@@ -21,6 +24,13 @@ def create_core_tables(warehouse: Warehouse) -> list[Table]:
     return [warehouse.table(spec) for spec in CORE_TABLES]
 
 
+def build_from_staged(warehouse: Warehouse, day: date) -> None:
+    """Rebuild a day's availability from its staged status and the dimension as it stands."""
+    status, dimension, availability = create_core_tables(warehouse)
+    rows = availability_rows(station_hours(status.read([day])), dimension.read(), ["station_id"])
+    availability.replace_partitions(rows, [day])
+
+
 def refresh(
     raw_status: DataFrame,
     raw_info: DataFrame,
@@ -34,7 +44,7 @@ def refresh(
     past day also sets the dimension back to that day.
     """
     day = day or yesterday(now)
-    status, dimension, availability = create_core_tables(warehouse)
+    create_core_tables(warehouse)
     run_together(
         warehouse.spark,
         lambda: staging.require_snapshots(raw_status, day, "status"),
@@ -45,8 +55,8 @@ def refresh(
         lambda: staging.write_status(filed_under(raw_status, day), warehouse, day),
         lambda: staging.write_info(filed_under(raw_info, day), warehouse),
     )
-    rows = availability_rows(station_hours(status.read([day])), dimension.read(), ["station_id"])
-    availability.replace_partitions(rows, [day])
+    build_from_staged(warehouse, day)
+    log.info("refreshed %s", day)
     return day
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats import schemas
+from dockstats.days import Days, day_list
 from dockstats.functions import text
 from dockstats.operators.hourly import station_hours
 from dockstats.sources import inputs
@@ -31,20 +32,22 @@ def missed_nightly_run() -> Column:
     return F.col("arrived_at") > midnight + F.expr("INTERVAL '1 01:01' DAY TO MINUTE")
 
 
-def store_nightly_hours(raw_status: DataFrame, warehouse: Warehouse) -> None:
-    """Write the hourly table as the nightly runs saw it."""
-    on_time = raw_status.where(~missed_nightly_run())
-    warehouse.table(HOURLY_STATUS).replace_partitions(station_hours(on_time))
+def store_nightly_hours(raw_status: DataFrame, warehouse: Warehouse, days: Days = None) -> None:
+    """Write days of the hourly table as their nightly runs saw them."""
+    on_time = dated(raw_status, days).where(~missed_nightly_run())
+    warehouse.table(HOURLY_STATUS).replace_partitions(station_hours(on_time), day_list(days))
 
 
-def repair(raw_status: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rebuild only the dates with late rows; returns their late hours before and after."""
+def repair(raw_status: DataFrame, warehouse: Warehouse, among: Days = None) -> DataFrame:
+    """Rebuild only the dates with late rows; returns their late hours before and after.
+
+    A daily run need only look `among` the last few days, since files are seldom later than that.
+    """
     table = warehouse.table(HOURLY_STATUS)
     # Struct keys match when their fields are both null, as the group without an id must.
     station_hour = F.struct("station_id", "period_start").alias("station_hour")
-    late = materialize(
-        station_hours(raw_status.where(missed_nightly_run())).select(station_hour, "date")
-    )
+    late_rows = dated(raw_status, among).where(missed_nightly_run())
+    late = materialize(station_hours(late_rows).select(station_hour, "date"))
     days = table.partitions_of(late)
 
     def stored_figures(moment: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats.functions import stock
-from dockstats.operators.ranking import id_band, running_total
+from dockstats.functions.labels import id_band
+from dockstats.operators.ranking import running_total
 from dockstats.operators.stations import current_stations
 from dockstats.operators.status import observations
 from dockstats.sources import inputs

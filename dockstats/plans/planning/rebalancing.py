@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats.functions import geo
+from dockstats.functions.labels import id_band
 from dockstats.operators.matching import closest_first_pairs
-from dockstats.operators.ranking import id_band, latest, running_total
+from dockstats.operators.ranking import latest, running_total
 from dockstats.operators.stations import located_stations
 from dockstats.operators.status import readings
 from dockstats.plans.planning.tours import plan_tour
@@ -114,11 +115,14 @@ def _share_out(imbalances: DataFrame, bikes_per_route: int) -> DataFrame:
         .select(*_NIGHT, F.greatest("donor", "receiver").alias("longer_line"))
     )
 
+    # Both lines are measured as if they were as long as the longer one.
+    longer_line, per_route = F.col("longer_line"), F.col("total") * bikes_per_route
+
     def route_at(place: Column) -> Column:
-        return F.call_function("div", place * F.col("longer_line"), F.col("total") * bikes_per_route)
+        return F.call_function("div", place * longer_line, per_route)
 
     def start_of(route: Column) -> Column:
-        return F.call_function("div", route * bikes_per_route * F.col("total"), F.col("longer_line"))
+        return F.call_function("div", route * per_route, longer_line)
 
     begin, end, route = F.col("so_far") - F.col("to_half"), F.col("so_far"), F.col("route")
     return (

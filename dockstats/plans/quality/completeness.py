@@ -61,7 +61,7 @@ def _day_pattern() -> Column:
 
 
 def measure_coverage(status: DataFrame) -> DataFrame:
-    """How many slots and hours of each day a station was seen in, from its first to its last day."""
+    """How many slots and hours of each day a station was seen in, from its first to its last."""
     seen_days = (
         identified(observations(status))
         .groupBy("station_id", F.col("date").alias("seen_on"))
@@ -106,7 +106,7 @@ def find_frozen_stretches(readings: DataFrame, min_minutes: int = 60) -> DataFra
 
 
 def fill_gaps(readings: DataFrame, max_minutes: int = 60) -> DataFrame:
-    """Repeat each reading in the slots up to the next one, if that is at most `max_minutes` away."""
+    """Repeat each reading in the slots up to the next, if that is at most `max_minutes` away."""
     to_next = F.lead("slot_no").over(timeline()) - F.col("slot_no")
     held_slots = F.when(clock.as_minutes(F.col("to_next")) <= max_minutes, F.col("to_next"))
     return (

@@ -1,6 +1,6 @@
 """What the landed documents look like, before ingest accepts or rejects them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats.operators import documents
@@ -18,7 +18,8 @@ def validate(landed: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     def tally(judged: DataFrame) -> DataFrame:
         return materialize(judged.groupBy("capture_id", "feed_id", "verdict", "entries").count())
 
-    return screen(landed, feed, warehouse, tally).select(
+    verdicts = documents.judged(landed, feed).drop("stations")
+    return screen(verdicts, feed, warehouse, tally).select(
         F.lit(feed.kind).alias("feed_kind"),
         "capture_id",
         "feed_id",
@@ -48,26 +49,46 @@ def find_lost_snapshots(landed: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def _tally_keys(landed: DataFrame) -> DataFrame:
+    """Each document's number of `entries` that are objects, and `tallies` of their keys."""
+
+    def null_keys(entry: Column) -> Column:
+        return F.map_keys(F.map_filter(entry, lambda _, value: F.is_variant_null(value)))
+
+    def tally(key: Column) -> Column:
+        counts = (
+            (F.array_size(keys) - F.array_size(F.array_remove(keys, key))).alias(keys)
+            for keys in ("present", "nulls")
+        )
+        return F.struct(key.alias("key"), *counts)
+
+    listed = F.array_compact(documents.station_list("map<string,variant>"))
+    return (
+        documents.parsed(landed)
+        .withColumn("listed", listed)
+        .withColumn("present", F.flatten(F.transform("listed", F.map_keys)))
+        .withColumn("nulls", F.flatten(F.transform("listed", null_keys)))
+        .withColumn("entries", F.array_size("listed"))
+        .withColumn("tallies", F.transform(F.array_distinct("present"), tally))
+    )
+
+
 def count_entry_keys(landed: DataFrame, feed: Feed) -> DataFrame:
     """Per day and key, how many station entries have it, lack it or hold null under it.
 
     Every document with a station list counts once, whether or not it fits the layout.
     """
-    parsed = documents.parsed(documents.once_per_capture(landed))
-    entries = parsed.select(
-        F.col("captured_at").cast("date").alias("date"),
-        "feed_id",
-        F.explode(documents.station_list("map<string,variant>")).alias("entry"),
-    ).where(F.col("entry").isNotNull())
-    # An entry is counted into its day's total at its first key, or under a null key if it has none.
+    # Copies are dropped among the small tallies, so that no payload is shuffled.
+    tallies = documents.once_per_capture(_tally_keys(landed)).select(
+        "captured_at", "feed_id", "entries", F.posexplode_outer("tallies").alias("pos", "tally")
+    )
+    # A document joins its day's total at its first key, or under a null key if it has none.
     keys = materialize(
-        entries.select("date", "feed_id", F.posexplode_outer("entry"))
-        .groupBy("date", "key")
-        .agg(
-            F.count("*").alias("entries_with_key"),
-            F.count_if(F.is_variant_null("value")).alias("null_values"),
+        tallies.groupBy(F.col("captured_at").cast("date").alias("date"), "tally.key").agg(
+            F.sum("tally.present").alias("entries_with_key"),
+            F.sum("tally.nulls").alias("null_values"),
             F.count_distinct("feed_id").alias("feeds"),
-            F.count_if(F.zeroifnull("pos") == 0).alias("entries_begun"),
+            F.sum(F.when(F.zeroifnull("pos") == 0, F.col("entries"))).alias("entries_begun"),
         )
     )
     days = keys.groupBy("date").agg(F.sum("entries_begun").alias("entries"))

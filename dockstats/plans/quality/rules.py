@@ -24,7 +24,7 @@ def _status_rules() -> dict[str, Column]:
 
 
 def check_status(raw_status: DataFrame) -> DataFrame:
-    """Per network and day, the rows breaking each rule and those beyond one per station and slot."""
+    """Per network and day, the rows breaking each rule and those that repeat a station's slot."""
     rules = _status_rules()
     rules["failed_rows"] = reduce(or_, rules.values())
     slot_key = clock.slot_key(F.col("date"), F.col("hour"), F.col("minute"))

@@ -57,7 +57,7 @@ def apply_documents(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
         table.upsert(taken, ["station_id"])
         return taken.select("station_id", "action")
 
-    actions = screen(landed, INFO, warehouse, upsert)
+    actions = screen(documents.judged(landed, INFO), INFO, warehouse, upsert)
     return table.read().join(actions, "station_id", "left").fillna("unchanged", ["action"])
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import Context, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +67,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; wait for all, then raise the first failure."""
 
-    def in_session(action: Callable[[], object]) -> object:
+    def in_session(context: Context, action: Callable[[], object]) -> object:
         # Left alone, a new thread plans under default settings and then misses cached rows.
         spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
-        return action()
+        return context.run(action)
 
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [
-            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+            pool.submit(inheritable_thread_target(spark)(in_session), copy_context(), action)
+            for action in actions
         ]
     return [future.result() for future in futures]

@@ -56,6 +56,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LANDED_DOCUMENTS).parquet(path)
 
 
+def arrived_on(landed: DataFrame, days: Days) -> DataFrame:
+    """The documents that landed on one of the days, however old their captures are."""
+    if days is None:
+        return landed
+    days = day_list(days)
+    # The bounds say nothing new, but they are what Parquet can skip by.
+    bounds = F.expr(
+        f"arrived_at >= TIMESTAMP_NTZ '{days[0]}' "
+        f"AND arrived_at < TIMESTAMP_NTZ '{days[-1]}' + INTERVAL 1 DAY"
+    )
+    return landed.where(bounds & F.col("arrived_at").cast("date").isin(days))
+
+
 def read_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
     """Landed documents kept as one file per response: `feed_id=<id>/<yyyyMMddTHHmmss>.json`."""
     return files_as_documents(spark.read.schema(JSON_FILES).text(path, wholetext=True), zone)
@@ -83,7 +96,7 @@ def read_snapshot_files(
     days: Days = None,
     zone: str = NETWORK_ZONE,
 ) -> DataFrame:
-    """One network's archive of flat Parquet snapshots, one to a file: `<feed>_<snapshot key>.parquet`.
+    """A network's archive of flat snapshots, one to a file: `<feed>_<snapshot key>.parquet`.
 
     Simple pollers leave such files, with types that vary from one to the next and no record of the
     capture. That record is derived from a file's name, its time and the stamp on its rows.

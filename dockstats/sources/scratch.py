@@ -3,13 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockstats.session import settings_applied
 from dockstats.sources.files import Location, TemporaryFolder
 
-_SCOPE_SETTING = "spark.dockstats.scratchScope"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,18 +26,19 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    root = spark.conf.get(_SCOPE_SETTING, None) or shared_root(spark)
+    root = _SCOPE.get() or shared_root(spark)
     return TemporaryFolder(Location(spark, root), "dockstats").path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Let the scratch folders a session makes in a block end with it, as endless streams need."""
+    """Let the scratch folders that a block makes end with it, as endless streams need."""
     scope = TemporaryFolder(Location(spark, shared_root(spark)), "dockstats")
+    outer = _SCOPE.set(scope.path)
     try:
-        with settings_applied(spark, {_SCOPE_SETTING: scope.path}):
-            yield
+        yield
     finally:
+        _SCOPE.reset(outer)
         scope.discard()
 
 

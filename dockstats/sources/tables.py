@@ -2,7 +2,7 @@
 
 Every replacement is a dynamic partition overwrite: Spark writes the new files aside and swaps them
 in only after all tasks succeed, so a failed run keeps the old rows. The swap itself is not a
-transaction, so a table takes one writer at a time.
+transaction, so a table takes one writer at a time, and opening it mends a swap that was cut off.
 """
 
 import logging
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockstats.functions.labels import id_band
 from dockstats.schemas import conform
 from dockstats.session import cached
 from dockstats.sources.files import Location, TemporaryFolder
@@ -51,6 +52,7 @@ class Table:
         self.location = Location(spark, path)
         self._partition_column = spec.partition_by or _WHOLE_COLUMN
         self._create_if_absent()
+        self._mend_interrupted_swap()
 
     def partitions(self) -> set[str]:
         """The stored partition values, as text."""
@@ -161,6 +163,15 @@ class Table:
         elif (stored := record.read_text()) != declared:
             raise SchemaMismatchError(f"{self.location.path} is {stored}, not {declared}")
 
+    def _mend_interrupted_swap(self) -> None:
+        """A writer killed after removing an old partition leaves the new one whole, but aside."""
+        for aside in self.location.folders_with("_SUCCESS", like=".spark-staging-*"):
+            for name in aside.names():
+                target = self.location / name
+                if name.startswith(f"{self._partition_column}=") and not target.exists():
+                    log.warning("restoring %s from an interrupted write", target.path)
+                    (aside / name).move_to(target)
+
     def _folder(self, value: str) -> Location:
         return self.location / f"{self._partition_column}={value}"
 
@@ -169,15 +180,9 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         started = time.monotonic()
-        rows = conform(rows, self.spec.schema)
-        if self.spec.partition_by:
-            # Rebalancing merges small partitions into few files and splits large ones over tasks.
-            rows = rows.hint("rebalance", self.spec.partition_by)
-        else:
-            rows = rows.hint("rebalance", *self.spec.cluster_by)
-            rows = rows.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
         (
-            rows.sortWithinPartitions(self._partition_column, *self.spec.cluster_by)
+            self._dealt_to_files(conform(rows, self.spec.schema))
+            .sortWithinPartitions(self._partition_column, *self.spec.cluster_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self._partition_column)
@@ -185,6 +190,18 @@ class Table:
         )
         log.info("wrote %s (%s) in %.1f s", self.location.path, mode, time.monotonic() - started)
 
+    def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small groups of rows into few files and splits up large ones."""
+        partition_by, cluster_by = self.spec.partition_by, self.spec.cluster_by
+        if partition_by is None:
+            dealt = rows.hint("rebalance", *cluster_by)
+            return dealt.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
+        if cluster_by[:1] != ("station_id",):
+            return rows.hint("rebalance", partition_by)
+        # A file gets neighbouring ids, as from a range shuffle but without its extra sampling pass.
+        band = F.zeroifnull(id_band(F.col("station_id").try_cast("int")))
+        return rows.withColumn("band", band).hint("rebalance", partition_by, "band").drop("band")
+
     def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
         folders = [self._folder(value) for value in outdated]
         files_before = [set(folder.names()) for folder in folders]

@@ -1,4 +1,4 @@
-"""Alerts from the status stream: lasting stock-outs, and counts that exceed a station's capacity."""
+"""Alerts from the status stream: lasting stock-outs, and counts above a station's capacity."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -74,7 +74,7 @@ def replace_networks(landed: DataFrame, warehouse: Warehouse) -> None:
         )
         offer_snapshots(warehouse.table(NETWORK_STATIONS), offers, key=["feed_id"])
 
-    screen(landed, INFO, warehouse, store)
+    screen(documents.judged(landed, INFO), INFO, warehouse, store)
 
 
 def network_stations(warehouse: Warehouse) -> DataFrame:

@@ -54,7 +54,7 @@ class StreamRun:
             folder, separator, name = source.rpartition("/")
             source = f"{folder}{separator}{{{name}}}"
         elif is_table(location):
-            raise ValueError(f"rewritten rows of {source} would arrive twice; follow its log instead")
+            raise ValueError(f"rewritten rows of {source} would arrive twice; follow its log")
         return self._reader(schema).parquet(source)
 
     def read_documents(self, source: str) -> DataFrame:
@@ -77,7 +77,7 @@ class StreamRun:
         """Start a query with its own checkpoint under this run's."""
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**pace)
-        # State is never coalesced adaptively, so unless told otherwise it gets a partition per core.
+        # State is never coalesced adaptively, so by default it gets a partition per core.
         cores = str(self.spark.sparkContext.defaultParallelism)
         partitions = self.spark.conf.get(_PARTITIONS, None) or cores
         with settings_applied(self.spark, {_PARTITIONS: partitions}):

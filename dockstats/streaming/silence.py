@@ -54,7 +54,7 @@ def start_silent_stations(source: str, run: StreamRun) -> list[StreamingQuery]:
 
 
 def track_silences(sightings: DataFrame, batch_id: int, memory: Table, alerts: Table) -> None:
-    """Add a batch of sightings to the presences, and store the difference it makes to the alerts."""
+    """Add a batch of sightings to the presences, and store what that changes in the alerts."""
     turn = batch_id % 2
     remembered = memory.read([1 - turn])
     settled_before = _settled_slot(remembered)

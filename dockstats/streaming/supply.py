@@ -11,6 +11,7 @@ from dockstats.operators.ranking import CAPTURE_ORDER
 from dockstats.operators.stations import current_stations
 from dockstats.operators.status import identified, observations
 from dockstats.plans.pipeline.availability import AVAILABILITY
+from dockstats.session import cached
 from dockstats.sources import inputs
 from dockstats.sources.snapshots import read_snapshots
 from dockstats.sources.tables import TableSpec, Warehouse
@@ -58,7 +59,7 @@ LIVE_BOARD = TableSpec(
 def start_hourly_availability(source: str, info_path: str, run: StreamRun) -> list[StreamingQuery]:
     """Append each hour to the availability table once no row on time can still fall in it.
 
-    Station details are read from `info_path` anew for every batch, so they follow the daily feed.
+    Station details are read from `info_path` anew whenever hours close, so they stay current.
     """
     raw_status = run.read(source, schemas.RAW_STATUS)
     first_slot = clock.event_slot(F.col("window.start"))
@@ -68,20 +69,25 @@ def start_hourly_availability(source: str, info_path: str, run: StreamRun) -> li
         .groupBy("station_id", F.window("event_time", "1 hour"))
         .agg(*averages())
         .withColumns({"date": clock.slot_date(first_slot), "hour": clock.slot_hour(first_slot)})
+        .drop("window")
     )
 
     def append(hours: DataFrame, warehouse: Warehouse, _: int) -> None:
-        stations = current_stations(read_snapshots(warehouse.spark, info_path, schemas.RAW_INFO))
-        details = stations.select("station_id", *SHOWN_DETAILS)
-        rows = with_hour_labels(hours).join(details, "station_id", "left")
-        warehouse.table(AVAILABILITY).append_new(rows, ["station_id", "period_start"])
+        with cached(hours):
+            # Most batches close no hour. A count runs them whole, which saves the state.
+            if hours.count() == 0:
+                return
+            raw_info = read_snapshots(warehouse.spark, info_path, schemas.RAW_INFO)
+            details = current_stations(raw_info).select("station_id", *SHOWN_DETAILS)
+            rows = with_hour_labels(hours).join(details, "station_id", "left")
+            warehouse.table(AVAILABILITY).append_new(rows, ["station_id", "period_start"])
 
     name = "hourly_availability"
     return [run.start_batches(name, closed_hours, append), start_late_rows(name, raw_status, run)]
 
 
 def start_sliding_supply(source: str, run: StreamRun) -> list[StreamingQuery]:
-    """Keep each network's supply over hour-long spans, half an hour apart, counting no copy twice."""
+    """Keep each network's supply over hour-long spans, half an hour apart; copies count once."""
     raw_status = run.read(source, schemas.RAW_STATUS)
     span_start = clock.slot_start(clock.event_slot(F.col("window.start")))
     # Deduplication also drops rows that lie exactly on the watermark, hence the extra minute.
@@ -122,7 +128,8 @@ def update_board(raw_status: DataFrame, warehouse: Warehouse) -> None:
     arrived = identified(observations(raw_status)).withColumn(
         "last_bike_at", F.when(F.col("bikes") > 0, F.col("captured_at"))
     )
-    new, old = (rows.select("station_id", state, "last_bike_at") for rows in (arrived, table.read()))
+    columns = ["station_id", state, "last_bike_at"]
+    new, old = arrived.select(columns), table.read().select(columns)
     table.overwrite(
         new.union(old)
         .groupBy("station_id")

@@ -33,7 +33,10 @@ STARTS = [
     "2023-04-07 21:00",
 ]
 ODD_IDS = [" 1001 ", "01002", "+7", "-5", "2147483647", "2147483648", "", "hub-7", "7.0", None]
-NAMES = ["Elm St / Oak Ave", "ELM ST/OAK AVE", "Élm St / Oak Av", " a / A / b", "b / ", "", " ", None]
+NAMES = [
+    *("Elm St / Oak Ave", "ELM ST/OAK AVE", "Élm St / Oak Av"),
+    *(" a / A / b", "b / ", "", " ", None),
+]
 POSITIONS = [
     *[(45.0, -75.0)] * 4,
     *[(north(metres), -75.0) for metres in (40, -40, 300, -300, 700, 1100, 1500, 4000)],
@@ -109,7 +112,8 @@ def _status_rows(random: Random) -> list[dict]:
                     entry_no=random.randrange(3),
                 )
                 key = row["snapshot_key"]
-                key = _sometimes(random, key, f"{key}_retry", "20230403_x", "20230231", "by hand", "")
+                odd_keys = f"{key}_retry", "20230403_x", "20230231", "by hand", ""
+                key = _sometimes(random, key, *odd_keys)
                 rows.append(_delayed(random, row | {"snapshot_key": key}))
     return rows
 
@@ -131,7 +135,8 @@ def _info_rows(random: Random) -> list[dict]:
     rows = []
     for station in [1000, *range(1000, 1014), *range(1020, 1045)]:
         details = _details(random)
-        for day in random.sample([start[:10] for start in STARTS] + ["2023-04-03", "2023-04-11"], 7):
+        days = [start[:10] for start in STARTS] + ["2023-04-03", "2023-04-11"]
+        for day in random.sample(days, 7):
             details = _sometimes(random, details, _details(random), chance=0.2)
             station_id = _sometimes(random, station, *ODD_IDS)
             row = info_row(station_id, day, **details, feed_id=station % 3)
@@ -141,7 +146,8 @@ def _info_rows(random: Random) -> list[dict]:
 
 
 def _status_entry(random: Random) -> dict:
-    kinds = random.choices(["ICONIC", "BOOST", "EFIT", "efit", "CARGO", None], k=random.randrange(5))
+    known_or_not = ["ICONIC", "BOOST", "EFIT", "efit", "CARGO", None]
+    kinds = random.choices(known_or_not, k=random.randrange(5))
     vehicles = [(kind, _sometimes(random, random.randrange(4), None)) for kind in kinds]
     station_id = _sometimes(random, random.randrange(1000, 1004), *ODD_IDS, chance=0.2)
     return status_entry(station_id, _sometimes(random, 2, None, -1, 0), vehicles=vehicles)

@@ -10,7 +10,10 @@ from dockstats.session import settings_applied
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
-    in_full = {"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": "99"}
+    in_full = {
+        "spark.sql.maxMetadataStringLength": "5000",
+        "spark.sql.debug.maxToStringFields": "99",
+    }
     with settings_applied(rows.sparkSession, in_full), redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()

@@ -33,7 +33,10 @@ def data_dir(tmp_path_factory) -> str:
         tmp_path_factory.mktemp("data"),
         status_feed=[document(f"2023-04-0{day} 08:01", status_entry(7)) for day in (1, 2, 3)],
         info_feed=[document("2023-04-02 00:01", info_entry(7, name="Quay"))],
-        raw_status=[status_row(7, "2023-04-02 08:00", arrived_at=at("2023-04-04 00:00"))],
+        raw_status=[
+            status_row(7, "2023-04-02 08:00", arrived_at=at("2023-04-04 00:00")),
+            status_row(7, "2023-04-02 08:10"),
+        ],
         raw_info=[info_row(7)],
         refresh_requests=[
             {"request_id": 1, "requested_at": at("2023-04-05"), "target_date": "2023-04-02"}
@@ -57,7 +60,7 @@ def test_from_documents_to_a_saved_report(data_dir, warehouse, tmp_path):
     assert pq.read_table(tmp_path / "report")["bikes"].to_pylist() == [3.0] * 3
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if not job.startswith("import")])
+@pytest.mark.parametrize("job", [job for job in JOBS if not job.startswith(("import", "staged"))])
 def test_every_job_writes_to_the_warehouse(job, data_dir, warehouse):
     takes_date = {"day", "days"} & inspect.signature(JOBS[job]).parameters.keys()
     day = "--date 2023-04-02" if takes_date else ""
@@ -65,9 +68,19 @@ def test_every_job_writes_to_the_warehouse(job, data_dir, warehouse):
     assert data_files(warehouse.root)
 
 
+def test_the_steps_of_a_refresh_can_be_scheduled_apart(data_dir, warehouse):
+    root = warehouse.root
+    for job in ("ingest-status", "ingest-info"):
+        run(f"job {job} --data {data_dir} --warehouse {root} --date 2023-04-02")
+    assert values(inputs.raw_status(warehouse.spark, root), "date") == ["2023-04-02"]
+    for job in ("stage-status", "stage-info", "staged-availability"):
+        run(f"job {job} --data {root} --warehouse {root} --date 2023-04-02")
+    assert values(warehouse.table(AVAILABILITY).read(), "day(date)", "name") == [(2, "Quay")]
+
+
 def test_an_option_that_a_job_would_ignore_is_refused(data_dir, warehouse):
     with pytest.raises(SystemExit):
-        run(f"job rollups --data {data_dir} --warehouse {warehouse.root} --date 2023-04-02")
+        run(f"job replay --data {data_dir} --warehouse {warehouse.root} --date 2023-04-02")
 
 
 def test_an_archive_of_snapshot_files_is_imported_and_refreshed(spark, warehouse, tmp_path):

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from dockstats.plans.estimates import sampling, sketches
 from dockstats.sources import inputs
-from tests.builders import at, raw_status, status_row, values
+from tests.builders import at, raw_status, status_row
 from tests.compare import assert_same_rows, run_sql
 
 
 def assert_rank_error(row, exact: list, percents, allowed: float) -> None:
     exact = np.sort(exact)
     for percent in percents:
-        first, last = (np.searchsorted(exact, row[f"p{percent}"], side) for side in ("left", "right"))
+        estimate = row[f"p{percent}"]
+        first, last = (np.searchsorted(exact, estimate, side) for side in ("left", "right"))
         wanted, slack = percent / 100 * len(exact), allowed * len(exact) + 1
         assert first < last
         assert first + 1 - slack <= wanted <= last + slack

@@ -96,7 +96,9 @@ def test_stock_states():
     ],
 )
 def test_great_circle_distances(spark, here, there, metres):
-    ends = (F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon")) for lat, lon in (here, there))
+    ends = (
+        F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon")) for lat, lon in (here, there)
+    )
     assert spark.range(1).select(geo.distance_m(*ends)).first()[0] == pytest.approx(metres)
 
 

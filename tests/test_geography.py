@@ -78,6 +78,27 @@ def test_results_stay_exact_where_the_edge_of_reach_cuts_through_a_crowd(
     assert_as_specified(query, spark, downtown)
 
 
+def test_pairs_are_exact_among_depots_at_equal_distances(spark, tmp_path):
+    random = Random(13)
+    # Forty towns, each a few depots in a row, so that queues are long and ties are everywhere.
+    depots = [(north(700 * n), -75.0 + town) for town in range(40) for n in (0, 1, 2, 2.3, 3)]
+    data_dir = write_stations(tmp_path, random.choices(depots, k=900), random, chargers=0)
+    assert_as_specified(rebalancing.rebalancing_pairs, spark, data_dir)
+
+
+def test_no_name_within_the_allowed_edits_is_missed(spark, tmp_path):
+    random, info = Random(14), []
+    for town in range(150):
+        name = random.choices("abc", k=random.randrange(1, 25))
+        for _ in range(8):
+            info.append(info_row(len(info), lon=-75.0 + town, name="".join(name)))
+            place = random.randrange(len(name) + 1)
+            removed, added = random.choice([(1, 0), (0, 1), (1, 1)])
+            name[place : place + removed] = random.choices("abcd", k=added)
+    data_dir = write_data_dir(tmp_path, raw_info=info)
+    assert_as_specified(duplicates.duplicate_station_candidates, spark, data_dir)
+
+
 def test_a_crowd_of_distinct_positions_is_not_searched_pair_by_pair(spark):
     size = 20_000
     yard = proximity.sites(

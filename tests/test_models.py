@@ -48,7 +48,8 @@ def test_a_forecast_ignores_everything_after_its_last_known_hour(spark, odd_dir)
     rows = inputs.raw_status(spark, odd_dir)
     expected = first_forecasts(rows)
     assert expected.num_rows > 0
-    assert_same_rows(first_forecasts(with_other_bikes(rows, "date || hour > '2023-04-0721'")), expected)
+    changed = with_other_bikes(rows, "date || hour > '2023-04-0721'")
+    assert_same_rows(first_forecasts(changed), expected)
 
 
 def test_risks_cover_their_readings_and_beat_the_overall_share(spark, any_dir):
@@ -88,7 +89,7 @@ def test_without_any_history_predictions_fall_back():
 
 
 def test_outlook_follows_a_chain_worked_by_hand():
-    # From 2 the station always went to 1; from 1 once each to 0, to 2 and to 7, which it never left.
+    # From 2 the station always went to 1; from 1 once each to 0, 2 and 7, which it never left.
     rows = raw_status(*series(1, "2023-04-02 08:00", [2, 1, 0, 1, 2, 1, 7]))
     found = values(outlook.compute_outlook(readings(rows)), "bikes", "steps", "empty_within_1h")
     chance = pytest.approx(1 / 3 + 1 / 9 + 1 / 27)
@@ -104,7 +105,8 @@ def test_imputed_hours_are_the_unknown_and_the_held_out_ones(spark, any_dir):
             SELECT station_id,
                 unnest(generate_series(min(period_start), max(period_start), INTERVAL 1 HOUR))
                     AS period_start
-            FROM station_hours WHERE station_id + avg_bikes_available IS NOT NULL GROUP BY station_id
+            FROM station_hours WHERE station_id + avg_bikes_available IS NOT NULL
+            GROUP BY station_id
         ) LEFT JOIN station_hours USING (station_id, period_start)
         WHERE avg_bikes_available IS NULL OR {HELD_OUT}"""
     assert_same_rows(estimates.drop_columns("estimated_bikes"), run_sql(any_dir, hours))
@@ -124,7 +126,8 @@ def test_imputation_beats_the_station_mean_without_seeing_held_out_hours(spark,
         FROM station_hours WHERE NOT {HELD_OUT} GROUP BY ALL"""
     rows = estimates.to_pandas().merge(run_sql(sample_dir, means).to_pandas()).dropna()
     assert len(rows) >= 200
-    assert rmse(rows.actual_bikes - rows.estimated_bikes) <= 0.3 * rmse(rows.actual_bikes - rows.usual)
+    naive = rmse(rows.actual_bikes - rows.usual)
+    assert rmse(rows.actual_bikes - rows.estimated_bikes) <= 0.3 * naive
 
 
 def test_clusters_are_settled_and_explain_most_of_the_variance(spark, sample_dir):

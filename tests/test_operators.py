@@ -56,7 +56,8 @@ def test_a_reading_is_the_latest_by_time_then_capture_then_position():
 def test_costs_travel_along_a_chain_through_many_blocks(block_links):
     size = 200
     ids = Random(5).sample(range(size), size)
-    node = schemas.declare(node=schemas.INT, **dict.fromkeys(["lat", "lon", "cost"], schemas.DOUBLE))
+    doubles = dict.fromkeys(["lat", "lon", "cost"], schemas.DOUBLE)
+    node = schemas.declare(node=schemas.INT, **doubles)
     nodes = [
         {"node": name, "lat": north(100 * n), "lon": -75.0, "cost": None if n else 0.0}
         for n, name in enumerate([*ids, size])

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from dockstats import schemas
 from dockstats.plans.pipeline import archive, backfill, repair, requests, staging
-from dockstats.plans.pipeline.availability import AVAILABILITY, build_availability
+from dockstats.plans.pipeline.availability import (
+    AVAILABILITY,
+    ROLLUPS,
+    build_availability,
+    build_rollups,
+    roll_up,
+)
 from dockstats.plans.pipeline.refresh import CORE_TABLES, refresh
 from dockstats.plans.pipeline.staging import SET_ASIDE, STAGED_INFO, STAGED_STATUS
 from dockstats.sources.scratch import materialize
@@ -23,6 +29,7 @@ from tests.builders import (
     status_row,
     values,
 )
+from tests.compare import assert_same_rows
 
 DAYS = FIRST, SECOND, THIRD = [date(2023, 4, n) for n in (1, 2, 3)]
 
@@ -92,6 +99,15 @@ def test_a_failed_build_keeps_the_old_rows(warehouse):
     assert data_files(warehouse.root) == files
 
 
+def test_rolling_up_one_more_day_equals_a_full_build(warehouse):
+    # The week of the added day starts in March, whose earlier days must not be forgotten.
+    days = ["2023-03-20", "2023-03-31", "2023-04-01", "2023-04-02", "2023-04-30", "2023-05-01"]
+    rows = raw_status(*(status_row(1, f"{day} 08:00", bikes) for bikes, day in enumerate(days)))
+    build_rollups(rows.where(f"date != '{SECOND}'"), warehouse)
+    build_rollups(rows, warehouse, SECOND)
+    assert_same_rows(warehouse.table(ROLLUPS).read(), roll_up(rows))
+
+
 def test_replay_sees_only_landed_files_and_reports_every_request(warehouse):
     late = status_row(1, f"{FIRST} 08:10", bikes=9, arrived_at=at("2023-04-02 12:00"))
     asked = [
@@ -106,7 +122,8 @@ def test_replay_sees_only_landed_files_and_reports_every_request(warehouse):
     ]
     status = raw_status(status_row(1, f"{FIRST} 08:00"), late)
     for known, mean in ((3, 3.0), (4, 6.0)):
-        requests.replay(frame(rows[:known], schemas.REFRESH_REQUESTS), status, raw_info(), warehouse)
+        made_so_far = frame(rows[:known], schemas.REFRESH_REQUESTS)
+        requests.replay(made_so_far, status, raw_info(), warehouse)
         assert values(warehouse.table(AVAILABILITY).read(), "avg_bikes_available") == [mean]
     outcomes = values(warehouse.table(requests.REQUEST_OUTCOMES).read(), "request_id", "outcome")
     assert outcomes == list(enumerate(["superseded", "refused", "no_data", "built"]))
@@ -144,7 +161,8 @@ def test_a_backfill_that_dies_before_recording_a_step_resumes(
 
 def test_a_backfill_keeps_to_its_range_stops_when_asked_and_restarts_under_a_new_name(warehouse):
     def run(bikes, **options):
-        done = backfill.backfill(three_days(bikes), raw_info(), warehouse, SECOND, SECOND, **options)
+        raw = three_days(bikes), raw_info()
+        done = backfill.backfill(*raw, warehouse, SECOND, SECOND, **options)
         return done, values(warehouse.table(AVAILABILITY).read(), "avg_bikes_available")
 
     assert run(3, should_stop=lambda step, days: True) == (False, [])

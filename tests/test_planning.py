@@ -1,4 +1,4 @@
-"""Truck routes against their constraints and a brute-force optimum; lost demand against the truth."""
+"""Truck routes against their constraints and the optimum; lost demand against the truth."""
 
 from itertools import permutations
 
@@ -10,7 +10,7 @@ from dockstats.operators.status import readings
 from dockstats.plans.planning.demand import estimate_lost_demand, lost_demand_estimate
 from dockstats.plans.planning.rebalancing import find_imbalances, plan_routes, rebalancing_routes
 from dockstats.plans.planning.tours import plan_tour
-from tests.builders import info_row, north, raw_info, raw_status, series, status_row, values
+from tests.builders import info_row, raw_info, raw_status, series, status_row, values
 from tests.compare import run_sql
 
 

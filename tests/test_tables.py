@@ -71,6 +71,18 @@ def test_a_null_in_a_required_column_fails_and_keeps_the_old_rows(warehouse, spe
     assert values(table.read(), "note") == ["a"]
 
 
+def test_a_swap_that_was_cut_off_is_mended_on_opening(spark, warehouse, table):
+    # What a killed writer leaves: Monday removed and not yet replaced, Tuesday not yet reached.
+    root = Path(table.location.path)
+    rewritten = notes((2, MONDAY, "d"), (2, TUESDAY, "e")).write.partitionBy("date")
+    rewritten.parquet(str(root / ".spark-staging-finished"))
+    (root / ".spark-staging-unfinished" / "date=2023-04-05").mkdir(parents=True)
+    (root / f"date={MONDAY}").rename(root / "_removed")
+    reopened = Warehouse(spark, warehouse.root).table(BY_DATE)
+    assert values(reopened.read(), "note") == ["c", "d"]
+    assert reopened.partitions() == {str(MONDAY), str(TUESDAY)}
+
+
 def test_rows_are_fitted_to_the_schema_by_name(table):
     table.overwrite(notes((1, MONDAY, "a")).select(F.lit(5).alias("extra"), "note", "date"))
     assert values(table.read(), "id", "date", "note") == [(None, MONDAY, "a")]
@@ -130,6 +142,19 @@ def test_a_large_partition_is_split_over_tasks(spark, table):
     assert len(table.read([MONDAY]).inputFiles()) == 4
 
 
+def test_a_station_keeps_its_day_in_one_file(spark, warehouse):
+    schema = schemas.declare(station_id=schemas.INT, date=schemas.DATE)
+    table = warehouse.table(TableSpec("sightings", schema, "date", ("station_id",)))
+    # Like the polls of a day, every input partition holds every station.
+    rows = spark.range(0, 4_000, 1, 4).select(
+        F.expr("int(id % 1000 * 1000)").alias("station_id"), F.lit(MONDAY).alias("date")
+    )
+    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace_partitions(rows)
+    assert len(table.read().inputFiles()) > 1
+    assert table.read().select("station_id", F.input_file_name()).distinct().count() == 1000
+
+
 @pytest.mark.parametrize("spec", [BY_DATE, WHOLE])
 def test_a_registered_table_answers_sql(spark, tmp_path, spec):
     table = Warehouse(spark, str(tmp_path / "it's here")).table(spec)
