@@ -9,9 +9,11 @@ from datetime import date, datetime
 from dockstats.catalog import all_queries
 from dockstats.days import Days, day_range
 from dockstats.jobs import JOBS, STREAMS, Jobs
-from dockstats.session import STREAM_SETTINGS, build_session
+from dockstats.plans.pipeline.archive import ControlTotalsError
+from dockstats.plans.pipeline.staging import MissingSnapshotsError
+from dockstats.session import STREAM_SETTINGS, build_session, with_defaults
 from dockstats.sources.snapshots import FOLDER_GRAINS
-from dockstats.sources.tables import Warehouse
+from dockstats.sources.tables import SchemaMismatchError, Warehouse
 from dockstats.streaming.runs import EVERY_POLL, StreamRun, await_all
 
 # How an option is read, by the annotation of the parameter that it sets.
@@ -28,6 +30,8 @@ _OPTION_TYPES = {
 }
 
 _OPTION_DETAILS = {
+    "count": {"help": "how many stations a ranking holds"},
+    "cutoff": {"help": "the first day that counts as after the change"},
     "feed_id": {"help": "the network that the files belong to"},
     "grain": {"choices": FOLDER_GRAINS, "help": "what one folder of the raw store holds"},
     "json_files": {"help": "documents lie in feed_id=<id>/<yyyyMMddTHHmmss>.json files"},
@@ -39,7 +43,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("dockstats").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (ControlTotalsError, MissingSnapshotsError, SchemaMismatchError) as error:
+        raise SystemExit(f"dockstats: {error}") from error
 
 
 def _list_queries(_: Namespace) -> None:
@@ -63,7 +70,7 @@ def _run_job(options: Namespace) -> None:
 
 
 def _run_stream(options: Namespace) -> None:
-    warehouse = Warehouse(build_session(settings=STREAM_SETTINGS), options.warehouse)
+    warehouse = Warehouse(with_defaults(build_session(), STREAM_SETTINGS), options.warehouse)
     every = None if options.once else options.every
     run = StreamRun(warehouse, options.checkpoint, every, options.max_files, options.json_files)
     await_all(STREAMS[options.name].start(options.data, run))
@@ -101,8 +108,8 @@ def _arguments(options: Namespace) -> dict[str, object]:
 
 
 def _days(options: Namespace) -> Days:
-    if options.until and not options.date:
-        raise SystemExit("--until needs --date")
+    if options.until and not (options.date and options.date <= options.until):
+        raise SystemExit("dockstats: --until needs a --date that is no later")
     return day_range(options.date, options.until or options.date) if options.date else None
 
 

@@ -8,15 +8,18 @@ from contextvars import Context, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# These can be set only when an application starts.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Results depend on none of these, so any other session serves as well.
 DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Streams that run for long keep their state on disk, where it can outgrow the executors' memory.
@@ -35,7 +38,16 @@ def build_session(
     builder = SparkSession.builder.appName("dockstats")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    return with_defaults(spark, DEFAULT_SETTINGS)
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """Apply the settings that neither the cluster nor the caller has made."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

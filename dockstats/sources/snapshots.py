@@ -131,8 +131,9 @@ def _store_changes(table: Table, offers: DataFrame, changes: DataFrame, key: lis
     extended = [name for name, has_replacement in by_folder if not has_replacement]
     taken = offers.join(changes, key, "left_semi")
     if rewritten:
-        surviving = table.read(rewritten).join(changes, key, "left_anti")
-        incoming = taken.where(F.col(folder).isin(rewritten)).select(surviving.columns)
-        table.replace_partitions(surviving.unionByName(incoming))
+        # Stored by themselves, the replaced keys show Spark when they are few enough to broadcast.
+        replaced = materialize(changes.where(F.col("action") == "replaced").select(key))
+        surviving = table.read(rewritten).join(replaced, key, "left_anti")
+        table.rewrite(surviving, taken.where(F.col(folder).isin(rewritten)))
     if extended:
         table.append(taken.where(F.col(folder).isin(extended)))

@@ -81,7 +81,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to what is stored."""
-        self._write(rows, "append")
+        self._write(self._dealt_to_files(rows), "append")
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Make `rows` the whole content of some partitions and leave the others alone.
@@ -124,6 +124,14 @@ class Table:
             merged = kept.unionByName(conform(rows, self.spec.schema))
             self._replace(merged, self._stored_among(touched))
 
+    def rewrite(self, kept: DataFrame, added: DataFrame) -> None:
+        """Replace the partitions concerned with rows `kept` from them and a few `added` ones.
+
+        The kept rows are laid out well already, so they go from file to file without a shuffle.
+        """
+        kept = conform(kept, self.spec.schema)
+        self._write(kept.unionByName(self._dealt_to_files(added)), "overwrite")
+
     def draft(self) -> "Table":
         """An empty table like this one, hidden from its readers, to fill, check and `publish`."""
         folder = TemporaryFolder(self.location, "_draft")
@@ -140,7 +148,7 @@ class Table:
     def register(self, name: str) -> None:
         """Make the table and its present partitions known to SQL under `name`."""
         whole = "" if self.spec.partition_by else f", {_WHOLE_COLUMN} STRING"
-        path = self.location.path.replace("\\", "\\\\").replace("'", "\\'")
+        path = self.location.qualified().replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({self._columns_ddl()}{whole}) USING parquet "
             f"PARTITIONED BY ({self._partition_column}) LOCATION '{path}'"
@@ -181,8 +189,7 @@ class Table:
     def _write(self, rows: DataFrame, mode: str) -> None:
         started = time.monotonic()
         (
-            self._dealt_to_files(conform(rows, self.spec.schema))
-            .sortWithinPartitions(self._partition_column, *self.spec.cluster_by)
+            rows.sortWithinPartitions(self._partition_column, *self.spec.cluster_by)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self._partition_column)
@@ -192,6 +199,7 @@ class Table:
 
     def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
         """Rebalancing merges small groups of rows into few files and splits up large ones."""
+        rows = conform(rows, self.spec.schema)
         partition_by, cluster_by = self.spec.partition_by, self.spec.cluster_by
         if partition_by is None:
             dealt = rows.hint("rebalance", *cluster_by)
@@ -205,7 +213,7 @@ class Table:
     def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
         folders = [self._folder(value) for value in outdated]
         files_before = [set(folder.names()) for folder in folders]
-        self._write(rows, "overwrite")
+        self._write(self._dealt_to_files(rows), "overwrite")
         # A dynamic overwrite skips partitions that got no rows, so those still hold the old files.
         for folder, files in zip(folders, files_before):
             if set(folder.names()) == files:

@@ -83,6 +83,11 @@ def test_an_option_that_a_job_would_ignore_is_refused(data_dir, warehouse):
         run(f"job replay --data {data_dir} --warehouse {warehouse.root} --date 2023-04-02")
 
 
+def test_a_missing_day_ends_the_command_with_its_reason(data_dir, warehouse):
+    with pytest.raises(SystemExit, match="no status snapshots for 2023-01-01"):
+        run(f"job refresh --data {data_dir} --warehouse {warehouse.root} --date 2023-01-01")
+
+
 def test_an_archive_of_snapshot_files_is_imported_and_refreshed(spark, warehouse, tmp_path):
     def archive(feed: str, *rows: dict) -> None:
         schema = schemas.RAW_STATUS if feed == "status" else schemas.RAW_INFO

@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -157,7 +158,7 @@ def test_a_station_keeps_its_day_in_one_file(spark, warehouse):
 
 @pytest.mark.parametrize("spec", [BY_DATE, WHOLE])
 def test_a_registered_table_answers_sql(spark, tmp_path, spec):
-    table = Warehouse(spark, str(tmp_path / "it's here")).table(spec)
+    table = Warehouse(spark, os.path.relpath(tmp_path / "it's here")).table(spec)
     table.append(notes((1, MONDAY, "a")))
     name = f"notes_by_{spec.partition_by}"
     table.register(name)
