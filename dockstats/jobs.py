@@ -67,11 +67,12 @@ class Jobs:
 
     def stage_status(self, days: Days = None) -> None:
         """Load days of raw status into the typed table."""
-        staging.load_status(self._status(), self._warehouse, days)
+        staging.load_status(self._status(days), self._warehouse, days)
 
     def stage_info(self, day: date | None = None) -> None:
         """Make one day, by default yesterday, the station dimension."""
-        staging.load_info(self._info(), self._warehouse, day or yesterday())
+        day = day or yesterday()
+        staging.load_info(self._info(day), self._warehouse, day)
 
     def availability(self, days: Days = None) -> None:
         """Rebuild days of the hourly availability table from raw snapshots."""
@@ -83,7 +84,8 @@ class Jobs:
 
     def refresh(self, day: date | None = None) -> None:
         """Stage one day, by default yesterday, and rebuild its availability."""
-        refresh.refresh(self._status(), self._info(), self._warehouse, day)
+        day = day or yesterday()
+        refresh.refresh(self._status(day), self._info(day), self._warehouse, day)
 
     def from_feeds(self, days: Days = None, grain: str = "day", json_files: bool = False) -> None:
         """Ingest both feeds and rebuild availability in one run."""
@@ -137,11 +139,11 @@ class Jobs:
         """Rebuild days of the distinct-station sketches."""
         sketches.store_station_sketches(self._status(), self._warehouse, days)
 
-    def _status(self) -> DataFrame:
-        return inputs.raw_status(self._spark, self._data_dir)
+    def _status(self, filed_under: Days = None) -> DataFrame:
+        return inputs.raw_status(self._spark, self._data_dir, filed_under)
 
-    def _info(self) -> DataFrame:
-        return inputs.raw_info(self._spark, self._data_dir)
+    def _info(self, filed_under: Days = None) -> DataFrame:
+        return inputs.raw_info(self._spark, self._data_dir, filed_under)
 
     def _documents(self, feed: Feed, json_files: bool, days: Days = None) -> DataFrame:
         read = inputs.read_json_documents if json_files else inputs.read_documents

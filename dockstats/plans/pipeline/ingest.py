@@ -1,5 +1,6 @@
 """Landed documents become raw snapshots; documents that break their layout are quarantined."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from dockstats.session import cached, run_together
 from dockstats.sources import inputs, snapshots
 from dockstats.sources.tables import Table, TableSpec, Warehouse
 
+log = logging.getLogger(__name__)
+
 _REJECTED = schemas.declare(
     {"verdict"},
     **schemas.types_of(schemas.LANDED_DOCUMENTS),
@@ -41,14 +44,20 @@ def screen[Result](
     judged: DataFrame, feed: Feed, warehouse: Warehouse, load: Callable[[DataFrame], Result]
 ) -> Result:
     """Quarantine the rejected documents while `load` works on all; each is parsed only once."""
+    table = quarantine(warehouse, feed)
     with cached(judged):
+        # Counting fills the cache first. Two jobs that met it empty would both parse everything.
+        verdicts = dict(judged.groupBy("verdict").count().collect())
+        log.info("%s documents by verdict: %s", feed.kind, verdicts)
+        if verdicts.keys() <= {"ok"}:
+            return load(judged)
         rejected = documents.once_per_capture(judged.where(~documents.is_accepted())).withColumn(
             "arrival_date", F.col("arrived_at").cast("date")
         )
         result, _ = run_together(
             judged.sparkSession,
             lambda: load(judged),
-            lambda: quarantine(warehouse, feed).append_new(rejected, ["capture_id"]),
+            lambda: table.append_new(rejected, ["capture_id"]),
         )
     return result
 

@@ -12,14 +12,14 @@ from dockstats.operators.stations import typed_info
 from dockstats.operators.status import typed_keys
 from dockstats.plans.pipeline.staging import type_status
 from dockstats.sources import inputs
-from dockstats.sources.snapshots import dated, filed_under
+from dockstats.sources.snapshots import dated
 
 _ENTRY = ["capture_id", "entry_no"]
 
 
 def scan_day_files(spark: SparkSession, data_dir: str, day: date = PRICE_CHANGE) -> DataFrame:
     """The raw status snapshots filed under one day."""
-    return filed_under(inputs.raw_status(spark, data_dir), day).select(schemas.RAW_STATUS.names)
+    return inputs.raw_status(spark, data_dir, filed_under=day).select(schemas.RAW_STATUS.names)
 
 
 def filter_target_date(spark: SparkSession, data_dir: str, day: date = PRICE_CHANGE) -> DataFrame:

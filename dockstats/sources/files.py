@@ -39,10 +39,13 @@ class Location:
         """What lies directly in this folder."""
         return (entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def folders_with(self, file_name: str, like: str) -> list["Location"]:
-        """The subfolders that match a glob and hold a file of some name."""
-        found = self._system.globStatus((self / like / file_name)._path) or []
-        return [self / entry.getPath().getParent().getName() for entry in found]
+    def parent(self) -> "Location":
+        return Location(self.spark, self.path.rpartition("/")[0])
+
+    def glob(self, pattern: str) -> list["Location"]:
+        """What matches a pattern below this folder."""
+        found = self._system.globStatus((self / pattern)._path) or []
+        return [Location(self.spark, entry.getPath().toString()) for entry in found]
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

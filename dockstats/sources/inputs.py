@@ -25,14 +25,16 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return with_suffix if Location(spark, with_suffix).exists() else f"{data_dir}/{name}"
 
 
-def raw_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_status(spark: SparkSession, data_dir: str, filed_under: Days = None) -> DataFrame:
     """Flattened status snapshots: one row per station entry of a poll."""
-    return read_snapshots(spark, table_path(spark, data_dir, "raw_status"), schemas.RAW_STATUS)
+    path = table_path(spark, data_dir, "raw_status")
+    return read_snapshots(spark, path, schemas.RAW_STATUS, filed_under)
 
 
-def raw_info(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_info(spark: SparkSession, data_dir: str, filed_under: Days = None) -> DataFrame:
     """Flattened information snapshots: one row per station entry of a poll."""
-    return read_snapshots(spark, table_path(spark, data_dir, "raw_info"), schemas.RAW_INFO)
+    path = table_path(spark, data_dir, "raw_info")
+    return read_snapshots(spark, path, schemas.RAW_INFO, filed_under)
 
 
 def status_feed(spark: SparkSession, data_dir: str) -> DataFrame:

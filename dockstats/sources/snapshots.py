@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 from dockstats import schemas
 from dockstats.days import Days, day_list
 from dockstats.session import cached
+from dockstats.sources.files import Location
 from dockstats.sources.scratch import materialize
-from dockstats.sources.tables import Table, TableSpec
+from dockstats.sources.tables import Table, TableSpec, is_table
 
 FOLDER = "snapshot_folder"
 
@@ -50,9 +51,19 @@ def without_placeholders(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("entry_no").isNotNull())
 
 
-def read_snapshots(spark: SparkSession, path: str, raw_schema: StructType) -> DataFrame:
-    """Raw rows from a snapshot store or from plain Parquet files."""
-    rows = spark.read.schema(raw_schema).parquet(path)
+def read_snapshots(
+    spark: SparkSession, path: str, raw_schema: StructType, days: Days = None
+) -> DataFrame:
+    """Raw rows from a snapshot store or from plain Parquet files, all or those filed under `days`.
+
+    The other days' folders of a store are not even listed, so a long history costs nothing.
+    """
+    reader, paths, location = spark.read.schema(raw_schema), [path], Location(spark, path)
+    if days is not None and is_table(location):
+        prefixes = ",".join(_key_prefixes(days))
+        paths = [folder.path for folder in location.glob(f"{FOLDER}={_FOLDER_MARK}{{{prefixes}}}*")]
+        reader = reader.option("basePath", path)
+    rows = filed_under(reader.parquet(*paths), days)
     return without_placeholders(rows) if FOLDER in rows.columns else rows
 
 
@@ -67,7 +78,7 @@ def filed_under(raw: DataFrame, days: Days) -> DataFrame:
     """The snapshots whose key starts with one of the days, whatever their rows' dates."""
     if days is None:
         return raw
-    prefixes = [day.isoformat().replace("-", "") for day in day_list(days)]
+    prefixes = _key_prefixes(days)
     if FOLDER in raw.columns:
         raw = raw.where(_starts_with(F.col(FOLDER), [_FOLDER_MARK + day for day in prefixes]))
     return raw.where(_starts_with(F.col("snapshot_key"), prefixes))
@@ -80,6 +91,10 @@ def dated(raw: DataFrame, days: Days) -> DataFrame:
     return raw.where(F.col("date").isin([day.isoformat() for day in day_list(days)]))
 
 
+def _key_prefixes(days: Days) -> list[str]:
+    return [day.isoformat().replace("-", "") for day in day_list(days)]
+
+
 def _starts_with(text: Column, prefixes: Sequence[str]) -> Column:
     """Whether text starts with one of some equally long prefixes, with bounds Parquet can use."""
     if not prefixes:

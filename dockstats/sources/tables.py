@@ -173,7 +173,8 @@ class Table:
 
     def _mend_interrupted_swap(self) -> None:
         """A writer killed after removing an old partition leaves the new one whole, but aside."""
-        for aside in self.location.folders_with("_SUCCESS", like=".spark-staging-*"):
+        for success_mark in self.location.glob(".spark-staging-*/_SUCCESS"):
+            aside = success_mark.parent()
             for name in aside.names():
                 target = self.location / name
                 if name.startswith(f"{self._partition_column}=") and not target.exists():
@@ -212,11 +213,11 @@ class Table:
 
     def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
         folders = [self._folder(value) for value in outdated]
-        files_before = [set(folder.names()) for folder in folders]
+        old_files = [next(folder.names(), None) for folder in folders]
         self._write(self._dealt_to_files(rows), "overwrite")
         # A dynamic overwrite skips partitions that got no rows, so those still hold the old files.
-        for folder, files in zip(folders, files_before):
-            if set(folder.names()) == files:
+        for folder, old_file in zip(folders, old_files):
+            if old_file and (folder / old_file).exists():
                 nothing = self.read(()).drop(self._partition_column)
                 nothing.write.mode("overwrite").parquet(folder.path)
 

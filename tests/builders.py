@@ -1,15 +1,16 @@
 """Small input rows for tests. Every station, name and document here is made up."""
 
 import json
+from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from dockstats import schemas
 
@@ -157,5 +158,11 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def evaluate(function: Callable[[Column], Column], kind: DataType, inputs: Iterable) -> list:
+    """A column function's result for each of some values."""
+    rows = frame([{"value": value} for value in inputs], schemas.declare(value=kind))
+    return [row[0] for row in rows.select(function(rows["value"])).collect()]
+
+
 def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))

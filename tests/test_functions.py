@@ -7,12 +7,7 @@ from dockstats import schemas
 from dockstats.days import day_list, day_range, yesterday
 from dockstats.functions import clock, geo, stock, text
 from dockstats.session import settings_applied
-from tests.builders import at, frame, north
-
-
-def evaluate(function, kind, inputs) -> list:
-    rows = frame([{"value": value} for value in inputs], schemas.declare(value=kind))
-    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
+from tests.builders import at, evaluate, frame, north
 
 
 def check(function, kind, cases: dict) -> None:

@@ -148,6 +148,9 @@ def test_snapshots_are_picked_by_key_or_day_without_reading_others(warehouse, gr
     day = snapshots.filed_under(raw, date(2023, 4, 2))
     assert values(day, "station_id") == ["0", "1", "2"]
     assert files_read(day) == day_files
+    listed = inputs.raw_status(warehouse.spark, warehouse.root, filed_under=date(2023, 4, 2))
+    assert values(listed, "station_id") == ["0", "1", "2"] and len(listed.inputFiles()) == day_files
+    assert inputs.raw_status(warehouse.spark, warehouse.root, date(2020, 1, 1)).isEmpty()
 
 
 def test_merging_replaces_only_by_time_and_spares_unchanged_days(warehouse):

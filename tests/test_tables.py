@@ -129,9 +129,11 @@ def test_reading_partitions_lists_no_other_files(table):
     assert table.read([]).count() == 0
 
 
-def test_rows_are_clustered_within_files(spark, table):
+@pytest.mark.parametrize("spec", [BY_DATE, replace(WHOLE, cluster_by=("id",))])
+def test_rows_are_clustered_within_files(warehouse, spec):
+    table = warehouse.table(spec)
     table.overwrite(notes(*((n * 7 % 20, MONDAY, "a") for n in range(20))))
-    assert [row.id for row in table.read([MONDAY]).collect()] == list(range(20))
+    assert [row.id for row in table.read().collect()] == list(range(20))
 
 
 def test_a_large_partition_is_split_over_tasks(spark, table):
