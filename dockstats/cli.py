@@ -22,6 +22,7 @@ _OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
     str: {},
+    str | None: {},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
@@ -33,7 +34,7 @@ _OPTION_DETAILS = {
     "count": {"help": "how many stations a ranking holds"},
     "cutoff": {"help": "the first day that counts as after the change"},
     "feed_id": {"help": "the network that the files belong to"},
-    "grain": {"choices": FOLDER_GRAINS, "help": "what one folder of the raw store holds"},
+    "grain": {"choices": FOLDER_GRAINS, "help": "what one folder holds in a new raw store"},
     "json_files": {"help": "documents lie in feed_id=<id>/<yyyyMMddTHHmmss>.json files"},
     "name": {"help": "the name under which progress is recorded"},
 }

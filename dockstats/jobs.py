@@ -40,28 +40,30 @@ class Jobs:
         self._warehouse = warehouse
 
     def ingest_status(
-        self, days: Days = None, grain: str = "day", json_files: bool = False
+        self, days: Days = None, grain: str | None = None, json_files: bool = False
     ) -> None:
         """Flatten the status documents that landed on some days into raw snapshots."""
         ingest.ingest(self._documents(STATUS, json_files, days), STATUS, self._warehouse, grain)
 
-    def ingest_info(self, days: Days = None, grain: str = "day", json_files: bool = False) -> None:
+    def ingest_info(
+        self, days: Days = None, grain: str | None = None, json_files: bool = False
+    ) -> None:
         """Flatten the information documents that landed on some days into raw snapshots."""
         ingest.ingest(self._documents(INFO, json_files, days), INFO, self._warehouse, grain)
 
-    def import_status(self, feed_id: int = 1, days: Days = None, grain: str = "day") -> None:
+    def import_status(self, feed_id: int = 1, days: Days = None, grain: str | None = None) -> None:
         """Add a folder with one flat Parquet file per status snapshot to the raw store."""
         self._import_files(STATUS, feed_id, days, grain)
 
-    def import_info(self, feed_id: int = 1, days: Days = None, grain: str = "day") -> None:
+    def import_info(self, feed_id: int = 1, days: Days = None, grain: str | None = None) -> None:
         """Add a folder with one flat Parquet file per information snapshot to the raw store."""
         self._import_files(INFO, feed_id, days, grain)
 
-    def adopt_status(self, grain: str = "day") -> None:
+    def adopt_status(self, grain: str | None = None) -> None:
         """Start the raw status store from a raw status table that was filled elsewhere."""
         ingest.adopt_snapshots(self._status(), STATUS, self._warehouse, grain)
 
-    def merge_status(self, grain: str = "day", json_files: bool = False) -> None:
+    def merge_status(self, grain: str | None = None, json_files: bool = False) -> None:
         """Merge landed status documents into an adopted store."""
         ingest.merge_documents(self._documents(STATUS, json_files), self._warehouse, grain)
 
@@ -87,7 +89,9 @@ class Jobs:
         day = day or yesterday()
         refresh.refresh(self._status(day), self._info(day), self._warehouse, day)
 
-    def from_feeds(self, days: Days = None, grain: str = "day", json_files: bool = False) -> None:
+    def from_feeds(
+        self, days: Days = None, grain: str | None = None, json_files: bool = False
+    ) -> None:
         """Ingest both feeds and rebuild availability in one run."""
         landed = (self._documents(feed, json_files) for feed in (STATUS, INFO))
         availability.build_from_documents(*landed, self._warehouse, days, grain)

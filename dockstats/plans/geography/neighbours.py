@@ -139,14 +139,20 @@ def correlate_neighbours(
 
     A day's hours travel through the joins as one array and are unpacked only to be aggregated.
     """
-    stations = materialize(stations.select("station_id", *_POSITION))
-    pairs = pairs_within(stations, stations, metres).select(
+    by_hour = (F.expr(f"max(IF(hour = {hour}, bikes, NULL))") for hour in range(24))
+    days = materialize(hours.groupBy("station_id", "date").agg(F.array(*by_hour).alias("series")))
+    # Stations with too few hours of their own, such as spares in a depot, are not even paired.
+    long_enough = (
+        days.groupBy("station_id")
+        .agg(F.sum(F.array_size(F.array_compact("series"))).alias("hours"))
+        .where(F.col("hours") >= min_hours)
+    )
+    placed = materialize(stations.join(long_enough, "station_id").select("station_id", *_POSITION))
+    pairs = pairs_within(placed, placed, metres).select(
         F.col("here.station_id").alias("station_a"),
         F.col("there.station_id").alias("station_b"),
         "distance_m",
     )
-    by_hour = [F.max(F.when(F.col("hour") == hour, F.col("bikes"))) for hour in range(24)]
-    days = materialize(hours.groupBy("station_id", "date").agg(F.array(*by_hour).alias("series")))
     both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
     pearson = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
     return (

@@ -18,7 +18,7 @@ _MAX_STARTS = 10
 
 def weekday_profiles(status: DataFrame) -> DataFrame:
     """The `profile`, 24 mean fills from Monday to Friday, of each station that has all 24."""
-    by_hour = [F.max(F.when(F.col("hour") == hour, F.col("fill"))) for hour in _HOURS]
+    by_hour = (F.expr(f"max(IF(hour = {hour}, fill, NULL))") for hour in _HOURS)
     return (
         identified(observations(status))
         .where(stock.is_usable() & ~clock.is_weekend(F.col("date")))

@@ -57,7 +57,7 @@ def build_from_documents(
     info_documents: DataFrame,
     warehouse: Warehouse,
     days: Days = None,
-    grain: str = "day",
+    grain: str | None = None,
 ) -> None:
     """Ingest both feeds, then rebuild availability from the snapshots stored by then."""
     run_together(

@@ -66,7 +66,7 @@ def ingest(
     landed: DataFrame,
     feed: Feed,
     warehouse: Warehouse,
-    grain: str = "day",
+    grain: str | None = None,
     recency: Sequence[str] = ("captured_at", "capture_id"),
 ) -> DataFrame:
     """Store the newest accepted document of each network and snapshot key, flattened.
@@ -74,16 +74,17 @@ def ingest(
     A snapshot is only ever replaced whole, and only by a more recent capture, so documents may come
     in any order and any number of times. Returns the `action` taken for each offered snapshot.
     """
+    store = snapshot_store(warehouse, feed)
 
-    def store(judged: DataFrame) -> DataFrame:
-        offers = snapshots.with_folder(documents.winning_snapshots(judged, feed), grain)
-        return snapshots.offer_snapshots(snapshot_store(warehouse, feed), offers, recency=recency)
+    def offer(judged: DataFrame) -> DataFrame:
+        offers = snapshots.with_folder(documents.winning_snapshots(judged, feed), store, grain)
+        return snapshots.offer_snapshots(store, offers, recency=recency)
 
-    return screen(documents.judged(landed, feed), feed, warehouse, store)
+    return screen(documents.judged(landed, feed), feed, warehouse, offer)
 
 
 def ingest_files(
-    spark: SparkSession, source: str, destination: str, feed: Feed, grain: str = "day"
+    spark: SparkSession, source: str, destination: str, feed: Feed, grain: str | None = None
 ) -> DataFrame:
     """Ingest the documents at `source` into the warehouse at `destination`; returns its rows."""
     warehouse = Warehouse(spark, destination)
@@ -91,18 +92,24 @@ def ingest_files(
     return stored_snapshots(warehouse, feed)
 
 
-def adopt_snapshots(raw: DataFrame, feed: Feed, warehouse: Warehouse, grain: str = "day") -> None:
+def adopt_snapshots(
+    raw: DataFrame, feed: Feed, warehouse: Warehouse, grain: str | None = None
+) -> None:
     """Start a store from snapshots that were flattened elsewhere, taking them as they are."""
-    snapshot_store(warehouse, feed).overwrite(snapshots.with_folder(raw, grain))
+    store = snapshot_store(warehouse, feed)
+    store.overwrite(snapshots.with_folder(raw, store, grain))
 
 
-def import_snapshots(raw: DataFrame, feed: Feed, warehouse: Warehouse, grain: str = "day") -> None:
+def import_snapshots(
+    raw: DataFrame, feed: Feed, warehouse: Warehouse, grain: str | None = None
+) -> None:
     """Add flat snapshots, one capture per key, to a store; more recent stored ones stay."""
-    offers = snapshots.with_folder(raw, grain)
-    snapshots.offer_snapshots(snapshot_store(warehouse, feed), offers, recency=["captured_at"])
+    store = snapshot_store(warehouse, feed)
+    offers = snapshots.with_folder(raw, store, grain)
+    snapshots.offer_snapshots(store, offers, recency=["captured_at"])
 
 
-def merge_documents(landed: DataFrame, warehouse: Warehouse, grain: str = "day") -> DataFrame:
+def merge_documents(landed: DataFrame, warehouse: Warehouse, grain: str | None = None) -> DataFrame:
     """Merge status documents into an adopted store, and account for every snapshot in it.
 
     Capture ids of different loaders are not comparable, so only a later capture time replaces.

@@ -15,8 +15,8 @@ from dockstats.sources.drift import read_merged
 from dockstats.sources.files import Location
 from dockstats.sources.snapshots import read_snapshots
 
-# Response files as Spark reads them: the whole text, and the network that their folder names.
-JSON_FILES = schemas.declare(value=schemas.STRING, feed_id=schemas.LONG)
+# How Spark reads response files: whole, from folders that may appear at any time.
+JSON_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -73,16 +73,17 @@ def arrived_on(landed: DataFrame, days: Days) -> DataFrame:
 
 def read_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
     """Landed documents kept as one file per response: `feed_id=<id>/<yyyyMMddTHHmmss>.json`."""
-    return files_as_documents(spark.read.schema(JSON_FILES).text(path, wholetext=True), zone)
+    return files_as_documents(spark.read.text(path, **JSON_FILE_OPTIONS), zone)
 
 
 def files_as_documents(files: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
     """A file's name is the wall-clock time of its poll, and its modification time the arrival."""
     name = F.col("_metadata.file_name")
     landed = F.unix_seconds("_metadata.file_modification_time")
+    feed_id = F.regexp_extract("_metadata.file_path", r"/feed_id=(-?[0-9]+)/", 1).cast("bigint")
     return files.select(
-        F.xxhash64("feed_id", name).alias("capture_id"),
-        "feed_id",
+        F.xxhash64(feed_id, name).alias("capture_id"),
+        feed_id.alias("feed_id"),
         F.to_timestamp_ntz(name, F.lit("yyyyMMdd'T'HHmmss'.json'")).alias("captured_at"),
         clock.local_time(landed, zone).alias("arrived_at"),
         F.lit(None).cast("string").alias("key_override"),

@@ -16,12 +16,12 @@ from dockstats.days import Days, day_list
 from dockstats.session import cached
 from dockstats.sources.files import Location
 from dockstats.sources.scratch import materialize
-from dockstats.sources.tables import Table, TableSpec, is_table
+from dockstats.sources.tables import SchemaMismatchError, Table, TableSpec, is_table
 
 FOLDER = "snapshot_folder"
 
 # How many characters of a snapshot key name its folder. Finer folders make replacing a snapshot
-# cheaper and suit large volumes; coarser ones make fewer files. A store keeps one grain for life.
+# cheaper and suit large volumes; coarser ones make fewer files.
 FOLDER_GRAINS = {
     "day": len("yyyyMMdd"),
     "hour": len("yyyyMMdd_HH"),
@@ -40,9 +40,16 @@ def store_spec(name: str, raw_schema: StructType) -> TableSpec:
     return TableSpec(name, stored, FOLDER, ("snapshot_key", "feed_id", "capture_id", "entry_no"))
 
 
-def with_folder(rows: DataFrame, grain: str = "day") -> DataFrame:
-    """Add each row's folder. Keys that start with no day share one."""
-    prefix = F.regexp_extract("snapshot_key", _DATED_PREFIX, 0).substr(1, FOLDER_GRAINS[grain])
+def with_folder(rows: DataFrame, store: Table, grain: str | None = None) -> DataFrame:
+    """Add each row's folder in a store. Keys that start with no day share one.
+
+    The first write fixes the store's `grain`, by default at 'day'. Under another grain, stored
+    snapshots would be looked for in the wrong folder and then doubled.
+    """
+    kept = store.record_once("_grain", grain or "day")
+    if grain not in (None, kept):
+        raise SchemaMismatchError(f"{store.location.path} has a folder per {kept}, not per {grain}")
+    prefix = F.regexp_extract("snapshot_key", _DATED_PREFIX, 0).substr(1, FOLDER_GRAINS[kept])
     return rows.withColumn(FOLDER, F.concat(F.lit(_FOLDER_MARK), prefix))
 
 

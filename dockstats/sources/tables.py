@@ -155,6 +155,16 @@ class Table:
         )
         self.spark.catalog.recoverPartitions(name)
 
+    def record_once(self, name: str, value: str) -> str:
+        """Keep a fact about the table beside its data, unless one is kept already; returns it."""
+        record = self.location / name
+        if record.exists():
+            return record.read_text()
+        unfinished = self.location / f"{name}-{uuid4().hex}"
+        unfinished.write_text(value)
+        unfinished.move_to(record)
+        return value
+
     def _columns_ddl(self) -> str:
         return ", ".join(
             f"`{field.name}` {field.dataType.simpleString()}{'' if field.nullable else ' NOT NULL'}"
@@ -163,12 +173,7 @@ class Table:
 
     def _create_if_absent(self) -> None:
         declared = f"({self._columns_ddl()}) PARTITIONED BY ({self._partition_column})"
-        record = self.location / _DECLARATION
-        if not record.exists():
-            unfinished = self.location / f"{_DECLARATION}-{uuid4().hex}"
-            unfinished.write_text(declared)
-            unfinished.move_to(record)
-        elif (stored := record.read_text()) != declared:
+        if (stored := self.record_once(_DECLARATION, declared)) != declared:
             raise SchemaMismatchError(f"{self.location.path} is {stored}, not {declared}")
 
     def _mend_interrupted_swap(self) -> None:

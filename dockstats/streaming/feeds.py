@@ -37,7 +37,7 @@ NETWORK_STATIONS = TableSpec(
 
 
 def start_ingest(
-    source: str, run: StreamRun, feed: Feed = STATUS, grain: str = "day"
+    source: str, run: StreamRun, feed: Feed = STATUS, grain: str | None = None
 ) -> list[StreamingQuery]:
     """Flatten arriving documents into raw snapshots, quarantining those that break the layout."""
 

@@ -55,17 +55,16 @@ class StreamRun:
             source = f"{folder}{separator}{{{name}}}"
         elif is_table(location):
             raise ValueError(f"rewritten rows of {source} would arrive twice; follow its log")
-        return self._reader(schema).parquet(source)
+        return self._reader().schema(schema).parquet(source)
 
     def read_documents(self, source: str) -> DataFrame:
         """The documents landing in a folder, as a stream."""
         if not self.json_files:
             return self.read(source, schemas.LANDED_DOCUMENTS)
-        files = self._reader(inputs.JSON_FILES).text(source, wholetext=True)
-        return inputs.files_as_documents(files)
+        return inputs.files_as_documents(self._reader().text(source, **inputs.JSON_FILE_OPTIONS))
 
-    def _reader(self, schema: StructType) -> DataStreamReader:
-        reader = self.spark.readStream.schema(schema)
+    def _reader(self) -> DataStreamReader:
+        reader = self.spark.readStream
         return reader.option("maxFilesPerTrigger", self.max_files) if self.max_files else reader
 
     def start_appending(self, name: str, stream: DataFrame, table: str) -> StreamingQuery:

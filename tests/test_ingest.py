@@ -17,6 +17,7 @@ from dockstats.plans.pipeline.ingest import (
 )
 from dockstats.plans.quality.documents import count_entry_keys
 from dockstats.sources import inputs, snapshots
+from dockstats.sources.tables import SchemaMismatchError
 from tests.builders import (
     at,
     data_files,
@@ -153,6 +154,15 @@ def test_snapshots_are_picked_by_key_or_day_without_reading_others(warehouse, gr
     assert inputs.raw_status(warehouse.spark, warehouse.root, date(2020, 1, 1)).isEmpty()
 
 
+def test_a_store_keeps_the_grain_of_its_first_write(warehouse):
+    older, newer = (landed(document(f"2023-04-02 08:0{n}", status_entry(n))) for n in (1, 2))
+    ingest(older, STATUS, warehouse, grain="hour")
+    with pytest.raises(SchemaMismatchError, match="a folder per hour, not per day"):
+        ingest(newer, STATUS, warehouse, grain="day")
+    ingest(newer, STATUS, warehouse)
+    assert values(stored_snapshots(warehouse, STATUS), "station_id") == ["2"]
+
+
 def test_merging_replaces_only_by_time_and_spares_unchanged_days(warehouse):
     stored = [status_row(1, slot) for slot in ("2023-04-01 08:00", "2023-04-02 08:00")]
     adopt_snapshots(raw_status(*stored, *stored), STATUS, warehouse)

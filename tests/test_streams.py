@@ -19,7 +19,17 @@ from dockstats.sources.tables import TableSpec, Warehouse
 from dockstats.streaming import alerts, feeds, silence, supply
 from dockstats.streaming.lateness import late_rows
 from dockstats.streaming.runs import StreamRun, await_all
-from tests.builders import arrow_table, at, document, info_row, series, status_row, values
+from tests.builders import (
+    arrow_table,
+    at,
+    document,
+    info_row,
+    payload,
+    series,
+    status_entry,
+    status_row,
+    values,
+)
 from tests.compare import assert_same_rows, run_sql, specified_result
 from tests.odd_data import write_odd_data
 
@@ -207,3 +217,22 @@ def test_a_stream_on_a_timer_keeps_running_past_a_broken_document(warehouse, tmp
         assert query.isActive
     finally:
         query.stop()
+
+
+def test_a_stream_may_start_before_any_network_has_landed_a_file(warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = StreamRun(warehouse, str(tmp_path / "checkpoint"), every="1 second", json_files=True)
+    (query,) = feeds.start_ingest(str(landing), run)
+    try:
+        network = tmp_path / "feed_id=4"
+        network.mkdir()
+        (network / "20230402T080100.json").write_text(payload(status_entry(7)))
+        (network / "20230402T081100.json.part").write_text("{")
+        network.rename(landing / network.name)
+        # The first wait may end with a look at the folder that began before the files were there.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(stored_snapshots(warehouse, STATUS), "feed_id", "station_id") == [(4, "7")]
