@@ -5,10 +5,10 @@ steps, and a step that finished unrecorded is merely done again to the same effe
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from functools import reduce
-from itertools import batched
+from functools import partial, reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from dockstats.operators.hourly import availability_rows, station_hours
 from dockstats.operators.stations import typed_info
 from dockstats.plans.pipeline.availability import AVAILABILITY
 from dockstats.plans.pipeline.staging import SET_ASIDE, STAGED_STATUS, write_status
+from dockstats.session import run_together
 from dockstats.sources import inputs
 from dockstats.sources.snapshots import dated, filed_under
 from dockstats.sources.tables import TableSpec, Warehouse
@@ -50,22 +51,37 @@ def backfill(
     recorded = progress.read().where(F.col("backfill") == name).select("step", "date")
     done = {tuple(row) for row in recorded.collect()}
     in_range = raw_status.where(F.col("date").between(first.isoformat(), last.isoformat()))
-    dates = in_range.select("date").distinct().collect()
+    with_rows = in_range.select("date").distinct().collect()
+    dates = sorted(date.fromisoformat(row.date) for row in with_rows)
     steps = {
         "staged": lambda days: write_status(dated(raw_status, days), warehouse, days),
         "built": lambda days: _build_from_staged(raw_info, warehouse, days),
     }
-    for batch in batched(sorted(date.fromisoformat(row.date) for row in dates), days_per_step):
-        for step, run in steps.items():
-            if pending := [day for day in batch if (step, day) not in done]:
-                run(pending)
-                progress.append(_progress_rows(warehouse.spark, name, step, pending))
-                log.info("backfill %s: %s %s to %s", name, step, pending[0], pending[-1])
-                if should_stop(step, pending):
-                    return False
+    for work in _remaining_work(dates, days_per_step, done):
+        run_together(warehouse.spark, *(partial(steps[step], days) for step, days in work.items()))
+        for step, days in work.items():
+            progress.append(_progress_rows(warehouse.spark, name, step, days))
+            log.info("backfill %s: %s %s to %s", name, step, days[0], days[-1])
+        if any(should_stop(step, days) for step, days in work.items()):
+            return False
     return True
 
 
+def _remaining_work(
+    dates: list[date], days_per_step: int, done: set[tuple[str, date]]
+) -> Iterator[dict[str, list[date]]]:
+    """The steps that can run side by side: one batch of days is built while the next is staged."""
+    batches = [(), *batched(dates, days_per_step), ()]
+    for earlier, later in pairwise(batches):
+        work = {
+            step: pending
+            for step, days in (("built", earlier), ("staged", later))
+            if (pending := [day for day in days if (step, day) not in done])
+        }
+        if work:
+            yield work
+
+
 def _build_from_staged(raw_info: DataFrame, warehouse: Warehouse, days: list[date]) -> None:
     """Give each day the dimension of its nightly run: the snapshots that are filed under it."""
     details = typed_info(filed_under(raw_info, days)).withColumn(
