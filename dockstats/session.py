@@ -8,10 +8,13 @@ from contextvars import Context, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# These can be set only when an application starts.
+# These can be set only when an application starts. Jobs, loops and streams run many alike plans,
+# which start sooner if generated code is kept and is not loaded anew for each session.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Results depend on none of these, so any other session serves as well.
