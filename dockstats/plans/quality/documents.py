@@ -50,26 +50,31 @@ def find_lost_snapshots(landed: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _tally_keys(landed: DataFrame) -> DataFrame:
-    """Each document's number of `entries` that are objects, and `tallies` of their keys."""
+    """Each document's number of `entries` that are objects, and `tallies` of their keys.
 
-    def null_keys(entry: Column) -> Column:
-        return F.map_keys(F.map_filter(entry, lambda _, value: F.is_variant_null(value)))
+    A tally is a `key`, whether its value `is_null`, and how many entries have it so. Sorting brings
+    equal ones together, so the work stays small even if every entry has keys of its own.
+    """
+
+    def keys_of(entry: Column) -> Column:
+        return F.map_entries(F.transform_values(entry, lambda _, value: F.is_variant_null(value)))
+
+    def if_last_of_run(key: Column, n: Column) -> Column:
+        return F.when(~key.eqNullSafe(F.get("sorted_keys", n + 1)), n)
 
-    def tally(key: Column) -> Column:
-        counts = (
-            (F.array_size(keys) - F.array_size(F.array_remove(keys, key))).alias(keys)
-            for keys in ("present", "nulls")
+    def tally(last: Column, n: Column) -> Column:
+        key, before = F.get("sorted_keys", last), F.coalesce(F.get("run_ends", n - 1), F.lit(-1))
+        return F.struct(
+            key["key"].alias("key"), key["value"].alias("is_null"), (last - before).alias("entries")
         )
-        return F.struct(key.alias("key"), *counts)
 
-    listed = F.array_compact(documents.station_list("map<string,variant>"))
     return (
         documents.parsed(landed)
-        .withColumn("listed", listed)
-        .withColumn("present", F.flatten(F.transform("listed", F.map_keys)))
-        .withColumn("nulls", F.flatten(F.transform("listed", null_keys)))
+        .withColumn("listed", F.array_compact(documents.station_list("map<string,variant>")))
         .withColumn("entries", F.array_size("listed"))
-        .withColumn("tallies", F.transform(F.array_distinct("present"), tally))
+        .withColumn("sorted_keys", F.sort_array(F.flatten(F.transform("listed", keys_of))))
+        .withColumn("run_ends", F.array_compact(F.transform("sorted_keys", if_last_of_run)))
+        .withColumn("tallies", F.transform("run_ends", tally))
     )
 
 
@@ -85,8 +90,8 @@ def count_entry_keys(landed: DataFrame, feed: Feed) -> DataFrame:
     # A document joins its day's total at its first key, or under a null key if it has none.
     keys = materialize(
         tallies.groupBy(F.col("captured_at").cast("date").alias("date"), "tally.key").agg(
-            F.sum("tally.present").alias("entries_with_key"),
-            F.sum("tally.nulls").alias("null_values"),
+            F.sum("tally.entries").alias("entries_with_key"),
+            F.sum(F.expr("IF(tally.is_null, tally.entries, 0)")).alias("null_values"),
             F.count_distinct("feed_id").alias("feeds"),
             F.sum(F.when(F.zeroifnull("pos") == 0, F.col("entries"))).alias("entries_begun"),
         )
