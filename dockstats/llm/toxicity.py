@@ -25,13 +25,17 @@ from dockstats.llm import texts
 from dockstats.llm.words import Words, WordSplitter, word_splitter
 from dockstats.sources.scratch import materialize
 
+SIGNIFICANCE = 0.002
+
 # A word that the lexicon lacks is looked up by its first letters, which catches inflected forms.
-_STEM_LETTERS = 4
+_STEM_LETTERS = (7, 6, 5, 4)
 # One document adds at most this to a token's count.
-_USES_PER_DOCUMENT = 2
-# A token enters the lexicon with these log-odds and this G statistic (p is about 1e-6).
-_MIN_LOG_ODDS = 3.0
-_MIN_EVIDENCE = 24.0
+_USES_PER_DOCUMENT = 4
+# A token enters the lexicon with these log-odds and this G statistic (p is about 1e-5).
+_MIN_LOG_ODDS = 2.5
+_MIN_EVIDENCE = 18.0
+# In theory the tail of log-odds decays at the rate 1. That counts as this many measured segments.
+_PRIOR_SEGMENTS = 10
 # Odd multipliers, one for each MinHash by which near copies among the examples are recognised.
 _MINHASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)
 
@@ -59,7 +63,7 @@ class Lexicon:
         words = self.split(slab)
         found = pc.coalesce(*(pc.index_in(form, self.tokens) for form in _forms(words)))
         token = found.fill_null(-1).to_numpy()[words.entry]
-        at = np.flatnonzero(token >= 0)
+        at = _first_in_context(words, np.flatnonzero(token >= 0))
         columns = (words.text[at], at, words.start[at], words.end[at], self.log_odds[token[at]])
         by_text = {
             text: maximal_segments((hit[1:] for hit in hits), self.background)
@@ -130,11 +134,11 @@ def learn_toxicity(
     label: str = "toxic",
     max_examples: int = 20_000,
     max_tokens: int = 100_000,
-    prior_words: float = 1_000.0,
+    prior_uses: float = 0.5,
 ) -> ToxicityModel:
     """Fit a model on up to `max_examples` documents of each label, 0 and 1, drawn by their id.
 
-    The Dirichlet prior adds `prior_words` words, spread as in all examples, to either class. The
+    The Dirichlet priors give every token `prior_uses` more uses, shared by the classes' sizes. The
     lexicon holds the `max_tokens` most telling words and stems. A quarter of the clean examples is
     kept from it, to measure the segments that chance alone produces.
 
@@ -152,7 +156,7 @@ def learn_toxicity(
     rows = docs.select(F.col(doc_id).alias("doc_id"), texts.readable(text).alias("text"))
     examples = _without_copies(rows.join(F.broadcast(toxic.union(clean)), "doc_id"), split)
     control = ~F.col("toxic") & (F.pmod(F.hash("doc_id"), F.lit(4)) == 0)
-    lexicon = _learn_lexicon(examples.where(~control), split, max_tokens, prior_words)
+    lexicon = _learn_lexicon(examples.where(~control), split, max_tokens, prior_uses)
     return _calibrate(lexicon, examples.where(control))
 
 
@@ -161,7 +165,7 @@ def score_toxicity(
     model: ToxicityModel,
     doc_id: str = "doc_id",
     text: str = "text",
-    significance: float = 0.01,
+    significance: float = SIGNIFICANCE,
 ) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and its significant `passages`.
 
@@ -177,7 +181,7 @@ def score_toxicity(
 
 
 def drop_toxic(
-    docs: DataFrame, model: ToxicityModel, text: str = "text", significance: float = 0.01
+    docs: DataFrame, model: ToxicityModel, text: str = "text", significance: float = SIGNIFICANCE
 ) -> DataFrame:
     """The rows without a significant passage. Null and empty texts stay, as do repeated rows."""
     return docs.where(_verdicts(docs, model, text, significance)["score"] < 0.5)
@@ -198,10 +202,26 @@ def _verdicts(docs: DataFrame, model: ToxicityModel, text: str, significance: fl
     return texts.per_text(judge, _RESULT, text)
 
 
-def _forms(words: Words) -> tuple[pa.Array, pa.Array]:
-    """The tokens of each vocabulary entry, in the order of lookup: itself and its stem."""
-    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)
-    return words.vocabulary, pc.binary_join_element_wise(stems, "*", "")
+def _forms(words: Words) -> Iterator[pa.Array]:
+    """The tokens of each vocabulary entry, in the order of lookup: itself and its shorter stems."""
+    yield words.vocabulary
+    length = pc.utf8_length(words.vocabulary)
+    for letters in _STEM_LETTERS:
+        longer = pc.if_else(pc.greater(length, letters), words.vocabulary, None)
+        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, letters), "*", "")
+
+
+def _first_in_context(words: Words, at: np.ndarray) -> np.ndarray:
+    """Those of some words that did not stand between the same neighbours earlier in their text.
+
+    A line that is repeated is not new evidence each time.
+    """
+    context = words.text[at]
+    for step in (-1, 0, 1):
+        near = np.clip(at + step, 0, len(words.text) - 1)
+        there = (near == at + step) & (words.text[near] == words.text[at])
+        context = context * 0x2545F4914F6CDD1D + np.where(there, words.entry[near], -1)
+    return at[np.sort(np.unique(context, return_index=True)[1])]
 
 
 def _without_copies(examples: DataFrame, split: WordSplitter) -> DataFrame:
@@ -230,7 +250,7 @@ def _without_copies(examples: DataFrame, split: WordSplitter) -> DataFrame:
 
 
 def _learn_lexicon(
-    examples: DataFrame, split: WordSplitter, max_tokens: int, prior_words: float
+    examples: DataFrame, split: WordSplitter, max_tokens: int, prior_uses: float
 ) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -249,10 +269,9 @@ def _learn_lexicon(
     if not all(sizes.values()):
         return Lexicon(pa.array([], pa.string()), np.empty(0), 0.0, split)
 
-    pooled = (F.col("toxic") + F.col("clean")) / sum(sizes.values())
-    toxic, clean = (
-        (F.col(side) + prior_words * pooled) / (size + prior_words) for side, size in sizes.items()
-    )
+    total = sum(sizes.values())
+    pooled = (F.col("toxic") + F.col("clean")) / total
+    toxic, clean = (F.col(side) / size + prior_uses / total for side, size in sizes.items())
     evidence = 2 * sum(
         F.col(side) * F.log(F.greatest(side, F.lit(1)) / (size * pooled))
         for side, size in sizes.items()
@@ -265,37 +284,39 @@ def _learn_lexicon(
         .toArrow()
     )
     tokens, p, q = chosen["token"].combine_chunks(), chosen["p"].to_numpy(), chosen["q"].to_numpy()
-    # Stems and words cover much the same text, so the lexicon's share is that of the larger kind.
-    stem = pc.ends_with(tokens, "*").to_numpy(zero_copy_only=False)
-    rest = [max(1 - max(side[stem].sum(), side[~stem].sum()), 1e-9) for side in (p, q)]
+    # Words and the stems of each length cover much the same text; the widest cover is counted.
+    form = pc.if_else(pc.ends_with(tokens, "*"), pc.utf8_length(tokens), 0).to_numpy()
+    rest = [max(1 - np.bincount(form, side, 1).max(), 1e-9) for side in (p, q)]
     return Lexicon(tokens, np.log(p / q), math.log(rest[0] / rest[1]), split)
 
 
 def _token_counts(words: Words) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    at = _first_in_context(words, np.arange(len(words.entry)))
     for form in _forms(words):
         coded = form.dictionary_encode()
         if size := len(coded.dictionary):
-            token = coded.indices.to_numpy()[words.entry]
-            pairs, uses = np.unique(words.text * size + token, return_counts=True)
+            token = coded.indices.fill_null(-1).to_numpy()[words.entry[at]]
+            pairs, uses = np.unique((words.text[at] * size + token)[token >= 0], return_counts=True)
             counts = np.bincount(pairs % size, np.minimum(uses, _USES_PER_DOCUMENT), size)
             yield coded.dictionary, counts.astype(np.int64)
 
 
 def _calibrate(lexicon: Lexicon, clean: DataFrame) -> ToxicityModel:
-    """Fit the number and the exponential tail of chance segments to clean texts.
+    """Fit the number of chance segments in clean texts, and their tail above the lowest score.
 
-    One imagined segment with the decay that theory gives for log-odds, 1, keeps the fit defined
-    where clean texts have no segments at all.
+    One imagined segment keeps the rate above zero where clean texts have none at all.
     """
 
     def measure(slab: pa.Array) -> pa.Array:
         rows = [
-            [length, len(found), round(sum(segment.log_odds for segment in found))]
+            [length, len(found), sum(segment.log_odds - _MIN_LOG_ODDS for segment in found)]
             for length, found in lexicon.segments(slab)
         ]
-        return pa.array(rows, pa.list_(pa.int64()))
+        return pa.array(rows, pa.list_(pa.float64()))
 
-    measured = clean.select(texts.per_text(measure, "array<long>", "text").alias("figures"))
+    measured = clean.select(texts.per_text(measure, "array<double>", "text").alias("figures"))
     sums = measured.select(*(F.sum(F.col("figures")[place]) for place in range(3))).first()
-    words, segments, total = ((value or 0) + 1 for value in sums)
-    return ToxicityModel(lexicon, rate=segments / words, decay=segments / total)
+    words, segments, excess = (round(value or 0, 6) for value in sums)
+    decay = (segments + _PRIOR_SEGMENTS) / (excess + _PRIOR_SEGMENTS)
+    rate = (segments + 1) / (words + 1) * math.exp(decay * _MIN_LOG_ODDS)
+    return ToxicityModel(lexicon, rate, decay)
