@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from dockstats.llm.texts import as_objects
 from dockstats.sources.scratch import materialize
 
 MAX_BYTES = 256 << 20
@@ -107,7 +108,7 @@ def _places(
     keys: pa.Array, size: int, probes: int, seed: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each probe, the word and the bit of every key, by double hashing."""
-    encoded = keys.cast(pa.large_binary()).to_pylist()
+    encoded = as_objects(keys.cast(pa.large_binary()))
     hashes = np.fromiter(map(xxh3_64_intdigest, encoded, repeat(seed)), np.uint64)
     stride = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
     for _ in range(probes):

@@ -53,6 +53,11 @@ def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
+def as_objects(values: pa.Array) -> list:
+    """The strings or bytes of an array, several times faster than by `to_pylist`."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts in a row, and the edges between the texts."""
     wide = as_bytes(texts)[0].tobytes().decode().encode("utf-32-le")

@@ -229,7 +229,7 @@ def _without_copies(examples: DataFrame, split: WordSplitter) -> DataFrame:
 
     def minhashes(slab: pa.Array) -> pa.Array:
         words = split(slab)
-        spellings = words.vocabulary.cast(pa.binary()).to_pylist()
+        spellings = texts.as_objects(words.vocabulary.cast(pa.binary()))
         word = np.fromiter(map(xxh64_intdigest, spellings), np.uint64)[words.entry]
         shingle = word.copy()
         for back in range(1, 5):

@@ -42,7 +42,7 @@ class WordSplitter:
 
     def __call__(self, texts: pa.Array) -> Words:
         points, text_edges = as_code_points(texts)
-        script = np.repeat(self.range_scripts, self.range_lengths)[points]
+        script = np.repeat(self.range_scripts, self.range_lengths).take(points)
         # Marks and letters shared between scripts go with the letters around them.
         inside, definite = script > _NO_LETTER, script > _OTHER_LETTER
         breaks = np.zeros(len(points) + 1, bool)
