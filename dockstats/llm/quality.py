@@ -94,20 +94,7 @@ def measure(docs: DataFrame, window: int) -> DataFrame:
         "text": F.coalesce("text", F.lit("")),
         "words": F.regexp_extract_all("text", F.lit(WORD), 0),
         "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        "runs": F.expr(
-            f"""transform(
-                array_repeat(0, size(words) - {window - 1}),
-                (_, at) -> concat_ws(' ', {", ".join(f"words[at + {n}]" for n in range(window))}))"""
-        ),
-        # Few texts repeat a run, and only they need sorting.
-        "sorted": F.expr(
-            """IF(size(array_distinct(runs)) < size(runs),
-                sort_array(transform(runs, (run, at) -> struct(run, at))), NULL)"""
-        ),
-        "starts": F.expr(
-            """sort_array(filter(sorted,
-                (this, n) -> this.run IN (get(sorted, n - 1).run, get(sorted, n + 1).run)).at)"""
-        ),
+        **_steps_to_repeats(window),
     }
     figures = {
         "n_words": F.size("words"),
@@ -127,6 +114,30 @@ def measure(docs: DataFrame, window: int) -> DataFrame:
     return docs.select(*carried, *(value.cast("long").alias(name) for name, value in figures.items()))
 
 
+def _steps_to_repeats(window: int) -> dict[str, Column]:
+    """The columns that lead from `words` to the sorted `starts` of the runs that are repeated.
+
+    Hashes of runs, built by doubling their length, clear most texts cheaply. In the others the
+    runs are spelled out and sorted, so that equal ones become neighbours.
+    """
+    steps, hashes = {}, "words"
+    for half in (2**level for level in range(window.bit_length() - 1)):
+        later = F.slice(hashes, half + 1, F.size(hashes))
+        doubled = F.zip_with(hashes, later, lambda left, right: F.xxhash64(left, right))
+        steps[hashes := f"hashes_of_{2 * half}"] = doubled
+    run = ", ".join(f"words[at + {n}]" for n in range(window))
+    steps["runs"] = F.expr(
+        f"""CASE WHEN size(array_distinct({hashes})) < size(words) THEN sort_array(transform(
+            array_repeat(0, size(words) - {window - 1}),
+            (_, at) -> struct(concat_ws(' ', {run}) AS run, at))) END"""
+    )
+    steps["starts"] = F.expr(
+        """sort_array(filter(
+            runs, (this, n) -> this.run IN (get(runs, n - 1).run, get(runs, n + 1).run)).at)"""
+    )
+    return steps
+
+
 def host_rates(judged: DataFrame) -> DataFrame:
     """Each `host`'s `documents`, how many `failed`, and its posterior mean `host_failure_rate`."""
     hosts = materialize(
