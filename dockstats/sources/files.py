@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator
 from functools import cached_property
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -62,6 +64,19 @@ class Location:
         finally:
             stream.close()
 
+    def record_once(self, text: str) -> str:
+        """Make `text` the content of this file unless it has one already; returns its content."""
+        if self.exists():
+            return self.read_text()
+        unfinished = Location(self.spark, f"{self.path}-{uuid4().hex}")
+        unfinished.write_text(text)
+        unfinished.move_to(self)
+        return text
+
+    def make_folder(self) -> None:
+        """Create this folder, and those above it, unless it exists."""
+        self._system.mkdirs(self._path)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that is still free."""
         if target.exists() or not self._system.rename(self._path, target._path):
@@ -73,9 +88,17 @@ class TemporaryFolder(Location):
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.make_folder()
         self._system.deleteOnExit(self._path)
 
     def discard(self) -> None:
         self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)
+
+
+def reach_from_task(qualified: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a qualified Hadoop path, which a Python task can open."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), f"/{rest.lstrip('/')}"
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
