@@ -11,11 +11,9 @@ Executors open the files through PyArrow, so the folder may be on any file syste
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from dockstats.llm.groups import lookup
 from dockstats.llm.texts import readable
 from dockstats.llm.warc_files import DamagedArchiveError, decode_records, encode_record
-from dockstats.sources.files import Location
+from dockstats.sources.files import Location, reach_from_task
 from dockstats.sources.scratch import materialize
 
 CHUNK_BYTES = 1 << 20
@@ -199,7 +197,7 @@ def _write_file(
     uri: str, members: Iterator[Iterator[bytes]], file_bytes: int, section_bytes: int
 ) -> list[int]:
     """Write members until the file is full. Returns the edges of its sections."""
-    system, path = _resolve(uri)
+    system, path = reach_from_task(uri)
     system.create_dir(path.rpartition("/")[0])
     edges, size = [0], 0
     with system.open_output_stream(path, compression=None, buffer_size=1 << 20) as file:
@@ -212,14 +210,6 @@ def _write_file(
     return [*edges, size]
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path of a name as Hadoop prints it, which is without escapes."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), f"/{rest.lstrip('/')}"
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunks of a folder's archives, each with the `digest` so far and whether it `is_last`.
 
@@ -238,7 +228,7 @@ def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYT
 
     def chunks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for section in (row for batch in batches for row in batch.to_pylist()):
-            system, path = _resolve(section["file"])
+            system, path = reach_from_task(section["file"])
             with system.open_input_file(path) as file:
                 part = file.get_stream(section["start"], section["length"])
                 yield from decode_records(part, chunk_bytes)
