@@ -9,7 +9,6 @@ the number of tasks.
 """
 
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from dockstats.llm import texts
 from dockstats.llm.groups import with_total_before
 from dockstats.llm.hilbert import hilbert_keys
-from dockstats.llm.tokens import Encoder, id_type
+from dockstats.llm.tokens import Encoder
 from dockstats.sources.scratch import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -50,22 +49,19 @@ def pack(
     anew, so that a repeated document is not packed beside itself. Ties on the curve go by id.
     """
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = Path(path).read_text(encoding="utf-8")
-    kind = np.promote_types(id_type(definition), np.min_scalar_type(end_id))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    encoder = Encoder(Path(path).read_text(encoding="utf-8"))
+    kind = np.promote_types(encoder.id_type, np.min_scalar_type(end_id))
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
     projection = np.random.default_rng(seed).standard_normal((1 << _VECTOR_BITS, dimensions))
 
-    @F.arrow_udf("curve_key long, doc_tokens long, ids binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or Encoder(shared.value, kind)
-            parts = (_describe(*encoder(slab), end_id, projection) for slab in texts.slabs(batch))
-            yield pa.concat_arrays(list(parts))
+    def encode(slab: pa.Array) -> pa.Array:
+        ids, edges = shared.value(slab)
+        return _describe(ids.astype(kind, copy=False), edges, end_id, projection)
 
+    described = texts.per_text(encode, "curve_key long, doc_tokens long, ids binary", text)
     encoded = materialize(
-        docs.select(F.col(doc_id).alias("doc_id"), encode(texts.readable(text)).alias("encoded"))
-        .select("doc_id", "encoded.*")
+        docs.select(F.col(doc_id).alias("doc_id"), described.alias("described"))
+        .select("doc_id", "described.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
     copies = with_total_before(

@@ -2,29 +2,19 @@
 
 import json
 import os
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from dockstats.llm.texts import as_bytes, cut
+from dockstats.llm.texts import as_bytes, as_objects, cut
 
 # An encoder forgets its fragments when they take about this much memory.
 _MEMORY_BYTES = 150_000_000
 _ENTRY_BYTES = 150
-_FRAGMENTS_AT_ONCE = 4_096
-
-_BYTE = np.arange(256)
-_LETTER = np.isin(_BYTE | 0x20, range(ord("a"), ord("z") + 1))
-_ASCII_NON_LETTER = (_BYTE < 0x80) & ~_LETTER
-# All white space beyond ASCII starts with one of these four bytes in UTF-8.
-_STARTS_VISIBLE = (_BYTE > 0x20) & ~np.isin(_BYTE, (0xC2, 0xE1, 0xE2, 0xE3))
-
-
-def id_type(definition: str) -> np.dtype:
-    """The narrowest little-endian type that holds every id of a tokenizer."""
-    largest = max(Tokenizer.from_str(definition).get_vocab().values())
-    return np.dtype("<u2" if largest < 2**16 else "<u4")
+_FRAGMENTS_AT_ONCE = 512
 
 
 class Encoder:
@@ -32,55 +22,65 @@ class Encoder:
 
     A plain byte-level tokenizer never lets a token run on from a letter to another kind of
     character, or into a space that a visible character follows. Texts are cut at those places, and
-    a fragment that was seen before is looked up. Other tokenizers are given whole texts.
+    a fragment that was seen before is looked up. Other tokenizers are given whole texts. An encoder
+    that is broadcast keeps what it has seen from one task of a worker to the next.
     """
 
-    def __init__(self, definition: str, kind: np.dtype):
-        # Spark gives a task one core, so the tokenizer must not start a thread for each.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._kind = kind
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        splitter = self._tokenizer.pre_tokenizer
+    def __init__(self, definition: str):
+        tokenizer = Tokenizer.from_str(definition)
+        splitter = json.loads(definition).get("pre_tokenizer") or {}
         plain = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+        self.id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._may_cut = (
-            self._tokenizer.normalizer is None
-            and splitter is not None
-            and plain.items() <= json.loads(splitter.__getstate__()).items()
-            and all(added.special for added in self._tokenizer.get_added_tokens_decoder().values())
+            tokenizer.normalizer is None
+            and plain.items() <= splitter.items()
+            and all(added.special for added in tokenizer.get_added_tokens_decoder().values())
         )
+        self._definition = definition
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, so the tokenizer must not start a thread for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the edges between the texts."""
         data, text_edges = as_bytes(texts)
         breaks = np.zeros(len(data) + 1, bool)
         if self._may_cut:
-            breaks[1:-1] = _LETTER[data[:-1]] & _ASCII_NON_LETTER[data[1:]]
-            breaks[:-2] |= (data[:-1] == 0x20) & _STARTS_VISIBLE[data[1:]]
+            letter, following = (data | 0x20) - ord("a") < 26, data[1:]
+            breaks[1:-1] = letter[:-1] & ~letter[1:] & (following < 0x80)
+            # In UTF-8, all white space beyond ASCII starts with C2, E1, E2 or E3.
+            visible = (following > 0x20) & (following != 0xC2) & (following - 0xE1 > 2)
+            breaks[:-2] |= (data[:-1] == 0x20) & visible
         breaks[text_edges] = True
         edges = np.flatnonzero(breaks)
         fragments = cut(data, edges).dictionary_encode()
-        encoded = self._encode(fragments.dictionary.cast(pa.large_string()).to_pylist())
+        encoded = self._encode(as_objects(fragments.dictionary.cast(pa.large_string())))
         ids, id_edges = as_bytes(encoded.take(fragments.indices))
         text_id_edges = id_edges[np.searchsorted(edges, text_edges)]
-        return ids.view(self._kind), text_id_edges // self._kind.itemsize
+        return ids.view(self.id_type), text_id_edges // self.id_type.itemsize
 
     def _encode(self, fragments: list[str]) -> pa.Array:
-        known = self._known
+        """The ids of each fragment, as bytes."""
         if self._known_bytes > _MEMORY_BYTES:
-            known.clear()
-            self._known_bytes = 0
-        new = [fragment for fragment in fragments if fragment not in known]
-        for start in range(0, len(new), _FRAGMENTS_AT_ONCE):
-            block = new[start : start + _FRAGMENTS_AT_ONCE]
-            found = self._tokenizer.encode_batch_fast(block, add_special_tokens=False)
-            lists = pa.array([encoding.ids for encoding in found], pa.large_list(pa.uint32()))
-            ids = lists.values.to_numpy().astype(self._kind)
-            packed = cut(ids.view(np.uint8), lists.offsets.to_numpy() * self._kind.itemsize)
-            known.update(zip(block, packed.to_pylist()))
-            self._known_bytes += len(block) * _ENTRY_BYTES + sum(map(len, block)) + ids.nbytes
-        return pa.array(map(known.__getitem__, fragments), pa.large_binary())
+            self._known, self._known_bytes = {}, 0
+        encoded = list(map(self._known.get, fragments))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        for places in batched(missing, _FRAGMENTS_AT_ONCE):
+            new = [fragments[place] for place in places]
+            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            lists = pa.array([encoding.ids for encoding in found], pa.large_list(pa.int64()))
+            ids = lists.values.to_numpy().astype(self.id_type)
+            packed = cut(ids.view(np.uint8), lists.offsets.to_numpy() * ids.itemsize)
+            for place, fragment, own in zip(places, new, as_objects(packed)):
+                encoded[place] = self._known[fragment] = own
+            self._known_bytes += len(new) * _ENTRY_BYTES + sum(map(len, new)) + ids.nbytes
+        return pa.array(encoded, pa.large_binary())
