@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockstats.functions import geo
-from dockstats.sources.scratch import materialize
+from dockstats.sources.scratch import Passes
 
 # Links are dealt to tasks by map cells of this size, about 20 km.
 _DISTRICT_BITS = 11
@@ -28,10 +28,10 @@ def least_costs(
     `links` has `source`, `target` and a non-negative value for the same names. Each cost is
     minimised on its own. Returns `node` and the costs, null where no start can be reached.
     """
-    costs = list(costs)
+    costs, passes = list(costs), Passes()
     as_doubles = [F.col(name).cast("double") for name in costs]
     code = geo.map_code(F.col("lat"), F.col("lon"))
-    known = materialize(
+    known = passes.store(
         nodes.select(
             "node", *as_doubles, code.alias("code"), F.coalesce(*costs).isNotNull().alias("fresh")
         )
@@ -42,7 +42,7 @@ def least_costs(
         best = {name: F.least(name, f"offered.{name}") for name in costs}
         # A node is fresh while some of its links have not carried its best cost yet.
         unsent = [best[name] < F.coalesce(f"sent.{name}", name, F.lit(np.inf)) for name in costs]
-        known = materialize(
+        known = passes.store(
             known.join(offers, "node", "left").select(
                 "node",
                 *(best[name].alias(name) for name in costs),

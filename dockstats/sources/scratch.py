@@ -1,6 +1,5 @@
 """Working space on the cluster's shared storage, which outlives any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -13,21 +12,20 @@ _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named in `spark.checkpoint.dir`, or else one in Spark's warehouse folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="dockstats-"))
-    return context.getCheckpointDir()
+    return f"{warehouse.rstrip('/')}/scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    root = _SCOPE.get() or shared_root(spark)
-    return TemporaryFolder(Location(spark, root), "dockstats").path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -48,7 +46,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage as a checkpoint does. It also replaces Spark's size estimates, which blow up
     over the steps of a loop, with real file sizes for the choice of later joins.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    return _stored_in(scratch_folder(rows.sparkSession), rows)
+
+
+class Passes:
+    """The state of a loop as a scratch table, which frees the table of the pass before it."""
+
+    def __init__(self):
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. What the call before this one returned can no longer be read."""
+        earlier, self._latest = self._latest, _new_folder(rows.sparkSession)
+        stored = _stored_in(self._latest.path, rows)
+        if earlier:
+            earlier.discard()
+        return stored
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, _SCOPE.get() or shared_root(spark)), "dockstats")
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
