@@ -6,14 +6,14 @@ of a position touch eight of them. Two kinds of crowd need more than that:
 * Any number of stations can share one position, a depot for instance. So searches run over *sites*:
   distinct positions that stand for all their stations.
 * Any number of sites can share one cube. So `patches_within` adds up whole patches of them, and
-  searches for the closest match widen through `search_radii` and settle a crowd at short range.
+  searches for the best match open only the patches that may hold it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockstats.functions import geo
@@ -115,14 +115,84 @@ def patches_within(
     return reduce(DataFrame.union, (part.select(*looking, "site_id", *totals) for part in found))
 
 
+def promising_pairs(
+    seekers: DataFrame,
+    sites: DataFrame,
+    radii: Sequence[float],
+    narrow: Callable[[DataFrame], DataFrame],
+    summaries: Sequence[Column],
+    same: Sequence[str] = (),
+) -> DataFrame:
+    """Like `pairs_within` for the largest of the sites' `search_radii`, but not all of the pairs.
+
+    Crowds are opened one size of patch at a time. `narrow` gets every seeker, as `here`, with every
+    patch in its reach, and keeps those worth opening. It can judge by the straight lines `near_m`
+    and `far_m` to the patch, and by the `summaries`, which aggregate the patch's sites.
+    """
+    metres = radii[-1]
+    frontier = _looking_around(seekers, metres, same).withColumnRenamed("cube", "parent")
+    for coarse, fine in pairwise(reversed(radii)):
+        patches = sites.groupBy(*same, cube(coarse).alias("parent"), cube(fine).alias("patch")).agg(
+            geo.bounding_box(F.col("lat"), F.col("lon")).alias("box"), *summaries
+        )
+        point = geo.cartesian(F.col("here.lat"), F.col("here.lon"))
+        near, far = geo.box_distances(point, F.col("box"))
+        touched = (
+            frontier.join(patches, [*same, "parent"])
+            .withColumns({"near_m": near, "far_m": far})
+            .where(F.col("near_m") <= metres + geo.SLACK_M)
+        )
+        frontier = narrow(touched).select(*same, "here", F.col("patch").alias("parent"))
+    there = F.struct(*sites.columns).alias("there")
+    singles = sites.select(*same, cube(radii[0]).alias("parent"), there)
+    distance = geo.distance_m(F.col("here"), F.col("there"))
+    return (
+        frontier.join(singles, [*same, "parent"])
+        .select(*same, "here", "there", distance.alias("distance_m"))
+        .where(F.col("distance_m") <= metres)
+    )
+
+
+def closest_candidates(
+    seekers: DataFrame,
+    sites: DataFrame,
+    radii: Sequence[float],
+    same: Sequence[str] = (),
+    wants: str | None = None,
+    offers: str | None = None,
+) -> DataFrame:
+    """`promising_pairs` among which are each seeker's closest sites, and all that tie with them.
+
+    `wants` and `offers` may name bitmaps of the seekers and the sites. Then that holds apart for
+    every wanted bit and the sites that offer it.
+    """
+    wanted = F.col("here")[wants] if wants else F.lit(1)
+    offered = F.bit_or(offers or F.lit(1)).alias("offered")
+    # Going outwards, a patch is asked for its bits at its near edge, and is sure of them at its far.
+    edges = F.expr(
+        f"""inline(array(
+            struct(near_m AS edge_m, NULL AS sure),
+            struct(far_m + {geo.SLACK_M} AS edge_m, useful AS sure)))"""
+    )
+    sure_by_now = F.bit_or("sure").over(Window.partitionBy("here").orderBy("edge_m"))
+
+    def may_hold_the_closest(patches: DataFrame) -> DataFrame:
+        return (
+            patches.withColumn("useful", wanted.bitwiseAND(F.col("offered")))
+            .where("useful != 0")
+            .select("*", edges)
+            .withColumn("sure_by_now", sure_by_now)
+            .where("sure IS NULL AND (useful & ~coalesce(sure_by_now, 0)) != 0")
+        )
+
+    return promising_pairs(seekers, sites, radii, may_hold_the_closest, [offered], same)
+
+
 def least_distance(positions: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
     """The `lat` and `lon` of positions with a site within `metres`, and the least `distance_m`."""
-    found = []
-    for radius in search_radii(sites, metres):
-        pairs = pairs_within(positions, sites, radius).groupBy("here.lat", "here.lon")
-        found.append(materialize(pairs.agg(F.min("distance_m").alias("distance_m"))))
-        positions = positions.join(found[-1], ["lat", "lon"], "left_anti")
-    return reduce(DataFrame.union, found)
+    pairs = closest_candidates(positions, sites, search_radii(sites, metres))
+    least = pairs.groupBy("here.lat", "here.lon").agg(F.min("distance_m").alias("distance_m"))
+    return materialize(least)
 
 
 def _looking_around(rows: DataFrame, metres: float, same: Sequence[str]) -> DataFrame:

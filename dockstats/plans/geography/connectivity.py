@@ -7,11 +7,11 @@ from dockstats.operators.graph import least_costs
 from dockstats.operators.proximity import (
     WALK_M,
     least_distance,
-    pairs_within,
     patches_within,
     search_radii,
     sites,
 )
+from dockstats.operators.relays import relay_costs
 from dockstats.operators.stations import located_stations
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
@@ -68,13 +68,7 @@ def measure_relays(stations: DataFrame, metres: float = WALK_M) -> DataFrame:
         }
     )
     # No detour beats the direct way, so only the sites out of every charger's reach need links.
-    links = pairs_within(nodes.join(direct, _POSITION, "left_anti"), nodes, metres).select(
-        F.col("there.node").alias("source"),
-        F.col("here.node").alias("target"),
-        F.lit(1).alias("hops"),
-        F.col("distance_m").alias("path_m"),
-    )
-    costs = least_costs(starts, materialize(links), ["hops", "path_m"])
+    costs = relay_costs(starts, metres)
     return (
         stations.select("station_id", *_POSITION, "is_charging_station")
         .join(nodes.join(costs, "node"), _POSITION)

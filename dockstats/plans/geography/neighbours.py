@@ -1,14 +1,19 @@
 """What a station's neighbours, of any network, can do for its riders."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockstats.functions import clock, stock
 from dockstats.operators.hourly import known_hours
 from dockstats.operators.nearest import nearest
-from dockstats.operators.proximity import WALK_M, pairs_within, patches_within, search_radii, sites
+from dockstats.operators.proximity import (
+    WALK_M,
+    closest_candidates,
+    pairs_within,
+    patches_within,
+    search_radii,
+    sites,
+)
 from dockstats.operators.ranking import top_per_group
 from dockstats.operators.stations import located_stations
 from dockstats.operators.status import readings
@@ -78,18 +83,8 @@ def find_alternatives(
         .agg(F.bit_or("stocked").alias("stocked"))
     )
 
-    walks, uncovered = [], empty
-    for radius in radii[:-1]:
-        walks.append(materialize(_shortest_walks(uncovered, stocked, radius)))
-        uncovered = (
-            uncovered.join(walks[-1], ["station_id", "block"], "left")
-            .withColumn("empty", F.expr("empty & ~coalesce(covers, 0)"))
-            .where("empty != 0")
-            .select(empty.columns)
-        )
-    walks.append(_shortest_walks(uncovered, stocked, metres))
     covered = (
-        reduce(DataFrame.union, walks)
+        _shortest_walks(empty, stocked, radii)
         .groupBy("station_id")
         .agg(F.sum(F.bit_count("covers")).alias("covered"), F.sum("walked_m").alias("walked_m"))
     )
@@ -113,7 +108,7 @@ def find_alternatives(
     )
 
 
-def _shortest_walks(empty: DataFrame, stocked: DataFrame, metres: float) -> DataFrame:
+def _shortest_walks(empty: DataFrame, stocked: DataFrame, radii: list[float]) -> DataFrame:
     """Per station and block, the empty slots that a site in reach `covers`, and the walks' sum."""
     nearer = (
         Window.partitionBy("station_id", "block")
@@ -122,7 +117,7 @@ def _shortest_walks(empty: DataFrame, stocked: DataFrame, metres: float) -> Data
     )
     walked_m = F.expr("bit_count(covers & ~coalesce(covered_nearer, 0)) * distance_m")
     return (
-        pairs_within(empty, stocked, metres, same=["block"])
+        closest_candidates(empty, stocked, radii, same=["block"], wants="empty", offers="stocked")
         .withColumn("covers", F.expr("here.empty & there.stocked"))
         .select("here.station_id", "block", "distance_m", "covers")
         .where("covers != 0")
