@@ -16,5 +16,5 @@ def share(condition: Column) -> Column:
 
 
 def id_band(station_id: Column) -> Column:
-    """Cuts 32-bit ids, in order, into at most 65,536 bands of at most 65,536 ids."""
-    return F.shiftright(station_id, 16)
+    """Cuts 32-bit ids, in order, into bands of at most 256."""
+    return F.shiftright(station_id, 8)

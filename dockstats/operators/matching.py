@@ -1,154 +1,157 @@
 """Closest-first pairing of donor and receiver stations.
 
-Taking the closest free pair again and again is sequential. But a link that is the best one at both
-of its ends is certain to be taken, so every pass takes all such links at once, with equal results.
+Taking the closest free pair again and again is sequential, and a chain of preferences can be as long
+as a network. So a pass hands each cell of the map to a task, which follows such chains to their end
+and returns the pairs that no station outside the cell can undo. The grid then shifts, to settle what
+lay near its borders. No links are ever listed.
 
-Stations of one role at one site form a queue in id order, and links join queues, not stations. In
-one pass a queue serves, in its order of preference, all the queues that have no better offer.
+An overfull cell hands over only a block of each role: the stations whose closest partner is nearest.
+The pairs among them that are closer than that of any station left out are certain as well.
 """
 
 from functools import reduce
+from itertools import cycle
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstats.functions import geo
-from dockstats.functions.labels import id_band
-from dockstats.operators.proximity import pairs_within, search_radii, sites
-from dockstats.operators.ranking import numbered
-from dockstats.sources.scratch import materialize
+from dockstats.operators.pairing import Block, millimetres
+from dockstats.operators.proximity import closest_candidates, search_radii, sites
+from dockstats.operators.ranking import top_per_group
+from dockstats.session import settings_applied
+from dockstats.sources.scratch import Passes, materialize
 
-_ROLES = ("donor", "receiver")
+# Cells are the widest of these multiples of the reach that does not overfill them.
+_CELL_WIDTHS = (1024, 256, 64, 16)
+# Under one of these shifts, any spot lies an eighth of a cell or more from every border.
+_SHIFTS = (0.0, 0.5, 0.25, 0.75)
 
+_STATION = ["scope", "station_id"]
+_CELL = ["scope", "cell"]
 
-def closest_first_pairs(stations: DataFrame, within: str, metres: float) -> DataFrame:
+
+def closest_first_pairs(
+    stations: DataFrame, within: str, metres: float, block_stations: int = 5_000
+) -> DataFrame:
     """Pair donors with receivers at most `metres` away, apart for each value of `within`.
 
     `stations` has `station_id`, `lat`, `lon` and a `role` of 'donor' or 'receiver'. Equal distances
     go to the lower donor id, then the lower receiver id. Returns `within`, `donor_id`,
-    `receiver_id` and `distance_m`.
+    `receiver_id` and `distance_m`. A task holds `block_stations` of each role at most, which
+    changes the number of passes and never the pairs.
     """
-    free = stations.select(F.col(within).alias("scope"), "role", "lat", "lon", "station_id")
-    receivers = sites(free.where("role = 'receiver'"), within=["scope"])
-    # Close pairs come first in any case, so a crowd is thinned out before the radius grows.
-    found = []
-    for radius in search_radii(receivers, metres, same=["scope"])[:-1]:
-        in_turn = F.col("mm") < geo.millimetres(F.lit(radius))
-        found.append(materialize(_pair_off(free, radius, in_turn)))
-        both_ends = F.explode(F.array("donor_id", "receiver_id"))
-        paired = found[-1].select("scope", both_ends.alias("station_id"))
-        free = free.join(paired, ["scope", "station_id"], "left_anti")
-    found.append(_pair_off(free, metres, in_turn=F.lit(True)))
-    return reduce(DataFrame.union, found).withColumnRenamed("scope", within)
-
-
-def _pair_off(stations: DataFrame, metres: float, in_turn: Column) -> DataFrame:
-    """Take pairs over the links within `metres` that are `in_turn`, until no such link is left."""
-    queues = materialize(
-        numbered(
-            stations,
-            group=["scope", "role", "lat", "lon"],
-            band=id_band(F.col("station_id")),
-            order=["station_id"],
-        )
+    free = stations.selectExpr(
+        f"{within} AS scope", "station_id", "role = 'donor' AS is_donor", "lat", "lon"
     )
-    links = _links(queues, metres).where(in_turn)
-    passes = []
-    while True:
-        decided = materialize(_decide(_with_front_stations(links, queues)))
-        passes.append(decided.where(F.col("pairs") > 0))
-        links = _remaining(decided)
-        if links.isEmpty():
+    width, passes, settled = _cell_width(free, metres, block_stations), Passes(), []
+    for shift in cycle(_SHIFTS):
+        settled.append(_settle(free.withColumns(_grid(width, shift)), metres, block_stations))
+        free = passes.store(free.join(settled[-1], _STATION, "left_anti"))
+        if free.isEmpty():
             break
-
-    taken = reduce(DataFrame.union, passes).withColumn(
-        "nth", F.explode(F.expr("sequence(0, pairs - 1)"))
-    )
-    advanced = {role: _advanced(role, F.expr(f"{role}_ahead + nth")) for role in _ROLES}
-    return _with_front_stations(taken.withColumns(advanced), queues).select(
-        "scope", "donor_id", "receiver_id", "distance_m"
+    pairs = reduce(DataFrame.union, settled).where("is_donor AND partner_id IS NOT NULL").distinct()
+    return pairs.selectExpr(
+        f"scope AS {within}", "station_id AS donor_id", "partner_id AS receiver_id", "distance_m"
     )
 
 
-def _links(queues: DataFrame, metres: float) -> DataFrame:
-    """Links between queues. An end holds a queue's position, size and the `rank` at its front."""
-    donors, receivers = (
-        queues.where((F.col("role") == role) & (F.col("rank") == 1)).drop("role", "station_id")
-        for role in _ROLES
+def _grid(width: float | Column, shift: float) -> dict[str, Column]:
+    """A row's `cell`, and `border_m`, which nothing outside that cell is closer than."""
+    steps = [axis / width + shift for axis in geo.cartesian(F.col("lat"), F.col("lon")).values()]
+    off_centre = F.greatest(*(F.abs(step - F.floor(step) - 0.5) for step in steps))
+    return {
+        "cell": F.struct(*(F.floor(step).alias(axis) for step, axis in zip(steps, geo.AXES))),
+        "border_m": (0.5 - off_centre) * width - geo.SLACK_M,
+    }
+
+
+def _cell_width(stations: DataFrame, metres: float, block_stations: int) -> float:
+    widths = [multiple * max(metres, 1.0) for multiple in _CELL_WIDTHS]
+    gridded = stations.withColumn("width", F.explode(F.lit(widths)))
+    cells = gridded.withColumns(_grid(F.col("width"), 0.0)).groupBy("width", *_CELL, "is_donor")
+    overfull = cells.count().where(F.col("count") > block_stations).agg(F.min("width")).first()[0]
+    return next((width for width in widths if width < (overfull or np.inf)), widths[-1])
+
+
+def _settle(free: DataFrame, metres: float, block_stations: int) -> DataFrame:
+    """The stations whose `partner_id` is certain after one pass; it is null if they have none."""
+    layout = free.selectExpr(
+        *_STATION, "is_donor", "station_id AS partner_id", "border_m AS distance_m"
+    ).schema.toNullable()
+
+    def settle_cell(stations: pa.Table) -> pa.Table:
+        return _settle_block(stations, metres)
+
+    def settled_in_tasks(offered: DataFrame) -> DataFrame:
+        return materialize(offered.groupBy(_CELL).applyInArrow(settle_cell, layout))
+
+    offered = free.withColumn("left_out_mm", F.lit(None).cast("bigint"))
+    overfull = free.groupBy(*_CELL, "is_donor").count().where(F.col("count") > block_stations)
+    if overfull.isEmpty():
+        return settled_in_tasks(offered)
+
+    crowd = _with_closest_partner(free.join(overfull, _CELL, "left_semi"), free, metres)
+    hopeful = crowd.where(F.col("partner_id").isNotNull())
+    urgent = top_per_group(hopeful, [*_CELL, "is_donor"], ["mm", "station_id"], block_stations + 1)
+    first_left_out = F.when(F.col("rank") > block_stations, F.col("mm"))
+    blocks = urgent.withColumn("left_out_mm", first_left_out).select(offered.columns)
+    # Up to this rank, Spark keeps only the leading rows of each partition before it shuffles.
+    early_limit = {"spark.sql.optimizer.windowGroupLimitThreshold": str(block_stations + 1)}
+    with settings_applied(free.sparkSession, early_limit):
+        in_tasks = settled_in_tasks(offered.join(overfull, _CELL, "left_anti").unionByName(blocks))
+    # Two that prefer each other are certain wherever the blocks were cut, so every pass makes way.
+    chosen = hopeful.selectExpr("scope", "partner_id AS station_id", "station_id AS partner_id")
+    mutual = hopeful.join(chosen, [*_STATION, "partner_id"], "left_semi")
+    plain = crowd.where(F.col("partner_id").isNull()).unionByName(mutual)
+    return in_tasks.union(materialize(plain.select(layout.names)))
+
+
+def _with_closest_partner(stations: DataFrame, free: DataFrame, metres: float) -> DataFrame:
+    """Add the `partner_id` that each of some stations prefers, at `distance_m` and `mm`."""
+    same, place = ["scope", "is_donor"], ["scope", "is_donor", "lat", "lon"]
+    partners = materialize(sites(free.withColumn("is_donor", ~F.col("is_donor")), within=same))
+    radii = search_radii(partners, metres, same)
+    link = F.struct(
+        geo.millimetres(F.col("distance_m")).alias("mm"),
+        F.col("there.site_id").alias("partner_id"),
+        "distance_m",
     )
-    return (
-        pairs_within(donors, receivers, metres, same=["scope"])
-        .withColumnsRenamed({"here": "donor", "there": "receiver"})
-        .withColumn("mm", geo.millimetres(F.col("distance_m")))
+    closest = (
+        closest_candidates(stations.select(place).distinct(), partners, radii, same)
+        .groupBy("here")
+        .agg(F.min(link).alias("link"))
     )
+    return materialize(stations.join(closest.select("here.*", "link.*"), place, "left"))
 
 
-def _with_front_stations(links: DataFrame, queues: DataFrame) -> DataFrame:
-    """Add `donor_id` and `receiver_id`, the stations at the front of a link's two queues."""
-    place = ["scope", "lat", "lon", "rank"]
-    for role in _ROLES:
-        members = queues.where(F.col("role") == role).select(
-            F.struct(*place).alias("place"), F.col("station_id").alias(f"{role}_id")
-        )
-        front = F.struct(*(f"{role}.{name}" for name in place))
-        links = links.join(members, front == F.col("place")).drop("place")
-    return links
-
-
-def _same_queue(role: str) -> WindowSpec:
-    return Window.partitionBy("scope", f"{role}_id")
-
-
-def _by_preference(role: str) -> WindowSpec:
-    return _same_queue(role).orderBy("mm", "donor_id", "receiver_id")
-
-
-def _waiting(role: str) -> Column:
-    return F.expr(f"{role}.group_size - {role}.rank + 1")
-
-
-def _decide(links: DataFrame) -> DataFrame:
-    """Add the number of `pairs` each link makes in this pass, and what its queues lose by them.
-
-    A link is *clear* at one end if every better link there is the sole best of its other end. Those
-    are sure to be served first, and take the stations `ahead` of this link's.
-    """
-    for role in _ROLES:
-        links = links.withColumns(
-            {
-                f"{role}_best": F.row_number().over(_by_preference(role)) == 1,
-                f"{role}_tied": F.lead("mm").over(_by_preference(role)).eqNullSafe(F.col("mm")),
-            }
-        )
-    links = links.withColumn("tied", F.expr("donor_tied OR receiver_tied"))
-    for role, other in (reversed(_ROLES), _ROLES):
-        better = _by_preference(role).rowsBetween(Window.unboundedPreceding, -1)
-        links = links.withColumns(
-            {
-                f"{role}_clear": F.count_if(F.expr(f"tied OR NOT {other}_best")).over(better) == 0,
-                f"{role}_ahead": F.zeroifnull(F.sum(_waiting(other)).over(better)),
-            }
-        )
-    left_for_link = F.least(*(_waiting(role) - F.col(f"{role}_ahead") for role in _ROLES))
-    # With a rival link of the same length, the next stations in line may prefer that rival.
-    pairs = (
-        F.when(F.col("tied"), F.expr("IF(donor_best AND receiver_best, 1, 0)"))
-        .when(F.expr("donor_clear AND receiver_clear"), F.greatest(left_for_link, F.lit(0)))
-        .otherwise(0)
+def _settle_block(stations: pa.Table, metres: float) -> pa.Table:
+    left_out = stations.filter(stations["left_out_mm"].is_valid()).to_pylist()
+    stations = stations.filter(stations["left_out_mm"].is_null()).sort_by("station_id")
+    ids, is_donor, lat, lon, border = (
+        stations[name].to_numpy() for name in ("station_id", "is_donor", "lat", "lon", "border_m")
     )
-    lost = (F.sum("pairs").over(_same_queue(role)).alias(f"{role}_lost") for role in _ROLES)
-    return links.withColumn("pairs", pairs).select(
-        "scope", "distance_m", "mm", *_ROLES, "donor_ahead", "receiver_ahead", "pairs", *lost
+    horizon = millimetres(border)
+    # No station that was left out ranks before the first of them, by distance and then by id. So
+    # a station of that role that does so in its pair cannot be passed over for one of them.
+    for first in left_out:
+        rivals = is_donor == first["is_donor"]
+        limit = first["left_out_mm"] + (ids[rivals] < first["station_id"])
+        horizon[rivals] = np.minimum(horizon[rivals], limit)
+
+    pairs, alone = Block(is_donor, lat, lon, metres).settle(horizon)
+    rows = [*pairs, *((receiver, donor, apart) for donor, receiver, apart in pairs)]
+    if not left_out:
+        rows += [(station, None, None) for station in alone]
+    own, partner, distance = (
+        pa.array([row[place] for row in rows], kind)
+        for place, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))
     )
-
-
-def _advanced(role: str, places: Column) -> Column:
-    return F.col(role).withField("rank", F.col(f"{role}.rank") + places)
-
-
-def _remaining(decided: DataFrame) -> DataFrame:
-    """The links both of whose queues still hold a station."""
-    ends = [_advanced(role, F.col(f"{role}_lost")).alias(role) for role in _ROLES]
-    return decided.select("scope", "distance_m", "mm", *ends).where(
-        "donor.rank <= donor.group_size AND receiver.rank <= receiver.group_size"
+    return (
+        stations.select([*_STATION, "is_donor"])
+        .take(own)
+        .append_column("partner_id", stations["station_id"].take(partner))
+        .append_column("distance_m", distance)
     )

@@ -1,9 +1,11 @@
 """Looking at how Spark runs a DataFrame."""
 
 import io
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockstats.session import settings_applied
 
@@ -24,3 +26,14 @@ def files_read(scan: DataFrame) -> int:
     scan.collect()
     leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
     return leaf.metrics().apply("numFiles").value()
+
+
+def counting_jobs[Result](work: Callable[[], Result]) -> tuple[Result, int]:
+    """The result of some work, and the number of Spark jobs that it ran."""
+    context, group = SparkSession.active().sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return result, len(context.statusTracker().getJobIdsForGroup(group))
