@@ -18,57 +18,64 @@ from dockstats.sources import inputs
 # gives a rate even to the hours in which a station is always empty.
 _PRIOR_SLOTS = 3
 
+_DURATIONS = ("observed_days", "empty_hours", "full_hours")
+_DEMAND = ("rentals", "returns", "lost_rentals", "lost_returns")
+
 
 def estimate_lost_demand(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station, the served and the lost rentals and returns.
 
-    `extra_docks` is the mean daily loss: every lost return lacked a dock, and every lost rental a
-    docked bike.
+    Had every rider been served, a day's stock would have swung further than it did. `extra_docks`
+    is by how much that swing exceeds the station's working docks, on a mean day. So one dock counts
+    once, though it may save both a rental and a return, and a station that merely started the day
+    with too few bikes needs none.
     """
     by_riders = F.when(F.col("was_renting") & (F.abs("change") < stock.TRUCK_MOVE), F.col("change"))
     rentals = F.when(F.col("bikes_before") > 0, (F.abs(by_riders) - by_riders) / 2)
     returns = F.when(F.col("docks_before") > 0, (F.abs(by_riders) + by_riders) / 2)
     in_service = F.expr("is_renting IS NOT FALSE")
-    hours = (
+    empty, full = in_service & stock.is_empty(), in_service & stock.is_full()
+    day_so_far = Window.partitionBy("station_id", "date").orderBy("slot_no")
+    unbounded = F.col("bikes") + F.sum(F.expr("lost_returns - lost_rentals")).over(day_so_far)
+    swing = F.max("unbounded") - F.min("unbounded")
+    working_docks = F.max(F.when(stock.is_usable(), F.expr("bikes + docks")))
+    days = (
         with_change(readings)
-        .groupBy("station_id", clock.is_weekend(F.col("date")), "hour")
-        .agg(
-            F.count("*").alias("slots"),
-            F.count_if(in_service & stock.is_empty()).alias("empty_slots"),
-            F.count_if(in_service & stock.is_full()).alias("full_slots"),
-            F.count(rentals).alias("rentals_slots"),
-            F.count(returns).alias("returns_slots"),
-            F.zeroifnull(F.sum(rentals)).cast("bigint").alias("rentals"),
-            F.zeroifnull(F.sum(returns)).cast("bigint").alias("returns"),
+        .withColumns({"rentals": rentals.cast("bigint"), "returns": returns.cast("bigint")})
+        .withColumns(
+            {
+                "lost_rentals": F.when(empty, _rate("rentals")).otherwise(0.0),
+                "lost_returns": F.when(full, _rate("returns")).otherwise(0.0),
+            }
         )
-    )
-    totals = (
-        hours.withColumns({"rental_rate": _rate("rentals"), "return_rate": _rate("returns")})
-        .groupBy("station_id")
+        .withColumn("unbounded", F.when(stock.is_usable(), unbounded))
+        .groupBy("station_id", "date")
         .agg(
-            (F.sum("slots") / clock.SLOTS_PER_DAY).alias("observed_days"),
-            (F.sum("empty_slots") / clock.SLOTS_PER_HOUR).alias("empty_hours"),
-            (F.sum("full_slots") / clock.SLOTS_PER_HOUR).alias("full_hours"),
-            F.sum("rentals").alias("rentals"),
-            F.sum("returns").alias("returns"),
-            F.sum(F.col("empty_slots") * F.col("rental_rate")).alias("lost_rentals"),
-            F.sum(F.col("full_slots") * F.col("return_rate")).alias("lost_returns"),
+            (F.count("*") / clock.SLOTS_PER_DAY).alias("observed_days"),
+            (F.count_if(empty) / clock.SLOTS_PER_HOUR).alias("empty_hours"),
+            (F.count_if(full) / clock.SLOTS_PER_HOUR).alias("full_hours"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in _DEMAND),
+            F.greatest(swing - working_docks, F.lit(0.0)).alias("docks_short"),
         )
     )
+    totals = days.groupBy("station_id").agg(
+        *(F.sum(name).alias(name) for name in (*_DURATIONS, *_DEMAND)),
+        F.round(F.avg("docks_short")).cast("bigint").alias("extra_docks"),
+    )
     lost = F.col("lost_rentals") + F.col("lost_returns")
     return (
         stations.select("station_id", "name", "capacity")
         .join(totals, "station_id", "right")
         .withColumn("lost_share", F.try_divide(lost, lost + F.col("rentals") + F.col("returns")))
-        .withColumn("extra_docks", F.round(lost / F.col("observed_days")).cast("bigint"))
     )
 
 
 def _rate(served: str) -> Column:
     """Demand per slot in one kind of hour, drawn towards the station's all-day rate."""
-    station, slots = Window.partitionBy("station_id"), F.col(f"{served}_slots")
-    all_day = F.zeroifnull(F.try_divide(F.sum(served).over(station), F.sum(slots).over(station)))
-    return (F.col(served) + _PRIOR_SLOTS * all_day) / (slots + _PRIOR_SLOTS)
+    alike = Window.partitionBy("station_id", clock.is_weekend(F.col("date")), "hour")
+    all_day = F.coalesce(F.avg(served).over(Window.partitionBy("station_id")), F.lit(0.0))
+    seen = F.coalesce(F.sum(served).over(alike), F.lit(0))
+    return (seen + _PRIOR_SLOTS * all_day) / (F.count(served).over(alike) + _PRIOR_SLOTS)
 
 
 def lost_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,26 @@
 """Moving bikes from overfull stations to starved ones: quick pairs, and nightly truck routes."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockstats.functions import geo
+from dockstats.functions import clock, geo
 from dockstats.functions.labels import id_band
 from dockstats.operators.matching import closest_first_pairs
-from dockstats.operators.ranking import latest, running_total
-from dockstats.operators.stations import located_stations
-from dockstats.operators.status import readings
+from dockstats.operators.ranking import CAPTURE_ORDER, latest, running_total
+from dockstats.operators.stations import located_stations, typed_info
+from dockstats.operators.status import identified, observations, readings
 from dockstats.plans.planning.tours import plan_tour
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
 
+# The hour at which the trucks set out.
+_DEPARTURE_HOUR = 2
+
+_OWN_STATION = ["feed_id", "station_id"]
 _NIGHT = ["feed_id", "date"]
 _ROUTE = [*_NIGHT, "route_no"]
 _STOPS = (
@@ -23,7 +29,9 @@ _STOPS = (
 )
 
 
-def find_imbalances(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def find_imbalances(
+    readings: DataFrame, stations: DataFrame, key: Sequence[str] = ("station_id",)
+) -> DataFrame:
     """The readings of located stations that are a 'donor' (3/4 full or more) or 'receiver' (1/4).
 
     `to_half` is the number of bikes that would bring the station back to half full.
@@ -36,10 +44,25 @@ def find_imbalances(readings: DataFrame, stations: DataFrame) -> DataFrame:
         readings.where("bikes >= 0 AND docks >= 0 AND bikes + docks >= 2")
         .select(*_NIGHT, "station_id", role.alias("role"), to_half.alias("to_half"))
         .where(F.col("role").isNotNull())
-        .join(stations.select("station_id", "lat", "lon"), "station_id")
+        .join(stations.select(*key, "lat", "lon"), list(key))
     )
 
 
+def find_nightly_imbalances(raw_status: DataFrame, raw_info: DataFrame) -> DataFrame:
+    """The imbalances by each station's last reading since the trucks set out the night before.
+
+    Networks may share an id, so a reading takes only the position that its own network lists.
+    """
+    until_departure = clock.SLOTS_PER_DAY - _DEPARTURE_HOUR * clock.SLOTS_PER_HOUR
+    by_night = identified(observations(raw_status)).withColumn(
+        "date", clock.slot_date(F.col("slot_no") + until_departure)
+    )
+    stock = latest(by_night, [*_OWN_STATION, "date"], ["slot_no", *CAPTURE_ORDER])
+    listed = latest(identified(typed_info(raw_info)), _OWN_STATION)
+    located = listed.where(geo.is_located(F.col("lat"), F.col("lon")))
+    return find_imbalances(stock, located, _OWN_STATION)
+
+
 def pair_imbalances(imbalances: DataFrame, metres: float = 2000.0) -> DataFrame:
     """Per date, pair the closest free donor and receiver until none are left within reach."""
     imbalances = materialize(imbalances)
@@ -53,7 +76,10 @@ def pair_imbalances(imbalances: DataFrame, metres: float = 2000.0) -> DataFrame:
 
 
 def plan_routes(
-    imbalances: DataFrame, truck_capacity: int = 24, bikes_per_route: int = 200
+    imbalances: DataFrame,
+    truck_capacity: int = 24,
+    bikes_per_route: int = 200,
+    starts_tried: int = 4,
 ) -> DataFrame:
     """Truck routes that move, per network and night, as many bikes as are both spare and wanted.
 
@@ -67,7 +93,8 @@ def plan_routes(
         chords = np.linalg.norm(points[:, None] - points, axis=2)
         diameter = 2 * geo.EARTH_RADIUS_M
         metres = diameter * np.arcsin(np.minimum(chords / diameter, 1))
-        stops, loaded = plan_tour(metres, stations["surplus"].to_numpy(), truck_capacity)
+        surplus = stations["surplus"].to_numpy()
+        stops, loaded = plan_tour(metres, surplus, truck_capacity, starts_tried)
         visited = stations.take(stops)
         return pa.table(
             {
@@ -141,8 +168,17 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_imbalances(find_imbalances(readings(morning), stations))
 
 
-def rebalancing_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each network's nightly truck routes, planned on the last readings before 02:00."""
-    night = inputs.raw_status(spark, data_dir).where("hour IN ('00', '01')")
-    stock = latest(readings(night), ["station_id", "date"], ["slot_no"])
-    return plan_routes(find_imbalances(stock, located_stations(inputs.raw_info(spark, data_dir))))
+def rebalancing_routes(
+    spark: SparkSession,
+    data_dir: str,
+    truck_capacity: int = 24,
+    bikes_per_route: int = 200,
+    starts_tried: int = 4,
+) -> DataFrame:
+    """Each network's nightly truck routes, planned on the last readings before 02:00.
+
+    A night's work is cut into routes of at most `bikes_per_route`, and each is the shortest of
+    `starts_tried` tours. These limits shape the routes, but leave no bike unmoved.
+    """
+    raw = inputs.raw_status(spark, data_dir), inputs.raw_info(spark, data_dir)
+    return plan_routes(find_nightly_imbalances(*raw), truck_capacity, bikes_per_route, starts_tried)

@@ -4,20 +4,20 @@ import numpy as np
 
 # Halting costs about as much as driving this far, which keeps trucks from chasing single bikes.
 _STOP_COST_M = 100.0
-_STARTS_TRIED = 4
 
 
 def plan_tour(
-    metres: np.ndarray, surplus: np.ndarray, capacity: int
+    metres: np.ndarray, surplus: np.ndarray, capacity: int, starts_tried: int = 4
 ) -> tuple[np.ndarray, np.ndarray]:
     """The stations to visit, by index, and the bikes to load (or unload, if negative) at each.
 
-    The best of a few greedy tours, begun at the most outlying donors, is shortened by 2-opt.
+    The best of `starts_tried` greedy tours, begun at the most outlying donors, is shortened by
+    2-opt.
     """
     donors = np.flatnonzero(surplus > 0)
     if not len(donors) or not (surplus < 0).any():
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    starts = donors[np.argsort(-metres[donors].sum(axis=1), kind="stable")][:_STARTS_TRIED]
+    starts = donors[np.argsort(-metres[donors].sum(axis=1), kind="stable")][:starts_tried]
     tours = (_greedy_tour(metres, surplus, capacity, start) for start in starts)
     stops, loaded = min(tours, key=lambda tour: metres[tour[0][:-1], tour[0][1:]].sum())
     return _shortened(metres, stops, loaded, capacity)

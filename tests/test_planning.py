@@ -10,7 +10,16 @@ from dockstats.operators.status import readings
 from dockstats.plans.planning.demand import estimate_lost_demand, lost_demand_estimate
 from dockstats.plans.planning.rebalancing import find_imbalances, plan_routes, rebalancing_routes
 from dockstats.plans.planning.tours import plan_tour
-from tests.builders import info_row, raw_info, raw_status, series, status_row, values
+from tests.builders import (
+    info_row,
+    north,
+    raw_info,
+    raw_status,
+    series,
+    status_row,
+    values,
+    write_data_dir,
+)
 from tests.compare import run_sql
 
 
@@ -31,17 +40,43 @@ def assert_drivable(stops, stations, capacity: int) -> None:
 
 
 def test_nightly_routes_are_drivable_and_move_every_bike_they_can(spark, any_dir):
-    stations = """SELECT r.feed_id, r.date, station_id, trunc((bikes - docks) / 2) AS surplus
+    stations = """SELECT feed_id, night AS date, station_id, trunc((bikes - docks) / 2) AS surplus
         FROM (
-            FROM readings WHERE hour < 2
-            QUALIFY slot = max(slot) OVER (PARTITION BY station_id, date)
-        ) AS r JOIN located_stations USING (station_id)
-        WHERE usable AND bikes + docks >= 2 AND (bikes >= 3 * docks OR docks >= 3 * bikes)"""
+            SELECT DISTINCT ON (feed_id, station_id, night) *, date + (hour >= 2)::INT AS night
+            FROM observations ORDER BY slot DESC, captured_at DESC, capture_id DESC, entry_no DESC
+        ) JOIN (
+            SELECT DISTINCT ON (feed_id, station_id) feed_id, station_id, lat, lon
+            FROM typed_info ORDER BY captured_at DESC, capture_id DESC, entry_no DESC
+        ) USING (feed_id, station_id)
+        WHERE usable AND bikes + docks >= 2 AND (bikes >= 3 * docks OR docks >= 3 * bikes)
+            AND abs(lat) <= 90 AND abs(lon) <= 180 AND NOT (lat = 0 AND lon = 0)"""
     stops = rebalancing_routes(spark, any_dir).toArrow().to_pandas()
     assert len(stops) > 0
     assert_drivable(stops, run_sql(any_dir, stations).to_pandas(), capacity=24)
 
 
+def test_a_truck_stays_in_its_network_and_goes_by_the_last_reading_before_two(spark, tmp_path):
+    # Both networks call a station 1000. The second lies 50 km away, and is listed last.
+    places = [(1, 1000, 0), (1, 11, 300), (2, 1000, 50_000), (2, 22, 50_400)]
+    info = [info_row(station, feed_id=network, lat=north(m)) for network, station, m in places]
+    readings_before = [
+        status_row(1000, "2023-04-02 01:50", 10, 0),
+        status_row(11, "2023-04-01 12:00", 10, 0),
+        status_row(11, "2023-04-01 23:50", 0, 10),
+        status_row(1000, "2023-04-02 01:50", 0, 6, feed_id=2),
+        status_row(22, "2023-04-02 00:00", 10, 0, feed_id=2),
+    ]
+    too_late = status_row(11, "2023-04-02 02:00", 5, 5)
+    data_dir = write_data_dir(tmp_path, raw_info=info, raw_status=[*readings_before, too_late])
+    stops = rebalancing_routes(spark, data_dir)
+    assert values(stops, "feed_id", "stop_no", "station_id", "bikes_loaded", "round(leg_m)") == [
+        (1, 1, 1000, 5, 0),
+        (1, 2, 11, -5, 300),
+        (2, 1, 22, 3, 0),
+        (2, 2, 1000, -3, 400),
+    ]
+
+
 @pytest.mark.parametrize("donor_share", [0.5, 0.9, 0.05])
 def test_a_large_network_is_cut_into_short_routes_without_losing_a_move(donor_share):
     random = np.random.default_rng(2)
@@ -94,6 +129,22 @@ def test_lost_demand_is_close_to_the_demand_that_was_really_turned_away():
     assert found == pytest.approx((turned_away[-1], turned_away[1]), rel=0.25)
 
 
+def test_a_dock_that_would_save_both_a_return_and_a_rental_counts_once():
+    # Station 1 is full for ten slots and empty for ten, and its lost rentals would have taken the
+    # bikes of its lost returns. Each kind of demand showed in 2 of the 10 slots that allowed it.
+    lost = 4 * (2 + 3 * 0.2) / (2 + 3) + 5 * 0.2 + (3 * 0.2) / (4 + 3)
+    filling = series(1, "2023-04-03 08:00", [0, 1, 2, 2, 2, 2, None, *[2] * 5], capacity=2)
+    draining = series(1, "2023-04-03 12:00", [2, 1, 0, 0, 0, 0, None, *[0] * 5], capacity=2)
+    # Station 2 has docks to spare for all the bikes that it lacked.
+    roomy = series(2, "2023-04-03 12:00", [2, 1, 0, 0, 0, 0], capacity=10)
+    rows = readings(raw_status(*filling, *draining, *roomy))
+    found = estimate_lost_demand(rows, current_stations(raw_info()))
+    assert values(found, "station_id", "lost_rentals", "lost_returns", "extra_docks") == [
+        pytest.approx((1, lost, lost, round(lost))),
+        (2, 4.0, 0.0, 0),
+    ]
+
+
 def test_demand_is_lost_only_during_stockouts(spark, any_dir):
     rows = lost_demand_estimate(spark, any_dir).toArrow().to_pandas()
     assert len(rows) == run_sql(any_dir, "SELECT DISTINCT station_id FROM readings").num_rows
