@@ -61,8 +61,8 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     for seed in range(_MAX_STARTS):
         model = KMeans(k=possible, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means left one of {possible} clusters empty in {_MAX_STARTS} starts")
 
 
 def station_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

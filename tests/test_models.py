@@ -162,6 +162,14 @@ def test_few_distinct_profiles_each_get_a_cluster(levels):
     assert values(found, "station_id", "cluster_id", "distance") == expected
 
 
+def test_too_few_clusters_are_an_error(monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_STARTS", 1)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [2, 0])
+    rows = [status_row(n, f"2023-04-03 {hour:02}:00", n) for n in (1, 2) for hour in range(24)]
+    with pytest.raises(RuntimeError, match="left one of 2 clusters empty"):
+        clustering.cluster_profiles(clustering.weekday_profiles(raw_status(*rows)))
+
+
 def test_effects_equal_a_plain_least_squares_fit(spark, any_dir):
     design = """SELECT 1 AS intercept, capacity, is_charging_station AS charging, weekend,
             h.date >= '2023-04-03' AS after, charging AND after AS charging_after,
