@@ -39,6 +39,11 @@ def periods_of(day: date) -> dict[str, list[date]]:
     }
 
 
+def wall_clock(zone: str = NETWORK_ZONE) -> datetime:
+    """What the clocks of a zone show now."""
+    return datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
+
+
 def yesterday(now: datetime | None = None, zone: str = NETWORK_ZONE) -> date:
     """The day before `now`, which defaults to the present time in the networks' zone."""
-    return (now or datetime.now(ZoneInfo(zone))).date() - timedelta(days=1)
+    return (now or wall_clock(zone)).date() - timedelta(days=1)

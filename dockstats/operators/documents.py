@@ -17,6 +17,7 @@ from dockstats import schemas
 from dockstats.functions import clock, stock
 from dockstats.operators.ranking import latest
 from dockstats.operators.skew import spread
+from dockstats.session import JSON_SETTINGS, with_defaults
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,10 @@ def parsed(documents: DataFrame) -> DataFrame:
     """Add the `parsed` payload that `station_list` reads.
 
     A key repeated within an object is legal JSON whose last value counts. Spark accepts that only
-    under a session setting, which this turns on.
+    under a session setting, which `build_session` makes. It is filled in here for other sessions,
+    but a value that the caller has set is left alone.
     """
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    with_defaults(documents.sparkSession, JSON_SETTINGS)
     wrapped = F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]'))
     return _evaluated_once(spread(documents), "parsed", F.try_parse_json(wrapped))
 
@@ -92,9 +94,10 @@ def station_list(entry_type: str) -> Column:
 def judged(documents: DataFrame, feed: Feed) -> DataFrame:
     """Give every document a `verdict` under its feed's layout.
 
-    The verdict is the first that applies of 'not_json', 'no_stations', 'missing_key', 'wrong_type'
-    and 'ok'. `entries` is the length of the station list. An accepted document trades its `payload`
-    for the typed `stations`; a rejected one keeps it for the quarantine.
+    The verdict is the first that applies of 'unreadable_name' (no network or capture time),
+    'not_json', 'no_stations', 'missing_key', 'wrong_type' and 'ok'. `entries` is the length of the
+    station list. An accepted document trades its `payload` for the typed `stations`; a rejected one
+    keeps it for the quarantine.
     """
     listed, layout = F.col("listed"), T.ArrayType(feed.entry)
     required = [name for name in feed.entry.names if name not in feed.optional_keys]
@@ -106,7 +109,8 @@ def judged(documents: DataFrame, feed: Feed) -> DataFrame:
     kinds = F.schema_of_variant(F.to_variant_object(listed))
     fits = _is_complete(listed, layout, feed.optional_keys) & kinds.rlike(f"^{_pattern(layout)}$")
     verdict = (
-        F.when(~F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(_END_MARK), "not_json")
+        F.when(F.expr("feed_id IS NULL OR captured_at IS NULL"), "unreadable_name")
+        .when(~F.try_variant_get("parsed", "$[1]", "string").eqNullSafe(_END_MARK), "not_json")
         .when(listed.isNull(), "no_stations")
         .when(fits, "ok")
         .when(F.exists(station_list("map<string,variant>"), lacks_key), "missing_key")

@@ -1,7 +1,8 @@
 """Keeping work spread over tasks when the input is not."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +56,25 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
         return rows
     return rows.repartition(cores)
+
+
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, so that a flood of them never reaches a shuffle.
+
+    This is the partial step that deduplication lacks in a stream. Other copies remain.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all that rows are computed from is no larger than one shuffle partition should be."""
+    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return size <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)

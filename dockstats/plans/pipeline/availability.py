@@ -13,7 +13,7 @@ from dockstats.operators.status import observations
 from dockstats.plans.pipeline.ingest import ingest, stored_snapshots
 from dockstats.session import run_together
 from dockstats.sources import inputs
-from dockstats.sources.snapshots import dated
+from dockstats.sources.snapshots import BULK_GRAIN, dated
 from dockstats.sources.tables import TableSpec, Warehouse
 
 AVAILABILITY = TableSpec(
@@ -59,13 +59,20 @@ def build_from_documents(
     days: Days = None,
     grain: str | None = None,
 ) -> None:
-    """Ingest both feeds, then rebuild availability from the snapshots stored by then."""
+    """Ingest both feeds, then rebuild availability from the snapshots stored by then.
+
+    Documents that were captured before the first of the days cannot bear on them, and are not read.
+    """
+    recent = F.lit(True)
+    if days is not None:
+        midnight = f"TIMESTAMP_NTZ '{day_list(days)[0]}'"
+        recent = F.expr(f"captured_at >= {midnight} - INTERVAL {clock.SLOT_MINUTES} MINUTES")
     run_together(
         warehouse.spark,
-        lambda: ingest(status_documents, STATUS, warehouse, grain),
-        lambda: ingest(info_documents, INFO, warehouse, grain),
+        lambda: ingest(status_documents.where(recent), STATUS, warehouse, grain),
+        lambda: ingest(info_documents.where(recent), INFO, warehouse, grain),
     )
-    raw_status, raw_info = (stored_snapshots(warehouse, feed) for feed in (STATUS, INFO))
+    raw_status, raw_info = (stored_snapshots(warehouse, feed, days) for feed in (STATUS, INFO))
     build_availability(raw_status, raw_info, warehouse, days)
 
 
@@ -125,7 +132,7 @@ def feeds_to_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly availability table, built in one run from the documents of both feeds."""
     warehouse = Warehouse.scratch(spark)
     landed = inputs.status_feed(spark, data_dir), inputs.info_feed(spark, data_dir)
-    build_from_documents(*landed, warehouse)
+    build_from_documents(*landed, warehouse, grain=BULK_GRAIN)
     return warehouse.table(AVAILABILITY).read()
 
 

@@ -47,7 +47,7 @@ def backfill(
     Running it again under the same `name` resumes, and under a new name starts over. `should_stop`
     is asked after each 'staged' or 'built' step, for instance to leave a maintenance window.
     """
-    progress = warehouse.table(PROGRESS)
+    progress = warehouse.table(PROGRESS).for_update()
     recorded = progress.read().where(F.col("backfill") == name).select("step", "date")
     done = {tuple(row) for row in recorded.collect()}
     in_range = raw_status.where(F.col("date").between(first.isoformat(), last.isoformat()))
@@ -87,7 +87,7 @@ def _build_from_staged(raw_info: DataFrame, warehouse: Warehouse, days: list[dat
     details = typed_info(filed_under(raw_info, days)).withColumn(
         "date", clock.key_day(F.col("snapshot_key"))
     )
-    hours = station_hours(warehouse.table(STAGED_STATUS).read(days))
+    hours = station_hours(warehouse.read(STAGED_STATUS, days))
     rows = availability_rows(hours, details, ["station_id", "date"])
     warehouse.table(AVAILABILITY).replace_partitions(rows, days)
 

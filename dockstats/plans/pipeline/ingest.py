@@ -2,11 +2,13 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats import schemas
+from dockstats.days import Days
 from dockstats.operators import documents
 from dockstats.operators.documents import INFO, STATUS, Feed
 from dockstats.session import cached, run_together
@@ -28,10 +30,11 @@ def snapshot_store(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(snapshots.store_spec(f"raw_{feed.kind}", feed.raw_schema))
 
 
-def stored_snapshots(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The raw rows of a feed's store."""
-    rows = snapshot_store(warehouse, feed).read()
-    return snapshots.without_placeholders(rows).select(feed.raw_schema.names)
+def stored_snapshots(warehouse: Warehouse, feed: Feed, days: Days = None) -> DataFrame:
+    """The raw rows of a feed's store: all, or those of some dates."""
+    path = snapshot_store(warehouse, feed).location.path
+    rows = snapshots.read_dates(warehouse.spark, path, feed.raw_schema, days)
+    return rows.select(feed.raw_schema.names)
 
 
 def quarantine(warehouse: Warehouse, feed: Feed) -> Table:
@@ -74,13 +77,22 @@ def ingest(
     A snapshot is only ever replaced whole, and only by a more recent capture, so documents may come
     in any order and any number of times. Returns the `action` taken for each offered snapshot.
     """
-    store = snapshot_store(warehouse, feed)
+    offer = partial(store_winners, feed=feed, warehouse=warehouse, grain=grain, recency=recency)
+    return screen(documents.judged(landed, feed), feed, warehouse, offer)
 
-    def offer(judged: DataFrame) -> DataFrame:
-        offers = snapshots.with_folder(documents.winning_snapshots(judged, feed), store, grain)
-        return snapshots.offer_snapshots(store, offers, recency=recency)
 
-    return screen(documents.judged(landed, feed), feed, warehouse, offer)
+def store_winners(
+    judged: DataFrame,
+    feed: Feed,
+    warehouse: Warehouse,
+    grain: str | None = None,
+    recency: Sequence[str] = ("captured_at", "capture_id"),
+) -> DataFrame:
+    """The part of `ingest` that follows the judging."""
+    store, winners = snapshot_store(warehouse, feed), documents.winning_snapshots(judged, feed)
+    stamps = documents.stamped(judged.where(documents.is_accepted()), feed)
+    offers = snapshots.prepare_filing(winners, store, grain, stamps)
+    return snapshots.offer_snapshots(store, offers, recency=recency)
 
 
 def ingest_files(
@@ -97,16 +109,7 @@ def adopt_snapshots(
 ) -> None:
     """Start a store from snapshots that were flattened elsewhere, taking them as they are."""
     store = snapshot_store(warehouse, feed)
-    store.overwrite(snapshots.with_folder(raw, store, grain))
-
-
-def import_snapshots(
-    raw: DataFrame, feed: Feed, warehouse: Warehouse, grain: str | None = None
-) -> None:
-    """Add flat snapshots, one capture per key, to a store; more recent stored ones stay."""
-    store = snapshot_store(warehouse, feed)
-    offers = snapshots.with_folder(raw, store, grain)
-    snapshots.offer_snapshots(store, offers, recency=["captured_at"])
+    store.overwrite(snapshots.prepare_filing(raw, store, grain))
 
 
 def merge_documents(landed: DataFrame, warehouse: Warehouse, grain: str | None = None) -> DataFrame:
@@ -138,7 +141,7 @@ def merge_documents(landed: DataFrame, warehouse: Warehouse, grain: str | None =
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status documents as raw snapshots, one per network and ten-minute slot."""
     source = inputs.table_path(spark, data_dir, "status_feed")
-    return ingest_files(spark, source, Warehouse.scratch(spark).root, STATUS)
+    return ingest_files(spark, source, Warehouse.scratch(spark).root, STATUS, snapshots.BULK_GRAIN)
 
 
 def ingest_info(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,5 +153,5 @@ def ingest_info(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """What newly landed status documents insert into, replace in and leave of the raw snapshots."""
     warehouse = Warehouse.scratch(spark)
-    adopt_snapshots(inputs.raw_status(spark, data_dir), STATUS, warehouse)
+    adopt_snapshots(inputs.raw_status(spark, data_dir), STATUS, warehouse, snapshots.BULK_GRAIN)
     return merge_documents(inputs.status_feed(spark, data_dir), warehouse)

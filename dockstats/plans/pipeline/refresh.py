@@ -2,17 +2,21 @@
 
 import logging
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockstats.days import yesterday
+from dockstats.days import Days, day_list, yesterday
+from dockstats.functions import text
 from dockstats.operators.hourly import availability_rows, station_hours
 from dockstats.plans.pipeline import staging
 from dockstats.plans.pipeline.availability import AVAILABILITY
 from dockstats.session import run_together
 from dockstats.sources import inputs
+from dockstats.sources.scratch import materialize
 from dockstats.sources.snapshots import filed_under
-from dockstats.sources.tables import Table, Warehouse
+from dockstats.sources.tables import Namespace, Table, Warehouse, scratch_namespace
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +28,33 @@ def create_core_tables(warehouse: Warehouse) -> list[Table]:
     return [warehouse.table(spec) for spec in CORE_TABLES]
 
 
-def build_from_staged(warehouse: Warehouse, day: date) -> None:
-    """Rebuild a day's availability from its staged status and the dimension as it stands."""
-    status, dimension, availability = create_core_tables(warehouse)
-    rows = availability_rows(station_hours(status.read([day])), dimension.read(), ["station_id"])
-    availability.replace_partitions(rows, [day])
+def build_from_staged(warehouse: Warehouse, days: Days) -> None:
+    """Rebuild days of availability from their staged status and the dimension as it stands.
+
+    In a `Namespace`, the staged tables are found by their names alone, wherever they are stored.
+    """
+    hours = station_hours(warehouse.read(staging.STAGED_STATUS, day_list(days)))
+    rows = availability_rows(hours, warehouse.read(staging.STAGED_INFO), ["station_id"])
+    warehouse.table(AVAILABILITY).replace_partitions(rows, day_list(days))
+
+
+def audit_catalog(namespace: Namespace) -> DataFrame:
+    """Control totals of the core tables by date, and their layout, as a user of the catalog sees it."""
+    spark, totals = namespace.spark, []
+    for spec, summed in zip(CORE_TABLES, ("num_bikes_available", "capacity", "avg_bikes_available")):
+        columns = spark.catalog.listColumns(namespace.name_of(spec))
+        partitioned_by = ", ".join(column.name for column in columns if column.isPartition)
+        by_date = namespace.read(spec).groupBy(F.lit(spec.name).alias("table_name"), "date")
+        totals.append(
+            by_date.agg(
+                F.count("*").alias("row_count"),
+                F.count_distinct("station_id").alias("stations"),
+                F.zeroifnull(F.sum(F.col(summed).cast("double"))).alias("total"),
+                F.lit(len(columns)).alias("column_count"),
+                F.lit(partitioned_by or None).cast("string").alias("partitioned_by"),
+            )
+        )
+    return reduce(DataFrame.union, totals)
 
 
 def refresh(
@@ -73,3 +99,18 @@ def daily_refresh(
     refresh(*raw, warehouse, now=night)
     refresh(*raw, warehouse, now=night)
     return warehouse.table(AVAILABILITY).read()
+
+
+def rebuild_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the core tables in a catalog, with availability built from them by name."""
+    raw_status, raw_info = inputs.raw_status(spark, data_dir), inputs.raw_info(spark, data_dir)
+    last_day = raw_info.select(text.to_date(F.max("date"))).first()[0]
+    with scratch_namespace(spark) as namespace:
+        create_core_tables(namespace)
+        run_together(
+            spark,
+            lambda: staging.load_status(raw_status, namespace),
+            lambda: staging.write_info(filed_under(raw_info, last_day), namespace),
+        )
+        build_from_staged(namespace, days=None)
+        return materialize(audit_catalog(namespace))

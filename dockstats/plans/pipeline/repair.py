@@ -43,7 +43,7 @@ def repair(raw_status: DataFrame, warehouse: Warehouse, among: Days = None) -> D
 
     A daily run need only look `among` the last few days, since files are seldom later than that.
     """
-    table = warehouse.table(HOURLY_STATUS)
+    table = warehouse.table(HOURLY_STATUS).for_update()
     # Struct keys match when their fields are both null, as the group without an id must.
     station_hour = F.struct("station_id", "period_start").alias("station_hour")
     late_rows = dated(raw_status, among).where(missed_nightly_run())

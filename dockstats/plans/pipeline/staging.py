@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats import schemas
@@ -13,7 +13,7 @@ from dockstats.operators.stations import typed_info
 from dockstats.operators.status import typed_keys
 from dockstats.session import run_together
 from dockstats.sources import inputs
-from dockstats.sources.snapshots import filed_under
+from dockstats.sources.snapshots import filed_under, is_filed_right
 from dockstats.sources.tables import TableSpec, Warehouse
 
 STAGED_STATUS = TableSpec(
@@ -33,17 +33,11 @@ def require_snapshots(raw: DataFrame, days: Days, kind: str) -> None:
     """Fail unless every one of the days has a snapshot filed under it."""
     if days is None:
         return
-    prefixes = filed_under(raw, days).select(F.substring("snapshot_key", 1, 8).alias("prefix"))
-    found = {row[0] for row in prefixes.distinct().select(clock.key_day(F.col("prefix"))).collect()}
-    if missing := [str(day) for day in day_list(days) if day not in found]:
+    # Each look ends at the first row that it finds.
+    if missing := [str(day) for day in day_list(days) if filed_under(raw, day).isEmpty()]:
         raise MissingSnapshotsError(f"no {kind} snapshots for {', '.join(missing)}")
 
 
-def is_filed_right() -> Column:
-    """Whether a raw row's snapshot key starts with the row's own date."""
-    return F.col("snapshot_key").startswith(clock.day_key(F.col("date")))
-
-
 def type_status(raw_status: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
     """Raw status rows in the staged columns; `last_reported_datetime` is the time in `zone`."""
     reported = clock.plausible_epoch(F.col("last_reported"))

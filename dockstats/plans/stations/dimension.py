@@ -35,7 +35,7 @@ def apply_documents(landed: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns the whole dimension with an `action`: 'inserted', 'updated' or 'unchanged'.
     """
-    table = warehouse.table(STATIONS)
+    table = warehouse.table(STATIONS).for_update()
     details = F.struct(*schemas.STATION_DETAILS)
     action = (
         F.when(F.col("stored_at").isNull(), "inserted")

@@ -59,7 +59,7 @@ def derive_versions(station_days: DataFrame) -> DataFrame:
 
 def merge_history(raw_info: DataFrame, warehouse: Warehouse, days: Days = None) -> None:
     """Merge information rows of any days into the history, with the result of a full build."""
-    table = warehouse.table(HISTORY)
+    table = warehouse.table(HISTORY).for_update()
     columns = ["station_id", *schemas.STATION_DETAILS]
     new_rows = identified(typed_info(dated(raw_info, days))).select(*columns, *_SIGHTING.names)
     known_rows = (

@@ -7,28 +7,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats.days import PRICE_CHANGE
+from dockstats.operators.documents import INFO, STATUS, Feed
 from dockstats.operators.stations import current_stations
 from dockstats.plans.pipeline import staging
-from dockstats.plans.pipeline.ingest import ingest_info, ingest_status
+from dockstats.plans.pipeline.ingest import ingest, snapshot_store
 from dockstats.plans.pipeline.refresh import create_core_tables, refresh
 from dockstats.plans.pipeline.repair import missed_nightly_run
 from dockstats.sources import inputs
+from dockstats.sources.snapshots import BULK_GRAIN, is_filed_right
 from dockstats.sources.tables import Warehouse
 
 
-def _list_snapshots(raw: DataFrame) -> DataFrame:
+def _land(landed: DataFrame, feed: Feed) -> DataFrame:
+    """Ingest documents and list the stored snapshots, also those that have no entries."""
+    warehouse = Warehouse.scratch(landed.sparkSession)
+    ingest(landed, feed, warehouse, BULK_GRAIN)
+    stored = snapshot_store(warehouse, feed).read()
     snapshot = ["feed_id", "snapshot_key", "capture_id", "captured_at"]
-    return raw.groupBy(snapshot).agg(F.count("*").alias("entries"))
+    return stored.groupBy(snapshot).agg(F.count("entry_no").alias("entries"))
 
 
 def land_status_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status snapshots that ingest stores, each with the capture that won it."""
-    return _list_snapshots(ingest_status(spark, data_dir))
+    return _land(inputs.status_feed(spark, data_dir), STATUS)
 
 
 def land_info_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The information snapshots that ingest stores, each with the capture that won it."""
-    return _list_snapshots(ingest_info(spark, data_dir))
+    return _land(inputs.info_feed(spark, data_dir), INFO)
 
 
 def ensure_tables(spark: SparkSession, data_dir: str, day: date = PRICE_CHANGE) -> DataFrame:
@@ -51,7 +57,7 @@ def ensure_tables(spark: SparkSession, data_dir: str, day: date = PRICE_CHANGE)
 def append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed status after appending what the nightly runs saw, and then what came later."""
     table = Warehouse.scratch(spark).table(staging.STAGED_STATUS)
-    raw_status = inputs.raw_status(spark, data_dir).where(staging.is_filed_right())
+    raw_status = inputs.raw_status(spark, data_dir).where(is_filed_right())
     for delivery in (~missed_nightly_run(), missed_nightly_run()):
         table.append(staging.type_status(raw_status.where(delivery)))
     return table.read()

@@ -57,6 +57,10 @@ LANDED_DOCUMENTS = declare(
     payload=STRING,
 )
 
+ARCHIVED_FILES = declare(
+    file_id=LONG, feed_id=LONG, file_name=STRING, written_at=WALL_CLOCK, content=BINARY
+)
+
 REFRESH_REQUESTS = declare(request_id=LONG, requested_at=WALL_CLOCK, target_date=STRING)
 
 STATION_STATE = dict(

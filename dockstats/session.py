@@ -17,8 +17,12 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "500",
 }
 
-# Results depend on none of these, so any other session serves as well.
+# A key repeated within an object is legal JSON. Spark has no other switch for it than this one.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Results depend on no other of these, so any other session serves as well.
 DEFAULT_SETTINGS = {
+    **JSON_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.files.openCostInBytes": "512k",

@@ -1,36 +1,31 @@
 """Reading Parquet files whose schemas drifted apart as one data set."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockstats.schemas import types_of
+from dockstats.sources.files import reach_from_task
 from dockstats.sources.tables import SchemaMismatchError
 
 
 def read_merged(
-    spark: SparkSession,
-    paths: Sequence[str],
-    declared: T.StructType = T.StructType(),
-    names_like: str = "*",
-    from_file: Mapping[str, Column] | None = None,
+    spark: SparkSession, paths: Sequence[str], declared: T.StructType = T.StructType()
 ) -> DataFrame:
     """All rows under `paths`, with the union of their columns matched by name.
 
     Declared columns come first and keep their declared type; the others follow by name. Numbers of
     different types are reconciled, and a number that its column cannot hold becomes null. Any other
-    clash of types raises `SchemaMismatchError`. `names_like` is a glob that picks the files, and
-    `from_file` adds columns that may refer to a row's `_metadata`.
+    clash of types raises `SchemaMismatchError`.
     """
-    groups = [
-        group.withColumns(dict(from_file or {}))
-        for path in paths
-        for group in _mergeable_groups(spark, path, names_like)
-    ]
+    groups = [group for path in paths for group in _mergeable_groups(spark, path)]
     fixed = types_of(declared)
     found: dict[str, set[T.DataType]] = {name: {kind} for name, kind in fixed.items()}
     for group in groups:
@@ -41,37 +36,34 @@ def read_merged(
     return reduce(DataFrame.union, (_aligned(group, columns) for group in groups))
 
 
-def _mergeable_groups(spark: SparkSession, path: str, names_like: str) -> list[DataFrame]:
+def _mergeable_groups(spark: SparkSession, path: str) -> list[DataFrame]:
     """The files under a path as one scan, or as one scan per schema if their types clash."""
-    reader = spark.read.options(mergeSchema=True, pathGlobFilter=names_like)
-    if (whole := _try_merge(reader, [path])) is not None:
-        return [whole]
-    listing = spark.read.schema("unread int").parquet(path, pathGlobFilter=names_like)
-    by_schema: dict[str, list[str]] = {}
-    for schema, files in _halved(reader.option("basePath", path), sorted(listing.inputFiles())):
-        by_schema.setdefault(schema.toDDL(), []).extend(files)
-    return [reader.schema(schema).parquet(*files) for schema, files in by_schema.items()]
+    try:
+        return [spark.read.parquet(path, mergeSchema=True)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    return [spark.read.option("basePath", path).parquet(*files) for files in _by_schema(spark, path)]
 
 
-def _halved(reader: DataFrameReader, files: list[str]) -> Iterator[tuple[T.StructType, list[str]]]:
-    """Halve clashing files until Spark can merge the schemas within each part.
+def _by_schema(spark: SparkSession, path: str) -> Iterable[list[str]]:
+    """Sort files by their columns and types, from footers that the tasks of one job read.
 
-    Files are in name order, which is time order, so a change of loader costs few splits.
+    Their names are gathered, as they are by any scan that Spark plans over them.
     """
-    for half in (files[: len(files) // 2], files[len(files) // 2 :]):
-        if (merged := _try_merge(reader, half)) is None:
-            yield from _halved(reader, half)
-        else:
-            yield merged.schema, half
-
 
-def _try_merge(reader: DataFrameReader, paths: list[str]) -> DataFrame | None:
-    try:
-        return reader.parquet(*paths)
-    except Py4JJavaError as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        return None
+    @F.arrow_udf("string")
+    def layout_of(files: pa.Array) -> pa.Array:
+        places = (reach_from_task(unquote(name)) for name in files.to_pylist())
+        footers = (pq.read_metadata(name, filesystem=system) for system, name in places)
+        return pa.array([repr(sorted(map(repr, footer.schema))) for footer in footers], pa.string())
+
+    file = F.col("_metadata.file_path")
+    files = spark.read.load(path, "binaryFile").select(file, F.xxhash64(layout_of(file)))
+    groups: dict[int, list[str]] = {}
+    for name, layout in files.collect():
+        groups.setdefault(layout, []).append(unquote(name))
+    return groups.values()
 
 
 def _common_type(name: str, kinds: Iterable[T.DataType]) -> T.DataType:

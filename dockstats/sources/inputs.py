@@ -4,20 +4,28 @@ A *data folder* holds them by name, as `raw_status` or `raw_status.parquet`, eac
 a folder of them. A warehouse that ingest has written to is a data folder too.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dockstats import schemas
 from dockstats.days import NETWORK_ZONE, Days, day_list
 from dockstats.functions import clock
-from dockstats.sources.drift import read_merged
-from dockstats.sources.files import Location
+from dockstats.sources.files import Location, reach_from_task
 from dockstats.sources.snapshots import read_snapshots
 
 # How Spark reads response files: whole, from folders that may appear at any time.
 JSON_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 
+_NETWORK_FOLDER = r"/feed_id=(-?[0-9]+)/"
+_RESPONSE_NAME = (
+    r"/([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]{1,6})?)"
+    r"(?:~capture=(-?[0-9]+))?(~key=([^/]*))?\.json\z"
+)
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -47,6 +55,12 @@ def info_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, table_path(spark, data_dir, "info_feed"))
 
 
+def status_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An archive of flat status snapshots that is kept as a table, with a row for each file."""
+    path = table_path(spark, data_dir, "status_files")
+    return spark.read.schema(schemas.ARCHIVED_FILES).parquet(path)
+
+
 def refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly and manual requests to refresh a day."""
     path = table_path(spark, data_dir, "refresh_requests")
@@ -72,48 +86,82 @@ def arrived_on(landed: DataFrame, days: Days) -> DataFrame:
 
 
 def read_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
-    """Landed documents kept as one file per response: `feed_id=<id>/<yyyyMMddTHHmmss>.json`."""
+    """Landed documents kept as one file per response, but for empty files, which Spark skips."""
     return files_as_documents(spark.read.text(path, **JSON_FILE_OPTIONS), zone)
 
 
 def files_as_documents(files: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
-    """A file's name is the wall-clock time of its poll, and its modification time the arrival."""
-    name = F.col("_metadata.file_name")
-    landed = F.unix_seconds("_metadata.file_modification_time")
-    feed_id = F.regexp_extract("_metadata.file_path", r"/feed_id=(-?[0-9]+)/", 1).cast("bigint")
+    """Documents from files named `feed_id=<id>/<yyyyMMddTHHmmss>[~capture=<id>][~key=<name>].json`.
+
+    The time, which may have a fraction, is that of the poll, and a file's modification time is its
+    arrival. The key is a snapshot name given by hand, percent-encoded. A file that is named
+    otherwise has no capture time, and keeps its name as its key so that it can be found again.
+    """
+    path = _percent_decoded(F.col("_metadata.file_path")).alias("path")
+    landed = F.unix_seconds("_metadata.file_modification_time").alias("landed")
+    return _as_documents(files.select(path, landed, "value"), zone)
+
+
+def empty_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
+    """The response files without a single byte. Tasks find them by listing the networks' folders."""
+
+    def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            system, name = reach_from_task(folder)
+            found = [
+                {"path": file.path, "landed": file.mtime_ns // 10**9, "value": ""}
+                for file in system.get_file_info(FileSelector(name, recursive=True))
+                if file.size == 0 and file.extension == "json" and file.base_name[0] not in "._"
+            ]
+            yield from pa.Table.from_pylist(found).to_batches()
+
+    networks = [folder.path for folder in Location(spark, path).glob("feed_id=*")]
+    folders = spark.createDataFrame(pa.table({"folder": pa.array(networks, pa.string())}))
+    return _as_documents(folders.mapInArrow(list_empty, "path string, landed long, value string"), zone)
+
+
+def _as_documents(files: DataFrame, zone: str) -> DataFrame:
+    def part(group: int) -> Column:
+        return F.regexp_extract("path", _RESPONSE_NAME, group)
+
+    name, feed_id = F.substring_index("path", "/", -1), _network_of(F.col("path"))
+    time = F.format_string("%s-%s-%s %s:%s:%s", *map(part, range(1, 7))).try_cast("timestamp_ntz")
+    key = F.when(time.isNull() | feed_id.isNull(), name).when(part(8) != "", _percent_decoded(part(9)))
     return files.select(
-        F.xxhash64(feed_id, name).alias("capture_id"),
+        F.coalesce(part(7).try_cast("bigint"), F.xxhash64(feed_id, name)).alias("capture_id"),
         feed_id.alias("feed_id"),
-        F.to_timestamp_ntz(name, F.lit("yyyyMMdd'T'HHmmss'.json'")).alias("captured_at"),
-        clock.local_time(landed, zone).alias("arrived_at"),
-        F.lit(None).cast("string").alias("key_override"),
+        time.alias("captured_at"),
+        clock.local_time(F.col("landed"), zone).alias("arrived_at"),
+        key.alias("key_override"),
         F.col("value").alias("payload"),
     )
 
 
-def read_snapshot_files(
-    spark: SparkSession,
-    folder: str,
-    raw_schema: StructType,
-    feed_id: int,
-    days: Days = None,
-    zone: str = NETWORK_ZONE,
+def _network_of(path: Column) -> Column:
+    return F.regexp_extract(path, _NETWORK_FOLDER, 1).try_cast("bigint")
+
+
+def _percent_decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
+def read_archive(
+    spark: SparkSession, folder: str, feed_id: int, days: Days = None, zone: str = NETWORK_ZONE
 ) -> DataFrame:
-    """A network's archive of flat snapshots, one to a file: `<feed>_<snapshot key>.parquet`.
+    """The files of a folder of flat snapshots, all or those named after some days, with their bytes.
 
-    Simple pollers leave such files, with types that vary from one to the next and no record of the
-    capture. That record is derived from a file's name, its time and the stamp on its rows.
+    Files belong to the network `feed_id`, unless they lie in a folder named `feed_id=<id>`.
     """
-    name = F.col("_metadata.file_name")
-    stamp = "concat(date, ' ', hour, ':', minute)" if "hour" in raw_schema.names else "date"
-    provenance = {
-        "feed_id": F.lit(feed_id),
-        "capture_id": F.xxhash64(F.lit(feed_id), name),
-        "entry_no": F.col("_metadata.row_index"),
-        "captured_at": F.expr(stamp).cast("timestamp_ntz"),
-        "arrived_at": clock.local_time(F.unix_seconds("_metadata.file_modification_time"), zone),
-        "snapshot_key": F.regexp_extract(name, r"^[A-Za-z_]*_(.*)\.parquet$", 1),
-    }
-    wanted = "" if days is None else "{" + ",".join(f"{day:%Y%m%d}" for day in day_list(days)) + "}"
-    rows = read_merged(spark, [folder], raw_schema, f"*_{wanted}*.parquet", provenance)
-    return rows.select(raw_schema.names)
+    wanted = "" if days is None else "_{" + ",".join(f"{d:%Y%m%d}" for d in day_list(days)) + "}*"
+    files = spark.read.load(
+        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{wanted}"
+    )
+    name = F.substring_index("path", "/", -1)
+    network = F.coalesce(_network_of(F.col("path")), F.lit(feed_id))
+    return files.select(
+        F.xxhash64(network, name, "modificationTime").alias("file_id"),
+        network.alias("feed_id"),
+        name.alias("file_name"),
+        clock.local_time(F.unix_seconds("modificationTime"), zone).alias("written_at"),
+        "content",
+    )

@@ -3,6 +3,9 @@
 Snapshots of all networks share folders named after the start of their key, and lie in key order
 within files. A capture that lists no station is stored as one placeholder row without `entry_no`,
 so that an older capture arriving later still loses to it; readers here never show that row.
+
+A key may name another day than its rows' own. The store keeps an index of the folders that hold such
+*strays* of each date, so that all rows of a date are found without opening the other folders.
 """
 
 from collections.abc import Sequence
@@ -13,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from dockstats import schemas
 from dockstats.days import Days, day_list
+from dockstats.functions import clock, text
 from dockstats.session import cached
 from dockstats.sources.files import Location
 from dockstats.sources.scratch import materialize
@@ -28,6 +32,11 @@ FOLDER_GRAINS = {
     "slot": len("yyyyMMdd_HH-mm"),
 }
 
+# A history that is loaded in one go, and not poll by poll, has no use for small folders.
+BULK_GRAIN = "day"
+
+_STRAYS = "_strays"
+
 _DATED_PREFIX = r"^[0-9]{8}(_[0-9]{2}(-[0-9]{2})?)?"
 
 # A letter in front keeps Spark from reading folder names as numbers.
@@ -43,16 +52,41 @@ def store_spec(name: str, raw_schema: StructType) -> TableSpec:
 def with_folder(rows: DataFrame, store: Table, grain: str | None = None) -> DataFrame:
     """Add each row's folder in a store. Keys that start with no day share one.
 
-    The first write fixes the store's `grain`, by default at 'day'. Under another grain, stored
+    The first write fixes the store's `grain`, by default at 'hour'. Under another grain, stored
     snapshots would be looked for in the wrong folder and then doubled.
     """
-    kept = store.record_once("_grain", grain or "day")
+    kept = (store.location / "_grain").record_once(grain or "hour")
     if grain not in (None, kept):
         raise SchemaMismatchError(f"{store.location.path} has a folder per {kept}, not per {grain}")
     prefix = F.regexp_extract("snapshot_key", _DATED_PREFIX, 0).substr(1, FOLDER_GRAINS[kept])
     return rows.withColumn(FOLDER, F.concat(F.lit(_FOLDER_MARK), prefix))
 
 
+def prepare_filing(
+    rows: DataFrame, store: Table, grain: str | None = None, stamps: DataFrame | None = None
+) -> DataFrame:
+    """Give rows that are about to be stored their folder, and enter their strays in the index.
+
+    The index comes first, so that a write that is cut off can only leave it too full. `stamps` may
+    be a cheaper table that has every `date` and `snapshot_key` of the rows.
+    """
+    index = store.location / _STRAYS
+    if store.for_update().is_new():
+        index.make_folder()
+    if index.exists():
+        strays = (rows if stamps is None else stamps).where(~is_filed_right())
+        places = with_folder(strays, store, grain).select(text.to_exact_date(F.col("date")), FOLDER)
+        for day, folder in places.distinct().collect():
+            if day:
+                (index / f"{day}/{folder}").make_folder()
+    return with_folder(rows, store, grain)
+
+
+def is_filed_right() -> Column:
+    """Whether a raw row's snapshot key starts with the row's own date."""
+    return F.col("snapshot_key").startswith(clock.day_key(F.col("date")))
+
+
 def without_placeholders(rows: DataFrame) -> DataFrame:
     """The rows that stand for a station entry."""
     return rows.where(F.col("entry_no").isNotNull())
@@ -65,13 +99,31 @@ def read_snapshots(
 
     The other days' folders of a store are not even listed, so a long history costs nothing.
     """
-    reader, paths, location = spark.read.schema(raw_schema), [path], Location(spark, path)
-    if days is not None and is_table(location):
-        prefixes = ",".join(_key_prefixes(days))
-        paths = [folder.path for folder in location.glob(f"{FOLDER}={_FOLDER_MARK}{{{prefixes}}}*")]
-        reader = reader.option("basePath", path)
-    rows = filed_under(reader.parquet(*paths), days)
-    return without_placeholders(rows) if FOLDER in rows.columns else rows
+    store = Location(spark, path)
+    folders = None if days is None or not is_table(store) else _day_patterns(days)
+    return filed_under(_read_folders(store, raw_schema, folders), days)
+
+
+def read_dates(spark: SparkSession, path: str, raw_schema: StructType, days: Days) -> DataFrame:
+    """Like `read_snapshots`, but the rows whose own date is one of `days`, wherever they lie."""
+    store, folders = Location(spark, path), None
+    if days is not None and (store / _STRAYS).exists():
+        folders = [*_day_patterns(days), *_stray_folders(store / _STRAYS, days)]
+    return dated(_read_folders(store, raw_schema, folders), days)
+
+
+def _read_folders(store: Location, raw_schema: StructType, folders: list[str] | None) -> DataFrame:
+    reader, paths = store.spark.read.schema(raw_schema), {store.path}
+    if folders:
+        paths = {folder.path for folder in store.glob(f"{FOLDER}={{{','.join(folders)}}}")}
+        reader = reader.option("basePath", store.path)
+    rows = reader.parquet(*paths)
+    if FOLDER not in rows.columns:
+        return rows
+    if (index := store / _STRAYS).exists():
+        # The folder column remembers the index, so that `dated` can narrow the rows further.
+        rows = rows.withMetadata(FOLDER, {_STRAYS: index.path})
+    return without_placeholders(rows)
 
 
 def with_key(raw: DataFrame, snapshot_key: str) -> DataFrame:
@@ -85,30 +137,45 @@ def filed_under(raw: DataFrame, days: Days) -> DataFrame:
     """The snapshots whose key starts with one of the days, whatever their rows' dates."""
     if days is None:
         return raw
-    prefixes = _key_prefixes(days)
     if FOLDER in raw.columns:
-        raw = raw.where(_starts_with(F.col(FOLDER), [_FOLDER_MARK + day for day in prefixes]))
-    return raw.where(_starts_with(F.col("snapshot_key"), prefixes))
+        raw = raw.where(_in_folder_of(days))
+    return raw.where(_starts_with(F.col("snapshot_key"), _key_prefixes(days)))
 
 
 def dated(raw: DataFrame, days: Days) -> DataFrame:
     """The raw rows whose own date is one of the days, wherever they are filed."""
     if days is None:
         return raw
+    if FOLDER in raw.columns and (index := raw.schema[FOLDER].metadata.get(_STRAYS)):
+        strays = _stray_folders(Location(raw.sparkSession, index), days)
+        raw = raw.where(_in_folder_of(days) | F.col(FOLDER).isin(strays))
     return raw.where(F.col("date").isin([day.isoformat() for day in day_list(days)]))
 
 
+def _stray_folders(index: Location, days: Days) -> list[str]:
+    entries = index.glob(f"{{{','.join(map(str, day_list(days)))}}}/*") if day_list(days) else []
+    return sorted({entry.path.rpartition("/")[2] for entry in entries})
+
+
+def _in_folder_of(days: Days) -> Column:
+    return _starts_with(F.col(FOLDER), [_FOLDER_MARK + day for day in _key_prefixes(days)])
+
+
+def _day_patterns(days: Days) -> list[str]:
+    return [f"{_FOLDER_MARK}{day}*" for day in _key_prefixes(days)]
+
+
 def _key_prefixes(days: Days) -> list[str]:
     return [day.isoformat().replace("-", "") for day in day_list(days)]
 
 
-def _starts_with(text: Column, prefixes: Sequence[str]) -> Column:
-    """Whether text starts with one of some equally long prefixes, with bounds Parquet can use."""
+def _starts_with(name: Column, prefixes: Sequence[str]) -> Column:
+    """Whether a name starts with one of some equally long prefixes, with bounds Parquet can use."""
     if not prefixes:
         return F.lit(False)
     first, last = min(prefixes), max(prefixes)
     after_last = last[:-1] + chr(ord(last[-1]) + 1)
-    return (text >= first) & (text < after_last) & text.substr(1, len(first)).isin(prefixes)
+    return (name >= first) & (name < after_last) & name.substr(1, len(first)).isin(prefixes)
 
 
 def offer_snapshots(
@@ -124,7 +191,7 @@ def offer_snapshots(
     'inserted', 'replaced' or 'kept'.
     """
     key = list(key)
-    if table.is_new():
+    if table.for_update().is_new():
         table.replace_partitions(offers)
         return offers.select(*key, F.lit("inserted").alias("action")).distinct()
     with cached(offers):

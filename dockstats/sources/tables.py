@@ -2,12 +2,14 @@
 
 Every replacement is a dynamic partition overwrite: Spark writes the new files aside and swaps them
 in only after all tasks succeed, so a failed run keeps the old rows. The swap itself is not a
-transaction, so a table takes one writer at a time, and opening it mends a swap that was cut off.
+transaction, so a table takes one writer at a time, and the next one mends a swap that was cut off.
 """
 
+import json
 import logging
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockstats.functions.labels import id_band
+from dockstats.operators.skew import reads_little
 from dockstats.schemas import conform
 from dockstats.session import cached
 from dockstats.sources.files import Location, TemporaryFolder
@@ -52,7 +54,6 @@ class Table:
         self.location = Location(spark, path)
         self._partition_column = spec.partition_by or _WHOLE_COLUMN
         self._create_if_absent()
-        self._mend_interrupted_swap()
 
     def partitions(self) -> set[str]:
         """The stored partition values, as text."""
@@ -79,9 +80,25 @@ class Table:
         reader = self.spark.read.schema(self.spec.schema).option("basePath", self.location.path)
         return reader.parquet(*paths).select(self.spec.schema.names)
 
+    def for_update(self) -> "Table":
+        """This table, made whole for its writer, who calls this before reading what it will replace.
+
+        A writer killed after removing an old partition leaves the new one whole, but aside. Only a
+        writer may move it into place: to a reader, a live swap looks just the same.
+        """
+        for success_mark in self.location.glob(".spark-staging-*/_SUCCESS"):
+            aside = success_mark.parent()
+            for name in aside.names():
+                target = self.location / name
+                if name.startswith(f"{self._partition_column}=") and not target.exists():
+                    log.warning("restoring %s from an interrupted write", target.path)
+                    (aside / name).move_to(target)
+        return self
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to what is stored."""
-        self._write(self._dealt_to_files(rows), "append")
+        self.for_update()._write(self._dealt_to_files(rows), "append")
+        self._changed()
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Make `rows` the whole content of some partitions and leave the others alone.
@@ -95,15 +112,15 @@ class Table:
             rows = rows.withColumn(
                 name, F.when(F.col(name).isin(list(partitions)), F.col(name)).otherwise(stray)
             )
-        self._replace(rows, self._stored_among(partitions or ()))
+        self._replace(rows, self.for_update()._stored_among(partitions or ()))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._replace(rows, self.partitions())
+        self._replace(rows, self.for_update().partitions())
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that repeating the call adds nothing."""
-        if self.is_new():
+        if self.for_update().is_new():
             self.append(rows)
             return
         with cached(rows):
@@ -114,7 +131,7 @@ class Table:
 
         Only the partitions concerned are rewritten, so a key must always fall in the same one.
         """
-        if self.is_new():
+        if self.for_update().is_new():
             self.replace_partitions(rows)
             return
         with cached(rows):
@@ -131,6 +148,7 @@ class Table:
         """
         kept = conform(kept, self.spec.schema)
         self._write(kept.unionByName(self._dealt_to_files(added)), "overwrite")
+        self._changed()
 
     def draft(self) -> "Table":
         """An empty table like this one, hidden from its readers, to fill, check and `publish`."""
@@ -139,31 +157,28 @@ class Table:
 
     def publish(self, draft: "Table") -> None:
         """Take over a draft's partitions: new ones by renaming, stored ones by replacing."""
-        drafted, stored = draft.partitions(), self.partitions()
+        drafted, stored = draft.partitions(), self.for_update().partitions()
         if drafted & stored:
             self.replace_partitions(draft.read(drafted & stored))
         for value in drafted - stored:
             draft._folder(value).move_to(self._folder(value))
+        self._changed()
 
     def register(self, name: str) -> None:
-        """Make the table and its present partitions known to SQL under `name`."""
-        whole = "" if self.spec.partition_by else f", {_WHOLE_COLUMN} STRING"
-        path = self.location.qualified().replace("\\", "\\\\").replace("'", "\\'")
+        """Make the table and its present files known to SQL under `name`, with just its columns."""
+        partition_by = self.spec.partition_by
+        layout = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        folder = self.location if partition_by else self._folder(_WHOLE_VALUE)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self._columns_ddl()}{whole}) USING parquet "
-            f"PARTITIONED BY ({self._partition_column}) LOCATION '{path}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._columns_ddl()}) USING parquet "
+            f"{layout} LOCATION {_quoted(folder)}"
         )
-        self.spark.catalog.recoverPartitions(name)
-
-    def record_once(self, name: str, value: str) -> str:
-        """Keep a fact about the table beside its data, unless one is kept already; returns it."""
-        record = self.location / name
-        if record.exists():
-            return record.read_text()
-        unfinished = self.location / f"{name}-{uuid4().hex}"
-        unfinished.write_text(value)
-        unfinished.move_to(record)
-        return value
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
+    def _changed(self) -> None:
+        """Called after every finished write."""
 
     def _columns_ddl(self) -> str:
         return ", ".join(
@@ -173,19 +188,9 @@ class Table:
 
     def _create_if_absent(self) -> None:
         declared = f"({self._columns_ddl()}) PARTITIONED BY ({self._partition_column})"
-        if (stored := self.record_once(_DECLARATION, declared)) != declared:
+        if (stored := (self.location / _DECLARATION).record_once(declared)) != declared:
             raise SchemaMismatchError(f"{self.location.path} is {stored}, not {declared}")
 
-    def _mend_interrupted_swap(self) -> None:
-        """A writer killed after removing an old partition leaves the new one whole, but aside."""
-        for success_mark in self.location.glob(".spark-staging-*/_SUCCESS"):
-            aside = success_mark.parent()
-            for name in aside.names():
-                target = self.location / name
-                if name.startswith(f"{self._partition_column}=") and not target.exists():
-                    log.warning("restoring %s from an interrupted write", target.path)
-                    (aside / name).move_to(target)
-
     def _folder(self, value: str) -> Location:
         return self.location / f"{self._partition_column}={value}"
 
@@ -204,17 +209,19 @@ class Table:
         log.info("wrote %s (%s) in %.1f s", self.location.path, mode, time.monotonic() - started)
 
     def _dealt_to_files(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing merges small groups of rows into few files and splits up large ones."""
-        rows = conform(rows, self.spec.schema)
-        partition_by, cluster_by = self.spec.partition_by, self.spec.cluster_by
-        if partition_by is None:
-            dealt = rows.hint("rebalance", *cluster_by)
-            return dealt.withColumn(_WHOLE_COLUMN, F.lit(_WHOLE_VALUE))
-        if cluster_by[:1] != ("station_id",):
-            return rows.hint("rebalance", partition_by)
-        # A file gets neighbouring ids, as from a range shuffle but without its extra sampling pass.
-        band = F.zeroifnull(id_band(F.col("station_id").try_cast("int")))
-        return rows.withColumn("band", band).hint("rebalance", partition_by, "band").drop("band")
+        """Give each task a range of the clustering order, so that each file holds a narrow one."""
+        rows, partition = conform(rows, self.spec.schema), self._partition_column
+        if self.spec.partition_by is None:
+            rows = rows.withColumn(partition, F.lit(_WHOLE_VALUE))
+        if reads_little(rows):
+            # This makes about one file a partition, for which no ranges need to be sampled.
+            return rows.hint("rebalance", partition)
+        # The task that a row comes from breaks ties, so that even one flooding key is cut up.
+        return (
+            rows.withColumn("source_task", F.spark_partition_id())
+            .repartitionByRange(partition, *self.spec.cluster_by, "source_task")
+            .drop("source_task")
+        )
 
     def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
         folders = [self._folder(value) for value in outdated]
@@ -225,6 +232,23 @@ class Table:
             if old_file and (folder / old_file).exists():
                 nothing = self.read(()).drop(self._partition_column)
                 nothing.write.mode("overwrite").parquet(folder.path)
+        self._changed()
+
+
+class _NamedTable(Table):
+    """A table that keeps its entry in the catalog up to date."""
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, name: str):
+        super().__init__(spark, path, spec)
+        self._name = name
+        self._changed()
+
+    def _changed(self) -> None:
+        self.register(self._name)
+
+
+def _quoted(folder: Location) -> str:
+    return "'" + folder.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def is_table(location: Location) -> bool:
@@ -258,11 +282,58 @@ class Warehouse:
         """Open a table, creating it with its declared schema if it is absent."""
         table = self._opened.get(spec.name)
         if table is None or table.spec != spec:
-            table = self._opened[spec.name] = Table(self.spark, self.path(spec.name), spec)
+            table = self._opened[spec.name] = self._open(spec)
         return table
 
-    def register(self, database: str) -> None:
-        """Make the tables opened so far known to SQL, in a database of the session's catalog."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        for name, table in self._opened.items():
-            table.register(f"{database}.{name}")
+    def read(self, spec: TableSpec, partitions: Collection | None = None) -> DataFrame:
+        """The rows of a table that another job writes: all, or those of some partitions."""
+        return self.table(spec).read(partitions)
+
+    def _open(self, spec: TableSpec) -> Table:
+        return Table(self.spark, self.path(spec.name), spec)
+
+
+class Namespace(Warehouse):
+    """A database of the session's catalog as a warehouse; it is created if it is absent.
+
+    Tables are read by name and written where the catalog has them. One that the catalog lacks is
+    created under `root`, by default the database's own folder.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, root: str | None = None):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        super().__init__(spark, root or spark.catalog.getDatabase(database).locationUri)
+        self.database = database
+
+    def name_of(self, spec: TableSpec) -> str:
+        return f"{self.database}.{spec.name}"
+
+    def read(self, spec: TableSpec, partitions: Collection | None = None) -> DataFrame:
+        if not self.spark.catalog.tableExists(self.name_of(spec)):
+            self.table(spec)
+        rows = self.spark.table(self.name_of(spec)).select(spec.schema.names)
+        if partitions is None:
+            return rows
+        return rows.where(F.col(spec.partition_by).isin(list(partitions)))
+
+    def _open(self, spec: TableSpec) -> Table:
+        name, path = self.name_of(spec), self.path(spec.name)
+        if self.spark.catalog.tableExists(name):
+            facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]
+            path = json.loads(facts).get("location", "")
+            ending = "" if spec.partition_by else f"/{_WHOLE_COLUMN}={_WHOLE_VALUE}"
+            if not (path and path.endswith(ending)):
+                raise SchemaMismatchError(f"{name} can be read, but not safely replaced, from here")
+            path = path.removesuffix(ending)
+        return _NamedTable(self.spark, path, spec, name)
+
+
+@contextmanager
+def scratch_namespace(spark: SparkSession) -> Iterator[Namespace]:
+    """A new database in a scratch folder, for the length of a block."""
+    database, folder = f"dockstats_{uuid4().hex}", Location(spark, scratch_folder(spark))
+    spark.sql(f"CREATE DATABASE {database} LOCATION {_quoted(folder)}")
+    try:
+        yield Namespace(spark, database)
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")

@@ -23,6 +23,7 @@ INPUT_SCHEMAS = {
     "raw_status": schemas.RAW_STATUS,
     "raw_info": schemas.RAW_INFO,
     "refresh_requests": schemas.REFRESH_REQUESTS,
+    "status_files": schemas.ARCHIVED_FILES,
     "legacy_status": schemas.declare(
         **{
             name: schemas.DOUBLE if name == "last_reported" else kind

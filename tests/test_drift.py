@@ -3,9 +3,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockstats import schemas
+from dockstats.session import settings_applied
 from dockstats.sources.drift import read_merged
 from dockstats.sources.tables import SchemaMismatchError
 from tests.builders import values
+from tests.plans import counting_jobs
 
 
 def write_files(folder, *tables: dict) -> list[str]:
@@ -33,6 +35,16 @@ def test_one_folder_may_mix_columns_and_number_types(spark, tmp_path):
     ]
 
 
+def test_many_files_of_alternating_type_take_few_jobs(spark, tmp_path):
+    folder = tmp_path / "a 100% mix"
+    folder.mkdir()
+    write_files(folder, *({"seen": [n + 0.5 if n % 2 else n]} for n in range(1_000)))
+    declared = schemas.declare(seen=schemas.LONG)
+    with settings_applied(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "4"}):
+        rows, jobs = counting_jobs(lambda: read_merged(spark, [str(folder)], declared))
+    assert jobs <= 6 and values(rows, "seen") == list(range(1_000))
+
+
 def test_the_order_of_paths_does_not_matter(spark, tmp_path):
     paths = write_files(tmp_path, {"b": [1]}, {"b": [2.5], "a": [True]})
     for ordered in (paths, paths[::-1]):

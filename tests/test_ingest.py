@@ -16,6 +16,7 @@ from dockstats.plans.pipeline.ingest import (
     stored_snapshots,
 )
 from dockstats.plans.quality.documents import count_entry_keys
+from dockstats.plans.steps.storing import land_status_snapshots
 from dockstats.sources import inputs, snapshots
 from dockstats.sources.tables import SchemaMismatchError
 from tests.builders import (
@@ -29,6 +30,7 @@ from tests.builders import (
     status_entry,
     status_row,
     values,
+    write_data_dir,
 )
 from tests.plans import files_read
 
@@ -196,6 +198,25 @@ def test_documents_can_land_as_one_json_file_each(spark, warehouse, tmp_path):
     ]
 
 
+def test_by_default_replacing_a_slot_opens_no_file_of_another_hour(warehouse):
+    polls = [document(f"2023-04-02 {time}", status_entry(1)) for time in ("08:01", "09:01")]
+    ingest(landed(*polls), STATUS, warehouse)
+    (other_hour,) = (path for path in data_files(warehouse.root) if "_09" in path.parent.name)
+    # The file is spoilt on purpose: opening it would fail.
+    other_hour.write_text("unreadable")
+    ingest(landed(document("2023-04-02 08:02", status_entry(2))), STATUS, warehouse)
+    raw = inputs.raw_status(warehouse.spark, warehouse.root)
+    assert values(snapshots.with_key(raw, "20230402_08-00"), "station_id") == ["2"]
+    assert other_hour.read_text() == "unreadable"
+
+
+def test_a_winner_without_entries_is_listed_too(spark, tmp_path):
+    polls = [("08:01", [status_entry()]), ("08:02", []), ("08:11", [status_entry()] * 2)]
+    made = [document(f"2023-04-02 {time}", *entries) for time, entries in polls]
+    listed = land_status_snapshots(spark, write_data_dir(tmp_path, status_feed=made))
+    assert values(listed, "minute(captured_at)", "entries") == [(2, 0), (11, 2)]
+
+
 def test_a_repeated_key_counts_once_and_an_empty_entry_lacks_it():
     body = '{"data": {"stations": [{"a": 1, "a": null}, {}, 5]}}'
     keys = count_entry_keys(landed(document("2023-04-02 08:01", payload=body)), STATUS)

@@ -7,6 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from dockstats import schemas
+from dockstats.operators.stations import typed_info
 from dockstats.plans.pipeline import archive, backfill, repair, requests, staging
 from dockstats.plans.pipeline.availability import (
     AVAILABILITY,
@@ -15,10 +16,10 @@ from dockstats.plans.pipeline.availability import (
     build_rollups,
     roll_up,
 )
-from dockstats.plans.pipeline.refresh import CORE_TABLES, refresh
+from dockstats.plans.pipeline.refresh import CORE_TABLES, build_from_staged, refresh
 from dockstats.plans.pipeline.staging import SET_ASIDE, STAGED_INFO, STAGED_STATUS
 from dockstats.sources.scratch import materialize
-from dockstats.sources.tables import Table
+from dockstats.sources.tables import Table, scratch_namespace
 from tests.builders import (
     at,
     data_files,
@@ -83,6 +84,21 @@ def test_refresh_defaults_to_yesterday_and_a_past_day_rewinds_the_dimension(ware
     assert values(warehouse.table(AVAILABILITY).read(), "name") == ["Day 1", "Day 3"]
 
 
+def test_availability_is_built_from_staged_tables_known_only_by_name(spark, tmp_path):
+    status = staging.type_status(three_days()).write.partitionBy("date")
+    dimension = typed_info(raw_info(info_row(1, name="Quay"))).write
+    with scratch_namespace(spark) as namespace:
+        status.saveAsTable(namespace.name_of(STAGED_STATUS), "orc", path=str(tmp_path / "facts"))
+        dimension.saveAsTable(namespace.name_of(STAGED_INFO), path=str(tmp_path / "stations"))
+        # The first day's files are spoilt on purpose: opening one would fail.
+        for path in tmp_path.glob(f"facts/date={FIRST}/*.orc"):
+            path.write_text("unreadable")
+        for days in (SECOND, THIRD, THIRD):
+            build_from_staged(namespace, days)
+        built = values(spark.table(namespace.name_of(AVAILABILITY)), "date", "name")
+    assert built == [(SECOND, "Quay"), (THIRD, "Quay")]
+
+
 def test_building_some_dates_leaves_the_others_and_clears_an_emptied_one(warehouse):
     build_availability(three_days(), renamed_daily(), warehouse)
     corrected = three_days(bikes=9).where(f"date != '{FIRST}'")

@@ -10,8 +10,20 @@ from pyspark.sql import functions as F
 
 from dockstats import schemas
 from dockstats.session import settings_applied
-from dockstats.sources.scratch import materialize, scratch_folder, scratch_scope, shared_root
-from dockstats.sources.tables import SchemaMismatchError, TableSpec, Warehouse
+from dockstats.sources.scratch import (
+    Passes,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_root,
+)
+from dockstats.sources.tables import (
+    Namespace,
+    SchemaMismatchError,
+    TableSpec,
+    Warehouse,
+    scratch_namespace,
+)
 from tests.builders import data_files, frame, values
 
 MONDAY, TUESDAY = date(2023, 4, 3), date(2023, 4, 4)
@@ -72,7 +84,7 @@ def test_a_null_in_a_required_column_fails_and_keeps_the_old_rows(warehouse, spe
     assert values(table.read(), "note") == ["a"]
 
 
-def test_a_swap_that_was_cut_off_is_mended_on_opening(spark, warehouse, table):
+def test_a_cut_off_swap_is_mended_by_the_next_writer_and_by_no_reader(spark, warehouse, table):
     # What a killed writer leaves: Monday removed and not yet replaced, Tuesday not yet reached.
     root = Path(table.location.path)
     rewritten = notes((2, MONDAY, "d"), (2, TUESDAY, "e")).write.partitionBy("date")
@@ -80,7 +92,9 @@ def test_a_swap_that_was_cut_off_is_mended_on_opening(spark, warehouse, table):
     (root / ".spark-staging-unfinished" / "date=2023-04-05").mkdir(parents=True)
     (root / f"date={MONDAY}").rename(root / "_removed")
     reopened = Warehouse(spark, warehouse.root).table(BY_DATE)
-    assert values(reopened.read(), "note") == ["c", "d"]
+    assert values(reopened.read(), "note") == ["c"]
+    reopened.append_new(notes((2, MONDAY, "again"), (3, MONDAY, "f")), ["id", "date"])
+    assert values(reopened.read(), "note") == ["c", "d", "f"]
     assert reopened.partitions() == {str(MONDAY), str(TUESDAY)}
 
 
@@ -140,22 +154,29 @@ def test_a_large_partition_is_split_over_tasks(spark, table):
     rows = spark.range(0, 40_000, 1, 4).select(
         F.hash("id").alias("id"), F.lit(MONDAY).alias("date"), F.lit("a").alias("note")
     )
-    with settings_applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with settings_applied(spark, {f"spark.sql.adaptive.{size}": "32k" for size in sizes}):
         table.replace_partitions(rows)
     assert len(table.read([MONDAY]).inputFiles()) == 4
 
 
-def test_a_station_keeps_its_day_in_one_file(spark, warehouse):
+def test_a_day_is_written_by_several_tasks_into_narrow_ranges_of_ids(spark, warehouse):
     schema = schemas.declare(station_id=schemas.INT, date=schemas.DATE)
     table = warehouse.table(TableSpec("sightings", schema, "date", ("station_id",)))
-    # Like the polls of a day, every input partition holds every station.
-    rows = spark.range(0, 4_000, 1, 4).select(
-        F.expr("int(id % 1000 * 1000)").alias("station_id"), F.lit(MONDAY).alias("date")
-    )
-    with settings_applied(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    # Like the polls of a day, every input partition holds every station, and one id floods them.
+    station_id = F.expr("int(IF(id % 10 = 0, 1000, 1000 + id % 501))").alias("station_id")
+    rows = spark.range(0, 100_000, 1, 8).select(station_id, F.lit(MONDAY).alias("date"))
+    small_files = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "25",
+    }
+    with settings_applied(spark, small_files):
         table.replace_partitions(rows)
-    assert len(table.read().inputFiles()) > 1
-    assert table.read().select("station_id", F.input_file_name()).distinct().count() == 1000
+    ids = F.min("station_id").alias("low"), F.max("station_id").alias("high")
+    files = table.read().groupBy(F.input_file_name()).agg(*ids, F.count("*").alias("n")).collect()
+    assert max(file.high - file.low for file in files) < 50
+    assert max(file.n for file in files) < 8_000 and sum(file.low == 1000 for file in files) > 1
 
 
 @pytest.mark.parametrize("spec", [BY_DATE, WHOLE])
@@ -165,6 +186,26 @@ def test_a_registered_table_answers_sql(spark, tmp_path, spec):
     name = f"notes_by_{spec.partition_by}"
     table.register(name)
     assert values(spark.sql(f"SELECT * FROM {name} WHERE date = '2023-04-03'"), "note") == ["a"]
+    assert sorted(spark.table(name).columns) == sorted(NOTE.names)
+
+
+@pytest.mark.parametrize("spec", [BY_DATE, WHOLE])
+def test_a_namespace_writes_where_the_catalog_says_and_shows_every_write(spark, tmp_path, spec):
+    with scratch_namespace(spark) as namespace:
+        Namespace(spark, namespace.database, str(tmp_path / "far away")).table(spec)
+        for row in ((1, MONDAY, "a"), (2, TUESDAY, "b")):
+            namespace.table(spec).overwrite(notes(row))
+            assert values(spark.table(namespace.name_of(spec)), *NOTE.names) == [row]
+    assert data_files(tmp_path / "far away")
+    assert not spark.catalog.databaseExists(namespace.database)
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes = Passes()
+    first = passes.store(spark.range(1).coalesce(1))
+    (path,) = first.inputFiles()
+    assert values(passes.store(first.selectExpr("id + 1 AS id")), "id") == [1]
+    assert not Path(path.removeprefix("file:")).exists()
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -184,3 +225,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("master", "folder"), [("local[2]", "file:/wh"), ("yarn", "hdfs:///wh")])
+def test_scratch_space_defaults_to_the_warehouse_folder(master, folder):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": folder})
+    assert shared_root(session) == f"{folder}/scratch"
