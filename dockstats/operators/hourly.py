@@ -51,6 +51,12 @@ def station_hours(status: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
     return with_hour_labels(grouped.agg(F.count("*").alias("snapshots"), *averages()))
 
 
+def stored_hours(availability: DataFrame) -> DataFrame:
+    """The station hours of the availability table, each once however many details repeat it."""
+    hours = availability.select("station_id", "date", "period_start", *schemas.AVERAGES).distinct()
+    return with_hour_labels(hours.withColumn("hour", F.hour("period_start")))
+
+
 def known_hours(status: DataFrame) -> DataFrame:
     """The hours of real stations that have a mean number of `bikes`, with a `weekend` flag."""
     return (

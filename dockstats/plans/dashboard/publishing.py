@@ -1,55 +1,112 @@
-"""The daily job that rebuilds every table the dashboard reads."""
+"""The daily jobs that rebuild the tables that the dashboard reads."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockstats.days import PRICE_CHANGE
-from dockstats.operators.hourly import station_hours
+from dockstats.days import PRICE_CHANGE, Days, day_list
+from dockstats.operators.hourly import stored_hours
 from dockstats.operators.stations import current_stations, daily_stations
-from dockstats.operators.status import readings
+from dockstats.operators.status import identified, readings
 from dockstats.plans.dashboard import ebikes, overview, scorecard
+from dockstats.plans.pipeline.availability import AVAILABILITY, build_availability
 from dockstats.session import run_together
+from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize, scratch_scope
+from dockstats.sources.snapshots import dated
 from dockstats.sources.tables import TableSpec, Warehouse
 
+SUMMARY = "dashboard_summary"
 
-def publish_dashboard(
-    raw_status: DataFrame,
+
+def publish_hourly_reports(
     raw_info: DataFrame,
     warehouse: Warehouse,
+    days: Days = None,
     cutoff: date = PRICE_CHANGE,
     count: int = 10,
-) -> list[TableSpec]:
-    """Replace one table per report, named after its query; returns their declarations.
+) -> dict[str, TableSpec]:
+    """Replace the reports on hourly means, from the stored availability table and no status row.
 
-    What several reports share is computed once, so raw status is read three times in all.
+    Each is a table named after its query, besides `SUMMARY`. Returns their declarations.
     """
-    spark = warehouse.spark
-    with scratch_scope(spark):
-        stations = materialize(current_stations(raw_info))
-        hours, turnover = run_together(
-            spark,
-            lambda: materialize(station_hours(raw_status)),
-            lambda: materialize(scorecard.measure_turnover(readings(raw_status), stations)),
+    with scratch_scope(warehouse.spark):
+        hours, stations, station_days = run_together(
+            warehouse.spark,
+            lambda: materialize(stored_hours(warehouse.read(AVAILABILITY, day_list(days)))),
+            lambda: materialize(current_stations(raw_info)),
+            lambda: materialize(daily_stations(dated(raw_info, days))),
         )
         reports = {
+            SUMMARY: summarise(hours, station_days, cutoff),
             "network_overview": overview.sum_over_stations(hours),
-            "charging_comparison": overview.compare_charging(hours, daily_stations(raw_info)),
+            "charging_comparison": overview.compare_charging(hours, station_days),
             "availability_cube": overview.build_cube(hours, stations),
             "rolling_availability": overview.smooth(hours),
             "ebikes_before_after": ebikes.compare_around(hours, cutoff),
             "top_ebike_stations": ebikes.rank_by_ebikes(hours, stations, count),
+        }
+        return _publish(warehouse, reports)
+
+
+def publish_usage_reports(
+    raw_status: DataFrame, raw_info: DataFrame, warehouse: Warehouse, count: int = 10
+) -> dict[str, TableSpec]:
+    """Replace the reports on stock-outs and turnover, which hourly means are too coarse for."""
+    with scratch_scope(warehouse.spark):
+        stations = current_stations(raw_info)
+        turnover = materialize(scorecard.measure_turnover(readings(raw_status), stations))
+        reports = {
             "full_empty_stations": scorecard.find_frequent_stockouts(raw_status),
             "high_usage_stations": scorecard.rank_by_turnover(turnover, count, busiest_first=True),
             "underused_stations": scorecard.rank_by_turnover(turnover, count, busiest_first=False),
         }
-        writes = (partial(_publish, warehouse, name, rows) for name, rows in reports.items())
-        return run_together(spark, *writes)
+        return _publish(warehouse, reports)
+
+
+def summarise(hours: DataFrame, station_days: DataFrame, cutoff: date) -> DataFrame:
+    """The dashboard's three main views in one table, told apart by `report`.
+
+    'overview' sums all stations in each hour. 'station' has each station's means before `cutoff`
+    and from it on, and 'charging' the means by each day's published charging flag.
+    """
+    flags = station_days.select("station_id", "date", "is_charging_station")
+    hours = hours.withColumn("after_change", F.col("date") >= cutoff)
+    views = [
+        ("overview", hours, ["period_start"], F.sum),
+        ("station", identified(hours), ["station_id", "after_change"], F.avg),
+        ("charging", hours.join(flags, ["station_id", "date"], "left"), flags.columns[2:], F.avg),
+    ]
+    stock = ["bikes", "ebikes", "docks"]
+    parts = (
+        rows.groupBy(F.lit(report).alias("report"), *keys).agg(
+            F.count_distinct("station_id").alias("stations"),
+            F.count("*").alias("station_hours"),
+            *(combine(f"avg_{name}_available").alias(name) for name in stock),
+        )
+        for report, rows, keys, combine in views
+    )
+    groupings = [key for _, _, keys, _ in views for key in keys]
+    stacked = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
+    return stacked.select("report", *groupings, "stations", "station_hours", *stock)
+
+
+def _publish(warehouse: Warehouse, reports: dict[str, DataFrame]) -> dict[str, TableSpec]:
+    """Compute all reports before replacing any, so that a run that fails leaves all the old ones."""
+    spark = warehouse.spark
+    computed = run_together(spark, *(partial(materialize, rows) for rows in reports.values()))
+    tables = [
+        warehouse.table(TableSpec(name, rows.schema.toNullable(), cluster_by=(rows.columns[0],)))
+        for name, rows in reports.items()
+    ]
+    run_together(spark, *(partial(table.overwrite, rows) for table, rows in zip(tables, computed)))
+    return {table.spec.name: table.spec for table in tables}
 
 
-def _publish(warehouse: Warehouse, name: str, rows: DataFrame) -> TableSpec:
-    spec = TableSpec(name, rows.schema.toNullable(), cluster_by=(rows.columns[0],))
-    warehouse.table(spec).overwrite(rows)
-    return spec
+def publish_dashboard(spark: SparkSession, data_dir: str, cutoff: date = PRICE_CHANGE) -> DataFrame:
+    """The dashboard's summary, after building availability once and publishing from that table."""
+    warehouse, raw_info = Warehouse.scratch(spark), inputs.raw_info(spark, data_dir)
+    build_availability(inputs.raw_status(spark, data_dir), raw_info, warehouse)
+    return warehouse.read(publish_hourly_reports(raw_info, warehouse, cutoff=cutoff)[SUMMARY])
