@@ -10,7 +10,8 @@ from dockstats.functions.labels import explode_labels
 from dockstats.operators.stations import typed_info
 from dockstats.operators.status import identified, observations
 from dockstats.sources import inputs
-from dockstats.sources.tables import TableSpec, Warehouse
+from dockstats.sources.files import Location
+from dockstats.sources.tables import SchemaMismatchError, TableSpec, Warehouse
 from dockstats.streaming.lateness import on_time_observations, start_late_rows
 from dockstats.streaming.runs import StreamRun, await_all
 
@@ -86,7 +87,9 @@ def match_breaches(raw_status: DataFrame, raw_info: DataFrame, shards: int = 8)
     an id shared by many units spreads over tasks; the few information rows are repeated to match.
     """
     day = F.col("captured_at").cast("date")
-    status = _recent(observations(raw_status)).select(
+    totals = observations(raw_status).withColumn("total", F.expr("bikes + docks + disabled"))
+    # A capacity is at least 1, so rows with a smaller or unknown total need no place in the state.
+    status = _recent(totals.where(F.col("total") > 1)).select(
         "station_id",
         day.alias("date"),
         F.pmod(F.hash("capture_id", "entry_no", F.spark_partition_id()), shards).alias("shard"),
@@ -94,7 +97,7 @@ def match_breaches(raw_status: DataFrame, raw_info: DataFrame, shards: int = 8)
         "capture_id",
         "entry_no",
         "captured_at",
-        F.expr("bikes + docks + disabled").alias("reported_total"),
+        F.col("total").alias("reported_total"),
     )
     info = (
         _recent(typed_info(raw_info).where(F.col("capacity") > 0))
@@ -135,7 +138,14 @@ def _recent(rows: DataFrame) -> DataFrame:
 def start_capacity_breaches(
     source: str, info_source: str, run: StreamRun, shards: int = 8
 ) -> list[StreamingQuery]:
-    """Join the status and the information stream, and append each breach once."""
+    """Join the status and the information stream, and append each breach once.
+
+    An id's rows are spread over `shards` tasks. Raise it where one id floods a large cluster; the
+    state is laid out by it, so it is fixed for the life of the checkpoint.
+    """
+    kept = Location(run.spark, f"{run.checkpoint}/breach_shards").record_once(str(shards))
+    if kept != str(shards):
+        raise SchemaMismatchError(f"{run.checkpoint} was begun with {kept} shards, not {shards}")
     streams = run.read(source, schemas.RAW_STATUS), run.read(info_source, schemas.RAW_INFO)
 
     def append(breaches: DataFrame, warehouse: Warehouse, _: int) -> None:

@@ -1,5 +1,6 @@
 """Where and how often a stream runs."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,21 +15,37 @@ from dockstats.sources.files import Location
 from dockstats.sources.scratch import scratch_folder, scratch_scope
 from dockstats.sources.tables import Warehouse, is_table
 
+log = logging.getLogger(__name__)
+
 EVERY_POLL = "10 minutes"
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Spark keeps the list of a log's finished batches in this folder of it.
+_LOG_INDEX = "_spark_metadata"
+
 BatchHandler = Callable[[DataFrame, Warehouse, int], object]
 
 
+class OutOfOrderError(RuntimeError):
+    """Rows that were on time reached a stream after it had closed their period."""
+
+    def __init__(self, rows: int, batch_id: int):
+        super().__init__(
+            f"batch {batch_id} has {rows} or more rows of periods that are closed, because files "
+            "were not read in the order of arrival; run again on a new checkpoint without max_files"
+        )
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """A stream's output, its checkpoint folder and its pace.
 
     It looks for new files `every` so often or, if that is None, works once through what has arrived
-    and stops. `max_files` bounds a batch. Started again on its checkpoint, it goes on where it was.
-    With `json_files`, documents arrive as one file per response and not as Parquet.
+    and stops. `max_files` bounds a batch of landed files. Started again on its checkpoint, it goes
+    on where it was. With `json_files`, documents arrive as one file per response, not as Parquet.
+    Its first start splits its state into `state_partitions`, for the life of the checkpoint.
     """
 
     warehouse: Warehouse
@@ -36,6 +53,7 @@ class StreamRun:
     every: str | None = EVERY_POLL
     max_files: int | None = None
     json_files: bool = False
+    state_partitions: int | None = None
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "StreamRun":
@@ -55,6 +73,11 @@ class StreamRun:
             source = f"{folder}{separator}{{{name}}}"
         elif is_table(location):
             raise ValueError(f"rewritten rows of {source} would arrive twice; follow its log")
+        elif self.max_files and (location / _LOG_INDEX).exists():
+            # The files of one batch are in no order of time. Taken apart, the first of them would
+            # close periods that the others still have rows for.
+            log.info("%s is a log, and is read in whole batches whatever max_files says", source)
+            return self.spark.readStream.schema(schema).parquet(source)
         return self._reader().schema(schema).parquet(source)
 
     def read_documents(self, source: str) -> DataFrame:
@@ -77,9 +100,9 @@ class StreamRun:
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/{name}").trigger(**pace)
         # State is never coalesced adaptively, so by default it gets a partition per core.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        partitions = self.spark.conf.get(_PARTITIONS, None) or cores
-        with settings_applied(self.spark, {_PARTITIONS: partitions}):
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = self.state_partitions or self.spark.conf.get(_PARTITIONS, None) or cores
+        with settings_applied(self.spark, {_PARTITIONS: str(partitions)}):
             return writer.start()
 
     def start_batches(
@@ -98,11 +121,25 @@ class StreamRun:
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    running = list(queries)
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    Spark silently leaves out rows that lie behind a watermark. Here that is an `OutOfOrderError`.
+    """
+    running, checked = list(queries), {}
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            for query in list(running):
+                if query.awaitTermination(1):
+                    running.remove(query)
+                if (last := query.lastProgress) and checked.get(query) != last.timestamp:
+                    checked[query] = last.timestamp
+                    _require_nothing_dropped(query)
     finally:
         for query in running:
             query.stop()
+
+
+def _require_nothing_dropped(query: StreamingQuery) -> None:
+    for batch in query.recentProgress:
+        if dropped := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            raise OutOfOrderError(dropped, batch.batchId)

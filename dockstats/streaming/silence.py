@@ -13,13 +13,16 @@ from dockstats import schemas
 from dockstats.functions import clock
 from dockstats.operators.status import identified
 from dockstats.sources import inputs
+from dockstats.sources.scratch import materialize
 from dockstats.sources.tables import Table, TableSpec, Warehouse
 from dockstats.streaming.lateness import ALLOWED_DELAY_SLOTS, on_time_observations, start_late_rows
-from dockstats.streaming.runs import StreamRun, await_all
+from dockstats.streaming.runs import OutOfOrderError, StreamRun, await_all
 
 # A station is silent when its slots are further apart than this.
 _SILENCE_SLOTS = clock.SLOTS_PER_HOUR
 
+_STRETCH = ["station_id", "first", "last"]
+
 SILENCE_ALERTS = TableSpec(
     "silence_alerts",
     schemas.declare(
@@ -56,15 +59,16 @@ def start_silent_stations(source: str, run: StreamRun) -> list[StreamingQuery]:
 def track_silences(sightings: DataFrame, batch_id: int, memory: Table, alerts: Table) -> None:
     """Add a batch of sightings to the presences, and store what that changes in the alerts."""
     turn = batch_id % 2
-    remembered = memory.read([1 - turn])
+    remembered = memory.for_update().read([1 - turn])
     settled_before = _settled_slot(remembered)
     # A presence may be forgotten once no row on time can still land in the gap after it.
     before = _with_return(remembered).where(F.coalesce(F.col("back") > settled_before, F.lit(True)))
 
-    hours = sightings.groupBy("station_id", clock.floor_div(F.col("slot_no"), _SILENCE_SLOTS)).agg(
-        F.min("slot_no").alias("first"), F.max("slot_no").alias("last")
-    )
-    old, new = (rows.select("station_id", "first", "last") for rows in (before, hours))
+    by_hour = sightings.groupBy("station_id", clock.floor_div(F.col("slot_no"), _SILENCE_SLOTS))
+    hours = by_hour.agg(F.min("slot_no").alias("first"), F.max("slot_no").alias("last"))
+    old, new = before.select(_STRETCH), materialize(hours.select(_STRETCH))
+    if settled_before and (stale := new.where(F.col("first") < settled_before).count()):
+        raise OutOfOrderError(stale, batch_id)
     memory.replace_partitions(_merged(old.union(new)).withColumn("turn", F.lit(turn)), [turn])
 
     after = memory.read([turn])

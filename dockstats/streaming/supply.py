@@ -1,5 +1,7 @@
 """Availability while the day is still running: by the hour, by the half hour and right now."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from dockstats import schemas
 from dockstats.functions import clock, stock
 from dockstats.operators.hourly import SHOWN_DETAILS, averages, with_hour_labels
-from dockstats.operators.ranking import CAPTURE_ORDER
-from dockstats.operators.stations import current_stations
+from dockstats.operators.ranking import CAPTURE_ORDER, latest
+from dockstats.operators.skew import thin_copies
+from dockstats.operators.stations import typed_info
 from dockstats.operators.status import identified, observations
 from dockstats.plans.pipeline.availability import AVAILABILITY
 from dockstats.session import cached
 from dockstats.sources import inputs
-from dockstats.sources.snapshots import read_snapshots
-from dockstats.sources.tables import TableSpec, Warehouse
+from dockstats.sources.tables import Table, TableSpec, Warehouse
 from dockstats.streaming.lateness import (
     ALLOWED_DELAY_MINUTES,
     on_time_observations,
@@ -22,6 +24,22 @@ from dockstats.streaming.lateness import (
 )
 from dockstats.streaming.runs import StreamRun, await_all
 
+# The nightly refresh is the one writer of the availability table, so the stream has its own.
+LIVE_AVAILABILITY = replace(AVAILABILITY, name="live_availability")
+
+_LATEST_DETAILS = TableSpec(
+    "latest_details",
+    schemas.declare(
+        station_id=schemas.INT,
+        **{name: schemas.RAW_INFO[name].dataType for name in (*SHOWN_DETAILS, *CAPTURE_ORDER)},
+        file_time=schemas.INSTANT,
+    ),
+    cluster_by=("station_id",),
+)
+
+# A file shows only when its job commits, which may be this long after it was written.
+_COMMIT_SECONDS = 6 * 3600
+
 SLIDING_SUPPLY = TableSpec(
     "sliding_supply",
     schemas.declare(
@@ -56,10 +74,22 @@ LIVE_BOARD = TableSpec(
 )
 
 
+def update_details(info_path: str, memory: Table) -> DataFrame:
+    """Each station's latest details, remembered so that old information files stay unopened."""
+    files = memory.spark.read.schema(schemas.RAW_INFO).parquet(info_path)
+    new = files.withColumn("file_time", F.col("_metadata.file_modification_time"))
+    known = memory.for_update().read()
+    if not memory.is_new() and (seen := known.agg(F.max(F.unix_seconds("file_time"))).first()[0]):
+        new = new.where(F.col("file_time") > F.timestamp_seconds(F.lit(seen - _COMMIT_SECONDS)))
+    rows = known.union(identified(typed_info(new)).select(known.columns))
+    memory.overwrite(latest(rows, ["station_id"], [*CAPTURE_ORDER, "file_time"]))
+    return memory.read().select("station_id", *SHOWN_DETAILS)
+
+
 def start_hourly_availability(source: str, info_path: str, run: StreamRun) -> list[StreamingQuery]:
-    """Append each hour to the availability table once no row on time can still fall in it.
+    """Append each hour to `live_availability` once no row on time can still fall in it.
 
-    Station details are read from `info_path` anew whenever hours close, so they stay current.
+    Whenever hours close, the new files of `info_path` are read, so station details stay current.
     """
     raw_status = run.read(source, schemas.RAW_STATUS)
     first_slot = clock.event_slot(F.col("window.start"))
@@ -77,10 +107,10 @@ def start_hourly_availability(source: str, info_path: str, run: StreamRun) -> li
             # Most batches close no hour. A count runs them whole, which saves the state.
             if hours.count() == 0:
                 return
-            raw_info = read_snapshots(warehouse.spark, info_path, schemas.RAW_INFO)
-            details = current_stations(raw_info).select("station_id", *SHOWN_DETAILS)
+            memory = Warehouse(warehouse.spark, run.checkpoint).table(_LATEST_DETAILS)
+            details = update_details(info_path, memory)
             rows = with_hour_labels(hours).join(details, "station_id", "left")
-            warehouse.table(AVAILABILITY).append_new(rows, ["station_id", "period_start"])
+            warehouse.table(LIVE_AVAILABILITY).append_new(rows, ["station_id", "period_start"])
 
     name = "hourly_availability"
     return [run.start_batches(name, closed_hours, append), start_late_rows(name, raw_status, run)]
@@ -94,6 +124,7 @@ def start_sliding_supply(source: str, run: StreamRun) -> list[StreamingQuery]:
     spans = (
         on_time_observations(raw_status)
         .select("feed_id", "capture_id", "entry_no", "event_time", "bikes", "ebikes", "docks")
+        .transform(thin_copies)
         .withWatermark("event_time", f"{ALLOWED_DELAY_MINUTES + 1} minutes")
         .dropDuplicates(["capture_id", "entry_no", "event_time"])
         .groupBy("feed_id", F.window("event_time", "60 minutes", "30 minutes"))
@@ -123,7 +154,7 @@ def update_board(raw_status: DataFrame, warehouse: Warehouse) -> None:
     Every figure is a maximum over a station's rows, with the stored row as one more of them, so an
     older or repeated row changes nothing.
     """
-    table = warehouse.table(LIVE_BOARD)
+    table = warehouse.table(LIVE_BOARD).for_update()
     state = F.struct(*CAPTURE_ORDER, "bikes", "ebikes", "docks").alias("newest")
     arrived = identified(observations(raw_status)).withColumn(
         "last_bike_at", F.when(F.col("bikes") > 0, F.col("captured_at"))
@@ -153,7 +184,7 @@ def stream_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     run = StreamRun.trial(spark)
     paths = (inputs.table_path(spark, data_dir, name) for name in ("raw_status", "raw_info"))
     await_all(start_hourly_availability(*paths, run))
-    return run.warehouse.table(AVAILABILITY).read()
+    return run.warehouse.table(LIVE_AVAILABILITY).read()
 
 
 def stream_sliding_supply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame
 
 from dockstats import schemas
 from dockstats.operators.documents import STATUS
-from dockstats.plans.pipeline.availability import AVAILABILITY
-from dockstats.plans.pipeline.ingest import stored_snapshots
+from dockstats.plans.pipeline.ingest import quarantine, stored_snapshots
 from dockstats.sources.tables import TableSpec, Warehouse
 from dockstats.streaming import alerts, feeds, silence, supply
 from dockstats.streaming.lateness import late_rows
-from dockstats.streaming.runs import StreamRun, await_all
+from dockstats.streaming.runs import OutOfOrderError, StreamRun, await_all
 from tests.builders import (
     arrow_table,
     at,
@@ -65,7 +64,7 @@ STREAMS = [
     Stream(
         supply.stream_hourly_availability,
         supply.start_hourly_availability,
-        table(AVAILABILITY),
+        table(supply.LIVE_AVAILABILITY),
         static=("raw_info",),
         sets_late_rows_aside=True,
     ),
@@ -163,6 +162,71 @@ def test_batches_restarts_and_repeats_do_not_change_the_result(stream, run, tmp_
         assert_same_rows(late_rows(name, run.warehouse), late)
 
 
+@pytest.fixture(scope="module")
+def backlog(spark, tmp_path_factory) -> tuple[str, Warehouse]:
+    """A data folder, and its raw rows as logs of one batch in which each file spans all days."""
+    folder = tmp_path_factory.mktemp("backlog")
+    data_dir = write_odd_data(folder / "data", seed=3)
+    run = StreamRun(Warehouse(spark, str(folder / "logs")), str(folder / "checkpoint"), every=None)
+    for name, schema in (("raw_status", schemas.RAW_STATUS), ("raw_info", schemas.RAW_INFO)):
+        rows = run.read(f"{data_dir}/{name}.parquet", schema).repartition(3)
+        await_all([run.start_appending(name, rows, name)])
+    return data_dir, run.warehouse
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [stream for stream in STREAMS if "raw_status" in stream.streamed],
+    ids=lambda stream: stream.query.__name__,
+)
+def test_following_a_log_with_a_cap_on_files_loses_no_row(stream, backlog, run):
+    data_dir, logs = backlog
+    await_all(stream.start(*map(logs.path, stream.streamed + stream.static), run))
+    expected = specified_result(stream.query, data_dir)
+    assert_same_rows(stream.stored(run.warehouse).select(expected.schema.names), expected)
+
+
+@pytest.mark.parametrize("start", [supply.start_sliding_supply, silence.start_silent_stations])
+def test_files_out_of_the_order_of_arrival_fail_the_run(run, send, start):
+    for time in ("12:00", "12:10", "08:00"):
+        source = send(status_row(1, f"2023-04-02 {time}"))
+    with pytest.raises((OutOfOrderError, StreamingQueryException), match="batch 2 has 1 or more"):
+        await_all(start(source, replace(run, state_partitions=1)))
+
+
+def test_a_checkpoint_keeps_its_shards_and_state_partitions(run, send, tmp_path):
+    sources = send(), deliver(tmp_path / "info", arrow_table([info_row(1)], schemas.RAW_INFO))
+    queries = alerts.start_capacity_breaches(*sources, replace(run, state_partitions=1), shards=2)
+    await_all(queries)
+    assert queries[0].lastProgress.stateOperators[0].numShufflePartitions == 1
+    with pytest.raises(ValueError, match="begun with 2 shards, not 3"):
+        alerts.start_capacity_breaches(*sources, run, shards=3)
+
+
+def test_closed_hours_get_current_details_without_reopening_old_files(run, send, tmp_path):
+    def publish(day: int, row: dict) -> Path:
+        path = tmp_path / "info" / f"{day}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table([row], schemas.RAW_INFO), path)
+        os.utime(path, (day * 86_400,) * 2)
+        return path
+
+    def close_hours(*rows: dict) -> None:
+        await_all(supply.start_hourly_availability(send(*rows), str(tmp_path / "info"), run))
+
+    oldest = publish(1, info_row(1, "2023-04-01", name="Quay"))
+    publish(2, info_row(2, "2023-04-01", name="Mill"))
+    close_hours(status_row(2, "2023-04-02 08:00"), *(status_row(n, "2023-04-02 10:00") for n in (1, 2)))
+    # The file is spoilt on purpose: opening it would fail.
+    oldest.write_text("unreadable")
+    os.utime(oldest, (86_400,) * 2)
+    publish(3, info_row(2, "2023-04-02", name="Old Mill"))
+    close_hours(status_row(1, "2023-04-02 12:00"))
+    hours = values(run.warehouse.read(supply.LIVE_AVAILABILITY), "hour(period_start)", "name")
+    assert hours == [(8, "Mill"), (10, "Old Mill"), (10, "Quay")]
+    assert not Path(run.warehouse.path("bike_availability")).exists()
+
+
 def test_a_silence_alert_opens_without_the_station_and_follows_its_return(run, send):
     def alerts_after(*sightings):
         rows = [status_row(station, f"2023-04-02 {time}") for station, time in sightings]
@@ -188,7 +252,7 @@ def test_a_row_that_takes_the_whole_allowed_hour_still_counts(run, send, tmp_pat
     source = send(status_row(1, "2023-04-02 10:00"))
     if kind == "hourly":
         await_all(supply.start_hourly_availability(source, info, run))
-        assert values(run.warehouse.table(AVAILABILITY).read(), "avg_bikes_available") == [6.0]
+        assert values(run.warehouse.read(supply.LIVE_AVAILABILITY), "avg_bikes_available") == [6.0]
     else:
         await_all(supply.start_sliding_supply(source, run))
         spans = run.warehouse.table(supply.SLIDING_SUPPLY).read().where("hour(span_start) = 8")
@@ -229,6 +293,7 @@ def test_a_stream_may_start_before_any_network_has_landed_a_file(warehouse, tmp_
         network.mkdir()
         (network / "20230402T080100.json").write_text(payload(status_entry(7)))
         (network / "20230402T081100.json.part").write_text("{")
+        (network / "20230402T080100_retry.json").write_text(payload(status_entry(8)))
         network.rename(landing / network.name)
         # The first wait may end with a look at the folder that began before the files were there.
         for _ in range(2):
@@ -236,3 +301,6 @@ def test_a_stream_may_start_before_any_network_has_landed_a_file(warehouse, tmp_
     finally:
         query.stop()
     assert values(stored_snapshots(warehouse, STATUS), "feed_id", "station_id") == [(4, "7")]
+    assert values(quarantine(warehouse, STATUS).read(), "verdict", "key_override") == [
+        ("unreadable_name", "20230402T080100_retry.json")
+    ]
