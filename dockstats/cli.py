@@ -13,8 +13,10 @@ from dockstats.plans.pipeline.archive import ControlTotalsError
 from dockstats.plans.pipeline.staging import MissingSnapshotsError
 from dockstats.session import STREAM_SETTINGS, build_session, with_defaults
 from dockstats.sources.snapshots import FOLDER_GRAINS
-from dockstats.sources.tables import SchemaMismatchError, Warehouse
-from dockstats.streaming.runs import EVERY_POLL, StreamRun, await_all
+from dockstats.sources.tables import Namespace, SchemaMismatchError, Warehouse
+from dockstats.streaming.runs import EVERY_POLL, OutOfOrderError, StreamRun, await_all
+
+_EXPLAINED_ERRORS = ControlTotalsError, MissingSnapshotsError, OutOfOrderError, SchemaMismatchError
 
 # How an option is read, by the annotation of the parameter that it sets.
 _OPTION_TYPES = {
@@ -26,17 +28,20 @@ _OPTION_TYPES = {
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
+    datetime | None: {"type": datetime.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
 }
 
 _OPTION_DETAILS = {
+    "as_of": {"help": "the wall-clock time that ages are measured at"},
     "count": {"help": "how many stations a ranking holds"},
     "cutoff": {"help": "the first day that counts as after the change"},
     "feed_id": {"help": "the network that the files belong to"},
     "grain": {"choices": FOLDER_GRAINS, "help": "what one folder holds in a new raw store"},
     "json_files": {"help": "documents lie in feed_id=<id>/<yyyyMMddTHHmmss>.json files"},
     "name": {"help": "the name under which progress is recorded"},
+    "shards": {"help": "how many tasks share the rows of one station id"},
 }
 
 
@@ -46,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.run(options)
-    except (ControlTotalsError, MissingSnapshotsError, SchemaMismatchError) as error:
+    except _EXPLAINED_ERRORS as error:
         raise SystemExit(f"dockstats: {error}") from error
 
 
@@ -64,17 +69,21 @@ def _run_query(options: Namespace) -> None:
 
 
 def _run_job(options: Namespace) -> None:
-    warehouse = Warehouse(build_session(), options.warehouse)
+    spark, root, database = build_session(), options.warehouse, options.database
+    warehouse = Namespace(spark, database, root) if database else Warehouse(spark, root)
     options.function(Jobs(options.data, warehouse), **_arguments(options))
-    if options.database:
-        warehouse.register(options.database)
 
 
 def _run_stream(options: Namespace) -> None:
-    warehouse = Warehouse(with_defaults(build_session(), STREAM_SETTINGS), options.warehouse)
-    every = None if options.once else options.every
-    run = StreamRun(warehouse, options.checkpoint, every, options.max_files, options.json_files)
-    await_all(STREAMS[options.name].start(options.data, run))
+    run = StreamRun(
+        Warehouse(with_defaults(build_session(), STREAM_SETTINGS), options.warehouse),
+        options.checkpoint,
+        every=None if options.once else options.every,
+        max_files=options.max_files,
+        json_files=options.json_files,
+        state_partitions=options.state_partitions,
+    )
+    await_all(options.stream.start(options.data, run, **_arguments(options)))
 
 
 def _summary(function: Callable) -> str:
@@ -82,8 +91,9 @@ def _summary(function: Callable) -> str:
 
 
 def _optional_parameters(function: Callable) -> list[inspect.Parameter]:
+    """A function's parameters that have a default. A stream's feed is given by the stream's name."""
     parameters = inspect.signature(function).parameters.values()
-    return [parameter for parameter in parameters if parameter.default is not parameter.empty]
+    return [each for each in parameters if each.default is not each.empty and each.name != "feed"]
 
 
 def _add_options(command: ArgumentParser, function: Callable) -> None:
@@ -136,16 +146,20 @@ def _parser() -> ArgumentParser:
     jobs = job.add_subparsers(required=True, metavar="name")
     for name, function in JOBS.items():
         command = jobs.add_parser(name, parents=[writing], help=_summary(function))
-        command.add_argument("--database", help="catalog database to register the job's tables in")
+        command.add_argument("--database", help="catalog database that has, or gets, the tables")
         command.set_defaults(run=_run_job)
         _add_options(command, function)
 
-    stream = commands.add_parser("stream", parents=[writing], help="run a stream")
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
-    stream.add_argument("--every", default=EVERY_POLL, help="interval between batches")
-    stream.add_argument("--once", action="store_true", help="stop after what has arrived")
-    stream.add_argument("--max-files", type=int, help="most input files in one batch")
-    stream.add_argument("--json-files", action="store_true", **_OPTION_DETAILS["json_files"])
-    stream.set_defaults(run=_run_stream)
+    pacing = ArgumentParser(add_help=False, parents=[writing])
+    pacing.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    pacing.add_argument("--every", default=EVERY_POLL, help="interval between batches")
+    pacing.add_argument("--once", action="store_true", help="stop after what has arrived")
+    pacing.add_argument("--max-files", type=int, help="most landed files in one batch")
+    pacing.add_argument("--state-partitions", type=int, help="how many tasks share a new state")
+    pacing.add_argument("--json-files", action="store_true", **_OPTION_DETAILS["json_files"])
+    streams = commands.add_parser("stream", help="run a stream").add_subparsers(required=True)
+    for name, stream in STREAMS.items():
+        command = streams.add_parser(name, parents=[pacing])
+        command.set_defaults(run=_run_stream, stream=stream)
+        _add_options(command, stream.start_on_paths)
     return parser

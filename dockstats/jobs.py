@@ -2,13 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dockstats.days import PRICE_CHANGE, Days, day_list, yesterday
+from dockstats.days import PRICE_CHANGE, Days, day_list, wall_clock, yesterday
 from dockstats.operators.documents import INFO, STATUS, Feed
 from dockstats.plans.dashboard import publishing, scorecard
 from dockstats.plans.estimates import sketches
@@ -16,16 +16,19 @@ from dockstats.plans.pipeline import (
     archive,
     availability,
     backfill,
+    importing,
     ingest,
+    landing,
     refresh,
     repair,
     requests,
+    retention,
     staging,
 )
 from dockstats.plans.stations import dimension, history
 from dockstats.sources import inputs
 from dockstats.sources.files import Location
-from dockstats.sources.snapshots import dated
+from dockstats.sources.snapshots import read_dates
 from dockstats.sources.tables import Warehouse
 from dockstats.streaming import alerts, feeds, silence, supply
 from dockstats.streaming.runs import StreamRun
@@ -51,6 +54,10 @@ class Jobs:
         """Flatten the information documents that landed on some days into raw snapshots."""
         ingest.ingest(self._documents(INFO, json_files, days), INFO, self._warehouse, grain)
 
+    def ingest_landed(self, grain: str | None = None) -> None:
+        """Ingest a landing folder of response files of both feeds, and account for every file."""
+        landing.ingest_landing_folder(self._data_dir, self._warehouse, grain)
+
     def import_status(self, feed_id: int = 1, days: Days = None, grain: str | None = None) -> None:
         """Add a folder with one flat Parquet file per status snapshot to the raw store."""
         self._import_files(STATUS, feed_id, days, grain)
@@ -78,11 +85,12 @@ class Jobs:
 
     def availability(self, days: Days = None) -> None:
         """Rebuild days of the hourly availability table from raw snapshots."""
-        availability.build_availability(self._status(), self._info(), self._warehouse, days)
+        raw = self._dated(STATUS, days), self._dated(INFO, days)
+        availability.build_availability(*raw, self._warehouse, days)
 
-    def staged_availability(self, day: date | None = None) -> None:
-        """Rebuild one day's availability, by default yesterday's, from the staged tables."""
-        refresh.build_from_staged(self._warehouse, day or yesterday())
+    def staged_availability(self, days: Days = None) -> None:
+        """Rebuild days of availability from the staged tables; with a database, by their names."""
+        refresh.build_from_staged(self._warehouse, days)
 
     def refresh(self, day: date | None = None) -> None:
         """Stage one day, by default yesterday, and rebuild its availability."""
@@ -99,7 +107,8 @@ class Jobs:
     def backfill(self, days: Days = None, name: str = "history") -> None:
         """Stage and build a range of days, resuming an earlier run of the same name."""
         span = day_list(days) or [date.min, date.max]
-        backfill.backfill(self._status(), self._info(), self._warehouse, span[0], span[-1], name)
+        raw = self._dated(STATUS, days), self._info(days)
+        backfill.backfill(*raw, self._warehouse, span[0], span[-1], name)
 
     def replay(self) -> None:
         """Work through the refresh requests."""
@@ -108,15 +117,23 @@ class Jobs:
 
     def hourly_status(self, days: Days = None) -> None:
         """Store days of hourly means, without station details, as their nightly runs saw them."""
-        repair.store_nightly_hours(self._status(), self._warehouse, days)
+        repair.store_nightly_hours(self._dated(STATUS, days), self._warehouse, days)
 
     def repair(self, days: Days = None) -> None:
         """Rebuild the hourly status of days that got files after their nightly run."""
-        repair.repair(self._status(), self._warehouse, days)
+        repair.repair(self._dated(STATUS, days), self._warehouse, days)
 
     def compact(self, days: Days = None) -> None:
         """Rewrite days of raw status as few large files."""
-        archive.compact(self._status(), self._warehouse, days)
+        archive.compact(self._dated(STATUS, days), self._warehouse, days)
+
+    def expire(
+        self, as_of: datetime | None = None, keep_days: int = retention.RETENTION_DAYS
+    ) -> None:
+        """Take the snapshots that are past their retention out of the warehouse's raw stores."""
+        as_of = as_of or wall_clock()
+        for feed in (STATUS, INFO):
+            retention.expire(self._warehouse, feed, as_of, keep_days)
 
     def rollups(self, days: Days = None) -> None:
         """Rebuild the daily, weekly and monthly availability that some days count towards."""
@@ -128,20 +145,24 @@ class Jobs:
 
     def history(self, days: Days = None) -> None:
         """Merge days of information snapshots into the station history."""
-        history.merge_history(self._info(), self._warehouse, days)
+        history.merge_history(self._dated(INFO, days), self._warehouse, days)
 
     def scorecard(self, cutoff: date = PRICE_CHANGE) -> None:
         """Rebuild the station scorecard."""
         scorecard.publish_scorecard(self._status(), self._info(), self._warehouse, cutoff)
 
     def dashboard(self, days: Days = None, cutoff: date = PRICE_CHANGE, count: int = 10) -> None:
-        """Rebuild the tables behind the dashboard, over all days or over some."""
-        status = dated(self._status(), days)
-        publishing.publish_dashboard(status, self._info(), self._warehouse, cutoff, count)
+        """Rebuild the dashboard's hourly reports from the stored availability table."""
+        publishing.publish_hourly_reports(self._info(), self._warehouse, days, cutoff, count)
+
+    def usage_reports(self, days: Days = None, count: int = 10) -> None:
+        """Rebuild the dashboard's reports on stock-outs and turnover from raw status."""
+        status = self._dated(STATUS, days)
+        publishing.publish_usage_reports(status, self._info(), self._warehouse, count)
 
     def sketches(self, days: Days = None) -> None:
         """Rebuild days of the distinct-station sketches."""
-        sketches.store_station_sketches(self._status(), self._warehouse, days)
+        sketches.store_station_sketches(self._dated(STATUS, days), self._warehouse, days)
 
     def _status(self, filed_under: Days = None) -> DataFrame:
         return inputs.raw_status(self._spark, self._data_dir, filed_under)
@@ -149,16 +170,18 @@ class Jobs:
     def _info(self, filed_under: Days = None) -> DataFrame:
         return inputs.raw_info(self._spark, self._data_dir, filed_under)
 
+    def _dated(self, feed: Feed, days: Days) -> DataFrame:
+        path = inputs.table_path(self._spark, self._data_dir, f"raw_{feed.kind}")
+        return read_dates(self._spark, path, feed.raw_schema, days)
+
     def _documents(self, feed: Feed, json_files: bool, days: Days = None) -> DataFrame:
         read = inputs.read_json_documents if json_files else inputs.read_documents
         path = inputs.table_path(self._spark, self._data_dir, f"{feed.kind}_feed")
         return inputs.arrived_on(read(self._spark, path), days)
 
     def _import_files(self, feed: Feed, feed_id: int, days: Days, grain: str) -> None:
-        raw = inputs.read_snapshot_files(
-            self._spark, self._data_dir, feed.raw_schema, feed_id, days
-        )
-        ingest.import_snapshots(raw, feed, self._warehouse, grain)
+        files = inputs.read_archive(self._spark, self._data_dir, feed_id, days)
+        importing.import_files(files, feed, self._warehouse, grain)
 
 
 @dataclass(frozen=True)
@@ -168,14 +191,14 @@ class Stream:
     tables: tuple[str, ...]
     start_on_paths: Callable[..., list[StreamingQuery]]
 
-    def start(self, data_dir: str, run: StreamRun) -> list[StreamingQuery]:
+    def start(self, data_dir: str, run: StreamRun, **options) -> list[StreamingQuery]:
         """Start on a data folder's tables, or on their logs where the folder has such."""
 
         def source(name: str) -> str:
             log = Location(run.spark, data_dir) / f"{name}_log"
             return log.path if log.exists() else inputs.table_path(run.spark, data_dir, name)
 
-        return self.start_on_paths(*map(source, self.tables), run)
+        return self.start_on_paths(*map(source, self.tables), run, **options)
 
 
 JOBS = {name.replace("_", "-"): job for name, job in vars(Jobs).items() if not name.startswith("_")}

@@ -1,5 +1,6 @@
 import inspect
 import os
+from datetime import date
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -9,10 +10,14 @@ import pytest
 from dockstats import cli, schemas
 from dockstats.days import NETWORK_ZONE
 from dockstats.jobs import JOBS
+from dockstats.operators.documents import INFO, STATUS
 from dockstats.plans.pipeline.availability import AVAILABILITY
+from dockstats.plans.pipeline.ingest import adopt_snapshots
+from dockstats.plans.pipeline.staging import SET_ASIDE
 from dockstats.session import STREAM_SETTINGS, settings_applied
 from dockstats.sources import inputs
-from dockstats.streaming.supply import LIVE_BOARD
+from dockstats.sources.snapshots import dated
+from dockstats.streaming.supply import LIVE_AVAILABILITY, LIVE_BOARD
 from tests.builders import (
     at,
     data_files,
@@ -20,11 +25,14 @@ from tests.builders import (
     info_entry,
     info_row,
     payload,
+    raw_info,
+    raw_status,
     status_entry,
     status_row,
     values,
     write_data_dir,
 )
+from tests.plans import files_read
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +68,11 @@ def test_from_documents_to_a_saved_report(data_dir, warehouse, tmp_path):
     assert pq.read_table(tmp_path / "report")["bikes"].to_pylist() == [3.0] * 3
 
 
-@pytest.mark.parametrize("job", [job for job in JOBS if not job.startswith(("import", "staged"))])
+# These take other input than a data folder's tables, and have tests of their own.
+FED_OTHERWISE = ("import", "staged", "ingest-landed", "expire", "dashboard")
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if not job.startswith(FED_OTHERWISE)])
 def test_every_job_writes_to_the_warehouse(job, data_dir, warehouse):
     takes_date = {"day", "days"} & inspect.signature(JOBS[job]).parameters.keys()
     day = "--date 2023-04-02" if takes_date else ""
@@ -78,6 +90,33 @@ def test_the_steps_of_a_refresh_can_be_scheduled_apart(data_dir, warehouse):
     assert values(warehouse.table(AVAILABILITY).read(), "day(date)", "name") == [(2, "Quay")]
 
 
+def test_the_dashboard_outlives_the_raw_snapshots(data_dir, warehouse):
+    places = f"--data {data_dir} --warehouse {warehouse.root}"
+    run(f"job from-feeds {places}")
+    run(f"job expire {places} --as-of 2023-04-05T00:00 --keep-days 1")
+    assert inputs.raw_status(warehouse.spark, warehouse.root).isEmpty()
+    run(f"job dashboard --data {warehouse.root} --warehouse {warehouse.root}")
+    assert pq.read_table(warehouse.path("network_overview"))["bikes"].to_pylist() == [3.0] * 3
+
+
+@pytest.mark.parametrize("job", ["availability", "backfill"])
+def test_a_one_day_build_opens_only_that_day_and_its_misfiled_rows(spark, warehouse, job):
+    rows = [status_row(7, f"2023-04-0{day} 08:00", bikes=day) for day in range(1, 6)]
+    misfiled = status_row(7, "2023-04-02 08:10", bikes=8, snapshot_key="20230404_08-10")
+    adopt_snapshots(raw_status(*rows, misfiled), STATUS, warehouse)
+    adopt_snapshots(raw_info(info_row(7)), INFO, warehouse)
+    assert files_read(dated(inputs.raw_status(spark, warehouse.root), date(2023, 4, 2))) == 2
+    # The other days' files are spoilt on purpose: opening one would fail.
+    for path in data_files(warehouse.root):
+        if "k20230402" not in path.parent.name and "k20230404" not in path.parent.name:
+            path.write_text("unreadable")
+    run(f"job {job} --data {warehouse.root} --warehouse {warehouse.root} --date 2023-04-02")
+    # A backfill stages first, and staging sets misfiled rows aside.
+    expected = ([5.0], []) if job == "availability" else ([2.0], [8])
+    built = values(warehouse.read(AVAILABILITY), "avg_bikes_available")
+    assert (built, values(warehouse.read(SET_ASIDE), "num_bikes_available")) == expected
+
+
 def test_an_option_that_a_job_would_ignore_is_refused(data_dir, warehouse):
     with pytest.raises(SystemExit):
         run(f"job replay --data {data_dir} --warehouse {warehouse.root} --date 2023-04-02")
@@ -147,7 +186,7 @@ def test_streams_chain_from_json_files_to_closed_hours(spark, warehouse, tmp_pat
         for feed in ("status", "info"):
             run(f"stream {feed}-log --data {tmp_path}/landing --json-files {output}")
         run(f"stream hourly-availability --data {warehouse.root} {output}")
-    hours = warehouse.table(AVAILABILITY).read()
+    hours = warehouse.table(LIVE_AVAILABILITY).read()
     assert values(hours, "name", "hour(period_start)", "avg_bikes_available") == [("Quay", 8, 3.0)]
 
 
