@@ -17,12 +17,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dockstats.llm import texts
 from dockstats.llm.words import Words, WordSplitter, word_splitter
+from dockstats.operators.ranking import top_per_group
 from dockstats.sources.scratch import materialize
 
 SIGNIFICANCE = 0.002
@@ -242,10 +243,9 @@ def _without_copies(examples: DataFrame, split: WordSplitter) -> DataFrame:
 
     families = texts.per_text(minhashes, "array<long>", "text").alias("families")
     examples = materialize(examples.select("*", families, F.uuid().alias("row")))
-    rank = F.row_number().over(Window.partitionBy("family", "toxic").orderBy("doc_id", "row"))
-    members = examples.select("row", "doc_id", "toxic", F.explode("families").alias("family"))
-    ranks = members.select("row", rank.alias("rank")).groupBy("row")
-    first = ranks.agg(F.max("rank").alias("rank")).where("rank = 1").select("row")
+    members = examples.drop("text").select("*", F.posexplode("families").alias("hash", "family"))
+    leaders = top_per_group(members, ["toxic", "hash", "family"], ["doc_id", "row"], 1)
+    first = leaders.groupBy("row").count().where(F.col("count") == len(_MINHASHES)).select("row")
     return examples.join(F.broadcast(materialize(first)), "row", "left_semi")
 
 
