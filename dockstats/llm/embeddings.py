@@ -26,6 +26,10 @@ from dockstats.sources.scratch import materialize
 # Spark splits an interval into this many parts at a time, and a task into two.
 _FAN_OUT = 16
 _LEAF_ROWS = 512
+# A block takes at most 32 MB as doubles.
+_BLOCK_VALUES = 1 << 22
+_FEWEST_BLOCK_ROWS = 8_192
+_PAIRS_PER_CORE = 4
 # Boxes are skipped only when they are further apart than rounding could explain.
 _MARGIN = 1e-9
 
@@ -36,7 +40,7 @@ def similar_groups(
     vec_id: str = "vec_id",
     vector: str = "embedding",
     grid_dimensions: int = 8,
-    block_rows: int = 8_192,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each row's `vec_id`, `n_links`, `component_id` and whether it is `kept`.
 
@@ -64,8 +68,9 @@ def similar_groups(
     for length, count in sorted(distinct.groupBy(F.size("vector")).count().collect()):
         alike = distinct.where(F.size("vector") == length)
         axes = _principal_axes(alike, length, grid_dimensions)
-        ordered = _in_grid_order(alike, axes, threshold, first_node, block_rows)
-        found = _join_blocks(ordered, math.ceil(count / block_rows), axes, threshold)
+        block = block_rows or _block_rows(count, length, spark.sparkContext.defaultParallelism)
+        ordered = _in_grid_order(alike, axes, threshold, first_node, block)
+        found = _join_blocks(ordered, math.ceil(count / block), axes, threshold)
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         nodes.append(
             ordered.join(counts, "node", "left").selectExpr(
@@ -88,6 +93,12 @@ def _union(some: DataFrame, more: DataFrame) -> DataFrame:
     return some.unionByName(more)
 
 
+def _block_rows(count: int, length: int, cores: int) -> int:
+    """A block is shuffled once for each of its pairs, so it is as large as keeps all cores busy."""
+    blocks = math.sqrt(2 * _PAIRS_PER_CORE * cores)
+    return max(1, min(max(_FEWEST_BLOCK_ROWS, math.ceil(count / blocks)), _BLOCK_VALUES // length))
+
+
 def _epsilon(threshold: float) -> float:
     return math.sqrt(2 - 2 * threshold + _MARGIN)
 
