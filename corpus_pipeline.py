@@ -8,7 +8,7 @@ documents that the stage before it kept, and the data folder.
 from pyspark.sql import DataFrame, SparkSession
 
 from dockstats.llm import language, packing, queries, simhash, toxicity
-from dockstats.sources.scratch import materialize
+from dockstats.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, repeats included, and where they lie in the sequences."""
-    return queries.piece_ledger(packing.pack(docs, queries.END_OF_DOCUMENT))
+    """The token ids of all documents, repeats included, as pieces of `packing.sequences`."""
+    return packing.pack(docs, queries.END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -49,5 +49,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`, storing each result as Parquet for the next."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
