@@ -65,19 +65,11 @@ def standard_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, mixing.cycling_weights(docs, SOURCE_WEIGHTS))
 
 
-def piece_ledger(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a CRC-32 of their ids, as little-endian 32-bit numbers, for the ids."""
-
-    @F.arrow_udf("long")
-    def crc32(ids: pa.Array) -> pa.Array:
-        flat = ids.flatten().to_numpy().view("<u4")
-        edges = texts.edges_of(ids.value_lengths().to_numpy())
-        return pa.array([zlib.crc32(flat[start:end]) for start, end in pairwise(edges)], pa.int64())
-
-    checksum = crc32("ids").alias("ids_crc32")
-    return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy"
-    )
+def _crc32_of_ids(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, as little-endian 32-bit numbers."""
+    flat = ids.flatten().to_numpy().view("<u4")
+    edges = texts.edges_of(ids.value_lengths().to_numpy())
+    return pa.array([zlib.crc32(flat[start:end]) for start, end in pairwise(edges)], pa.int64())
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +93,11 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
-    return piece_ledger(packing.pack(read_table(spark, data_dir, "documents"), END_OF_DOCUMENT))
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), END_OF_DOCUMENT)
+    checksum = F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
