@@ -1,9 +1,10 @@
 """Bloom filter cascades: exact membership within a known universe (Larisch and others, 2017).
 
-The first filter holds the listed keys. The second holds the keys of the universe that pass the first
-by mistake, the third the listed keys that pass the second, and so on until no mistake is left. A key
-is listed if it passes an odd number of levels. That takes about ten bits a listed key, however long
-the keys are, so a list that is too large to broadcast for a join still fits every task.
+The first filter holds the listed keys. The second holds the keys of the universe that pass the
+first by mistake, the third the listed keys that pass the second, and so on until no mistake is
+left. A key is listed if it passes an odd number of levels. That takes about ten bits a listed key,
+however long the keys are, so a list that is too large to broadcast for a join still fits every
+task.
 """
 
 from collections.abc import Iterator

@@ -58,9 +58,8 @@ def similar_groups(
     rows = embeddings.select(
         F.col(vec_id).alias("vec_id"), F.when(usable, digest).alias("key"), values.alias("vector")
     )
-    distinct = materialize(
-        rows.where(F.col("key").isNotNull()).groupBy("key", "vector").agg(F.count("*").alias("rows"))
-    )
+    equal = rows.where(F.col("key").isNotNull()).groupBy("key", "vector")
+    distinct = materialize(equal.agg(F.count("*").alias("rows")))
     spark = embeddings.sparkSession
     nodes = [distinct.limit(0).selectExpr("key", "rows AS node", "rows AS n_links")]
     links = [spark.range(0).selectExpr("id AS node", "id AS other")]
@@ -204,7 +203,8 @@ def _join_blocks(ordered: DataFrame, blocks: int, axes: np.ndarray, threshold: f
     pairs = materialize(block_pairs(ordered, blocks, axes.shape[1], _epsilon(threshold)))
     ends = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     members = ordered.select("block", "node", "rows", "vector").join(ends, "block")
-    return materialize(members.groupBy("left", "right").applyInArrow(join, f"{LINKS}, n_links long"))
+    found = members.groupBy("left", "right").applyInArrow(join, f"{LINKS}, n_links long")
+    return materialize(found)
 
 
 def linked_rows(

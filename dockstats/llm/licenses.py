@@ -31,7 +31,8 @@ def scan_licenses(
     A detection covers the words from `start` to before `end`, counted from 0. It has the number of
     its `rule` in `signatures`, that rule's `label`, `kind` and `confidence`, and is `suppressed` if
     it overlaps one of a higher priority or lies within one of the same. Of two equal ones, the
-    earlier rule stands. `labels` are those that stand, sorted, and `score` is their best confidence.
+    earlier rule stands. `labels` are those that stand, sorted, and `score` is their best
+    confidence.
 
     A null or empty text has no words, no labels and the score 0. Every row is scanned on its own,
     also with a null or repeated id.

@@ -37,10 +37,11 @@ class _Columns:
     def measure(self, docs: DataFrame, *carried: Column) -> DataFrame:
         given = F.lit(None) if self.preference is None else self.preference
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), self.doc_id, self.text), 12)
+        words = F.regexp_count(F.coalesce(self.text, F.lit("")), F.lit(WORD))
         rows = docs.select(
             F.col(self.doc_id).alias("doc_id"),
             _origin(self.source),
-            F.regexp_count(F.coalesce(self.text, F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+            words.cast("long").alias("size"),
             F.nanvl(given.cast("double"), F.lit(None)).alias("preference"),
             ((draw + 0.5) / 2**52).alias("draw"),
             *carried,
@@ -90,7 +91,8 @@ def plan_mix(
 
     No source's target exceeds `max_repeats` times its size; the excess goes to the others by
     weight. `preference`, from 0 to 1, makes a document likelier to be sampled than others of its
-    source. Where it is not given, or null, longer documents are preferred. Runs with one seed agree.
+    source. Where it is not given, or null, longer documents are preferred. Runs with one seed
+    agree.
 
     Null is a source like any other, and a source without a positive weight gives nothing. Null and
     blank texts have size 0 and get only certain copies. The draw depends on id and text, so rows

@@ -111,7 +111,8 @@ def measure(docs: DataFrame, window: int) -> DataFrame:
     carried = [name for name in docs.columns if name != "text"]
     for name, step in steps.items():
         docs = docs.withColumn(name, step)
-    return docs.select(*carried, *(value.cast("long").alias(name) for name, value in figures.items()))
+    as_longs = (value.cast("long").alias(name) for name, value in figures.items())
+    return docs.select(*carried, *as_longs)
 
 
 def _steps_to_repeats(window: int) -> dict[str, Column]:

@@ -101,7 +101,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score, the label that it predicts, and its toxic passages' number."""
+    """Each document's toxicity score, the label that it predicts, and its number of passages."""
     docs = read_table(spark, data_dir, "documents")
     return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",

@@ -1,8 +1,8 @@
 """The signatures by which licenses are recognised.
 
 A line is a label and a regular expression over lower-case words with one space between them, so
-"GPL-2.0" reads `gpl 2 0`. `@` marks a keyword: every match must contain one of them as a whole word.
-`license` also stands for `licence`, and `V` for an optional "version" or "v". Labels are SPDX
+"GPL-2.0" reads `gpl 2 0`. `@` marks a keyword: every match must contain one of them as a whole
+word. `license` also stands for `licence`, and `V` for an optional "version" or "v". Labels are SPDX
 identifiers in lower case, or the bare name of a family where the text gives no version.
 """
 
@@ -22,7 +22,9 @@ class Signature(NamedTuple):
     pattern: str
 
 
-def parse_signatures(kind: str, priority: int, confidence: float, lines: str) -> Iterator[Signature]:
+def parse_signatures(
+    kind: str, priority: int, confidence: float, lines: str
+) -> Iterator[Signature]:
     """The signatures in a table like those below. The label `-` only suppresses others."""
     for line in lines.strip().splitlines():
         label, written = line.split(maxsplit=1)
@@ -37,7 +39,7 @@ def parse_signatures(kind: str, priority: int, confidence: float, lines: str) ->
 
 
 def phrase_signatures(labels: Mapping[str, str]) -> list[Signature]:
-    """Signatures of the lowest priority for plain phrases of lower-case words, with their labels."""
+    """Signatures of the lowest priority from phrases of lower-case words and their labels."""
     return [
         Signature(label, PHRASE, 0, 0.5, (max(phrase.split(), key=len),), phrase)
         for phrase, label in labels.items()

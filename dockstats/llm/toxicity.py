@@ -170,9 +170,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Each row's `doc_id`, its `score` from 0 to 1, and its significant `passages`.
 
-    A passage is significant if a clean text as long would have one as strong with a probability
-    of at most `significance`. The score reaches 0.5 exactly when there is one. Passages run from
-    `start` to before `end`, in characters from 0; two that would gain nothing by merging stay apart.
+    A passage is significant if a clean text as long would have one as strong with a probability of
+    at most `significance`. The score reaches 0.5 exactly when there is one. Passages run from
+    `start` to before `end`, in characters from 0; two that would gain nothing by merging stay
+    apart.
 
     Null and empty texts get the lowest score and no passages. Every row is scored on its own, also
     with a null or repeated id.

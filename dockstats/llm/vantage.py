@@ -172,7 +172,7 @@ def _route(
 def _search(
     residents: np.ndarray, queries: np.ndarray, own: _Metric, whole: _Metric
 ) -> Iterator[np.ndarray]:
-    """Send all queries down a shard's tree together, and compare them with the leaves they reach."""
+    """Send all queries down a shard's tree together, to be compared with the leaves they reach."""
     pending = [(residents, queries)]
     while pending:
         residents, queries = pending.pop()

@@ -10,7 +10,7 @@ Executors open the files through PyArrow, so the folder may be on any file syste
 
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from uuid import uuid4
 
 import pyarrow as pa
@@ -41,7 +41,9 @@ _READ_CHUNKS = pa.schema([*_CHUNKS, ("is_last", pa.bool_()), ("digest", pa.strin
 _MANIFEST = "file string, start long, length long"
 _BATCH_BYTES = 8 << 20
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The standard's name for a revisit whose payload equals that of another record.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -152,11 +154,11 @@ def write_archives(
         rows = (row for batch in batches for row in _rows(batch))
         members = (_encode(record, compression) for record in _records(rows))
         for first in members:
-            name = f"{uuid4().hex}.warc.gz"
-            edges = _write_file(f"{root}/{name}", chain([first], members), file_bytes, section_bytes)
+            name, remaining = f"{uuid4().hex}.warc.gz", chain([first], members)
+            edges = _write_file(f"{root}/{name}", remaining, file_bytes, section_bytes)
             sections = [
                 {"file": name, "start": start, "length": end - start}
-                for start, end in zip(edges, edges[1:])
+                for start, end in pairwise(edges)
             ]
             yield pa.RecordBatch.from_pylist(sections)
 

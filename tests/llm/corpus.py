@@ -3,9 +3,9 @@
 from collections.abc import Iterable
 from random import Random
 
-import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ def prose(random: Random, words: int, syllables: str = "ba ko mi ru sen tal ve d
 def rows_of(rows: DataFrame) -> list[dict]:
     """All rows, sorted by their first column, with nulls last."""
     found = rows.toArrow()
-    return found.take(pa.compute.sort_indices(found[0])).to_pylist()
+    return found.take(pc.sort_indices(found[0])).to_pylist()
 
 
 def stored(data_dir: str, name: str) -> list[dict]:

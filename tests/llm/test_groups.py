@@ -52,4 +52,5 @@ def test_components_do_not_depend_on_the_blocks_that_tasks_contract(spark):
 def test_a_dense_group_leaves_a_task_as_one_link_for_each_member():
     everyone = np.arange(300)
     pairs = (np.array([np.full(300, node), everyone]) for node in everyone)
-    assert np.hstack(list(spanning_stars(pairs, 1_000))).T.tolist() == [[n, 0] for n in everyone[1:]]
+    (links,) = spanning_stars(pairs, 1_000)
+    assert links.T.tolist() == [[node, 0] for node in everyone[1:]]

@@ -46,7 +46,7 @@ def plain_detections(text: str | None, signatures) -> list[tuple]:
         contains = start <= loser[0] and loser[1] <= end
         return contains and ((start, end) != loser[:2] or rule < loser[2])
 
-    return sorted((*one[:3], any(suppresses(*other, loser=one) for other in found)) for one in found)
+    return sorted((*one[:3], any(suppresses(*by, loser=one) for by in found)) for one in found)
 
 
 def detections(row: dict) -> list[tuple]:
@@ -64,20 +64,19 @@ def test_notices_and_odd_texts_get_their_labels():
 
 
 def test_overlaps_are_resolved_by_priority_containment_and_order():
-    rules = [
-        *parse_signatures("strong", 2, 0.9, "high @c d"),
-        *parse_signatures("weak", 1, 0.5, "first @a b\nsecond a @b\nlong @a b a\nedge b @c\nend @d a"),
-    ]
+    weak = "first @a b\nsecond a @b\nlong @a b a\nedge b @c\nend @d a"
+    rules = [*parse_signatures("x", 2, 0.9, "top @c d"), *parse_signatures("y", 1, 0.5, weak)]
     texts = ["a b", "a b a", "a b c", "b c d a", "c d a b a b c d"]
     found = rows_of(licenses.scan_licenses(documents(enumerate(texts)), rules))
-    assert [row["labels"] for row in found[:4]] == [["first"], ["long"], ["edge", "first"], ["high"]]
+    assert [row["labels"] for row in found[:4]] == [["first"], ["long"], ["edge", "first"], ["top"]]
     assert list(map(detections, found)) == [plain_detections(text, rules) for text in texts]
 
 
 def test_long_texts_repeated_rows_and_an_empty_table():
     long = "word " * 300_000 + "zlib license. " * 5_000
     docs = documents([(1, long), (2, "WTFPL"), (2, "WTFPL"), (None, "WTFPL")])
-    found = values(licenses.scan_licenses(docs), "doc_id", "size(detections)", "detections[0].start")
+    columns = "doc_id", "size(detections)", "detections[0].start"
+    found = values(licenses.scan_licenses(docs), *columns)
     assert found == [(1, 5_000, 300_000), (2, 1, 0), (2, 1, 0), (None, 1, 0)]
     assert licenses.scan_licenses(documents([])).isEmpty()
 

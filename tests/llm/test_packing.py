@@ -16,7 +16,7 @@ from dockstats.llm import packing, queries
 from dockstats.llm.hilbert import hilbert_keys
 from dockstats.llm.tokens import Encoder
 from dockstats.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored
+from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored, table
 
 
 def definition(name: str = packing.DEFAULT_TOKENIZER) -> str:
@@ -52,7 +52,7 @@ def test_every_token_of_the_sample_corpus_is_packed_once(spark, sample_dir):
 
 def test_odd_and_repeated_rows_can_be_read_back_from_the_sequences():
     long = prose(Random(1), 30_000)
-    rows = [*enumerate(ODD_TEXTS), (20, long), (21, "twice"), (21, "twice"), (None, "<|endoftext|>")]
+    rows = [*enumerate(ODD_TEXTS), (20, long), *[(21, "twice")] * 2, (None, "<|endoftext|>")]
     packed = materialize(packing.pack(documents(rows), end_id=70_000, sequence_length=100))
     pieces, sequences = rows_of(packed), rows_of(packing.sequences(packed, -1, sequence_length=100))
     assert_gapless(pieces, 100)
@@ -65,7 +65,14 @@ def test_odd_and_repeated_rows_can_be_read_back_from_the_sequences():
     expected = {(doc_id, 0): [*encode(text), 70_000] for doc_id, text in rows}
     assert read_back == expected | {(21, 1): expected[21, 0]}
     used = sum(sequences[-1]["piece_lengths"])
-    assert sequences[-1]["input_ids"][used:] == ([] if used.bit_count() == 1 else [-1] * (100 - used))
+    assert used.bit_count() > 1 and sequences[-1]["input_ids"][used:] == [-1] * (100 - used)
+
+
+def test_a_sequence_that_ends_at_a_power_of_two_is_not_padded():
+    layout = "sequence_id long, offset long, length long, ids array<int>"
+    pieces = table(layout, [(0, 1, 3, [2, 3, 4]), (0, 0, 1, [1]), (1, 0, 3, [5, 6, 7])])
+    found = [row["input_ids"] for row in rows_of(packing.sequences(pieces, 0, sequence_length=6))]
+    assert found == [[1, 2, 3, 4], [5, 6, 7, 0, 0, 0]]
 
 
 def test_documents_on_one_topic_are_packed_together():

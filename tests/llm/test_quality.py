@@ -43,7 +43,7 @@ def test_measures_equal_a_plain_count(spark, sample_dir, tmp_path):
     documents(enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     found = rows_of(queries.document_quality(spark, str(tmp_path)))
     for row, text in zip(found, texts, strict=True):
-        assert tuple(row[name] for name in (*quality.MEASURES, "base_failed")) == plain_measures(text)
+        assert (*map(row.get, quality.MEASURES), row["base_failed"]) == plain_measures(text)
         assert not (row["kept"] and row["base_failed"])
 
     good = [row["doc_id"] for row in stored(sample_dir, "labels") if row["quality"]]

@@ -24,12 +24,14 @@ def plain_fingerprint(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - 3, min(len(words), 1)))
-    hashes = np.array([xxh64_intdigest(" ".join(words[n : n + 4]).encode(), 42) for n in starts], "u8")
+    shingles = [" ".join(words[start : start + 4]) for start in starts]
+    hashes = np.array([xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
 def test_the_sample_corpus_is_grouped_as_by_comparing_all_pairs(spark, sample_dir):
-    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in stored(sample_dir, "documents")}
+    docs = stored(sample_dir, "documents")
+    prints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     close = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
     least = components(prints, close)
     found = queries.simhash_components(spark, sample_dir)

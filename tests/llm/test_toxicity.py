@@ -43,7 +43,8 @@ def test_held_out_documents_are_classified(spark, sample_dir):
     scores = rows_of(queries.toxicity_scores(spark, larger_dir))
     predicted = {row["doc_id"]: row["predicted"] for row in scores if row["held_out"]}
     labels = [row for row in stored(larger_dir, "labels") if row["doc_id"] in predicted]
-    clean, toxic = ([predicted[row["doc_id"]] for row in labels if row["toxic"] == n] for n in (0, 1))
+    clean = [predicted[row["doc_id"]] for row in labels if not row["toxic"]]
+    toxic = [predicted[row["doc_id"]] for row in labels if row["toxic"]]
     assert np.mean(clean) < 0.005 and np.mean(toxic) > 0.9
 
 

@@ -27,7 +27,7 @@ def pages(rows):
 def test_the_longest_fitting_rule_decides_without_a_join(spark):
     long_path = "/en/" + "x" * 1_000_000
     cases = {
-        "http://WWW.Example.NET/en/a?b/#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "http://M.Example.NET/en/a?b/#c": ("m.example.net", "/en/a", "example.net/en/", "allow"),
         f"x://example.net{long_path}": ("example.net", long_path, "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://anexample.net/en/": ("anexample.net", "/en/", "net/", "block"),

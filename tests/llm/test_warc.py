@@ -29,7 +29,7 @@ def test_odd_pages_come_back_whole_and_large_copies_as_revisits(spark, tmp_path)
     large, just_large, small = prose(Random(1), 100_000), "é" * 500, "x" * 999
     texts = [*ODD_TEXTS, LOOKS_LIKE_A_RECORD, small, small]
     rows = [(n, text, "http://a.test/a b\r\nWARC-Type: x") for n, text in enumerate(texts)]
-    copies = [(30, large), (32, large), (32, large), (None, large), (41, just_large), (40, just_large)]
+    copies = [(n, large) for n in (30, 32, 32, None)] + [(n, just_large) for n in (41, 40)]
     folder = str(tmp_path / "100% archive")
     with settings_applied(spark, NO_BROADCASTS):
         written = warc.page_chunks(pages(rows + copies), NOON, chunk_bytes=50_001)
@@ -51,7 +51,8 @@ def test_odd_pages_come_back_whole_and_large_copies_as_revisits(spark, tmp_path)
 
 
 def test_a_written_file_follows_the_standard_and_unlisted_files_are_not_read(spark, tmp_path):
-    warc.write_archives(warc.page_chunks(pages([(7, "<p>é", "http://a.test/")]), NOON), str(tmp_path))
+    page = pages([(7, "<p>é", "http://a.test/")])
+    warc.write_archives(warc.page_chunks(page, NOON), str(tmp_path))
     (path,) = tmp_path.glob("*.warc.gz")
     head, block = gzip.decompress(path.read_bytes()).split(b"\r\n\r\n", 1)
     version, *fields = head.decode().split("\r\n")
@@ -101,7 +102,7 @@ def test_a_huge_record_is_written_and_read_in_little_memory():
 
 
 @pytest.mark.parametrize(
-    "stored", [b"<html>\r\n\r\n", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\nshort"]
+    "stored", [b"<html>\r\n\r\n", b"WARC/1.1\r\n\r\n", b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut"]
 )
 def test_a_damaged_archive_is_an_error(stored):
     with pytest.raises(DamagedArchiveError):
