@@ -91,7 +91,7 @@ def _summary(function: Callable) -> str:
 
 
 def _optional_parameters(function: Callable) -> list[inspect.Parameter]:
-    """A function's parameters that have a default. A stream's feed is given by the stream's name."""
+    """The parameters that have a default, but for the feed, which a stream's name gives."""
     parameters = inspect.signature(function).parameters.values()
     return [each for each in parameters if each.default is not each.empty and each.name != "feed"]
 

@@ -1,12 +1,12 @@
 """Closest-first pairing of donor and receiver stations.
 
-Taking the closest free pair again and again is sequential, and a chain of preferences can be as long
-as a network. So a pass hands each cell of the map to a task, which follows such chains to their end
-and returns the pairs that no station outside the cell can undo. The grid then shifts, to settle what
-lay near its borders. No links are ever listed.
+Taking the closest free pair again and again is sequential, and a chain of preferences can be as
+long as a network. So a pass hands each cell of the map to a task, which follows such chains to
+their end and returns the pairs that no station outside the cell can undo. The grid then shifts, to
+settle what lay near its borders. No links are ever listed.
 
-An overfull cell hands over only a block of each role: the stations whose closest partner is nearest.
-The pairs among them that are closer than that of any station left out are certain as well.
+An overfull cell hands over only a block of each role: the stations whose closest partner is
+nearest. The pairs among them that are closer than that of any station left out are certain as well.
 """
 
 from functools import reduce

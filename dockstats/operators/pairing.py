@@ -17,7 +17,8 @@ class Block:
     def distances(self, station: int, others: np.ndarray) -> np.ndarray:
         north = np.sin(np.radians(self._lat[others] - self._lat[station]) / 2)
         east = np.sin(np.radians(self._lon[others] - self._lon[station]) / 2)
-        half_chord = np.sqrt(north**2 + self._narrowing[station] * self._narrowing[others] * east**2)
+        narrowing = self._narrowing[station] * self._narrowing[others]
+        half_chord = np.sqrt(north**2 + narrowing * east**2)
         return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(half_chord, 1))
 
     def pairs(self) -> Iterator[tuple[int, int, float]]:
@@ -44,10 +45,11 @@ class Block:
                 yield *(ends if self.is_donor[station] else ends[::-1]), apart[closest]
 
     def settle(self, horizon: np.ndarray) -> tuple[list[tuple[int, int, float]], np.ndarray]:
-        """The pairs that no station outside the block can undo, and the stations sure to stay alone.
+        """The pairs that no outsider can undo, and the stations sure to stay alone.
 
         A station's `horizon` is the number of millimetres from which an outsider may be preferred
-        to its partner here. The stations of a pair that is in doubt count as outsiders from then on.
+        to its partner here. The stations of a pair that is in doubt count as outsiders from then
+        on.
         """
         horizon, alone, certain = horizon.copy(), np.ones(len(horizon), bool), []
         for pair in sorted(self.pairs(), key=lambda pair: (millimetres(pair[2]), *pair[:2])):

@@ -168,7 +168,7 @@ def closest_candidates(
     """
     wanted = F.col("here")[wants] if wants else F.lit(1)
     offered = F.bit_or(offers or F.lit(1)).alias("offered")
-    # Going outwards, a patch is asked for its bits at its near edge, and is sure of them at its far.
+    # Going outwards, a patch's bits are possible from its near edge, and sure from its far edge.
     edges = F.expr(
         f"""inline(array(
             struct(near_m AS edge_m, NULL AS sure),

@@ -1,8 +1,8 @@
 """The fewest hops and the fewest metres over hops of bounded length, without linking up crowds.
 
-Links that leave an uncrowded site are few, and are all made at the start. A link that leaves a crowd
-is made only once it is the best one to some site and improves on what that site has. When no such
-link is left, the costs are those of the complete graph.
+Links that leave an uncrowded site are few, and are all made at the start. A link that leaves a
+crowd is made only once it is the best one to some site and improves on what that site has. When no
+such link is left, the costs are those of the complete graph.
 """
 
 from pyspark.sql import DataFrame, Window

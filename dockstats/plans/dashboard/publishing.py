@@ -94,7 +94,7 @@ def summarise(hours: DataFrame, station_days: DataFrame, cutoff: date) -> DataFr
 
 
 def _publish(warehouse: Warehouse, reports: dict[str, DataFrame]) -> dict[str, TableSpec]:
-    """Compute all reports before replacing any, so that a run that fails leaves all the old ones."""
+    """Compute all reports before replacing any, so that a failed run leaves all the old ones."""
     spark = warehouse.spark
     computed = run_together(spark, *(partial(materialize, rows) for rows in reports.values()))
     tables = [

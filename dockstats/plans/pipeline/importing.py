@@ -1,8 +1,8 @@
 """Taking over an archive that has one flat Parquet file for each snapshot.
 
-Simple pollers leave such files: small, with number types that vary from one to the next, and with no
-record of the capture. Some are damaged. A scan would stop at those, so each task decodes its files
-one by one and gives each a verdict.
+Simple pollers leave such files: small, with number types that vary from one to the next, and with
+no record of the capture. Some are damaged. A scan would stop at those, so each task decodes its
+files one by one and gives each a verdict.
 """
 
 from collections.abc import Iterator

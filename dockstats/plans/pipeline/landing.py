@@ -73,7 +73,8 @@ def _load(folder: str, feed: Feed, warehouse: Warehouse, grain: str | None) -> D
         )
         return materialize(described.select(*_FILE, "filed_under", "accepted").distinct())
 
-    files = inputs.read_json_documents(spark, folder).union(inputs.empty_json_documents(spark, folder))
+    empty_files = inputs.empty_json_documents(spark, folder)
+    files = inputs.read_json_documents(spark, folder).union(empty_files)
     return screen(documents.judged(files, feed), feed, warehouse, store)
 
 
@@ -92,11 +93,11 @@ def _record_outcomes(files: DataFrame, feed: Feed, warehouse: Warehouse) -> None
         .agg(F.max("capture_id").alias("stored_capture_id"), F.count("entry_no").alias("entries"))
     )
     is_stored = F.expr("accepted AND capture_id = stored_capture_id")
-    outcome = F.when(is_stored, "stored").when(F.col("accepted"), "superseded").otherwise("rejected")
+    outcome = F.when(is_stored, "stored").when(F.col("accepted"), "superseded")
     outcomes = (
         files.union(rivals.select(files.columns))
         .join(winners, _SNAPSHOT, "left")
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", outcome.otherwise("rejected"))
         .withColumn("stored_rows", F.when(is_stored, F.col("entries")).otherwise(0))
     )
     table.upsert(outcomes.select(recorded.columns).subtract(recorded), ["feed_kind", "capture_id"])

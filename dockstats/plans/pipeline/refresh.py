@@ -39,10 +39,10 @@ def build_from_staged(warehouse: Warehouse, days: Days) -> None:
 
 
 def audit_catalog(namespace: Namespace) -> DataFrame:
-    """Control totals of the core tables by date, and their layout, as a user of the catalog sees it."""
-    spark, totals = namespace.spark, []
-    for spec, summed in zip(CORE_TABLES, ("num_bikes_available", "capacity", "avg_bikes_available")):
-        columns = spark.catalog.listColumns(namespace.name_of(spec))
+    """Control totals of the core tables by date, and their layout as the catalog shows it."""
+    amounts, totals = ("num_bikes_available", "capacity", "avg_bikes_available"), []
+    for spec, summed in zip(CORE_TABLES, amounts):
+        columns = namespace.spark.catalog.listColumns(namespace.name_of(spec))
         partitioned_by = ", ".join(column.name for column in columns if column.isPartition)
         by_date = namespace.read(spec).groupBy(F.lit(spec.name).alias("table_name"), "date")
         totals.append(

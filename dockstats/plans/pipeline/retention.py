@@ -40,8 +40,9 @@ def expire(
 ) -> None:
     """Take out of a feed's store the snapshots last written `keep_days` or more before `as_of`.
 
-    Only the folders that hold one are replaced, by the rows that stay. Snapshots are recorded before
-    they go, so a run that was stopped can be repeated, and a repeated run finds nothing to do.
+    Only the folders that hold one are replaced, by the rows that stay. Snapshots are recorded
+    before they go, so a run that was stopped can be repeated, and a repeated run finds nothing to
+    do.
     """
     store = snapshot_store(warehouse, feed).for_update()
     cutoff = F.expr(f"TIMESTAMP_NTZ '{as_of - timedelta(days=keep_days)}'")

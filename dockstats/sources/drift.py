@@ -43,7 +43,8 @@ def _mergeable_groups(spark: SparkSession, path: str) -> list[DataFrame]:
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    return [spark.read.option("basePath", path).parquet(*files) for files in _by_schema(spark, path)]
+    reader = spark.read.option("basePath", path)
+    return [reader.parquet(*files) for files in _by_schema(spark, path)]
 
 
 def _by_schema(spark: SparkSession, path: str) -> Iterable[list[str]]:

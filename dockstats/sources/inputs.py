@@ -103,7 +103,7 @@ def files_as_documents(files: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
 
 
 def empty_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
-    """The response files without a single byte. Tasks find them by listing the networks' folders."""
+    """The response files without a single byte. Tasks find them by listing network folders."""
 
     def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
@@ -117,7 +117,8 @@ def empty_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZON
 
     networks = [folder.path for folder in Location(spark, path).glob("feed_id=*")]
     folders = spark.createDataFrame(pa.table({"folder": pa.array(networks, pa.string())}))
-    return _as_documents(folders.mapInArrow(list_empty, "path string, landed long, value string"), zone)
+    files = folders.mapInArrow(list_empty, "path string, landed long, value string")
+    return _as_documents(files, zone)
 
 
 def _as_documents(files: DataFrame, zone: str) -> DataFrame:
@@ -126,7 +127,8 @@ def _as_documents(files: DataFrame, zone: str) -> DataFrame:
 
     name, feed_id = F.substring_index("path", "/", -1), _network_of(F.col("path"))
     time = F.format_string("%s-%s-%s %s:%s:%s", *map(part, range(1, 7))).try_cast("timestamp_ntz")
-    key = F.when(time.isNull() | feed_id.isNull(), name).when(part(8) != "", _percent_decoded(part(9)))
+    given = F.when(part(8) != "", _percent_decoded(part(9)))
+    key = F.when(time.isNull() | feed_id.isNull(), name).otherwise(given)
     return files.select(
         F.coalesce(part(7).try_cast("bigint"), F.xxhash64(feed_id, name)).alias("capture_id"),
         feed_id.alias("feed_id"),
@@ -148,7 +150,7 @@ def _percent_decoded(name: Column) -> Column:
 def read_archive(
     spark: SparkSession, folder: str, feed_id: int, days: Days = None, zone: str = NETWORK_ZONE
 ) -> DataFrame:
-    """The files of a folder of flat snapshots, all or those named after some days, with their bytes.
+    """The files of a folder of flat snapshots: all, or those named after some days.
 
     Files belong to the network `feed_id`, unless they lie in a folder named `feed_id=<id>`.
     """

@@ -4,8 +4,8 @@ Snapshots of all networks share folders named after the start of their key, and
 within files. A capture that lists no station is stored as one placeholder row without `entry_no`,
 so that an older capture arriving later still loses to it; readers here never show that row.
 
-A key may name another day than its rows' own. The store keeps an index of the folders that hold such
-*strays* of each date, so that all rows of a date are found without opening the other folders.
+A key may name another day than its rows' own. The store keeps an index of the folders that hold
+such *strays* of each date, so that all rows of a date are found without opening the other folders.
 """
 
 from collections.abc import Sequence

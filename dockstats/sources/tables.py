@@ -81,7 +81,7 @@ class Table:
         return reader.parquet(*paths).select(self.spec.schema.names)
 
     def for_update(self) -> "Table":
-        """This table, made whole for its writer, who calls this before reading what it will replace.
+        """This table, made whole for its writer, who must ask before reading what it replaces.
 
         A writer killed after removing an old partition leaves the new one whole, but aside. Only a
         writer may move it into place: to a reader, a live swap looks just the same.

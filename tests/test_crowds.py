@@ -15,6 +15,7 @@ from dockstats.operators.pairing import Block, millimetres
 from tests.builders import METRES_PER_DEGREE, frame, north, values
 from tests.plans import counting_jobs
 
+ROLES = ("donor", "receiver")
 STATIONS = "day int, station_id int, role string, lat double, lon double"
 SIZE = 10_000
 
@@ -31,7 +32,8 @@ def yard(metres_north: float, first_id: int = 0) -> DataFrame:
 def paired(rows: list[tuple], **options) -> list[tuple]:
     schema = StructType.fromDDL(STATIONS)
     stations = frame([dict(zip(schema.names, (1, *row))) for row in rows], schema)
-    return values(closest_first_pairs(stations, "day", 2000.0, **options), "donor_id", "receiver_id")
+    pairs = closest_first_pairs(stations, "day", 2000.0, **options)
+    return values(pairs, "donor_id", "receiver_id")
 
 
 def plainly_paired(rows: list[tuple]) -> list[tuple]:
@@ -53,7 +55,7 @@ def plainly_paired(rows: list[tuple]) -> list[tuple]:
 
 def test_a_long_chain_of_preferences_settles_in_a_few_passes():
     # The gaps grow, so every station prefers the one before it.
-    rows = [(n, ("donor", "receiver")[n % 2], north(n * n / 4), -75.0) for n in range(1_000)]
+    rows = [(n, ROLES[n % 2], north(n * n / 4), -75.0) for n in range(1_000)]
     pairs, jobs = counting_jobs(lambda: paired(rows))
     assert pairs == [(n, n + 1) for n in range(0, 1_000, 2)] and jobs < 30
 
@@ -69,7 +71,7 @@ def test_pairs_are_exact_when_crowds_overfill_their_blocks():
     facing = crowd("donor", 45, 0, 100) + crowd("receiver", 50, 600, 100)
     depots = crowd("donor", 50, 9_000, 0) + crowd("receiver", 20, 9_000, 0)
     ties = crowd("receiver", 10, 8_000, 0) + crowd("receiver", 10, 10_000, 0)
-    road = [(next(ids), ("donor", "receiver")[n % 2], north(n * (900 + n)), -70.0) for n in range(60)]
+    road = [(next(ids), ROLES[n % 2], north(n * (900 + n)), -70.0) for n in range(60)]
     rows = facing + depots + ties + road
     assert paired(rows, block_stations=40) == plainly_paired(rows)
 
@@ -78,13 +80,14 @@ def test_pairs_are_exact_when_crowds_overfill_their_blocks():
 def test_what_a_block_calls_certain_holds_whatever_lies_outside_it(seed):
     random = Random(seed)
     places = [random.randrange(40) * 250.0 + random.choice([0, 0, 30]) for _ in range(60)]
-    rows = [(n, random.choice(["donor", "receiver"]), north(m), -75.0) for n, m in enumerate(places)]
+    rows = [(n, random.choice(ROLES), north(m), -75.0) for n, m in enumerate(places)]
     inside = np.flatnonzero(np.array(places) < 7_100)
     _, roles, lat, lon = (np.array(column)[inside] for column in zip(*rows))
     horizon = millimetres(7_100 - np.array(places)[inside])
     pairs, alone = Block(roles == "donor", lat, lon, 2000.0).settle(horizon)
     truth = plainly_paired(rows)
-    assert pairs and {(inside[donor], inside[receiver]) for donor, receiver, _ in pairs} <= set(truth)
+    certain = {(inside[donor], inside[receiver]) for donor, receiver, _ in pairs}
+    assert certain and certain <= set(truth)
     assert not set(inside[alone]) & {station for pair in truth for station in pair}
 
 

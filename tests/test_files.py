@@ -48,8 +48,8 @@ def test_files_are_fitted_or_rejected_and_the_last_one_wins(warehouse):
 
     def stored_after(*files: dict) -> list:
         importing.import_files(frame(list(files), schemas.ARCHIVED_FILES), STATUS, warehouse)
-        rows = values(stored_snapshots(warehouse, STATUS), "snapshot_key", "entry_no", "last_reported")
-        return [reported for *_, reported in rows]
+        stored = stored_snapshots(warehouse, STATUS)
+        return [row[-1] for row in values(stored, "snapshot_key", "entry_no", "last_reported")]
 
     everything = (accepted + rejected) * 2
     assert stored_after(*everything) == [2, -2, None, None, None, -(2**63), 2**62 + 1, 4]
@@ -111,7 +111,8 @@ def test_every_landed_file_is_accounted_for(warehouse, tmp_path):
         ("by hand/1+1", "stored", second, 3, 0),
     ]
     assert outcomes() == expected
-    assert values(quarantine(warehouse, STATUS).read(), "verdict") == ["not_json", "unreadable_name"]
+    reasons = values(quarantine(warehouse, STATUS).read(), "verdict")
+    assert reasons == ["not_json", "unreadable_name"]
     assert stored_snapshots(warehouse, INFO).count() == 1
     files = data_files(warehouse.root)
     assert outcomes() == expected and data_files(warehouse.root) == files

@@ -216,7 +216,8 @@ def test_closed_hours_get_current_details_without_reopening_old_files(run, send,
 
     oldest = publish(1, info_row(1, "2023-04-01", name="Quay"))
     publish(2, info_row(2, "2023-04-01", name="Mill"))
-    close_hours(status_row(2, "2023-04-02 08:00"), *(status_row(n, "2023-04-02 10:00") for n in (1, 2)))
+    still_open = (status_row(station, "2023-04-02 10:00") for station in (1, 2))
+    close_hours(status_row(2, "2023-04-02 08:00"), *still_open)
     # The file is spoilt on purpose: opening it would fail.
     oldest.write_text("unreadable")
     os.utime(oldest, (86_400,) * 2)
