@@ -22,14 +22,15 @@ INPUT_TABLES = (
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a data folder's tables and the library's `.sql` files."""
-    return _execute(data_dir, self_contained(statement))
+    return execute(data_dir, self_contained(statement))
 
 
 def specified_result(query: Callable, data_dir: str) -> pa.Table:
-    return _execute(data_dir, specification(query))
+    return execute(data_dir, specification(query))
 
 
-def _execute(data_dir: str, statement: str) -> pa.Table:
+def execute(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement that needs nothing but a data folder's tables."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
