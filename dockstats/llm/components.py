@@ -42,14 +42,15 @@ def component_roots(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFra
     """Each `node` with its `root`, the smallest node of its component. Roots have no row."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = (np.array([batch["node"], batch["other"]]) for batch in batches)
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(block_links))
+        pairs = (np.array([part["node"], part["other"]]) for part in parts)
         return map(as_links, spanning_stars(pairs, block_links))
 
     links = materialize(links)
     while True:
         blocks = max(1, math.ceil(links.count() / block_links))
-        dealt = links.repartition(blocks, "other", salt("node") % blocks)
-        links = materialize(dealt.mapInArrow(contract, LINKS))
+        # Links are contracted where they lie, so a hub's links are never gathered.
+        links = materialize(links.coalesce(blocks).mapInArrow(contract, LINKS))
         if _are_stars(links):
             return links.withColumnRenamed("other", "root")
         links = materialize(_small_star(materialize(_large_star(links))))
