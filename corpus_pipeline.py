@@ -5,9 +5,13 @@ sources are mixed to their weights, and the mix is packed. Every stage takes the
 documents that the stage before it kept, and the data folder.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockstats.llm import language, packing, queries, simhash, toxicity
+from dockstats.session import build_session
 from dockstats.sources.scratch import scratch_folder, scratch_scope
 
 
@@ -54,3 +58,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.mode("append").parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the sequences, as Parquet")
+    parser.add_argument("--pad-id", type=int, default=0, help="what fills up the last sequence")
+    options = parser.parse_args(arguments)
+    pieces = run(build_session(), options.data)
+    packing.sequences(pieces, options.pad_id).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
