@@ -60,7 +60,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
 
     The universe is scanned twice and never shuffled: only the keys that pass the first level are.
     A cascade that would exceed `max_bytes`, by default enough for over 100 million keys, is refused
-    before it is gathered; such a list can be split and its parts applied in turn.
+    before it is gathered.
     """
     inside = materialize(listed.select("key").distinct())
     if not (count := inside.count()):

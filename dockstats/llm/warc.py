@@ -24,7 +24,8 @@ from dockstats.llm.warc_files import DamagedArchiveError, decode_records, encode
 from dockstats.sources.files import Location, reach_from_task
 from dockstats.sources.scratch import materialize
 
-CHUNK_BYTES = 1 << 20
+# Spark moves rows in batches of thousands, which must still fit a task.
+CHUNK_BYTES = 1 << 16
 PAGE_ID = "WARC-Page-ID"
 
 _CHUNKS = pa.schema(
@@ -151,7 +152,8 @@ def write_archives(
     root = Location(chunks.sparkSession, folder).qualified()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in _rows(batch))
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(64))
+        rows = (row for part in parts for row in part.to_pylist())
         members = (_encode(record, compression) for record in _records(rows))
         for first in members:
             name, remaining = f"{uuid4().hex}.warc.gz", chain([first], members)
@@ -165,11 +167,6 @@ def write_archives(
     chunks.select(_CHUNKS.names).mapInArrow(write, _MANIFEST).write.parquet(f"{root}/manifest")
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    for start in range(0, len(batch), 64):
-        yield from batch.slice(start, 64).to_pylist()
-
-
 def _records(rows: Iterable[dict]) -> Iterator[Iterator[dict]]:
     """The rows of each record, which begins wherever the chunks count from 0 again."""
     begun = 0

@@ -70,4 +70,6 @@ def test_the_mix_keeps_the_number_of_words_and_all_of_it_is_packed(results):
 def test_empty_tables_run_through_every_stage(spark, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     table("doc_id long, toxic int", []).write.parquet(str(tmp_path / "labels.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", str(tmp_path / "sequences")])
+    written = spark.read.parquet(str(tmp_path / "sequences"))
+    assert written.columns == ["sequence_id", "input_ids", "piece_lengths"] and written.isEmpty()
