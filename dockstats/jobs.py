@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from dockstats.days import PRICE_CHANGE, Days, day_list, wall_clock, yesterday
+from dockstats.days import PRICE_CHANGE, Days, day_list, day_range, wall_clock, yesterday
 from dockstats.operators.documents import INFO, STATUS, Feed
 from dockstats.plans.dashboard import publishing, scorecard
 from dockstats.plans.estimates import sketches
@@ -88,9 +88,10 @@ class Jobs:
         raw = self._dated(STATUS, days), self._dated(INFO, days)
         availability.build_availability(*raw, self._warehouse, days)
 
-    def staged_availability(self, days: Days = None) -> None:
-        """Rebuild days of availability from the staged tables; with a database, by their names."""
-        refresh.build_from_staged(self._warehouse, days)
+    def staged_availability(self, day: date | None = None, until: date | None = None) -> None:
+        """Rebuild days of availability, by default yesterday, from the staged tables."""
+        day = day or yesterday()
+        refresh.build_from_staged(self._warehouse, day_range(day, until or day))
 
     def refresh(self, day: date | None = None) -> None:
         """Stage one day, by default yesterday, and rebuild its availability."""

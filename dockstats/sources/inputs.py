@@ -103,22 +103,31 @@ def files_as_documents(files: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
 
 
 def empty_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
-    """The response files without a single byte. Tasks find them by listing network folders."""
+    """The response files without a single byte."""
+    files = _empty_files(spark, path).where(F.col("path").endswith(".json"))
+    return _as_documents(files.withColumn("value", F.lit("")), zone)
+
+
+def _empty_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of each file that Spark would skip as empty, and the second at which it `landed`.
+
+    Tasks list the networks' folders, or the whole folder if it has none.
+    """
 
     def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
             system, name = reach_from_task(folder)
             found = [
-                {"path": file.path, "landed": file.mtime_ns // 10**9, "value": ""}
+                {"path": file.path, "landed": file.mtime_ns // 10**9}
                 for file in system.get_file_info(FileSelector(name, recursive=True))
-                if file.size == 0 and file.extension == "json" and file.base_name[0] not in "._"
+                if file.size == 0 and not file.base_name.startswith((".", "_"))
             ]
             yield from pa.Table.from_pylist(found).to_batches()
 
-    networks = [folder.path for folder in Location(spark, path).glob("feed_id=*")]
-    folders = spark.createDataFrame(pa.table({"folder": pa.array(networks, pa.string())}))
-    files = folders.mapInArrow(list_empty, "path string, landed long, value string")
-    return _as_documents(files, zone)
+    root = Location(spark, path)
+    folders = [folder.path for folder in root.glob("feed_id=*")] or [root.qualified()]
+    listed = spark.createDataFrame(pa.table({"folder": folders}))
+    return listed.mapInArrow(list_empty, "path string, landed long")
 
 
 def _as_documents(files: DataFrame, zone: str) -> DataFrame:
@@ -154,16 +163,17 @@ def read_archive(
 
     Files belong to the network `feed_id`, unless they lie in a folder named `feed_id=<id>`.
     """
-    wanted = "" if days is None else "_{" + ",".join(f"{d:%Y%m%d}" for d in day_list(days)) + "}*"
-    files = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{wanted}"
-    )
+    wanted = [""] if days is None else [f"_{day:%Y%m%d}" for day in day_list(days)]
+    pattern = "*" if days is None else f"*{{{','.join(wanted)}}}*"
+    found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
     name = F.substring_index("path", "/", -1)
+    files = found.select("path", F.unix_seconds("modificationTime").alias("landed"), "content")
+    empty = _empty_files(spark, folder).where(name.rlike("|".join(wanted)))
     network = F.coalesce(_network_of(F.col("path")), F.lit(feed_id))
-    return files.select(
-        F.xxhash64(network, name, "modificationTime").alias("file_id"),
+    return files.union(empty.withColumn("content", F.lit(b""))).select(
+        F.xxhash64(network, name, "landed").alias("file_id"),
         network.alias("feed_id"),
         name.alias("file_name"),
-        clock.local_time(F.unix_seconds("modificationTime"), zone).alias("written_at"),
+        clock.local_time(F.col("landed"), zone).alias("written_at"),
         "content",
     )

@@ -12,6 +12,7 @@ from dockstats.days import NETWORK_ZONE
 from dockstats.jobs import JOBS
 from dockstats.operators.documents import INFO, STATUS
 from dockstats.plans.pipeline.availability import AVAILABILITY
+from dockstats.plans.pipeline.importing import rejected_files
 from dockstats.plans.pipeline.ingest import adopt_snapshots
 from dockstats.plans.pipeline.staging import SET_ASIDE
 from dockstats.session import STREAM_SETTINGS, settings_applied
@@ -140,9 +141,13 @@ def test_an_archive_of_snapshot_files_is_imported_and_refreshed(spark, warehouse
     archive("status", status_row(7, "2023-04-02 08:20", 9))
     archive("status", status_row(7, "2023-04-03 08:00"))
     archive("info", info_row(7, name="Quay"))
+    for day in (2, 3):
+        (tmp_path / "status" / f"station_status_2023040{day}_08-30.parquet").touch()
     root = warehouse.root
     for feed in ("status", "info", "status"):
         run(f"job import-{feed} --data {tmp_path / feed} --warehouse {root} --date 2023-04-02")
+    rejected = values(rejected_files(warehouse, STATUS).read(), "file_name", "verdict")
+    assert rejected == [("station_status_20230402_08-30.parquet", "not_parquet")]
     assert values(inputs.raw_status(spark, root), "snapshot_key", "entry_no", "last_reported") == [
         ("20230402_08-00", 0, 1680436800),
         ("20230402_08-00", 1, 1680436800),
