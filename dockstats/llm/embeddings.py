@@ -188,9 +188,11 @@ def _join_blocks(ordered: DataFrame, blocks: int, axes: np.ndarray, threshold: f
         n_links = np.zeros(len(nodes), np.int64)
 
         def counted() -> Iterator[np.ndarray]:
-            for links in linked_rows(units, units @ axes, left, right, threshold):
-                np.add.at(n_links, links.ravel(), rows[links[::-1].ravel()])
-                yield nodes[links]
+            for a, b, near in linked_rows(units, units @ axes, left, right, threshold):
+                n_links[a] += near @ rows[b]
+                n_links[b] += rows[a] @ near
+                from_a, from_b = np.nonzero(_thinned(near))
+                yield np.array([nodes[a[from_a]], nodes[b[from_b]]])
 
         stars = np.hstack([np.empty((2, 0), np.int64), *spanning_stars(counted())])
         linked = np.flatnonzero(n_links)
@@ -209,8 +211,11 @@ def _join_blocks(ordered: DataFrame, blocks: int, axes: np.ndarray, threshold: f
 
 def linked_rows(
     units: np.ndarray, points: np.ndarray, left: range, right: range, threshold: float
-) -> Iterator[np.ndarray]:
-    """Each link between two intervals of rows, which are equal or disjoint, once."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The links between two equal or disjoint intervals of rows, each once.
+
+    They come as some rows of either interval and the matrix that says which of those link.
+    """
     reach = _epsilon(threshold) ** 2
 
     @cache
@@ -232,5 +237,23 @@ def linked_rows(
             pending += [(x, y) for x in halves(a) for y in halves(b) if x.start <= y.start]
             continue
         near = units[a.start : a.stop] @ units[b.start : b.stop].T >= threshold
-        links = np.array(np.divmod(np.flatnonzero(near), len(b))) + [[a.start], [b.start]]
-        yield links[:, links[0] < links[1]]
+        if a == b:
+            near = np.triu(near, 1)
+        if len(of_a := np.flatnonzero(near.any(axis=1))):
+            of_b = np.flatnonzero(near[of_a].any(axis=0))
+            yield a.start + of_a, b.start + of_b, near[of_a][:, of_b]
+
+
+def _thinned(near: np.ndarray) -> np.ndarray:
+    """Fewer links that connect the same vectors, so that a dense group is never listed in pairs.
+
+    The rows that link with the busiest column are connected through it, and need between them only
+    one link to every other column.
+    """
+    hub = near.sum(axis=0).argmax()
+    at_hub = near & near[:, [hub]]
+    reached = np.flatnonzero(at_hub.any(axis=0))
+    thinned = near & ~at_hub
+    thinned[at_hub.argmax(axis=0)[reached], reached] = True
+    thinned[:, hub] = near[:, hub]
+    return thinned

@@ -51,9 +51,9 @@ def test_an_empty_table_has_no_groups():
 
 def test_a_cosine_exactly_at_the_threshold_links():
     units, both = np.array([[1.0, 0.0], [0.5, math.sqrt(0.75)]]), range(2)
-    for threshold, links in ((0.5, [[0, 1]]), (math.nextafter(0.5, 1), [])):
-        (found,) = embeddings.linked_rows(units, units, both, both, threshold)
-        assert found.T.tolist() == links
+    for threshold, links in ((0.5, [(0, 1)]), (math.nextafter(0.5, 1), [])):
+        found = embeddings.linked_rows(units, units, both, both, threshold)
+        assert [(*a, *b) for a, b, _ in found] == links
 
 
 def test_distant_blocks_are_never_paired(spark):
