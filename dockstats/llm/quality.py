@@ -19,6 +19,8 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 TOO_SHORT, REPETITIVE = "too_short", "repetitive"
 
 _SYMBOL = "[#*$%&|<>]"
+# What stands, as a word of its own, between the items of menus and tag clouds.
+_SEPARATORS = ["|", "/", "-", "·", "•"]
 # The prior counts for at least and at most this many documents.
 _PRIOR_DOCUMENTS = (2.0, 1_000.0)
 
@@ -32,6 +34,9 @@ class Rules:
     max_repeat_percent: int = 30
     max_symbols_per_word: float = 0.5
     max_dup_line_percent: int = 50
+    max_separator_percent: int = 30
+    max_shouted_percent: int = 50
+    max_stutter_percent: int = 30
     max_mean_word_length: float = 20.0
     max_host_failure_rate: float = 0.5
 
@@ -43,6 +48,9 @@ class Rules:
             REPETITIVE: 100 * F.col("n_repeat_words") > self.max_repeat_percent * words,
             "symbols": F.col("n_symbols") > self.max_symbols_per_word * words,
             "repeated_lines": 100 * F.col("n_dup_lines") > self.max_dup_line_percent * lines,
+            "keyword_list": 100 * F.col("n_separators") > self.max_separator_percent * words,
+            "shouting": 100 * F.col("n_shouted") > self.max_shouted_percent * words,
+            "stutter": 100 * F.col("n_stutters") > self.max_stutter_percent * words,
             "long_words": F.col("word_chars") > self.max_mean_word_length * words,
         }
         return F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
@@ -84,10 +92,11 @@ def judge_quality(
 
 
 def measure(docs: DataFrame, window: int) -> DataFrame:
-    """Replace `text` by its `MEASURES` and `n_lines`.
+    """Replace `text` by its `MEASURES` and the further counts that the rules need.
 
     Only lines with a word count, and `n_dup_lines` are those equal to an earlier line.
-    `n_repeat_words` are the words in runs of `window` words that occur more than once.
+    `n_repeat_words` are the words in runs of `window` words that occur more than once. A shout is
+    a run of capitals, and a stutter a word that equals the one before it.
     """
     # Each step names its result, as Spark would otherwise compute it anew for every element.
     steps = {
@@ -100,6 +109,9 @@ def measure(docs: DataFrame, window: int) -> DataFrame:
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": F.regexp_count("text", F.lit(_SYMBOL)),
+        "n_separators": F.size(F.filter("words", lambda word: word.isin(_SEPARATORS))),
+        "n_shouted": F.regexp_count("text", F.lit(r"\p{Lu}{2,}")),
+        "n_stutters": F.expr("size(filter(words, (word, at) -> word = get(words, at - 1)))"),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.expr(

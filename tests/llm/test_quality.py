@@ -46,8 +46,30 @@ def test_measures_equal_a_plain_count(spark, sample_dir, tmp_path):
         assert (*map(row.get, quality.MEASURES), row["base_failed"]) == plain_measures(text)
         assert not (row["kept"] and row["base_failed"])
 
-    good = [row["doc_id"] for row in stored(sample_dir, "labels") if row["quality"]]
-    assert np.mean([found[n]["kept"] for n in good if not found[n]["base_failed"]]) > 0.99
+    verdicts = Counter(
+        (label["quality"], found[label["doc_id"]]["kept"])
+        for label in stored(sample_dir, "labels")
+        if not found[label["doc_id"]]["base_failed"]
+    )
+    assert verdicts[1, False] < 0.01 * verdicts[1, True]
+    assert verdicts[0, True] < 0.1 * verdicts[0, False]
+
+
+def test_each_further_rule_passes_at_its_limit_and_fails_just_beyond():
+    def padded(start: str, words: int) -> str:
+        return f"{start} {distinct_words(words - len(start.split()))}"
+
+    cases = {
+        "symbols": lambda over: padded("#" * (10 + over), 20),
+        "repeated_lines": lambda over: "a b c\n" * (3 + over) + distinct_words(40),
+        "keyword_list": lambda over: padded(" | ".join(map(str, range(7 + over))), 20),
+        "shouting": lambda over: padded(distinct_words(10 + over, "ÉH"), 20),
+        "stutter": lambda over: padded("so " * (7 + over), 20),
+        "long_words": lambda over: padded("x" * (353 + over), 20),
+    }
+    docs = documents(enumerate(make(over) for make in cases.values() for over in (0, 1)))
+    failures = [row["failures"] for row in rows_of(quality.judge_quality(docs, "source"))]
+    assert failures == [broken for name in cases for broken in ([], [name])]
 
 
 def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the_doubt(spark):
