@@ -97,7 +97,8 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
 
 
 @pytest.mark.parametrize("name", [packing.DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_encoding_by_fragments_gives_the_ids_of_the_tokenizer(name):
+def test_encoding_by_fragments_gives_the_ids_of_the_tokenizer(name, monkeypatch):
+    monkeypatch.setattr("dockstats.llm.tokens._MEMORY_BYTES", 10_000)
     encoder, encode = Encoder(definition(name)), plain_encoder(name)
     parts = st.sampled_from([*"  \n\t\x1c\u0085\u00a0\u2003\u3000aé7.’日", "'s", "'ll", "The"])
 
