@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from dockstats.llm.sharing import share
 from dockstats.llm.texts import as_objects
 from dockstats.sources.scratch import materialize
 
@@ -95,7 +96,7 @@ def _level(keys: DataFrame, count: int, rivals: int, seed: int, room: int) -> Bl
 
 
 def _passing(keys: DataFrame, level: BloomFilter) -> DataFrame:
-    shared = keys.sparkSession.sparkContext.broadcast(level)
+    shared = share(keys.sparkSession, level)
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

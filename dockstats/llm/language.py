@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockstats.llm import texts
+from dockstats.llm.sharing import share
 from dockstats.llm.words import SCRIPT_COUNT, Words, WordSplitter, word_splitter
 
 UNDETERMINED = "und"
@@ -129,7 +130,7 @@ def keep_languages(
 def _labels(docs: DataFrame, model: LanguageModel, text: str, penalty: float) -> Column:
     if not model.languages:
         return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{_RESULT}>")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     # A slab's scores take memory for every word and language.
     size = texts.SLAB_BYTES * 8 // max(8, len(model.languages))
     return texts.per_text(lambda slab: _label(slab, shared.value, penalty), _RESULT, text, size)

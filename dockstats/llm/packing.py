@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from dockstats.llm import texts
 from dockstats.llm.groups import with_total_before
 from dockstats.llm.hilbert import hilbert_keys
+from dockstats.llm.sharing import share
 from dockstats.llm.tokens import Encoder
 from dockstats.sources.scratch import materialize
 
@@ -51,7 +52,7 @@ def pack(
     path = tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     encoder = Encoder(Path(path).read_text(encoding="utf-8"))
     kind = np.promote_types(encoder.id_type, np.min_scalar_type(end_id))
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
     projection = np.random.default_rng(seed).standard_normal((1 << _VECTOR_BITS, dimensions))
 
     def encode(slab: pa.Array) -> pa.Array:

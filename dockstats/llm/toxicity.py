@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from dockstats.llm import texts
+from dockstats.llm.sharing import share
 from dockstats.llm.words import Words, WordSplitter, word_splitter
 from dockstats.operators.ranking import top_per_group
 from dockstats.sources.scratch import materialize
@@ -192,7 +193,7 @@ def drop_toxic(
 def _verdicts(docs: DataFrame, model: ToxicityModel, text: str, significance: float) -> Column:
     if not 0 < significance <= 0.5:
         raise ValueError("significance must lie above 0 and at most at 0.5")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     span = {"start": pa.int64(), "end": pa.int64()}
     passage = pa.struct(span | {"log_odds": pa.float64(), "p_value": pa.float64()})
     kind = pa.struct({"score": pa.float64(), "passages": pa.list_(passage)})

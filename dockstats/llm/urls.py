@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from dockstats.llm import texts
 from dockstats.llm.cascade import MAX_BYTES, Cascade, build_cascade
+from dockstats.llm.sharing import share
 from dockstats.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -84,7 +85,7 @@ def _judged(
     keyed = located.withColumn("keys", _possible_keys(rules))
     listed = build_cascade(rules, keyed.select(F.explode("keys").alias("key")), max_bytes)
     allowing = build_cascade(rules.where("NOT blocks"), rules, max_bytes)
-    shared = pages.sparkSession.sparkContext.broadcast((listed, allowing))
+    shared = share(pages.sparkSession, (listed, allowing))
 
     @F.arrow_udf("rule string, verdict string")
     def decide(keys: pa.Array) -> pa.Array:

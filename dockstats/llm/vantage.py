@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockstats.llm.components import LINKS, as_links, spanning_stars
+from dockstats.llm.sharing import share
 
 # The top of the trees is fitted on this many fingerprints a shard. Beyond MAX_SHARDS, shards grow
 # instead, which bounds the sample and the trees that tasks receive.
@@ -79,7 +80,7 @@ def close_pairs(
     ]
     sample = _sample(prints, shard_size)
     tops = [dict(_grow(sample, metric, whole)) for metric in metrics]
-    shared = spark.sparkContext.broadcast(tops)
+    shared = share(spark, tops)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batch[0].to_numpy().view(np.uint64) for batch in batches):
