@@ -14,7 +14,7 @@ from dockstats.operators.documents import INFO, STATUS, Feed
 from dockstats.operators.stations import typed_info
 from dockstats.plans.pipeline.ingest import ingest, screen, stored_snapshots
 from dockstats.sources import inputs
-from dockstats.sources.snapshots import offer_snapshots, without_placeholders
+from dockstats.sources.snapshots import BULK_GRAIN, offer_snapshots, without_placeholders
 from dockstats.sources.tables import TableSpec, Warehouse
 from dockstats.streaming.runs import StreamRun, await_all
 
@@ -94,8 +94,8 @@ def start_station_dimension(source: str, run: StreamRun) -> list[StreamingQuery]
 
 def stream_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw snapshots after the status documents are landed as a stream."""
-    run = StreamRun.trial(spark)
-    await_all(start_ingest(inputs.table_path(spark, data_dir, "status_feed"), run))
+    run, history = StreamRun.trial(spark), inputs.table_path(spark, data_dir, "status_feed")
+    await_all(start_ingest(history, run, grain=BULK_GRAIN))
     return stored_snapshots(run.warehouse, STATUS)
 
 
