@@ -28,6 +28,10 @@ _FEWEST_PROBES = 4
 _FEWEST_WORDS = 16
 
 
+class CascadeTooLargeError(ValueError):
+    """The listed keys need more memory than every task may spend on them."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     words: np.ndarray
@@ -81,7 +85,7 @@ def _level(keys: DataFrame, count: int, rivals: int, seed: int, room: int) -> Bl
     probes = _FEWEST_PROBES + (rivals // count).bit_length()
     size = max(_FEWEST_WORDS, int(count * probes / np.log(2)) // 64 + 1)
     if 8 * size > room:
-        raise ValueError(f"a level of {count} keys needs {8 * size} bytes, and {room} are left")
+        raise CascadeTooLargeError(f"{count} keys need {8 * size} bytes, and {room} are left")
 
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,8 +4,11 @@ A rule's key is its host followed by its path. A URL can be fitted only by the f
 suffix of its host and a prefix of its path, so all keys that a corpus will ever ask for are known
 beforehand. One cascade over that universe tells exactly which keys are rules, and a second one,
 over the rules, tells which of them block.
+
+Only a list whose cascades would be too large to broadcast is joined, with the same result.
 """
 
+import logging
 from collections.abc import Iterable
 
 import numpy as np
@@ -15,10 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockstats.llm import texts
-from dockstats.llm.cascade import MAX_BYTES, Cascade, build_cascade
+from dockstats.llm.cascade import MAX_BYTES, Cascade, CascadeTooLargeError, build_cascade
+from dockstats.llm.groups import lookup
 from dockstats.llm.sharing import share
 from dockstats.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 ALLOW, BLOCK = "allow", "block"
 
 
@@ -55,7 +61,8 @@ def judge_urls(
 
     `rules` has a `verdict`, a `host` and a `path`. A rule fits its host and all subdomains, if the
     URL's path starts with the rule's. The longest rule wins, and of two as long the longer host.
-    A URL that no rule fits gets `default`. A port or user name is part of the host.
+    A URL that no rule fits gets `default`. A port or user name is part of the host. No cascade
+    of more than `max_bytes` is broadcast, which changes the work and never a verdict.
 
     A null URL, or one without `://`, has an empty host and path. Every row is judged on its own,
     also with a null or repeated id. A rule without a host or verdict is ignored, a null path is
@@ -83,15 +90,39 @@ def _judged(
     rules = materialize(_keyed(rules))
     located = pages.select(carried, host_of(url).alias("host"), path_of(url).alias("path"))
     keyed = located.withColumn("keys", _possible_keys(rules))
+    try:
+        decided = _by_cascades(keyed, rules, max_bytes)
+    except CascadeTooLargeError as excess:
+        log.warning("joining the rules, as their cascade is too large: %s", excess)
+        decided = _by_joins(keyed, rules)
+    verdict = F.coalesce("decision.verdict", F.lit(default)).alias("verdict")
+    return decided.select(*located.columns, "decision.rule", verdict)
+
+
+def _by_cascades(keyed: DataFrame, rules: DataFrame, max_bytes: int) -> DataFrame:
+    """Add the `decision`: the longest of a row's `keys` that is a `rule`, and its `verdict`."""
     listed = build_cascade(rules, keyed.select(F.explode("keys").alias("key")), max_bytes)
     allowing = build_cascade(rules.where("NOT blocks"), rules, max_bytes)
-    shared = share(pages.sparkSession, (listed, allowing))
+    shared = share(keyed.sparkSession, (listed, allowing))
 
     @F.arrow_udf("rule string, verdict string")
     def decide(keys: pa.Array) -> pa.Array:
-        return _decide(keys, *shared.value, default)
+        return _decide(keys, *shared.value)
+
+    return keyed.withColumn("decision", decide("keys"))
+
 
-    return keyed.withColumn("decision", decide("keys")).select(*located.columns, "decision.*")
+def _by_joins(keyed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Like `_by_cascades`, in salted joins. Rows with the same keys are decided once."""
+    cases = keyed.withColumn("case", F.to_json("keys"))
+    distinct = materialize(cases.select("case", "keys").distinct())
+    asked = distinct.select("case", F.posexplode("keys").alias("place", "key"))
+    fitting = lookup(asked, rules.select("key", "blocks"), "key", "case").dropna(subset="blocks")
+    verdict = F.when(F.col("blocks"), BLOCK).otherwise(ALLOW).alias("verdict")
+    precedence = F.struct(F.length("key"), -F.col("place"))
+    decision = F.max_by(F.struct(F.col("key").alias("rule"), verdict), precedence)
+    decisions = materialize(fitting.groupBy("case").agg(decision.alias("decision")))
+    return lookup(cases, decisions, "case", F.struct("*").cast("string"))
 
 
 def _keyed(rules: DataFrame) -> DataFrame:
@@ -110,17 +141,20 @@ def _keyed(rules: DataFrame) -> DataFrame:
 
 
 def _possible_keys(rules: DataFrame) -> Column:
-    """A URL's keys in every shape that some rule has, those with longer hosts first."""
+    """A URL's key for each shape of rule that it is long enough for, longer hosts first."""
     shapes = rules.select(F.collect_set(F.struct("labels", "path_length"))).first()[0]
     listed = ", ".join(f"array({labels}, {size})" for labels, size in sorted(shapes, reverse=True))
     return F.expr(
         f"""transform(
-            filter(CAST(array({listed}) AS array<array<int>>), shape -> shape[1] <= length(path)),
+            filter(
+                CAST(array({listed}) AS array<array<int>>),
+                shape -> shape[1] <= length(path)
+                    AND substring_index(host, '.', 1 - shape[0]) != host),
             shape -> substring_index(host, '.', -shape[0]) || left(path, shape[1]))"""
     )
 
 
-def _decide(keys: pa.Array, listed: Cascade, allowing: Cascade, default: str) -> pa.StructArray:
+def _decide(keys: pa.Array, listed: Cascade, allowing: Cascade) -> pa.StructArray:
     flat = keys.flatten()
     hits = np.flatnonzero(listed.contains(flat))
     fitting = flat.take(hits)
@@ -130,4 +164,4 @@ def _decide(keys: pa.Array, listed: Cascade, allowing: Cascade, default: str) ->
     rule = fitting.take(longest_first[first])
     verdict = pc.if_else(allowing.contains(rule), ALLOW, BLOCK)
     place = pc.index_in(np.arange(len(keys)), pa.array(decided))
-    return texts.records(rule=rule.take(place), verdict=verdict.take(place).fill_null(default))
+    return texts.records(rule=rule.take(place), verdict=verdict.take(place))

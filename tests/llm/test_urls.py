@@ -1,12 +1,16 @@
 """All addresses here are made up."""
 
+from itertools import product
+from random import Random
+
 import pyarrow as pa
 import pytest
 
 from dockstats.llm import urls
-from dockstats.llm.cascade import build_cascade
+from dockstats.llm.cascade import MAX_BYTES, CascadeTooLargeError, build_cascade
+from dockstats.session import settings_applied
 from tests.builders import values
-from tests.llm.corpus import table
+from tests.llm.corpus import NO_BROADCASTS, table
 from tests.plans import plan_of
 
 RULES = [
@@ -44,10 +48,41 @@ def test_the_longest_fitting_rule_decides_without_a_join(spark):
     assert [row[1:] for row in values(judged, *judged.columns)] == list(cases.values())
     assert "Join" not in plan_of(judged) and "Exchange" not in plan_of(judged)
 
+    with settings_applied(spark, NO_BROADCASTS):
+        joined = urls.judge_urls(given, rules, max_bytes=0)
+        assert values(joined, *joined.columns) == values(judged, *judged.columns)
+        assert "Join" in plan_of(joined) and "Broadcast" not in plan_of(joined)
+
+
+@pytest.mark.parametrize("max_bytes", [MAX_BYTES, 0])
+def test_many_rules_decide_as_trying_each_of_them_does(spark, max_bytes):
+    random = Random(3)
+    hosts = [".".join(labels) for n in (1, 2, 3, 4) for labels in product("abc", repeat=n)]
+    paths = ["/" + "".join(letters) for n in range(5) for letters in product("x/", repeat=n)]
+    places = list(product(hosts, paths))
+    rules = [(random.choice([urls.ALLOW, urls.BLOCK]), *at) for at in random.sample(places, 300)]
+    asked = places + [rules[0][1:]] * 2_000
+
+    def by_trying(host: str, path: str) -> tuple[str | None, str]:
+        fitting = [
+            (len(domain + start), len(domain), domain + start, verdict)
+            for verdict, domain, start in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(start)
+        ]
+        return max(fitting)[2:] if fitting else (None, urls.ALLOW)
+
+    given = pages((n, f"x://{host}{path}") for n, (host, path) in enumerate(asked))
+    with settings_applied(spark, NO_BROADCASTS):
+        judged = urls.judge_urls(given, urls.rule_table(spark, rules), max_bytes=max_bytes)
+        found = values(judged, "page_id", "rule", "verdict")
+    assert found == [(n, *by_trying(*place)) for n, place in enumerate(asked)]
+
 
-def test_a_filter_keeps_whole_rows_also_with_null_and_repeated_ids(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_BYTES, 0])
+def test_a_filter_keeps_whole_rows_also_with_null_and_repeated_ids(spark, max_bytes):
     given = pages([(1, "x://a.org/"), (1, "x://a.org/"), (None, "x://a.org/"), (2, "x://a.net/")])
-    kept = urls.drop_blocked(given, urls.rule_table(spark, [("allow", "org", "")]), urls.BLOCK)
+    rules = urls.rule_table(spark, [("allow", "org", "")])
+    kept = urls.drop_blocked(given, rules, urls.BLOCK, max_bytes=max_bytes)
     assert kept.columns == given.columns
     assert values(kept, "page_id", "host") == [(1, "host"), (1, "host"), (None, "host")]
 
@@ -67,5 +102,5 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
     assert listed.nonzero()[0].tolist() == list(range(0, 30_000, 7))
     assert len(cascade.levels) > 2
     assert sum(level.words.nbytes for level in cascade.levels) < 2 * 40_000 / 7
-    with pytest.raises(ValueError, match="100 are left"):
+    with pytest.raises(CascadeTooLargeError, match="100 are left"):
         build_cascade(keys(0, 1_000, 1), keys(0, 10, 1), max_bytes=100)
