@@ -58,6 +58,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def spread_files(rows: DataFrame) -> DataFrame:
+    """Like `spread`, for a small table in a few files; a larger one is never shuffled.
+
+    Spark cuts such a file into many splits, but it is one row group, which one of them reads whole.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if reads_little(rows) and 0 < 2 * len(rows.inputFiles()) <= cores:
+        return rows.repartition(cores)
+    return rows
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that lie close together, so that a flood of them never reaches a shuffle.
 

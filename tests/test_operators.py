@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dockstats import schemas
 from dockstats.operators.graph import least_costs
 from dockstats.operators.ranking import running_total
-from dockstats.operators.skew import salted_join
+from dockstats.operators.skew import salted_join, spread_files
 from dockstats.operators.status import readings
+from dockstats.session import settings_applied
 from tests.builders import at, frame, north, raw_status, status_row, values
 from tests.compare import assert_same_rows
 from tests.plans import plan_of
@@ -30,6 +31,17 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert re.search(r"Join \[key#\d+L?, shard", plan_of(salted))
 
 
+def test_only_a_small_table_in_few_files_is_dealt_to_all_cores(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "one_file")
+    spark.range(0, 10_000, 1, 1).write.parquet(path)
+    stored = spark.read.parquet(path)
+    dealt = spread_files(stored)
+    assert_same_rows(dealt, stored)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == cores
+    with settings_applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        assert "Exchange" not in plan_of(spread_files(stored))
+
+
 def test_running_totals_carry_over_bands(spark):
     rows = spark.range(100).selectExpr("id % 2 AS side", "id", "id % 7 AS amount")
     totals = running_total(rows, ["side"], F.expr("id DIV 9"), ["id"], F.col("amount"))
