@@ -26,6 +26,7 @@ from dockstats.llm import (
     urls,
     warc,
 )
+from dockstats.operators.skew import spread_files
 from dockstats.sources.inputs import table_path
 from dockstats.sources.scratch import scratch_folder
 
@@ -44,6 +45,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepared(read_table(spark, data_dir, "documents"))
+
+
+def prepared(docs: DataFrame) -> DataFrame:
+    """The same rows, set up for costly work on their texts: every core gets some."""
+    return spread_files(docs)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is held out, so that a model can be judged on rows that it never saw."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -74,7 +84,7 @@ def _crc32_of_ids(ids: pa.Array) -> pa.Array:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and score, and all languages that have a span in it."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return language.identify_languages(docs, language_model(docs)).select(
         "doc_id",
         _in_fold(1, 3).alias("held_out"),
@@ -87,13 +97,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the group of near duplicates that it belongs to."""
-    found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+    found = simhash.near_duplicates(read_documents(spark, data_dir))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
-    pieces = packing.pack(read_table(spark, data_dir, "documents"), END_OF_DOCUMENT)
+    pieces = packing.pack(read_documents(spark, data_dir), END_OF_DOCUMENT)
     checksum = F.arrow_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
@@ -102,7 +112,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score, the label that it predicts, and its number of passages."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return toxicity.score_toxicity(docs, toxicity_model(docs, data_dir)).select(
         "doc_id",
         _in_fold(0, 5).alias("held_out"),
@@ -119,7 +129,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes of each document, and its source's size and target."""
-    ledger = standard_mix(read_table(spark, data_dir, "documents")).ledger()
+    ledger = standard_mix(read_documents(spark, data_dir)).ledger()
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return ledger.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
@@ -132,7 +142,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses. The phrases of `BASE_LICENSES` count wherever they stand."""
     rules = [*signatures.SIGNATURES, *signatures.phrase_signatures(BASE_LICENSES)]
-    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"), rules)
+    scanned = licenses.scan_licenses(read_documents(spark, data_dir), rules)
     base = F.filter("detections", lambda found: found["kind"] == signatures.PHRASE)
 
     def listed(labels: Column | str) -> Column:
@@ -166,7 +176,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures and verdict, with its source as its host."""
-    judged = quality.judge_quality(read_table(spark, data_dir, "documents"), host="source")
+    judged = quality.judge_quality(read_documents(spark, data_dir), host="source")
     base_rules = F.lit([quality.TOO_SHORT, quality.REPETITIVE])
     return judged.select(
         "doc_id",
