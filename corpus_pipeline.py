@@ -17,27 +17,30 @@ from dockstats.sources.scratch import scratch_folder, scratch_scope
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without a toxic passage, as the folder's `labels` teach it."""
+    docs = queries.prepared(docs)
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that read as one of the languages in `lang`. Texts without letters go."""
+    docs = queries.prepared(docs)
     return language.keep_languages(docs, queries.language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once."""
-    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(queries.prepared(docs), shingle_words=4, max_distance=4)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, or up to three times."""
+    docs = queries.prepared(docs)
     return queries.standard_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, repeats included, as pieces of `packing.sequences`."""
-    return packing.pack(docs, queries.END_OF_DOCUMENT)
+    return packing.pack(queries.prepared(docs), queries.END_OF_DOCUMENT)
 
 
 STAGES = [
