@@ -214,9 +214,11 @@ def linked_rows(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The links between two equal or disjoint intervals of rows, each once.
 
-    They come as some rows of either interval and the matrix that says which of those link.
+    They come as some rows of either interval and the matrix that says which of those link. Single
+    precision rules out the pairs that miss by more than it can err, and double decides the rest.
     """
-    reach = _epsilon(threshold) ** 2
+    reach, rough = _epsilon(threshold) ** 2, units.astype(np.float32)
+    floor = threshold - (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     @cache
     def box(rows: range) -> tuple[np.ndarray, np.ndarray]:
@@ -236,12 +238,15 @@ def linked_rows(
         if max(len(a), len(b)) > _LEAF_ROWS:
             pending += [(x, y) for x in halves(a) for y in halves(b) if x.start <= y.start]
             continue
-        near = units[a.start : a.stop] @ units[b.start : b.stop].T >= threshold
+        likely = rough[a.start : a.stop] @ rough[b.start : b.stop].T >= floor
         if a == b:
-            near = np.triu(near, 1)
-        if len(of_a := np.flatnonzero(near.any(axis=1))):
-            of_b = np.flatnonzero(near[of_a].any(axis=0))
-            yield a.start + of_a, b.start + of_b, near[of_a][:, of_b]
+            likely = np.triu(likely, 1)
+        if not len(of_a := np.flatnonzero(likely.any(axis=1))):
+            continue
+        of_b = np.flatnonzero(likely[of_a].any(axis=0))
+        cosines = units[a.start + of_a] @ units[b.start + of_b].T
+        if (near := likely[of_a][:, of_b] & (cosines >= threshold)).any():
+            yield a.start + of_a, b.start + of_b, near
 
 
 def _thinned(near: np.ndarray) -> np.ndarray:

@@ -56,6 +56,15 @@ def test_a_cosine_exactly_at_the_threshold_links():
         assert [(*a, *b) for a, b, _ in found] == links
 
 
+def test_cosines_too_close_to_the_threshold_for_single_precision_are_told_apart():
+    axes = np.linalg.qr(np.random.default_rng(2).normal(size=(400, 400)))[0]
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (200, 1))
+    units = np.vstack([axes[:200], cosines * axes[:200] + np.sqrt(1 - cosines**2) * axes[200:]])
+    found = embeddings.linked_rows(units, units[:, :8], range(400), range(400), 0.9)
+    links = [(a[row], b[column]) for a, b, near in found for row, column in np.argwhere(near)]
+    assert links == [(n, n + 200) for n in range(0, 200, 2)]
+
+
 def test_distant_blocks_are_never_paired(spark):
     line = spark.range(400).selectExpr("id DIV 10 AS block", "array(id * 1D, 0D) AS point")
     pairs = values(embeddings.block_pairs(line, 40, 2, epsilon=1.0), "left", "right")
