@@ -27,6 +27,7 @@ from dockstats.llm import (
     warc,
 )
 from dockstats.operators.skew import spread_files
+from dockstats.session import with_defaults
 from dockstats.sources.inputs import table_path
 from dockstats.sources.scratch import scratch_folder
 
@@ -50,7 +51,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared(docs: DataFrame) -> DataFrame:
-    """The same rows, set up for costly work on their texts: every core gets some."""
+    """The same rows, set up for costly work on their texts: every core gets some.
+
+    The session gets `texts.BATCH_SETTINGS` unless it has values of its own. They bear on memory
+    alone, never on a result.
+    """
+    with_defaults(docs.sparkSession, texts.BATCH_SETTINGS)
     return spread_files(docs)
 
 

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The arrays made from a slab of text take a few dozen times its size.
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 19
+
+# A batch is copied several times on its way to Python and back, and Spark's own have 64 MB.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def readable(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from dockstats.llm.texts import as_bytes, as_objects, cut
 
 # An encoder forgets its fragments when they take about this much memory.
-_MEMORY_BYTES = 150_000_000
+_MEMORY_BYTES = 80_000_000
 _ENTRY_BYTES = 150
 _FRAGMENTS_AT_ONCE = 512
 
