@@ -1,5 +1,6 @@
 """Turning texts into token ids with a ready-made tokenizer, encoding each spelling only once."""
 
+import gc
 import json
 import os
 from functools import cached_property
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from dockstats.llm.texts import as_bytes, as_objects, cut
 
 # An encoder forgets its fragments when they take about this much memory.
-_MEMORY_BYTES = 80_000_000
+_MEMORY_BYTES = 150_000_000
 _ENTRY_BYTES = 150
 _FRAGMENTS_AT_ONCE = 512
 
@@ -42,6 +43,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A reused worker may still hold the encoder of an earlier job in a cycle of references.
+        gc.collect()
         # Spark gives a task one core, so the tokenizer must not start a thread for every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
