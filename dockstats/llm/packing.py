@@ -26,6 +26,8 @@ from dockstats.sources.scratch import materialize
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _VECTOR_BITS = 9
+# A spelling is looked up once for each slab that has it, so large slabs pay here.
+_SLAB_BYTES = 2 << 20
 
 
 def pack(
@@ -59,7 +61,8 @@ def pack(
         ids, edges = shared.value(slab)
         return _describe(ids.astype(kind, copy=False), edges, end_id, projection)
 
-    described = texts.per_text(encode, "curve_key long, doc_tokens long, ids binary", text)
+    layout = "curve_key long, doc_tokens long, ids binary"
+    described = texts.per_text(encode, layout, text, _SLAB_BYTES)
     encoded = materialize(
         docs.select(F.col(doc_id).alias("doc_id"), described.alias("described"))
         .select("doc_id", "described.*")
