@@ -124,7 +124,7 @@ def curve_keys(ids: np.ndarray, edges: np.ndarray, projection: np.ndarray) -> np
 def _cut(documents: DataFrame, sequence_length: int, kind: np.dtype) -> DataFrame:
     position, tokens, width = F.col("position"), F.col("doc_tokens"), kind.itemsize
 
-    def piece(sequence: Column) -> Column:
+    def piece(sequence: Column, ids: Column) -> Column:
         origin = sequence * sequence_length
         start = F.greatest(origin - position, F.lit(0))
         length = F.least(origin + sequence_length - position, tokens) - start
@@ -133,7 +133,7 @@ def _cut(documents: DataFrame, sequence_length: int, kind: np.dtype) -> DataFram
             length.alias("length"),
             sequence.alias("sequence_id"),
             (position + start - origin).alias("offset"),
-            F.substring("ids", start * width + 1, length * width).alias("ids"),
+            F.substring(ids, start * width + 1, length * width).alias("ids"),
         )
 
     @F.arrow_udf("array<int>")
@@ -145,5 +145,5 @@ def _cut(documents: DataFrame, sequence_length: int, kind: np.dtype) -> DataFram
         f"sequence(position DIV {sequence_length}, "
         f"(position + doc_tokens - 1) DIV {sequence_length})"
     )
-    pieces = documents.select("doc_id", "copy", tokens, F.inline(F.transform(touched, piece)))
-    return pieces.withColumn("ids", unpack("ids"))
+    pieces = F.inline(texts.over_bytes(touched, "ids", piece))
+    return documents.select("doc_id", "copy", tokens, pieces).withColumn("ids", unpack("ids"))

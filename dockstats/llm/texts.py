@@ -30,6 +30,21 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def over_bytes(
+    places: Column, data: Column | str, part: Callable[[Column, Column], Column]
+) -> Column:
+    """The array of `part(place, data)` for each of the `places` in a binary column.
+
+    Spark copies such a column out of its row each time a lambda names it, so cutting it would cost
+    the square of its length. As the argument of an outer lambda it is copied once.
+    """
+
+    def parts(whole: Column) -> Column:
+        return F.transform(places, lambda place: part(place, whole))
+
+    return F.transform(F.array(data), parts)[0]
+
+
 def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[pa.Array]:
     """Consecutive whole texts, of at most `size` bytes beyond the first of them."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy())

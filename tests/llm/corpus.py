@@ -1,7 +1,9 @@
 """Small corpora for the tests. Every text here is made up."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from random import Random
+from time import monotonic
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -62,6 +64,14 @@ def stored(data_dir: str, name: str) -> list[dict]:
     return rows.sort_by(rows.column_names[0]).to_pylist()
 
 
+@contextmanager
+def within_seconds(limit: float) -> Iterator[None]:
+    """Tell work that takes a moment from work that takes minutes."""
+    began = monotonic()
+    yield
+    assert (taken := monotonic() - began) < limit, f"took {taken:.0f} s"
+
+
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """The smallest node that each node reaches."""
     parent = {node: node for node in nodes}

@@ -16,7 +16,7 @@ from dockstats.llm import packing, queries
 from dockstats.llm.hilbert import hilbert_keys
 from dockstats.llm.tokens import Encoder
 from dockstats.sources.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored, table, within_seconds
 
 
 def definition(name: str = packing.DEFAULT_TOKENIZER) -> str:
@@ -50,6 +50,14 @@ def test_every_token_of_the_sample_corpus_is_packed_once(spark, sample_dir):
     assert_gapless(pieces, 2048)
 
 
+def test_a_huge_document_is_cut_in_time_that_follows_its_length():
+    text, repeats = " one two three", 700_000
+    with within_seconds(40):
+        packed = packing.pack(documents([(1, text * repeats)]), end_id=1, sequence_length=8)
+        ids = packed.toArrow().sort_by("start")["ids"].combine_chunks().flatten()
+    assert np.array_equal(ids, plain_encoder()(text) * repeats + [1])
+
+
 def test_odd_and_repeated_rows_can_be_read_back_from_the_sequences():
     long = prose(Random(1), 30_000)
     rows = [*enumerate(ODD_TEXTS), (20, long), *[(21, "twice")] * 2, (None, "<|endoftext|>")]
