@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockstats.llm.groups import lookup
-from dockstats.llm.texts import readable
+from dockstats.llm.texts import over_bytes, readable
 from dockstats.llm.warc_files import DamagedArchiveError, decode_records, encode_record
 from dockstats.sources.files import Location, reach_from_task
 from dockstats.sources.scratch import materialize
@@ -93,11 +93,11 @@ def page_chunks(
         F.format_string(_HTTP_HEAD, "content.size").cast("binary").alias("http_head"),
         F.when(revisit, b"").otherwise(F.col("payload")).alias("payload"),
     )
-    chunks = f"""posexplode(transform(
-        sequence(1, greatest(octet_length(payload), 1), {chunk_bytes}),
-        start -> substring(payload, start, {chunk_bytes}))) AS (chunk_no, data)"""
-    sized = records.withColumn("payload_bytes", F.octet_length("payload").cast("long"))
-    return sized.selectExpr("*", chunks).select(_CHUNKS.names)
+    size = F.octet_length("payload")
+    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(chunk_bytes))
+    chunks = over_bytes(starts, "payload", lambda at, data: F.substring(data, at, chunk_bytes))
+    sized = records.withColumn("payload_bytes", size.cast("long"))
+    return sized.select("*", F.posexplode(chunks).alias("chunk_no", "data")).select(_CHUNKS.names)
 
 
 def _record_id(captured_at: datetime) -> Column:

@@ -15,7 +15,7 @@ from dockstats.llm import warc
 from dockstats.llm.warc_files import DamagedArchiveError, decode_records, encode_record
 from dockstats.session import settings_applied
 from tests.builders import values
-from tests.llm.corpus import NO_BROADCASTS, ODD_TEXTS, prose, table
+from tests.llm.corpus import NO_BROADCASTS, ODD_TEXTS, prose, table, within_seconds
 
 NOON = datetime(2024, 5, 6, 12, tzinfo=UTC)
 LOOKS_LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n"
@@ -89,6 +89,14 @@ def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     assert warc.record_index(warc.read_archives(spark, str(tmp_path))).isEmpty()
 
 
+def test_a_huge_page_is_cut_in_time_that_follows_its_length():
+    html = "0123456é" * 2_000_000
+    with within_seconds(40):
+        chunks = warc.page_chunks(pages([(1, html)]), NOON, chunk_bytes=256)
+        data = chunks.select("chunk_no", "data").toArrow().sort_by("chunk_no")["data"]
+    assert sha1(b"".join(data.to_pylist())).digest() == sha1(html.encode()).digest()
+
+
 def test_a_huge_record_is_written_and_read_in_little_memory():
     chunks = repeat(b"x" * 100_000, 1_000)
     tracemalloc.start()
