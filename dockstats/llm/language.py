@@ -211,7 +211,8 @@ def best_path(
 
     A run of words that all prefer one label, by more than two switches in total, has that label on
     a best path whatever surrounds it. That leaves only the stretches between such runs to decode,
-    which are short and independent however long the text is.
+    which are independent and mostly short. A best path need not switch between neighbours that
+    score alike, as words in an unknown script do, so those are decoded as one step.
     """
     path = scores.argmax(axis=1)[entry]
     if scores.shape[1] == 1 or not len(path):
@@ -227,14 +228,15 @@ def best_path(
     for end, step in ((first, -1), (first + length - 1, 1)):
         joined = end[owner[free[end] + step] == text[free[end]]]
         gains[joined, path[free[joined] + step]] += penalty
-    path[free] = _viterbi(gains, first, length, penalty)
+    steps = np.union1d(first, np.flatnonzero((gains[1:] != gains[:-1]).any(axis=1)) + 1)
+    decoded = _viterbi(np.add.reduceat(gains, steps), np.searchsorted(steps, first), penalty)
+    path[free] = np.repeat(decoded, np.diff(steps, append=len(free)))
     return path
 
 
-def _viterbi(
-    totals: np.ndarray, first: np.ndarray, length: np.ndarray, penalty: float
-) -> np.ndarray:
+def _viterbi(totals: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """Decode many stretches side by side, turning their gains into best totals in place."""
+    length = np.diff(first, append=len(totals))
     longest_first = first[np.argsort(-length)]
     longer_than = len(first) - np.cumsum(np.bincount(length))
     steps = range(1, length.max(initial=0))

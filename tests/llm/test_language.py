@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from dockstats.llm import language, queries
 from dockstats.llm.words import word_splitter
 from tests.builders import values
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored
+from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, stored, within_seconds
 
 SYLLABLES = {"aa": "ba ko mi ru sen", "bb": "sch tz ein ö pf", "cc": "да но жи ку ст"}
 
@@ -75,11 +75,13 @@ def test_too_many_languages_are_refused():
         language.learn_languages(documents([(1, "a", "aa"), (2, "b", "bb")]), max_languages=1)
 
 
+@pytest.mark.parametrize("alike", [1, 4, 25])
 @pytest.mark.parametrize("penalty", [0.0, 0.7, 2.0, 50.0])
-def test_the_decoded_path_is_as_good_as_that_of_plain_viterbi(penalty):
+def test_the_decoded_path_is_as_good_as_that_of_plain_viterbi(penalty, alike):
     random = np.random.default_rng(3)
     text = np.sort(random.integers(0, 40, 900))
     scores = random.normal(size=(900, 3)) + 2 * np.eye(3)[np.arange(900) // 9 % 3]
+    scores = scores[np.arange(900) // alike * alike]
     path = language.best_path(scores, np.arange(900), text, penalty)
     for rows in (np.flatnonzero(text == number) for number in np.unique(text)):
         best = np.zeros(3)
@@ -89,6 +91,13 @@ def test_the_decoded_path_is_as_good_as_that_of_plain_viterbi(penalty):
         assert scores[rows, path[rows]].sum() - penalty * switches == pytest.approx(best.max())
 
 
+def test_a_long_passage_that_speaks_for_no_language_is_decoded_at_once():
+    scores = np.array([[0.0, 0.0], [-6.0, 0.0]])
+    entry = np.repeat([1, 0, 1], [1, 3_000_000, 1])
+    with within_seconds(15):
+        assert language.best_path(scores, entry, np.zeros_like(entry), 10.0).all()
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aÉß\u0301 1.\n🙂"), min_size=1))
 def test_words_are_runs_of_letters_and_their_marks(texts):
