@@ -61,11 +61,11 @@ class Lexicon:
     split: WordSplitter
 
     def segments(self, slab: pa.Array) -> list[tuple[int, list[Segment]]]:
-        """For each text, its number of words and all its maximal segments."""
+        """For each text, its number of words and all its maximal segments. Every repeat counts."""
         words = self.split(slab)
         found = pc.coalesce(*(pc.index_in(form, self.tokens) for form in _forms(words)))
         token = found.fill_null(-1).to_numpy()[words.entry]
-        at = _first_in_context(words, np.flatnonzero(token >= 0))
+        at = np.flatnonzero(token >= 0)
         columns = (words.text[at], at, words.start[at], words.end[at], self.log_odds[token[at]])
         by_text = {
             text: maximal_segments((hit[1:] for hit in hits), self.background)
@@ -217,7 +217,7 @@ def _forms(words: Words) -> Iterator[pa.Array]:
 def _first_in_context(words: Words, at: np.ndarray) -> np.ndarray:
     """Those of some words that did not stand between the same neighbours earlier in their text.
 
-    A line that is repeated is not new evidence each time.
+    When the lexicon is learned, a line that is repeated is not new evidence each time.
     """
     context = words.text[at]
     for step in (-1, 0, 1):

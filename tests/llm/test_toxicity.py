@@ -58,6 +58,25 @@ def test_every_passage_of_a_very_long_text_is_found(model):
     assert found["score"] > toxicity.SIGNIFICANCE / (toxicity.SIGNIFICANCE + alone) > 0.5
 
 
+def test_a_toxic_line_stays_toxic_however_often_it_is_repeated(model):
+    line = "ba ko mi zonk ru snarf sen tal ve dor\n"
+    repeats = [1, 100, 1000]
+    docs = documents([(0, "ba ko mi ru sen\n" * 1000), *((n, line * n) for n in repeats)])
+    clean, *spam = rows_of(toxicity.score_toxicity(docs, model))
+    for n, found in zip(repeats, spam, strict=True):
+        covered = [(line * n)[part["start"] : part["end"]] for part in found["passages"]]
+        assert sum(part.count("zonk ru snarf") for part in covered) == n
+        assert found["score"] >= spam[0]["score"] >= 0.5
+    assert not clean["passages"] and values(toxicity.drop_toxic(docs, model), "doc_id") == [0]
+
+
+def test_distant_copies_of_a_passage_are_each_found(model):
+    passage = "zonk snarf grumble zonk"
+    text = f"{prose(Random(3), 2000)} {passage} ba " * 3
+    (found,) = rows_of(toxicity.score_toxicity(documents([(1, text)]), model))
+    assert [text[part["start"] : part["end"]] for part in found["passages"]] == [passage] * 3
+
+
 def test_odd_rows_are_scored_and_filtered(model):
     rude = [(20, "zonk snarf"), (20, "zonk snarf"), (None, "snarf zonk")]
     docs = documents([*enumerate(ODD_TEXTS), (19, "a quaint harbour"), *rude])
