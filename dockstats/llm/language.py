@@ -3,6 +3,10 @@
 A word's script rules out the languages that are not written in it. The others are scored by the
 word's character n-grams, and Viterbi decoding picks the labels with the best total after a penalty
 for every switch. Runs of one label are the spans of the text.
+
+The best of the learned languages may still be a bad fit. So each span also competes with an unknown
+language, which wins if the span's long n-grams score more like arbitrary ones than like those of
+the training texts.
 """
 
 from collections import defaultdict
@@ -23,8 +27,10 @@ UNDETERMINED = "und"
 
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
-_FEATURES = _BUCKETS + SCRIPT_COUNT
+_FEATURES = 2 * _BUCKETS + SCRIPT_COUNT
 _LONGEST_NGRAM = 4
+# Languages of one script share most n-grams up to this length. The longer ones measure the fit.
+_SHORT_NGRAM = 2
 # The part of each language's n-gram distribution that is the mean of all languages.
 _SMOOTHING = 0.01
 # No word counts more than this against a candidate, so one odd name opens no span.
@@ -39,6 +45,7 @@ _RESULT = """lang_pred string, score double,
 class LanguageModel:
     languages: list[str]
     ngram_scores: np.ndarray  # log-probability by language and n-gram bucket
+    least_fit: np.ndarray  # by language, the mean score of long n-grams that still speaks for it
     written_in: np.ndarray  # by script and language
     split: WordSplitter
 
@@ -81,10 +88,20 @@ def learn_languages(
     counts = np.zeros((len(languages), _FEATURES))
     counts[row, found["feature"].to_numpy()] = found["n"].to_numpy()
 
-    ngrams, scripts = (part / part.sum(1, keepdims=True) for part in np.hsplit(counts, [_BUCKETS]))
-    pooled = ngrams.sum(axis=0) / max(len(languages), 1)
-    scores = np.log((1 - _SMOOTHING) * ngrams + _SMOOTHING * (pooled + 1 / _BUCKETS))
-    return LanguageModel(languages, scores.astype(np.float32), scripts.T >= min_script_share, split)
+    short, long, scripts = np.hsplit(counts, [_BUCKETS, 2 * _BUCKETS])
+    ngrams = short + long
+    size = ngrams.sum(axis=1, keepdims=True)
+    pooled = (ngrams / size).sum(axis=0) / max(len(languages), 1)
+
+    def smoothed(uses: np.ndarray) -> np.ndarray:
+        return np.log((1 - _SMOOTHING) * (uses / size) + _SMOOTHING * (pooled + 1 / _BUCKETS))
+
+    scores = smoothed(ngrams)
+    # Each n-gram is scored without its own use, as it would be in a text that was not learned from.
+    typical = (long * smoothed(np.maximum(ngrams - 1, 0))).sum(axis=1) / long.sum(axis=1)
+    least_fit = (typical + scores.mean(axis=1)) / 2
+    written_in = scripts.T / scripts.sum(axis=1) >= min_script_share
+    return LanguageModel(languages, scores.astype(np.float32), least_fit, written_in, split)
 
 
 def identify_languages(
@@ -101,8 +118,9 @@ def identify_languages(
     score names the main language, and a tie goes to the first in alphabetical order.
 
     A null text, one without letters, and any text under a model that learned nothing, is `und`
-    with score 0. A text wholly in scripts that no language uses also scores 0. Every row is
-    labelled on its own, also with a null or repeated id.
+    with score 0. A text wholly in scripts that no language uses also scores 0. Gibberish and
+    unlearned languages in a learned script score near 0, unless they share most of their n-grams
+    with a learned language. Every row is labelled on its own, also with a null or repeated id.
     """
     label = _labels(docs, model, text, switch_penalty).alias("label")
     return docs.select(F.col(doc_id).alias("doc_id"), label).select("doc_id", "label.*")
@@ -118,7 +136,8 @@ def keep_languages(
 ) -> DataFrame:
     """The rows whose main language is wanted (by default, any learned one) and scores enough.
 
-    Null texts and texts without letters go. A model that learned nothing rejects only those.
+    Null texts and texts without letters go. A model that learned nothing rejects only those. Any
+    other also rejects the texts that fit none of its languages; a close relative of one may pass.
     """
     if not model.languages:
         return docs.where(F.col(text).rlike(r"\p{L}"))
@@ -151,33 +170,44 @@ def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _feature_counts(words: Words) -> np.ndarray:
     uses = np.bincount(words.entry, minlength=len(words.vocabulary))
     grams = _ngrams(words.vocabulary)
-    ngrams = sum(np.bincount(bucket, uses[word], _BUCKETS) for word, bucket in grams)
-    return np.append(ngrams, np.bincount(words.scripts, uses, SCRIPT_COUNT)).astype(np.int64)
-
-
-def _vocabulary_scores(words: Words, model: LanguageModel) -> np.ndarray:
-    """By entry and language, the log-likelihood less that of the entry's best candidate."""
-    scores = np.zeros((len(model.languages), len(words.vocabulary)))
-    for word, bucket in _ngrams(words.vocabulary):
-        for total, table in zip(scores, model.ngram_scores):
-            total += np.bincount(word, table[bucket], len(total)) / _LONGEST_NGRAM
+    ngrams = [np.bincount(bucket, uses[word], _BUCKETS) for word, bucket in grams]
+    short, long = sum(ngrams[:_SHORT_NGRAM]), sum(ngrams[_SHORT_NGRAM:])
+    scripts = np.bincount(words.scripts, uses, SCRIPT_COUNT)
+    return np.concatenate([short, long, scripts]).astype(np.int64)
+
+
+def _vocabulary_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """By entry and language, the log-odds against the best candidate and an unknown language."""
+    scores, fits = np.zeros((2, len(model.languages), len(words.vocabulary)))
+    for length, (word, bucket) in enumerate(_ngrams(words.vocabulary), 1):
+        count = np.bincount(word, minlength=len(words.vocabulary))
+        for total, fit, table, least in zip(scores, fits, model.ngram_scores, model.least_fit):
+            likelihood = np.bincount(word, table[bucket], len(total))
+            total += likelihood / _LONGEST_NGRAM
+            if length > _SHORT_NGRAM:
+                fit += (likelihood - least * count) / _LONGEST_NGRAM
     candidate = model.written_in[words.scripts].T
     best = scores.max(axis=0, where=candidate, initial=scores.min(initial=0))
     # A word in a script that no language uses speaks for none.
     otherwise = _RULED_OUT * candidate.any(axis=0)
-    return np.where(candidate, np.maximum(scores - best, -_WORD_EVIDENCE), otherwise).T.copy()
+    scores = np.where(candidate, np.maximum(scores - best, -_WORD_EVIDENCE), otherwise)
+    return scores.T.copy(), (candidate * fits.clip(-_WORD_EVIDENCE, _WORD_EVIDENCE)).T
 
 
 def _label(slab: pa.Array, model: LanguageModel, penalty: float) -> pa.StructArray:
     words = model.split(slab)
-    scores = _vocabulary_scores(words, model)
+    scores, fits = _vocabulary_scores(words, model)
     path = best_path(scores, words.entry, words.text, penalty)
     first, length = _runs(path, words.text)
     lang, text = path[first], words.text[first]
 
     totals = np.add.reduceat(scores.take(words.entry, axis=0), first)
+    own = np.arange(len(first)), lang
+    # The unknown language starts a word behind, so one odd name does not reject a short text.
+    unknown = totals[own] - np.add.reduceat(fits[words.entry, path], first) - _WORD_EVIDENCE
+    totals = np.column_stack([totals, unknown])
     odds = np.exp(totals - totals.max(axis=1, keepdims=True))
-    confidence = odds[np.arange(len(first)), lang] / odds.sum(axis=1)
+    confidence = odds[own] / odds.sum(axis=1)
     letters = words.end - words.start
     fitting = letters * model.written_in[words.scripts[words.entry], path]
     support = np.zeros((len(slab), len(model.languages)))

@@ -1,6 +1,7 @@
 """The languages in the small cases are made up."""
 
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,17 @@ def test_odd_rows_are_labelled_and_filtered(model):
     assert values(language.keep_languages(docs, model, ["cc"]), "label") == ["label"] * 2
 
 
+def test_texts_in_a_learned_script_that_fit_no_language_go(model):
+    # The gibberish and the unlearned language are made up for the test.
+    gibberish = prose(Random(1), 80, " ".join(ascii_lowercase))
+    unlearned = prose(Random(2), 80, "ab ok im ur nes ke ra")
+    known = written_in("aa", 80, seed=99)
+    docs = documents(enumerate([gibberish, unlearned, known, f"{known} Xylqwyth {known}", "bako"]))
+    scores = [row["score"] for row in rows_of(language.identify_languages(docs, model))]
+    assert max(scores[:2]) < 0.1 and min(scores[2:]) > 0.9
+    assert values(language.keep_languages(docs, model), "doc_id") == [2, 3, 4]
+
+
 def test_an_empty_table_teaches_nothing_and_gets_no_labels(model):
     blank, docs = language.learn_languages(documents([])), documents([(1, "word"), (2, "7")])
     assert values(language.identify_languages(docs, blank), "lang_pred") == ["und"] * 2
