@@ -16,7 +16,8 @@ from dockstats.operators.status import identified, observations
 from dockstats.plans.pipeline.availability import AVAILABILITY
 from dockstats.session import cached
 from dockstats.sources import inputs
-from dockstats.sources.tables import Table, TableSpec, Warehouse
+from dockstats.sources.scratch import materialize
+from dockstats.sources.tables import TableSpec, Warehouse
 from dockstats.streaming.lateness import (
     ALLOWED_DELAY_MINUTES,
     on_time_observations,
@@ -37,8 +38,7 @@ _LATEST_DETAILS = TableSpec(
     cluster_by=("station_id",),
 )
 
-# A file shows only when its job commits, which may be this long after it was written.
-_COMMIT_SECONDS = 6 * 3600
+_READ_FILES = TableSpec("read_info_files", schemas.declare(file=schemas.STRING))
 
 SLIDING_SUPPLY = TableSpec(
     "sliding_supply",
@@ -74,16 +74,28 @@ LIVE_BOARD = TableSpec(
 )
 
 
-def update_details(info_path: str, memory: Table) -> DataFrame:
-    """Each station's latest details, remembered so that old information files stay unopened."""
-    files = memory.spark.read.schema(schemas.RAW_INFO).parquet(info_path)
-    new = files.withColumn("file_time", F.col("_metadata.file_modification_time"))
-    known = memory.for_update().read()
-    if not memory.is_new() and (seen := known.agg(F.max(F.unix_seconds("file_time"))).first()[0]):
-        new = new.where(F.col("file_time") > F.timestamp_seconds(F.lit(seen - _COMMIT_SECONDS)))
+def update_details(info_path: str, memory: Warehouse) -> DataFrame:
+    """Each station's latest details, remembered so that files that were read stay unopened.
+
+    A file is known by its path and modification time. Any other is read, however old it is.
+    """
+    spark = memory.spark
+    details, files = (memory.table(spec).for_update() for spec in (_LATEST_DETAILS, _READ_FILES))
+    file_time = F.col("_metadata.file_modification_time")
+    file = F.concat_ws("@", "_metadata.file_path", F.unix_millis(file_time)).alias("file")
+    info = spark.read.schema(schemas.RAW_INFO).parquet(info_path)
+    new = info.select("*", file, file_time.alias("file_time"))
+    known, read = details.read(), files.read()
+    if not files.is_new():
+        listed = spark.read.load(info_path, "binaryFile", ignoreMissingFiles=True)
+        present = materialize(listed.select(file))
+        unread = [row.file for row in present.subtract(read).collect()]
+        new, read = new.where(F.col("file").isin(unread)), read.intersect(present)
     rows = known.union(identified(typed_info(new)).select(known.columns))
-    memory.overwrite(latest(rows, ["station_id"], [*CAPTURE_ORDER, "file_time"]))
-    return memory.read().select("station_id", *SHOWN_DETAILS)
+    details.overwrite(latest(rows, ["station_id"], [*CAPTURE_ORDER, "file_time"]))
+    # Files are noted last, so a failure in between only has them read again.
+    files.overwrite(read.union(new.select("file")).distinct())
+    return details.read().select("station_id", *SHOWN_DETAILS)
 
 
 def start_hourly_availability(source: str, info_path: str, run: StreamRun) -> list[StreamingQuery]:
@@ -107,8 +119,7 @@ def start_hourly_availability(source: str, info_path: str, run: StreamRun) -> li
             # Most batches close no hour. A count runs them whole, which saves the state.
             if hours.count() == 0:
                 return
-            memory = Warehouse(warehouse.spark, run.checkpoint).table(_LATEST_DETAILS)
-            details = update_details(info_path, memory)
+            details = update_details(info_path, Warehouse(warehouse.spark, run.checkpoint))
             rows = with_hour_labels(hours).join(details, "station_id", "left")
             warehouse.table(LIVE_AVAILABILITY).append_new(rows, ["station_id", "period_start"])
 

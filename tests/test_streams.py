@@ -228,6 +228,30 @@ def test_closed_hours_get_current_details_without_reopening_old_files(run, send,
     assert not Path(run.warehouse.path("bike_availability")).exists()
 
 
+def test_information_files_that_arrive_with_an_old_time_are_read(run, send, tmp_path):
+    def publish(name: str, day: int, row: dict) -> None:
+        path = tmp_path / "info" / name
+        path.parent.mkdir(exist_ok=True)
+        pq.write_table(arrow_table([row], schemas.RAW_INFO), path)
+        os.utime(path, (day * 86_400,) * 2)
+
+    def close_hours(*times: str) -> None:
+        rows = [status_row(station, f"2023-04-02 {time}") for time in times for station in (1, 2)]
+        await_all(supply.start_hourly_availability(send(*rows), str(tmp_path / "info"), run))
+
+    publish("first.parquet", 30, info_row(1, "2023-04-01", name="Quay"))
+    close_hours("08:00", "10:00")
+    publish("moved in [100%].parquet", 1, info_row(2, "2023-04-01", name="Mill"))
+    publish("first.parquet", 2, info_row(1, "2023-04-02", name="New Quay"))
+    close_hours("12:00")
+    close_hours("14:00")
+    hours = run.warehouse.read(supply.LIVE_AVAILABILITY)
+    assert values(hours, "station_id", "hour(period_start)", "name") == [
+        *[(1, 8, "Quay"), (1, 10, "New Quay"), (1, 12, "New Quay")],
+        *[(2, 8, None), (2, 10, "Mill"), (2, 12, "Mill")],
+    ]
+
+
 def test_a_silence_alert_opens_without_the_station_and_follows_its_return(run, send):
     def alerts_after(*sightings):
         rows = [status_row(station, f"2023-04-02 {time}") for station, time in sightings]
