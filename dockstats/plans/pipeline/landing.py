@@ -73,8 +73,7 @@ def _load(folder: str, feed: Feed, warehouse: Warehouse, grain: str | None) -> D
         )
         return materialize(described.select(*_FILE, "filed_under", "accepted").distinct())
 
-    empty_files = inputs.empty_json_documents(spark, folder)
-    files = inputs.read_json_documents(spark, folder).union(empty_files)
+    files = inputs.read_landing_folder(spark, folder)
     return screen(documents.judged(files, feed), feed, warehouse, store)
 
 

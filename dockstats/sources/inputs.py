@@ -4,10 +4,13 @@ A *data folder* holds them by name, as `raw_status` or `raw_status.parquet`, eac
 a folder of them. A warehouse that ingest has written to is a data folder too.
 """
 
+import re
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,12 @@ from dockstats.sources.snapshots import read_snapshots
 # How Spark reads response files: whole, from folders that may appear at any time.
 JSON_FILE_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 
+# Spark's readers pass over files and folders with such names.
+_HIDDEN_NAME = re.compile(r"\.|_[^=]*\Z")
+
+# A task hands on the files that it has read whenever they reach this size.
+_BATCH_BYTES = 4 << 20
+
 _NETWORK_FOLDER = r"/feed_id=(-?[0-9]+)/"
 _RESPONSE_NAME = (
     r"/([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]{1,6})?)"
@@ -102,10 +111,70 @@ def files_as_documents(files: DataFrame, zone: str = NETWORK_ZONE) -> DataFrame:
     return _as_documents(files.select(path, landed, "value"), zone)
 
 
-def empty_json_documents(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
-    """The response files without a single byte."""
-    files = _empty_files(spark, path).where(F.col("path").endswith(".json"))
-    return _as_documents(files.withColumn("value", F.lit("")), zone)
+def read_landing_folder(spark: SparkSession, path: str, zone: str = NETWORK_ZONE) -> DataFrame:
+    """Landed documents kept as one file per response, empty files included.
+
+    Tasks list and read the files. Spark's own reader would gather every name in one place, and
+    start a task for every few dozen files.
+    """
+    root = Location(spark, path).qualified()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = reach_from_task(root)
+        held, size = [], 0
+        for file in (row for batch in batches for row in batch.to_pylist()):
+            with system.open_input_file(file["path"]) as content:
+                held.append(file | {"value": content.read()})
+            size += len(file["path"]) + len(held[-1]["value"])
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held)
+
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    names = _visible_files(spark, root, tasks).where(F.col("path").endswith(".json"))
+    files = names.repartition(tasks, "path").mapInArrow(
+        read, "path string, landed long, value binary"
+    )
+    return _as_documents(files.withColumn("value", F.col("value").cast("string")), zone)
+
+
+def _visible_files(spark: SparkSession, root: str, tasks: int) -> DataFrame:
+    """The `path` of each file below a folder, and the second at which it `landed`.
+
+    One task opens the folder itself, and the folders in it are shared among `tasks`.
+    """
+
+    def open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        system, top = reach_from_task(root)
+
+        def content(folder: str) -> Iterator[dict]:
+            for entry in system.get_file_info(FileSelector(folder)):
+                if _HIDDEN_NAME.match(entry.base_name):
+                    continue
+                if entry.type == FileType.File:
+                    yield {"path": entry.path, "landed": entry.mtime_ns // 10**9}
+                elif entry.type == FileType.Directory:
+                    yield from content(entry.path) if deep else [{"path": entry.path}]
+
+        # Folders are the entries without a time, and the one without a path is the top.
+        found = (
+            entry
+            for batch in batches
+            for row in batch.to_pylist()
+            for entry in (content(row["path"] or top) if row["landed"] is None else [row])
+        )
+        layout = pa.schema({"path": pa.string(), "landed": pa.int64()})
+        for entries in batched(found, 10_000):
+            yield pa.RecordBatch.from_pylist(list(entries), layout)
+
+    start = spark.range(0, 1, 1, 1).selectExpr("string(NULL) AS path", "bigint(NULL) AS landed")
+    return (
+        start.mapInArrow(partial(open_folders, deep=False), start.schema)
+        .repartition(tasks, "path")
+        .mapInArrow(partial(open_folders, deep=True), start.schema)
+    )
 
 
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:

@@ -30,10 +30,23 @@ def files_read(scan: DataFrame) -> int:
 
 def counting_jobs[Result](work: Callable[[], Result]) -> tuple[Result, int]:
     """The result of some work, and the number of Spark jobs that it ran."""
+    result, jobs = _tracking_jobs(work)
+    return result, len(jobs)
+
+
+def stage_sizes(work: Callable[[], object]) -> list[int]:
+    """The number of tasks of each stage of some work."""
+    tracker = SparkSession.active().sparkContext.statusTracker()
+    _, jobs = _tracking_jobs(work)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return [info.numTasks for stage in sorted(stages) if (info := tracker.getStageInfo(stage))]
+
+
+def _tracking_jobs[Result](work: Callable[[], Result]) -> tuple[Result, list[int]]:
     context, group = SparkSession.active().sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         result = work()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    return result, len(context.statusTracker().getJobIdsForGroup(group))
+    return result, context.statusTracker().getJobIdsForGroup(group)

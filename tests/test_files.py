@@ -12,7 +12,9 @@ from dockstats.jobs import Jobs
 from dockstats.operators.documents import INFO, STATUS
 from dockstats.plans.pipeline import importing, landing
 from dockstats.plans.pipeline.ingest import quarantine, stored_snapshots
+from dockstats.session import settings_applied
 from tests.builders import at, data_files, frame, info_entry, payload, status_entry, values
+from tests.plans import stage_sizes
 
 
 def parquet(rows: int = 1, **columns) -> bytes:
@@ -123,3 +125,17 @@ def test_every_landed_file_is_accounted_for(warehouse, tmp_path):
         ("20230403_00-00", outcome, third, 4, rows)
         for outcome, rows in (("rejected", 0), ("stored", 1), ("superseded", 0))
     ]
+
+
+def test_many_landed_files_share_few_tasks_and_hidden_ones_are_left(spark, warehouse, tmp_path):
+    cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "landing" / "status_feed"
+    wanted = [f"feed_id={n % 3}/20230402T080100~capture={n}.json" for n in range(20 * cores)]
+    wanted.append(f"_batch=1/feed_id=1/april/20230402T080100~capture={len(wanted)}.json")
+    hidden = ["_tmp/feed_id=1/a.json", "feed_id=1/.tmp/a.json", "feed_id=1/_a.json", "a.json.part"]
+    for name in wanted + hidden:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(payload(status_entry(1)))
+    with settings_applied(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        tasks = stage_sizes(lambda: landing.ingest_landing_folder(str(folder.parent), warehouse))
+    assert max(tasks) <= 10 * cores
+    assert values(landing.file_outcomes(warehouse), "capture_id") == list(range(len(wanted)))
