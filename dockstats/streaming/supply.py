@@ -17,13 +17,17 @@ from dockstats.plans.pipeline.availability import AVAILABILITY
 from dockstats.session import cached
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
-from dockstats.sources.tables import TableSpec, Warehouse
+from dockstats.sources.tables import Table, TableSpec, Warehouse
 from dockstats.streaming.lateness import (
     ALLOWED_DELAY_MINUTES,
+    ALLOWED_DELAY_SLOTS,
     on_time_observations,
     start_late_rows,
 )
-from dockstats.streaming.runs import StreamRun, await_all
+from dockstats.streaming.memory import BatchMemory, shuffles_sized_for
+from dockstats.streaming.runs import OutOfOrderError, StreamRun, await_all
+
+_HALF_HOUR_SLOTS = clock.SLOTS_PER_HOUR // 2
 
 # The nightly refresh is the one writer of the availability table, so the stream has its own.
 LIVE_AVAILABILITY = replace(AVAILABILITY, name="live_availability")
@@ -130,33 +134,72 @@ def start_hourly_availability(source: str, info_path: str, run: StreamRun) -> li
 def start_sliding_supply(source: str, run: StreamRun) -> list[StreamingQuery]:
     """Keep each network's supply over hour-long spans, half an hour apart; copies count once."""
     raw_status = run.read(source, schemas.RAW_STATUS)
-    span_start = clock.slot_start(clock.event_slot(F.col("window.start")))
-    # Deduplication also drops rows that lie exactly on the watermark, hence the extra minute.
-    spans = (
+    rows = (
         on_time_observations(raw_status)
-        .select("feed_id", "capture_id", "entry_no", "event_time", "bikes", "ebikes", "docks")
+        .select("feed_id", "capture_id", "entry_no", "slot_no", "bikes", "ebikes", "docks")
         .transform(thin_copies)
-        .withWatermark("event_time", f"{ALLOWED_DELAY_MINUTES + 1} minutes")
-        .dropDuplicates(["capture_id", "entry_no", "event_time"])
-        .groupBy("feed_id", F.window("event_time", "60 minutes", "30 minutes"))
-        .agg(
-            F.count("*").alias("snapshots"),
-            F.avg("bikes").alias("mean_bikes"),
-            F.avg("ebikes").alias("mean_ebikes"),
-            F.count_if(stock.is_empty()).alias("empty_snapshots"),
-            F.count_if(stock.is_full()).alias("full_snapshots"),
-        )
-        .withColumns({"span_start": span_start, "date": span_start.cast("date")})
     )
 
-    def upsert(changed: DataFrame, warehouse: Warehouse, _: int) -> None:
-        warehouse.table(SLIDING_SUPPLY).upsert(changed, ["feed_id", "span_start"])
+    def handle(batch: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
+        memory = BatchMemory(f"{run.checkpoint}/open_span_rows", batch, batch_id)
+        track_supply(materialize(batch), memory, warehouse.table(SLIDING_SUPPLY))
 
     name = "sliding_supply"
-    return [
-        run.start_batches(name, spans, upsert, mode="update"),
-        start_late_rows(name, raw_status, run),
-    ]
+    return [run.start_batches(name, rows, handle), start_late_rows(name, raw_status, run)]
+
+
+def track_supply(arrived: DataFrame, memory: BatchMemory, supply: Table) -> None:
+    """Upsert the spans that a batch may change, and remember the rows of those still open."""
+    remembered, slot_no = memory.recall(), F.col("slot_no")
+    extent = F.count("*").alias("size"), F.min(slot_no).alias("first"), F.max(slot_no).alias("last")
+    old, new = (rows.agg(*extent).first() for rows in (remembered, arrived))
+    if not new.size:
+        memory.keep(remembered)
+        return
+    if old.size and new.first < (open_from := _open_from(old.last)):
+        raise OutOfOrderError(arrived.where(slot_no < open_from).count(), memory.batch_id)
+
+    known = remembered.unionByName(arrived)
+    with shuffles_sized_for(supply.spark, old.size + new.size) as tasks:
+        spans = _spans(known, tasks).where(F.col("first_slot") > new.first - clock.SLOTS_PER_HOUR)
+        supply.upsert(spans, ["feed_id", "span_start"])
+    newest = max(side.last for side in (old, new) if side.size)
+    memory.keep(known.where(slot_no >= _open_from(newest) - _HALF_HOUR_SLOTS))
+
+
+def _open_from(newest_slot: int) -> int:
+    """The first slot of the earliest half hour that can still get rows on time."""
+    return (newest_slot - ALLOWED_DELAY_SLOTS) // _HALF_HOUR_SLOTS * _HALF_HOUR_SLOTS
+
+
+def _spans(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each network's spans, added up from half hours, within which all copies of a row lie."""
+    half_hour, start = F.col("half_hour"), F.col("first_slot")
+    sums = {
+        "snapshots": F.count("*"),
+        "empty_snapshots": F.count_if(stock.is_empty()),
+        "full_snapshots": F.count_if(stock.is_full()),
+        **{name: F.sum(F.col(name).cast("double")) for name in ("bikes", "ebikes")},
+        **{f"with_{name}": F.count(name) for name in ("bikes", "ebikes")},
+    }
+    return (
+        rows.withColumn("half_hour", F.col("slot_no") - F.pmod("slot_no", _HALF_HOUR_SLOTS))
+        .repartition(tasks, "feed_id", "half_hour")
+        .dropDuplicates(["feed_id", "half_hour", "slot_no", "capture_id", "entry_no"])
+        .groupBy("feed_id", "half_hour")
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumn("first_slot", F.explode(F.array(half_hour - _HALF_HOUR_SLOTS, half_hour)))
+        .groupBy("feed_id", "first_slot")
+        .agg(*(F.sum(name).alias(name) for name in sums))
+        .withColumns(
+            {
+                "span_start": clock.slot_start(start),
+                "date": clock.slot_date(start),
+                "mean_bikes": F.try_divide("bikes", "with_bikes"),
+                "mean_ebikes": F.try_divide("ebikes", "with_ebikes"),
+            }
+        )
+    )
 
 
 def update_board(raw_status: DataFrame, warehouse: Warehouse) -> None:

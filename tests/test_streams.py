@@ -329,3 +329,20 @@ def test_a_stream_may_start_before_any_network_has_landed_a_file(warehouse, tmp_
     assert values(quarantine(warehouse, STATUS).read(), "verdict", "key_override") == [
         ("unreadable_name", "20230402T080100_retry.json")
     ]
+
+
+def rows_put_in_state(queries) -> int:
+    batches = (batch for query in queries for batch in query.recentProgress)
+    return sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators)
+
+
+def test_of_a_backlog_only_the_rows_of_open_spans_are_remembered(spark, run, send):
+    rows = series(1, "2023-04-02 00:00", [4] * 144)
+    await_all(queries := supply.start_sliding_supply(send(*rows), run))
+    assert rows_put_in_state(queries) == 0
+    assert spark.read.parquet(f"{run.checkpoint}/open_span_rows").count() == 12
+
+    slow = status_row(2, "2023-04-02 22:50", bikes=11, arrived_at=at("2023-04-02 23:50"))
+    await_all(supply.start_sliding_supply(send(slow, rows[-1]), run))
+    spans = values(run.warehouse.read(supply.SLIDING_SUPPLY), "snapshots", "mean_bikes")
+    assert spans == [(3, 4.0)] * 2 + [(6, 4.0)] * 45 + [(7, 5.0)] * 2
