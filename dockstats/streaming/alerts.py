@@ -1,6 +1,6 @@
 """Alerts from the status stream: lasting stock-outs, and counts above a station's capacity."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,9 +11,11 @@ from dockstats.operators.stations import typed_info
 from dockstats.operators.status import identified, observations
 from dockstats.sources import inputs
 from dockstats.sources.files import Location
-from dockstats.sources.tables import SchemaMismatchError, TableSpec, Warehouse
+from dockstats.sources.scratch import materialize
+from dockstats.sources.tables import SchemaMismatchError, Table, TableSpec, Warehouse
 from dockstats.streaming.lateness import on_time_observations, start_late_rows
-from dockstats.streaming.runs import StreamRun, await_all
+from dockstats.streaming.memory import BatchMemory, shuffles_sized_for
+from dockstats.streaming.runs import OutOfOrderError, StreamRun, await_all
 
 # A spell is reported once the stream has moved this far past its last slot.
 _SETTLED_MINUTES = 120
@@ -21,6 +23,9 @@ _SETTLED_MINUTES = 120
 # Between one slot and two: neighbouring slots join a spell, and a missing slot ends it.
 _SPELL_GAP_MINUTES = 15
 
+# Counts and capacities may land a day late, and a row exactly on a watermark would be dropped.
+_LONGEST_WAIT = "24 hours 1 minute"
+
 STOCKOUT_ALERTS = TableSpec(
     "stockout_alerts",
     schemas.declare(
@@ -80,49 +85,97 @@ def start_stockout_alerts(source: str, run: StreamRun, min_slots: int = 3) -> li
     return [run.start_batches(name, spells, append), start_late_rows(name, raw_status, run)]
 
 
-def match_breaches(raw_status: DataFrame, raw_info: DataFrame, shards: int = 8) -> DataFrame:
-    """Status rows whose counts exceed a capacity published for the station in the 24 hours before.
-
-    Works on streams and on tables. The join key holds the day and a shard besides the id, so that
-    an id shared by many units spreads over tasks; the few information rows are repeated to match.
-    """
-    day = F.col("captured_at").cast("date")
+def counts_and_capacities(raw_status: DataFrame, raw_info: DataFrame) -> DataFrame:
+    """Both feeds as one stream, in which a row has either a `reported_total` or a `capacity`."""
+    entry = ["station_id", "captured_at", "capture_id", "entry_no"]
     totals = observations(raw_status).withColumn("total", F.expr("bikes + docks + disabled"))
-    # A capacity is at least 1, so rows with a smaller or unknown total need no place in the state.
+    # A capacity is at least 1, so rows with a smaller or unknown total can exceed none.
     status = _recent(totals.where(F.col("total") > 1)).select(
-        "station_id",
-        day.alias("date"),
-        F.pmod(F.hash("capture_id", "entry_no", F.spark_partition_id()), shards).alias("shard"),
-        "event_time",
-        "capture_id",
-        "entry_no",
-        "captured_at",
-        F.col("total").alias("reported_total"),
+        *entry, F.col("total").alias("reported_total")
     )
     info = (
         _recent(typed_info(raw_info).where(F.col("capacity") > 0))
-        .select("station_id", "captured_at", "event_time", "capture_id", "entry_no", "capacity")
+        .select(*entry, "event_time", "capacity")
         .dropDuplicates(["capture_id", "entry_no", "event_time"])
+        .drop("event_time")
+    )
+    return status.unionByName(info, allowMissingColumns=True)
+
+
+def match_breaches(counts: DataFrame, capacities: DataFrame, shards: int = 8) -> DataFrame:
+    """The counts that exceed a capacity published for the station in the 24 hours before.
+
+    Both are picked from rows of `counts_and_capacities`. The join key holds the day and a shard
+    besides the id, so that an id shared by many units spreads over tasks; the few information rows
+    are repeated to match.
+    """
+    day = F.col("captured_at").cast("date")
+    shard = F.pmod(F.hash("capture_id", "entry_no", F.spark_partition_id()), shards)
+    status = (
+        counts.where("reported_total IS NOT NULL")
+        .drop("capacity")
+        .withColumns({"date": day, "shard": shard})
+    )
+    info = (
+        capacities.where("capacity IS NOT NULL")
         .withColumn("info_date", F.explode(F.array(day, F.date_add(day, 1))))
         .select(
             F.col("station_id").alias("info_station_id"),
             "info_date",
             F.explode(F.lit(list(range(shards)))).alias("info_shard"),
-            F.col("event_time").alias("info_time"),
             F.col("captured_at").alias("published_at"),
             F.col("capture_id").alias("info_capture_id"),
             F.col("entry_no").alias("info_entry_no"),
             "capacity",
         )
     )
-    # Wall-clock times decide a match. The looser bounds on event time tell Spark what to forget.
     exceeds_recent_capacity = F.expr(
         """station_id = info_station_id AND date = info_date AND shard = info_shard
         AND reported_total > capacity
-        AND captured_at >= published_at AND captured_at < published_at + INTERVAL 24 HOURS
-        AND event_time >= info_time AND event_time <= info_time + INTERVAL 25 HOURS"""
+        AND captured_at >= published_at AND captured_at < published_at + INTERVAL 24 HOURS"""
     )
-    return status.join(info, exceeds_recent_capacity).select(CAPACITY_BREACHES.schema.names)
+    # Spark's estimate of the information rows leaves out their repeats, and would broadcast them.
+    matches = status.join(info.hint("merge"), exceeds_recent_capacity)
+    return matches.select(CAPACITY_BREACHES.schema.names)
+
+
+def track_breaches(arrived: DataFrame, memory: BatchMemory, breaches: Table, shards: int) -> None:
+    """Append the breaches that a batch completes, and remember what later rows can still match."""
+    remembered, captured_at = memory.recall(), F.col("captured_at")
+    known = remembered.unionByName(arrived)
+    before, after = _progress(remembered), _progress(known)
+    if (settled := _settled_time(before)) is not None:
+        if stale := arrived.where(captured_at < settled).count():
+            raise OutOfOrderError(stale, memory.batch_id)
+
+    found = match_breaches(arrived, known, shards)
+    if before.size:
+        found = found.union(match_breaches(remembered, arrived, shards))
+    if (settled := _settled_time(after)) is not None:
+        matters_for = F.expr("IF(capacity IS NULL, INTERVAL 0 HOURS, INTERVAL 24 HOURS)")
+        known = known.where(captured_at + matters_for >= settled)
+    with shuffles_sized_for(breaches.spark, after.size):
+        # Dropping copies among the few breaches spares a second shuffle of all status rows.
+        key = ["capture_id", "entry_no", "info_capture_id", "info_entry_no"]
+        breaches.append_new(found.distinct(), key)
+        memory.keep(known)
+
+
+def _progress(rows: DataFrame) -> Row:
+    """The `size` of some counts and capacities, and the second of the newest of each kind."""
+    newest = (
+        clock.wall_seconds(F.max(F.when(F.col(kind).isNotNull(), F.col("captured_at"))))
+        for kind in ("reported_total", "capacity")
+    )
+    return rows.agg(F.count("*").alias("size"), F.array(*newest).alias("newest")).first()
+
+
+def _settled_time(progress: Row) -> Column | None:
+    """The time before which neither feed can bring more rows; None until both have begun."""
+    if None in progress.newest:
+        return None
+    slower_feed = clock.from_wall_seconds(F.lit(min(progress.newest)))
+    return slower_feed - F.expr(f"INTERVAL {_LONGEST_WAIT}")
 
 
 def _recent(rows: DataFrame) -> DataFrame:
@@ -131,7 +184,7 @@ def _recent(rows: DataFrame) -> DataFrame:
         identified(rows)
         .where("arrived_at <= captured_at + INTERVAL 24 HOURS")
         .withColumn("event_time", clock.event_time(F.col("captured_at")))
-        .withWatermark("event_time", "24 hours 1 minute")
+        .withWatermark("event_time", _LONGEST_WAIT)
     )
 
 
@@ -140,20 +193,19 @@ def start_capacity_breaches(
 ) -> list[StreamingQuery]:
     """Join the status and the information stream, and append each breach once.
 
-    An id's rows are spread over `shards` tasks. Raise it where one id floods a large cluster; the
-    state is laid out by it, so it is fixed for the life of the checkpoint.
+    An id's rows are spread over `shards` tasks. Raise it where one id floods a large cluster; it
+    is fixed for the life of the checkpoint.
     """
     kept = Location(run.spark, f"{run.checkpoint}/breach_shards").record_once(str(shards))
     if kept != str(shards):
         raise SchemaMismatchError(f"{run.checkpoint} was begun with {kept} shards, not {shards}")
     streams = run.read(source, schemas.RAW_STATUS), run.read(info_source, schemas.RAW_INFO)
 
-    def append(breaches: DataFrame, warehouse: Warehouse, _: int) -> None:
-        # Dropping copies among the few breaches spares a second state of all status rows.
-        key = ["capture_id", "entry_no", "info_capture_id", "info_entry_no"]
-        warehouse.table(CAPACITY_BREACHES).append_new(breaches.distinct(), key)
+    def handle(batch: DataFrame, warehouse: Warehouse, batch_id: int) -> None:
+        memory = BatchMemory(f"{run.checkpoint}/matchable_rows", batch, batch_id)
+        track_breaches(materialize(batch), memory, warehouse.table(CAPACITY_BREACHES), shards)
 
-    return [run.start_batches("capacity_breaches", match_breaches(*streams, shards), append)]
+    return [run.start_batches("capacity_breaches", counts_and_capacities(*streams), handle)]
 
 
 def stream_stockout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

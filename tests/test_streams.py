@@ -346,3 +346,19 @@ def test_of_a_backlog_only_the_rows_of_open_spans_are_remembered(spark, run, sen
     await_all(supply.start_sliding_supply(send(slow, rows[-1]), run))
     spans = values(run.warehouse.read(supply.SLIDING_SUPPLY), "snapshots", "mean_bikes")
     assert spans == [(3, 4.0)] * 2 + [(6, 4.0)] * 45 + [(7, 5.0)] * 2
+
+
+def test_of_a_backlog_only_counts_that_can_still_breach_are_remembered(spark, run, send, tmp_path):
+    def publish(*rows: dict) -> str:
+        return deliver(tmp_path / "info", arrow_table(list(rows), schemas.RAW_INFO))
+
+    status = send(*series(1, "2023-04-01 00:00", [4] * 5 * 144))
+    daily = [info_row(1, f"2023-04-0{day}", capacity=9 if day == 1 else 10) for day in range(1, 6)]
+    await_all(queries := alerts.start_capacity_breaches(status, publish(*daily), run))
+    assert rows_put_in_state(queries) == len(daily)
+    remembered = spark.read.parquet(f"{run.checkpoint}/matchable_rows")
+    assert values(remembered.where("capacity IS NULL"), "min(day(captured_at))") == [4]
+
+    slow = info_row(1, "2023-04-04 12:00", capacity=8, arrived_at=at("2023-04-05 12:00"))
+    await_all(alerts.start_capacity_breaches(status, publish(slow, slow), run))
+    assert values(run.warehouse.read(alerts.CAPACITY_BREACHES), "capacity") == [8] * 144 + [9] * 144
