@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockstats.operators.ranges import RANGE, dealt_by_range, is_plain_scan
 from dockstats.operators.skew import reads_little
 from dockstats.schemas import conform
 from dockstats.session import cached
@@ -217,11 +218,11 @@ class Table:
             # This makes about one file a partition, for which no ranges need to be sampled.
             return rows.hint("rebalance", partition)
         # The task that a row comes from breaks ties, so that even one flooding key is cut up.
-        return (
-            rows.withColumn("source_task", F.spark_partition_id())
-            .repartitionByRange(partition, *self.spec.cluster_by, "source_task")
-            .drop("source_task")
-        )
+        rows = rows.withColumn("source_task", F.spark_partition_id())
+        key = [partition, *self.spec.cluster_by, "source_task"]
+        # Spark's own sampling reuses earlier shuffles, which a second read would have to repeat.
+        dealt = dealt_by_range(rows, key) if is_plain_scan(rows) else rows.repartitionByRange(*key)
+        return dealt.drop("source_task", RANGE)
 
     def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
         folders = [self._folder(value) for value in outdated]

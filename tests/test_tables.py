@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from dockstats import schemas
+from dockstats.operators import ranges
 from dockstats.session import settings_applied
 from dockstats.sources.scratch import (
     Passes,
@@ -232,3 +233,20 @@ def test_scratch_space_defaults_to_the_warehouse_folder(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": folder})
     assert shared_root(session) == f"{folder}/scratch"
+
+
+@pytest.mark.parametrize("size", [300_000, 900_000])
+def test_more_scanned_rows_make_more_files_and_no_larger_ones(spark, warehouse, monkeypatch, size):
+    monkeypatch.setattr(ranges, "MAX_RANGE_BYTES", 3_300_000)
+    # One id floods the rows, and some rows have none.
+    ids = F.expr("int(CASE WHEN id % 3 = 0 THEN 7 WHEN id % 11 > 0 THEN id % 1000 END)")
+    rows = spark.range(0, size, 1, 16).select(
+        ids.alias("id"), F.lit(MONDAY).alias("date"), F.lit("a").alias("note")
+    )
+    table = warehouse.table(BY_DATE)
+    with settings_applied(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        table.append(materialize(rows))
+    by_file = table.read().groupBy(F.input_file_name())
+    files = by_file.agg(F.expr("max(id) - min(id) AS width"), F.count("*").alias("n")).collect()
+    assert max(file.n for file in files) < 150_000 and sum(file.width or 0 for file in files) < 1000
+    assert table.read().count() == size and table.read().exceptAll(rows).isEmpty()
