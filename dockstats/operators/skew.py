@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 # ten-thousandth of the rows, and is joined unsalted with the same result.
 MAX_SALTED_KEYS = 10_000
 
+# What a task takes of the input, as stored. Of status, that is some 700,000 rows.
+STORED_BYTES_PER_TASK = 6 << 20
+
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def salted_join(
     left: DataFrame,
@@ -83,9 +88,21 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that rows are computed from; 2**63 - 1 or more if Spark cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks share rows in step with their input; None if that is small or unknown."""
+    size, cores = source_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = size // STORED_BYTES_PER_TASK
+    return tasks if tasks > cores and size < _UNKNOWN_SIZE else None
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all that rows are computed from is no larger than one shuffle partition should be."""
-    spark, sources = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    spark, size = rows.sparkSession, source_bytes(rows)
     advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     return size <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)

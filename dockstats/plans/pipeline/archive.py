@@ -6,14 +6,24 @@ from pyspark.sql import functions as F
 from dockstats import schemas
 from dockstats.days import Days
 from dockstats.functions import text
-from dockstats.session import run_together
+from dockstats.operators.skew import tasks_for, thin_copies
 from dockstats.sources import inputs
 from dockstats.sources.drift import read_merged
 from dockstats.sources.scratch import materialize
 from dockstats.sources.snapshots import dated
 from dockstats.sources.tables import TableSpec, Warehouse
 
-COMPACTED = TableSpec("compacted_status", schemas.RAW_STATUS, "date", ("station_id", "hour"))
+COMPACTED = TableSpec(
+    "compacted_status", schemas.RAW_STATUS, "date", ("station_id", "hour"), drops_copies=True
+)
+
+_DAY = ["date", "feed_id"]
+
+# The captures of a network's day are checked in this many shares, by different tasks.
+_SHARES = 4
+
+# Copies meet in one task. If a network's day has more than these, they are thinned on the way.
+_FLOOD_OF_COPIES = 1_000_000
 
 
 class ControlTotalsError(RuntimeError):
@@ -29,15 +39,11 @@ def compact(raw_status: DataFrame, warehouse: Warehouse, days: Days = None) -> D
     rows = dated(raw_status, days).select(schemas.RAW_STATUS.names)
     table = warehouse.table(COMPACTED)
     draft = table.draft()
-    digest = _digest(rows)
-    distinct_input = digest.groupBy(digest.columns).count()
-    expected, _ = run_together(
-        warehouse.spark,
-        lambda: materialize(_control_totals(distinct_input, "before")),
-        lambda: draft.append(rows.distinct()),
-    )
-    written = _control_totals(_digest(draft.read()).withColumn("count", F.lit(1)), "after")
-    totals = materialize(expected.join(written, ["date", "feed_id"], "full"))
+    expected = materialize(_input_totals(rows))
+    floods = expected.where(F.col("rows_before") - F.col("before.entries") > _FLOOD_OF_COPIES)
+    draft.append(rows if floods.isEmpty() else thin_copies(rows))
+    written = _control_totals(_digest(draft.read()).withColumn("count", F.lit(1)), _DAY, "after")
+    totals = materialize(expected.join(written, _DAY, "full"))
     if wrong := totals.where("NOT (before <=> after)").first():
         raise ControlTotalsError(f"compacted files differ from their input: {wrong}")
     table.publish(draft)
@@ -52,22 +58,34 @@ def compact(raw_status: DataFrame, warehouse: Warehouse, days: Days = None) -> D
 
 
 def _digest(rows: DataFrame) -> DataFrame:
-    """What the totals need of each row: its identity, its bikes and a hash of all its values."""
+    """What the totals need of each row: its capture, its bikes and a hash of all its values."""
     checksum = F.xxhash64(*rows.columns).alias("hash")
-    return rows.select("date", "feed_id", "capture_id", "entry_no", "num_bikes_available", checksum)
+    return rows.select(*_DAY, "capture_id", "num_bikes_available", checksum)
+
 
+def _input_totals(rows: DataFrame) -> DataFrame:
+    """The totals of rows with copies. One shuffle gathers both the copies and the captures."""
+    share = F.pmod(F.hash("capture_id"), _SHARES)
+    tasks = tasks_for(rows) or rows.sparkSession.sparkContext.defaultParallelism
+    digest = _digest(rows).repartition(tasks, *_DAY, share).withColumn("share", share)
+    return _control_totals(digest.groupBy(digest.columns).count(), [*_DAY, "share"], "before")
 
-def _control_totals(entries: DataFrame, moment: str) -> DataFrame:
-    """The row count, and the totals that dropping copies must not change."""
-    invariants = F.struct(
+
+def _control_totals(entries: DataFrame, part: list[str], moment: str) -> DataFrame:
+    """The row count, and the totals that dropping copies must not change.
+
+    They are added up from each `part` of a network's day, which must hold whole captures.
+    """
+    parts = entries.groupBy(part).agg(
+        F.sum("count").alias("rows"),
         F.count("*").alias("entries"),
         F.count_distinct("capture_id").alias("captures"),
         F.zeroifnull(F.sum("num_bikes_available")).alias("bikes_total"),
         F.bit_xor("hash").alias("checksum"),
     )
-    return entries.groupBy("date", "feed_id").agg(
-        F.sum("count").alias(f"rows_{moment}"), invariants.alias(moment)
-    )
+    sums = (F.sum(name).alias(name) for name in ("entries", "captures", "bikes_total"))
+    invariants = F.struct(*sums, F.bit_xor("checksum").alias("checksum"))
+    return parts.groupBy(_DAY).agg(F.sum("rows").alias(f"rows_{moment}"), invariants.alias(moment))
 
 
 def compact_raw_status(spark: SparkSession, data_dir: str) -> DataFrame:

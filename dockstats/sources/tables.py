@@ -27,6 +27,7 @@ from dockstats.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 _DECLARATION = "_schema.ddl"
+_TIE = "tie_breaker"
 
 # A table without a partition column lives in one constant partition, to be swapped in the same way.
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
@@ -38,12 +39,16 @@ class SchemaMismatchError(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns and layout. Rows are sorted by `cluster_by` within each file."""
+    """A table's name, columns and layout. Rows are sorted by `cluster_by` within each file.
+
+    With `drops_copies`, each write keeps one of every set of fully equal rows that it is given.
+    """
 
     name: str
     schema: StructType
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    drops_copies: bool = False
 
 
 class Table:
@@ -216,13 +221,17 @@ class Table:
             rows = rows.withColumn(partition, F.lit(_WHOLE_VALUE))
         if reads_little(rows):
             # This makes about one file a partition, for which no ranges need to be sampled.
-            return rows.hint("rebalance", partition)
-        # The task that a row comes from breaks ties, so that even one flooding key is cut up.
-        rows = rows.withColumn("source_task", F.spark_partition_id())
-        key = [partition, *self.spec.cluster_by, "source_task"]
+            return self._without_copies(rows).hint("rebalance", partition)
+        # Ties are broken so that even one flooding key is cut up: by the task that a row comes
+        # from, or by its values if copies have to meet.
+        tie = F.hash(*rows.columns) if self.spec.drops_copies else F.spark_partition_id()
+        rows, key = rows.withColumn(_TIE, tie), [partition, *self.spec.cluster_by, _TIE]
         # Spark's own sampling reuses earlier shuffles, which a second read would have to repeat.
         dealt = dealt_by_range(rows, key) if is_plain_scan(rows) else rows.repartitionByRange(*key)
-        return dealt.drop("source_task", RANGE)
+        return self._without_copies(dealt).drop(_TIE, RANGE)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct() if self.spec.drops_copies else rows
 
     def _replace(self, rows: DataFrame, outdated: Collection[str]) -> None:
         folders = [self._folder(value) for value in outdated]

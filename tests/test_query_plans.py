@@ -9,13 +9,20 @@ from dockstats.operators.hourly import station_hours
 from dockstats.operators.status import readings
 from dockstats.plans.dashboard import overview, scorecard
 from dockstats.plans.geography import neighbours
+from dockstats.plans.pipeline import archive
 from dockstats.plans.quality import completeness, duplicates
 from dockstats.plans.steps import averaging, casting
 from dockstats.plans.usage import flows, service
 from dockstats.session import settings_applied
 from dockstats.sources import inputs
+from dockstats.sources.scratch import materialize
+from dockstats.sources.tables import Table
+from tests.builders import raw_status, status_row, values
 from tests.plans import plan_of
 
+# Under these settings a few rows are written the way that many would be.
+AS_IF_LARGE = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+
 
 def shuffles(plan: str) -> int:
     return plan.count("Exchange hashpartitioning")
@@ -83,3 +90,29 @@ def test_large_inputs_meet_in_equi_joins_and_only_limited_rows_are_broadcast(
     assert "Cartesian" not in plan and "NestedLoop" not in plan
     limited = re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?.*TakeOrderedAndProject", plan)
     assert len(limited) == plan.count("BroadcastExchange")
+
+
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """The plan of the latest write to each table."""
+    plans, write = {}, Table._write
+
+    def note_and_write(table, rows, mode):
+        plans[table.spec.name] = plan_of(rows)
+        write(table, rows, mode)
+
+    monkeypatch.setattr(Table, "_write", note_and_write)
+    return plans
+
+
+@pytest.mark.parametrize("copies", [100, 1_100_000])
+def test_compaction_shuffles_whole_rows_once(spark, warehouse, write_plans, copies):
+    entries = spark.range(-copies, 400_000, 1, 4).selectExpr(
+        "greatest(id, 0) div 4 AS capture_id", "int(greatest(id, 0) % 4) AS entry_no"
+    )
+    poll = raw_status(status_row(1, "2023-04-02 08:00", status=None)).drop(*entries.columns)
+    rows = materialize(entries.crossJoin(poll))
+    with settings_applied(spark, AS_IF_LARGE):
+        totals = archive.compact(rows, warehouse)
+    assert write_plans[archive.COMPACTED.name].count("Exchange") == 1
+    assert values(totals, *totals.columns[2:]) == [(400_000 + copies, 400_000, 100_000, 1_200_000)]
