@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from dockstats.operators.ranges import RANGE, dealt_by_range, is_plain_scan
 from dockstats.operators.skew import reads_little
 from dockstats.schemas import conform
-from dockstats.session import cached
+from dockstats.session import cached, settings_applied
 from dockstats.sources.files import Location, TemporaryFolder
 from dockstats.sources.scratch import scratch_folder
 
@@ -32,6 +32,9 @@ _TIE = "tie_breaker"
 # A table without a partition column lives in one constant partition, to be swapped in the same way.
 _WHOLE_COLUMN, _WHOLE_VALUE = "part", "all"
 
+# A task that copies files sorts what it reads, and in memory rows take some 25 times their size.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class SchemaMismatchError(ValueError):
     """Stored data does not have the columns or types it should."""
@@ -153,7 +156,9 @@ class Table:
         The kept rows are laid out well already, so they go from file to file without a shuffle.
         """
         kept = conform(kept, self.spec.schema)
-        self._write(kept.unionByName(self._dealt_to_files(added)), "overwrite")
+        rows = kept.unionByName(self._dealt_to_files(added))
+        with settings_applied(self.spark, _SMALL_SPLITS):
+            self._write(rows, "overwrite")
         self._changed()
 
     def draft(self) -> "Table":

@@ -250,3 +250,14 @@ def test_more_scanned_rows_make_more_files_and_no_larger_ones(spark, warehouse,
     files = by_file.agg(F.expr("max(id) - min(id) AS width"), F.count("*").alias("n")).collect()
     assert max(file.n for file in files) < 150_000 and sum(file.width or 0 for file in files) < 1000
     assert table.read().count() == size and table.read().exceptAll(rows).isEmpty()
+
+
+def test_a_rewrite_does_not_heap_large_files_on_one_task(spark, warehouse):
+    table = warehouse.table(BY_DATE)
+    for number in range(3):
+        table.append(notes((number, MONDAY, "a")))
+    # Each file counts as 20 MB, and there is one core to read them.
+    large = {"spark.sql.files.openCostInBytes": "20m", "spark.sql.files.minPartitionNum": "1"}
+    with settings_applied(spark, large):
+        table.rewrite(table.read(), notes((3, MONDAY, "b")))
+    assert values(table.read(), "id") == [0, 1, 2, 3] and len(table.read().inputFiles()) == 4
