@@ -47,19 +47,34 @@ def expire(
     store = snapshot_store(warehouse, feed).for_update()
     cutoff = F.expr(f"TIMESTAMP_NTZ '{as_of - timedelta(days=keep_days)}'")
     old_folders = store.partitions_of(store.read().where(F.col("arrived_at") <= cutoff))
-    expired = materialize(_census(store.read(old_folders)).where(F.col("written_at") <= cutoff))
+    census = materialize(_census(store.read(old_folders)).where(F.col("begun_at") <= cutoff))
+    expired = census.where(F.col("written_at") <= cutoff)
     if not (folders := store.partitions_of(expired)):
         return
     record = expired.withColumn("written_on", F.col("written_at").cast("date"))
     expired_snapshots(warehouse, feed).append_new(record, [*_SNAPSHOT, "written_at", "date"])
-    store.replace_partitions(store.read(folders).join(expired, _SNAPSHOT, "left_anti"), folders)
+    # An old row stays only if its snapshot has a newer one too. Such snapshots are rare, and stored
+    # by themselves they show Spark when it can broadcast them and shuffle no expired row.
+    renewed = materialize(census.where(F.col("written_at") > cutoff).select(_SNAPSHOT))
+    has_snapshot = F.expr("feed_id IS NOT NULL AND snapshot_key IS NOT NULL")
+    is_old = has_snapshot & (F.col("arrived_at") <= cutoff).eqNullSafe(True)
+    stored = store.read(folders)
+    spared = stored.where(is_old).join(renewed, _SNAPSHOT, "left_semi")
+    store.replace_partitions(stored.where(~is_old).unionByName(spared), folders)
 
 
 def _census(stored: DataFrame) -> DataFrame:
-    """Each snapshot's `row_count` by date, and when the last of all its rows was `written_at`."""
+    """Each snapshot's `row_count` by date, and when the first of those rows was `begun_at`.
+
+    `written_at` is when the last of all its rows arrived.
+    """
     written_at = F.max(F.max("arrived_at")).over(Window.partitionBy(_SNAPSHOT))
     by_date = stored.groupBy(FOLDER, *_SNAPSHOT, text.to_date(F.col("date")).alias("date"))
-    return by_date.agg(F.count("entry_no").alias("row_count"), written_at.alias("written_at"))
+    return by_date.agg(
+        F.count("entry_no").alias("row_count"),
+        F.min("arrived_at").alias("begun_at"),
+        written_at.alias("written_at"),
+    )
 
 
 def audit_retention(warehouse: Warehouse, feed: Feed) -> DataFrame:

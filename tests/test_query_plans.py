@@ -9,7 +9,7 @@ from dockstats.operators.hourly import station_hours
 from dockstats.operators.status import readings
 from dockstats.plans.dashboard import overview, scorecard
 from dockstats.plans.geography import neighbours
-from dockstats.plans.pipeline import archive
+from dockstats.plans.pipeline import archive, ingest, retention
 from dockstats.plans.quality import completeness, duplicates
 from dockstats.plans.steps import averaging, casting
 from dockstats.plans.usage import flows, service
@@ -17,7 +17,7 @@ from dockstats.session import settings_applied
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
 from dockstats.sources.tables import Table
-from tests.builders import raw_status, status_row, values
+from tests.builders import at, raw_status, series, status_row, values
 from tests.plans import plan_of
 
 # Under these settings a few rows are written the way that many would be.
@@ -116,3 +116,14 @@ def test_compaction_shuffles_whole_rows_once(spark, warehouse, write_plans, copi
         totals = archive.compact(rows, warehouse)
     assert write_plans[archive.COMPACTED.name].count("Exchange") == 1
     assert values(totals, *totals.columns[2:]) == [(400_000 + copies, 400_000, 100_000, 1_200_000)]
+
+
+def test_expired_rows_are_not_shuffled_however_many_snapshots_go(spark, warehouse, write_plans):
+    renewal = status_row(2, "2023-03-01 00:00", arrived_at=at("2023-04-20"))
+    rows = raw_status(*series(1, "2023-03-01 00:00", [3] * 1000), renewal)
+    ingest.adopt_snapshots(rows, documents.STATUS, warehouse, "day")
+    with settings_applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        retention.expire(warehouse, documents.STATUS, at("2023-05-01"))
+    plan = write_plans["raw_status"]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert values(ingest.stored_snapshots(warehouse, documents.STATUS), "station_id") == ["1", "2"]
