@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dockstats.functions import clock, stock, text
 from dockstats.operators.ranking import CAPTURE_ORDER, latest
+from dockstats.operators.skew import tasks_for
 
 
 def typed_keys(status: DataFrame) -> DataFrame:
@@ -55,6 +56,16 @@ def readings(raw_status: DataFrame) -> DataFrame:
     )
 
 
+def by_station(readings: DataFrame) -> DataFrame:
+    """Share the stations among tasks whose number grows with the input, for windows over them.
+
+    Readings shrink to a few bytes in a shuffle. Going by that size, Spark would give a task many
+    millions, and every window and aggregate that follows holds them in memory once more.
+    """
+    tasks = tasks_for(readings)
+    return readings.repartition(tasks, "station_id") if tasks else readings
+
+
 def timeline() -> WindowSpec:
     """A station's readings in slot order."""
     return Window.partitionBy("station_id").orderBy("slot_no")
@@ -71,7 +82,8 @@ def with_change(readings: DataFrame) -> DataFrame:
         return F.lag(name).over(timeline())
 
     is_step = F.expr("slot_no - slot_before = 1 AND bikes >= 0 AND bikes_before >= 0")
-    return readings.withColumns(
+    series = by_station(readings)
+    return series.withColumns(
         {
             "slot_before": before("slot_no"),
             "bikes_before": before("bikes"),

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from dockstats.operators import documents
+from dockstats.operators import documents, skew
 from dockstats.operators.hourly import station_hours
 from dockstats.operators.status import readings
 from dockstats.plans.dashboard import overview, scorecard
 from dockstats.plans.geography import neighbours
 from dockstats.plans.pipeline import archive, ingest, retention
+from dockstats.plans.planning import demand
 from dockstats.plans.quality import completeness, duplicates
 from dockstats.plans.steps import averaging, casting
 from dockstats.plans.usage import flows, service
@@ -17,7 +18,7 @@ from dockstats.session import settings_applied
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
 from dockstats.sources.tables import Table
-from tests.builders import at, raw_status, series, status_row, values
+from tests.builders import at, raw_status, series, status_row, values, write_data_dir
 from tests.plans import plan_of
 
 # Under these settings a few rows are written the way that many would be.
@@ -127,3 +128,21 @@ def test_expired_rows_are_not_shuffled_however_many_snapshots_go(spark, warehous
     plan = write_plans["raw_status"]
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert values(ingest.stored_snapshots(warehouse, documents.STATUS), "station_id") == ["1", "2"]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        demand.lost_demand_estimate,
+    ],
+)
+def test_the_tasks_for_station_series_grow_with_the_input(spark, tmp_path, monkeypatch, query):
+    rows = [row for n in range(5) for row in series(n, "2023-04-02 08:00", [3, 1, 0, 0, 2] * 2)]
+    data_dir = write_data_dir(tmp_path, raw_status=rows)
+    expected = values(query(spark, data_dir), "station_id", "*")
+    size = skew.source_bytes(inputs.raw_status(spark, data_dir))
+    share = size // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", share)
+    found = query(spark, data_dir)
+    assert re.search(rf"hashpartitioning\(station_id#\d+, {size // share}\)", plan_of(found))
+    assert expected and values(found, "station_id", "*") == expected
