@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockstats.functions import clock, stock
 from dockstats.operators.hourly import known_hours
-from dockstats.operators.status import readings, timeline
+from dockstats.operators.status import by_station, readings, timeline
 from dockstats.sources import inputs
 from dockstats.sources.scratch import materialize
 
@@ -114,7 +114,8 @@ def predict_stockouts(readings: DataFrame, first_day: date) -> DataFrame:
     }
     first_slot = clock.slot_number(F.lit(first_day), F.lit(0), F.lit(0))
     examples = materialize(
-        readings.select(
+        by_station(readings)
+        .select(
             "station_id",
             "slot_no",
             "hour",

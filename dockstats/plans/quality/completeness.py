@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockstats.functions import clock
 from dockstats.operators.status import (
+    by_station,
     identified,
     observations,
     readings,
@@ -89,7 +90,7 @@ def measure_coverage(status: DataFrame) -> DataFrame:
 
 def find_frozen_stretches(readings: DataFrame, min_minutes: int = 60) -> DataFrame:
     """Runs of a station's readings that all repeat one `last_reported`, skipping null ones."""
-    reporting = readings.where(F.col("last_reported").isNotNull())
+    reporting = by_station(readings.where(F.col("last_reported").isNotNull()))
     return (
         with_run_number(reporting, timeline(), "last_reported")
         .groupBy("station_id", "run_no")
@@ -110,7 +111,8 @@ def fill_gaps(readings: DataFrame, max_minutes: int = 60) -> DataFrame:
     to_next = F.lead("slot_no").over(timeline()) - F.col("slot_no")
     held_slots = F.when(clock.as_minutes(F.col("to_next")) <= max_minutes, F.col("to_next"))
     return (
-        readings.withColumn("to_next", to_next)
+        by_station(readings)
+        .withColumn("to_next", to_next)
         .withColumn("age", F.explode(F.sequence(F.lit(0), held_slots.otherwise(1) - 1)))
         .select(
             "station_id",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockstats.functions import clock, stock
 from dockstats.operators.ranking import top_per_group
-from dockstats.operators.status import readings, timeline, with_run_number
+from dockstats.operators.status import by_station, readings, timeline, with_run_number
 from dockstats.sources import inputs
 
 # The first and last hour of day of each weekday rush.
@@ -24,7 +24,8 @@ def find_episodes(readings: DataFrame) -> DataFrame:
     # Within an unbroken run, slot number and row number rise in step.
     unbroken = F.col("slot_no") - F.row_number().over(timeline())
     stockouts = (
-        readings.withColumns({"kind": stock.stockout_kind(), "next": following})
+        by_station(readings)
+        .withColumns({"kind": stock.stockout_kind(), "next": following})
         .where(F.col("kind").isNotNull())
         .withColumn("unbroken", unbroken)
     )
@@ -45,9 +46,8 @@ def measure_uptime(readings: DataFrame) -> DataFrame:
     """Uptime and outages by the three service flags; readings they leave undecided are skipped."""
     # An undecided reading joins the run before it, where it counts for nothing.
     carried = F.last("is_up", ignorenulls=True).over(timeline())
-    flagged = readings.withColumn(
-        "is_up", F.expr("is_installed AND is_renting AND is_returning")
-    ).withColumn("last_known", carried)
+    is_up = F.expr("is_installed AND is_renting AND is_returning")
+    flagged = by_station(readings).withColumn("is_up", is_up).withColumn("last_known", carried)
     down_slot = F.when(~F.col("is_up"), F.col("slot_no"))
     runs = (
         with_run_number(flagged, timeline(), "last_known")

@@ -133,8 +133,12 @@ def test_expired_rows_are_not_shuffled_however_many_snapshots_go(spark, warehous
 @pytest.mark.parametrize(
     "query",
     [
+        completeness.fill_status_gaps,
+        completeness.frozen_stations,
         demand.lost_demand_estimate,
         flows.daily_stock_needs,
+        service.station_uptime,
+        service.stockout_episodes,
     ],
 )
 def test_the_tasks_for_station_series_grow_with_the_input(spark, tmp_path, monkeypatch, query):
