@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockstats.operators.ranges import is_plain_scan
+from dockstats.operators.skew import crowded_keys, tasks_after_scan
+
 # Of two raw rows, the later one is greater in these columns.
 CAPTURE_ORDER = ("captured_at", "capture_id", "entry_no")
 
@@ -33,6 +36,23 @@ def latest(
     return top_per_group(rows, group, [F.desc(name) for name in order], 1).drop("rank")
 
 
+def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Like `latest`, for a key that seldom repeats. Rows without a key are dropped.
+
+    `latest` sorts each split of a scan whole, which here would remove next to nothing. So a large
+    scan is first dealt to tasks in step with its size. Only crowded keys are still reduced before
+    the shuffle; which keys count as crowded has no bearing on the result.
+    """
+    keyed = rows.dropna(subset=[key])
+    if not (is_plain_scan(rows) and (tasks := tasks_after_scan(rows))):
+        return latest(keyed, [key])
+    if not (crowded := crowded_keys(rows, key)):
+        return latest(keyed.repartition(tasks, key), [key])
+    is_crowded = F.col(key).isin(crowded)
+    dealt = keyed.where(~is_crowded).repartition(tasks, key)
+    return latest(dealt, [key]).unionByName(latest(keyed.where(is_crowded), [key]))
+
+
 def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     """The `count` rows that are least in `order`, with their `rank`."""
     keyed = rows.select(F.struct(*order).alias("key"), F.struct(*rows.columns).alias("row"))

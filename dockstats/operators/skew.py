@@ -13,6 +13,14 @@ MAX_SALTED_KEYS = 10_000
 # What a task takes of the input, as stored. Of status, that is some 700,000 rows.
 STORED_BYTES_PER_TASK = 6 << 20
 
+# A task that sorts its rows only once has room for this many such shares.
+_MAX_SHARES = 8
+
+# A key with more rows than this would weigh on the task that is dealt all of them.
+CROWD_ROWS = 100_000
+
+_ROWS_PER_SAMPLE = 1_000
+
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -55,6 +63,14 @@ def salted_join(
     )
 
 
+def crowded_keys(rows: DataFrame, key: str) -> list:
+    """The commonest non-null values of `key` that, by a thin sample, have over `CROWD_ROWS`."""
+    counts = rows.sample(1 / _ROWS_PER_SAMPLE, seed=0).groupBy(key).count().dropna()
+    crowded = counts.where(F.col("count") * _ROWS_PER_SAMPLE > CROWD_ROWS)
+    commonest = crowded.orderBy(F.desc("count"), key).limit(MAX_SALTED_KEYS)
+    return [row[key] for row in commonest.collect()]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of costly per-row work when the input has too few partitions."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -101,6 +117,19 @@ def tasks_for(rows: DataFrame) -> int | None:
     return tasks if tasks > cores and size < _UNKNOWN_SIZE else None
 
 
+def tasks_after_scan(rows: DataFrame) -> int | None:
+    """Like `tasks_for`, for a shuffle straight from files that is followed by one sort.
+
+    Past a set number of receiving tasks, Spark holds a whole split in memory to write the shuffle.
+    The count stays at that number unless cores would idle or the tasks' shares grow too large.
+    """
+    if not (tasks := tasks_for(rows)):
+        return None
+    context = rows.sparkSession.sparkContext
+    unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(tasks, max(unbuffered, context.defaultParallelism, tasks // _MAX_SHARES))
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all that rows are computed from is no larger than one shuffle partition should be."""
     spark, size = rows.sparkSession, source_bytes(rows)

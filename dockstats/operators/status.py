@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockstats.functions import clock, stock, text
-from dockstats.operators.ranking import CAPTURE_ORDER, latest
+from dockstats.operators.ranking import CAPTURE_ORDER, latest_per_key
 from dockstats.operators.skew import tasks_for
 
 
@@ -47,10 +47,10 @@ def readings(raw_status: DataFrame) -> DataFrame:
     # On one 64-bit key Spark sorts without comparing whole rows.
     slot_no = F.col("slot_no")
     packed = F.shiftleft(F.col("station_id").cast("bigint"), 32) + slot_no
-    newest = latest(observations(raw_status).withColumn("station_slot", packed), ["station_slot"])
+    keyed = observations(raw_status).withColumn("station_slot", packed)
     # Deriving the date and hour anew keeps them out of the shuffles.
     return (
-        newest.dropna(subset=["station_id", "slot_no"])
+        latest_per_key(keyed, "station_slot")
         .withColumns({"date": clock.slot_date(slot_no), "hour": clock.slot_hour(slot_no)})
         .drop("station_slot", "minute", *CAPTURE_ORDER)
     )

@@ -151,3 +151,48 @@ def test_the_tasks_for_station_series_grow_with_the_input(spark, tmp_path, monke
     found = query(spark, data_dir)
     assert re.search(rf"hashpartitioning\(station_id#\d+, {size // share}\)", plan_of(found))
     assert expected and values(found, "station_id", "*") == expected
+
+
+def as_if_large(monkeypatch, scan) -> int:
+    """Shrink a task's share until a scan needs more tasks than there are cores; their number."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    monkeypatch.setattr(skew, "STORED_BYTES_PER_TASK", skew.source_bytes(scan) // (2 * cores))
+    return skew.tasks_for(scan)
+
+
+def test_stock_needs_sort_only_in_tasks_that_grow_with_the_input(spark, tmp_path, monkeypatch):
+    replaced = series(1, "2023-04-02 08:00", [9, 9, 9, 9])
+    current = series(1, "2023-04-02 08:00", [3, 1, 2, 6])
+    unreadable = [*series("x", "2023-04-02 08:00", [2, 1]), current[0] | {"hour": "x"}]
+    data_dir = write_data_dir(tmp_path, raw_status=[*current, *replaced, *current, *unreadable])
+    tasks = as_if_large(monkeypatch, inputs.raw_status(spark, data_dir))
+    needs = flows.daily_stock_needs(spark, data_dir)
+    plan = plan_of(needs)
+    assert "Sort" not in plan[plan.rindex("Exchange") :] and plan.count("FileScan") == 1
+    assert re.findall(r"Exchange hashpartitioning\(\S+, (\d+)\)", plan) == [str(tasks)] * 2
+    assert values(needs, "station_id", *needs.columns[2:]) == [(1, 3, 2, 3, 3, 1)]
+
+
+def test_a_crowded_slot_of_a_large_input_is_reduced_before_the_shuffle(spark, monkeypatch):
+    crowd = 2 * skew.CROWD_ROWS
+    entries = spark.range(-crowd, 6, 1, 4).selectExpr(
+        "string(greatest(id, 0) div 2) AS station_id",
+        f"int(id + {crowd}) AS entry_no",
+        "id AS num_bikes_available",
+    )
+    poll = raw_status(status_row(1, "2023-04-02 08:00")).drop(*entries.columns)
+    rows = materialize(entries.crossJoin(poll))
+    tasks = as_if_large(monkeypatch, rows)
+    found = readings(rows)
+    plan = plan_of(found)
+    assert re.search(rf"hashpartitioning\(station_slot#\d+L, {tasks}\)", plan)
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+    assert skew.crowded_keys(rows, "station_id") == ["0"]
+    assert values(found, "station_id", "bikes") == [(0, 1), (1, 3), (2, 5)]
+
+
+@pytest.mark.parametrize(("shares", "tasks"), [(150, 150), (1_000, 200), (8_000, 1_000)])
+def test_a_scan_feeds_few_tasks_until_their_shares_grow_large(monkeypatch, shares, tasks):
+    rows = materialize(raw_status(status_row(1, "2023-04-02 08:00")))
+    monkeypatch.setattr(skew, "source_bytes", lambda _: shares * skew.STORED_BYTES_PER_TASK)
+    assert re.search(rf"hashpartitioning\(station_slot#\d+L, {tasks}\)", plan_of(readings(rows)))
